@@ -1,0 +1,3 @@
+-- The tables that daily_digest.sql fills.
+CREATE TABLE IF NOT EXISTS distinct_runs LIKE job_runs USING parquet;
+CREATE TABLE IF NOT EXISTS daily_job_runs (run_date DATE, job_name STRING, runs BIGINT) USING parquet;
