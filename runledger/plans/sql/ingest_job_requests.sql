@@ -1,5 +1,9 @@
 WITH parsed AS (
-  SELECT DISTINCT audit_id, CASE WHEN regexp_matches(payload, '^\s*\{') AND json_valid(payload) THEN payload END AS body
+  SELECT DISTINCT audit_id, CASE
+    -- DuckDB accepts trailing commas, NaN and Infinity, which JSON does not.
+    WHEN regexp_matches(regexp_replace(payload, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[}\]]|nan|inf') THEN NULL
+    WHEN regexp_matches(payload, '^\s*\{') AND json_valid(payload) THEN payload
+  END AS body
   FROM job_requests
 )
 SELECT
