@@ -40,24 +40,25 @@ def resolved_entries(entries: Column) -> Column:
     """
 
     # Nested functions are pickled by value, so executors need not have this package installed.
-    def resolve(file: list[dict]) -> list[tuple]:
-        values = {entry["key"]: entry["value"] for entry in file}
-        needs = {key: _REFERENCE.findall(value) for key, value in values.items()}
-        order = graphlib.TopologicalSorter(needs)
+    def resolve(values: dict[str, str]) -> list[tuple]:
+        needs = {key: names for key, value in values.items() if (names := _REFERENCE.findall(value))}
+        text = {key: value for key, value in values.items() if key not in needs}
+        depth = dict.fromkeys(text, 0)
+        order = graphlib.TopologicalSorter({key: set(names).difference(text) for key, names in needs.items()})
         try:
             order.prepare()
         except graphlib.CycleError:
             pass  # The keys that no cycle blocks are still handed out.
-        text, depth = {}, {}
         while ready := [key for key in order.get_ready() if key in values]:
             for key in ready:
                 text[key] = _REFERENCE.sub(lambda match: text[match[1]], values[key])
-                depth[key] = max((depth[name] + 1 for name in needs[key]), default=0)
+                depth[key] = 1 + max(depth[name] for name in needs[key])
             order.done(*ready)
         return [(key, text.get(key), depth.get(key)) for key in values]
 
     @F.arrow_udf("array<struct<key:string,resolved_value:string,depth:int>>")
-    def resolve_files(files: pa.Array) -> pa.Array:
-        return pa.array([resolve(file or []) for file in files.to_pylist()], _RESOLVED)
+    def resolve_files(keys: pa.Array, values: pa.Array) -> pa.Array:
+        files = zip(keys.to_numpy(zero_copy_only=False), values.to_numpy(zero_copy_only=False), strict=True)
+        return pa.array([resolve(dict(zip(*file, strict=True))) for file in files], _RESOLVED)
 
-    return resolve_files(entries)
+    return resolve_files(*[F.coalesce(entries[field], F.array()) for field in ("key", "value")])

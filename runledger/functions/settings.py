@@ -22,34 +22,50 @@ FORCED_SETTINGS = {
     ),
 }
 
-_TOKEN = r'(?:[^\s"]++|"[^"]*+"?)++'
-_FLAG_AND_ARGUMENT = r'"--((?:conf|jars|files)"[^"]*+)'
+_QUOTE = '"'
 _GIB_PER_UNIT = {"k": 2.0**-20, "m": 2.0**-10, "g": 1.0, "t": 2.0**10}
 
 
-def as_flags(settings: Mapping[str, str]) -> str:
-    """Settings written as submit parameters."""
-    return " ".join(f"--conf {key}={value}" for key, value in settings.items())
-
-
 def submit_parameters(spark_conf: ColumnLike = "spark_conf") -> Column:
     """The parameter string sent to the service: the caller's or the defaults, then the forced settings."""
-    return F.concat(F.coalesce(spark_conf, F.lit(as_flags(DEFAULT_SETTINGS))), F.lit(" " + as_flags(FORCED_SETTINGS)))
+    defaults = _spelled_out(DEFAULT_SETTINGS, " --conf ").lstrip()
+    return F.concat(F.coalesce(spark_conf, F.lit(defaults)), F.lit(_spelled_out(FORCED_SETTINGS, " --conf ")))
 
 
-def settings_map(
+def assignments(
     spark_conf: ColumnLike = "spark_conf",
     defaults: Mapping[str, str] = DEFAULT_SETTINGS,
     forced: Mapping[str, str] = FORCED_SETTINGS,
 ) -> Column:
-    """The effective settings as a map.
+    """All of a run's settings in the order they apply, for :func:`setting` and :func:`settings_map` to read.
 
     ``defaults`` apply only when ``spark_conf`` is null; any text, even ``''``, replaces them all.
-    ``forced`` comes last, and the last value of a key wins.
+    ``forced`` comes last. Quote marks only group words and never reach a key or value, which frees
+    the quote mark to serve as the separator: the result reads ``"key=value"key=value``.
     """
-    assignments = F.concat(F.coalesce(_assignments(spark_conf), _constant(defaults)), _constant(forced))
-    usable = F.filter(assignments, lambda text: F.instr(text, "=") > 1)
-    return F.map_from_entries(last_per_key(F.transform(usable, lambda text: split_pair(text, "="))))
+    if any(_QUOTE in key + value for key, value in [*defaults.items(), *forced.items()]):
+        raise ValueError("A setting cannot contain a double quote")
+    # "q stands for a quote mark of the caller's until tokens, which start with "t, have been found.
+    text = _replace(column(spark_conf), '"', '"q')
+    text = _replace(F.regexp_replace(text, r'\s*+((?:[^\s"]++|"[^"]*+"?)++)\s*+', '"t$1'), '"q', "")
+    text = F.regexp_replace(text, r'"t(?:--(conf|jars|files)"t([^"]*+)|[^"]*+)', '"$1=$2')
+    for shorthand in ("jars", "files"):
+        text = _replace(text, f'"{shorthand}=', f'"conf=spark.{shorthand}=')
+    given = _replace(text, '"conf=', _QUOTE)
+    return F.concat(F.coalesce(given, F.lit(_spelled_out(defaults, _QUOTE))), F.lit(_spelled_out(forced, _QUOTE)))
+
+
+def setting(assigned: ColumnLike, key: str) -> Column:
+    """The last value of one key in :func:`assignments`, or null."""
+    opening = f"{_QUOTE}{key}="
+    value = F.substring_index(F.substring_index(assigned, opening, -1), _QUOTE, 1)
+    return F.when(column(assigned).contains(opening), value)
+
+
+def settings_map(assigned: ColumnLike) -> Column:
+    """The last value of every key in :func:`assignments`. Arguments without a key or ``=`` are ignored."""
+    texts = find_all(assigned, r'"([^"=]++=[^"]*+)', 1)
+    return F.map_from_entries(last_per_key(F.transform(texts, lambda text: split_pair(text, "="))))
 
 
 def listed_entries(value: Column) -> Column:
@@ -71,23 +87,14 @@ def core_count(value: ColumnLike) -> Column:
 
 def memory_gib(value: ColumnLike) -> Column:
     """A size such as ``16g`` or ``12288M`` in GiB, or null if it is not a number with a unit."""
-    amount = F.regexp_extract(value, r"\A(\d{1,9})[kmgtKMGT]\z", 1).try_cast("double")
     units = F.create_map(*[F.lit(part) for pair in _GIB_PER_UNIT.items() for part in pair])
-    return amount * units[ascii_lower(F.substring(value, -1, 1))]
-
-
-def _assignments(spark_conf: ColumnLike) -> Column:
-    """The ``key=value`` texts that the flags ask for, in order."""
-    # Tokens lose their quote marks, which frees the quote mark to serve as the token separator.
-    tokens = F.transform(find_all(spark_conf, _TOKEN), lambda token: F.replace(token, F.lit('"')))
-    flags = find_all(F.concat(F.lit('"'), F.array_join(tokens, '"')), _FLAG_AND_ARGUMENT, 1)
+    size = F.left(value, F.length(value) - 1).cast("int") * units[ascii_lower(F.substring(value, -1, 1))]
+    return F.when(column(value).rlike(r"\A\d{1,9}[kmgtKMGT]\z"), size)
 
-    def assignment(flag: Column) -> Column:
-        shorthand = F.concat(F.lit("spark."), F.replace(flag, F.lit('"'), F.lit("=")))
-        return F.when(flag.startswith("conf"), F.substring_index(flag, '"', -1)).otherwise(shorthand)
 
-    return F.transform(flags, assignment)
+def _spelled_out(settings: Mapping[str, str], prefix: str) -> str:
+    return "".join(f"{prefix}{key}={value}" for key, value in settings.items())
 
 
-def _constant(settings: Mapping[str, str]) -> Column:
-    return F.lit([f"{key}={value}" for key, value in settings.items()]).cast("array<string>")
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))

@@ -51,23 +51,20 @@ def fingerprint_sql(text: str) -> str:
     return f"translate(trim({text}), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
-def name_tokens(sql_text: ColumnLike) -> Column:
-    """The text's names and keywords in lower case, each after one space."""
-    return ascii_lower(F.regexp_replace(F.concat(F.lit(" "), sql_text), r"[^\w.]++", " "))
+def tables_read(sql_text: ColumnLike) -> Column:
+    """The different qualified names, in lower case, that follow ``from`` or ``join`` anywhere in the text."""
+    return _qualified_names_after(sql_text, "from|join")
 
 
-def tables_read(tokens: ColumnLike) -> Column:
-    """The different qualified names that follow ``from`` or ``join`` in :func:`name_tokens`."""
-    return _qualified_names_after(tokens, " from | join ")
+def tables_written(sql_text: ColumnLike) -> Column:
+    """The different qualified names, in lower case, that the text inserts into, overwrites or creates."""
+    return _qualified_names_after(sql_text, "into|overwrite table|create table|not exists")
 
 
-def tables_written(tokens: ColumnLike) -> Column:
-    """The different qualified names that :func:`name_tokens` inserts into, overwrites or creates."""
-    return _qualified_names_after(tokens, " into | overwrite table | create table | not exists ")
-
-
-def _qualified_names_after(tokens: ColumnLike, keywords: str) -> Column:
-    return F.array_distinct(find_all(tokens, rf"(?:{keywords})(\w*+\.[\w.]*+)", 1))
+def _qualified_names_after(sql_text: ColumnLike, keywords: str) -> Column:
+    lead_in = f"(?:{keywords}) ".replace(" ", r"[^\w.]++")
+    names = find_all(sql_text, rf"(?i)(?<![\w.]){lead_in}(\w*+\.[\w.]*+)", 1)
+    return F.array_distinct(F.transform(names, ascii_lower))
 
 
 def _replaced(expression: str, pattern: str, replacement: str) -> str:

@@ -21,7 +21,7 @@ _EPOCH = datetime(1970, 1, 1)
 
 
 def instant(value: datetime) -> Column:
-    """A ``TIMESTAMP_NTZ`` constant; comparisons with it reach the Parquet scan."""
+    """A ``TIMESTAMP_NTZ`` constant."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 

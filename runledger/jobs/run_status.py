@@ -1,15 +1,16 @@
 """A table with the current status of every run, kept up by merging polls week by week."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.states import RUN_KEY, first_terminal_poll
-from runledger.functions.times import instant, monday_of
+from runledger.functions.states import RUN_KEY
+from runledger.functions.times import monday_of
+from runledger.operators.outcomes import run_progress
 from runledger.sources.batch_tables import KeyedTable
+from runledger.workspace import materialize
 
-_WEEK = timedelta(weeks=1)
 _SCHEMA = (
     "application_id string, job_run_id string, status string, finished_at timestamp_ntz, first_status string, "
     "last_seq bigint, last_state string, last_batch date, terminal_seq bigint"
@@ -40,23 +41,24 @@ class RunStatusTable:
 
         While polls still arrive, pass the current week's Monday as ``before`` so that only whole weeks count.
         """
+        polls = polls.withColumn("week", monday_of("received_at"))
         if merged := self.merged_through():
-            polls = polls.where(F.col("received_at") >= _midnight(merged + _WEEK))
-        # One value per calendar week, however many polls there are.
-        weeks = sorted(row[0] for row in polls.select(monday_of("received_at")).distinct().collect())
-        weeks = [monday for monday in weeks if before is None or monday < before]
+            polls = polls.where(F.col("week") > merged)
+        if before:
+            polls = polls.where(F.col("week") < before)
+        # One pass sums up all outstanding weeks. The list of weeks is bounded by the calendar.
+        news = materialize(run_progress(polls, by=["week"]), "weekly-progress", partition_by=["week"])
+        weeks = sorted(news.agg(F.collect_set("week")).first()[0])
         for monday in weeks:
-            received = F.col("received_at")
-            self.merge(polls.where((received >= _midnight(monday)) & (received < _midnight(monday + _WEEK))), monday)
+            self._upsert(news.where(F.col("week") == monday), monday)
         return weeks
 
     def merge(self, polls: DataFrame, monday: date) -> None:
-        """Upsert the runs of one batch. A batch that is already merged changes nothing."""
-        if monday <= (self.merged_through() or date.min):
-            return
-        news = polls.groupBy(RUN_KEY).agg(
-            *first_terminal_poll(), F.max("poll_seq").alias("last_seq"), F.max_by("state", "poll_seq").alias("last_state")
-        )
+        """Merge the polls of one batch. A batch that is already merged changes nothing."""
+        if monday > (self.merged_through() or date.min):
+            self._upsert(run_progress(polls), monday)
+
+    def _upsert(self, news: DataFrame, monday: date) -> None:
         outcome_stands = F.col("new.terminal_seq").isNull() | (F.col("old.terminal_seq") < F.col("new.terminal_seq"))
         last_poll_stands = F.col("old.last_seq") > F.col("new.last_seq")
         merged = news.alias("new").join(self._table.read().alias("old"), RUN_KEY, "left")
@@ -72,7 +74,3 @@ class RunStatusTable:
 
 def _old_if(condition: Column, *names: str) -> list[Column]:
     return [F.when(condition, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name) for name in names]
-
-
-def _midnight(day: date) -> Column:
-    return instant(datetime.combine(day, time()))

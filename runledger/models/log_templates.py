@@ -1,8 +1,9 @@
 """The message templates behind log lines, learned from the lines themselves.
 
-Words that are plainly values, being quoted or holding a digit, are masked first. That folds the
-lines into far fewer *shapes*. Shapes with the same opening words and punctuation form a family, and
-a position where a family shows many different words is a variable slot too.
+Replacing every number by 0 folds the lines into far fewer *outlines*, and all learning works on
+these. Words that are plainly values, being quoted or holding a digit, become slots first. Outlines
+with the same opening words and punctuation then form a family, and a position where a family shows
+many different words is a slot too.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,20 +18,22 @@ from runledger.workspace import materialize
 
 SLOT = "<*>"
 
-_DELIMITERS = r"\s=,;:()\[\]{}|"
+_DELIMITERS = r" \t\r=,;:()\[\]{}|"
 _LETTER = rf"[^{_DELIMITERS}]"
 _WORD = rf"(?:'[^']*+'|{_LETTER}){_LETTER}*+"
 _VALUE = rf"(?<!{_LETTER})(?:'[^']*+'|[^{_DELIMITERS}\d]*+\d){_LETTER}*+"
+_PADDING = r"(?<=[|\s])\s++"
 # "INFO Planner: reading", "Caused by: java.io.IOException", or else just the first word.
 _OPENING = rf"\A\s*+(?:(?:{_LETTER}++ )?{_LETTER}++: )?\p{{L}}{_LETTER}*+"
 
 
 def learn_templates(logs: DataFrame, min_variants: int = 4) -> DataFrame:
-    """One row per shape of line: its ``shape_id``, ``template_id``, ``template`` and the positions of its ``slots``.
+    """One row per ``outline``, with its ``template_id``, ``template`` and the positions of its ``slots``.
 
     A position becomes a slot once its family shows ``min_variants`` different words there.
     """
-    shapes = materialize(_lines(logs).select(_shape().alias("shape")).distinct(), "line-shapes")
+    outlines = materialize(_lines(logs).select("outline").distinct(), "line-outlines")
+    shapes = outlines.withColumn("shape", F.regexp_replace(F.regexp_replace("outline", _VALUE, SLOT), _PADDING, ""))
     punctuation = F.regexp_replace(F.regexp_replace("shape", _WORD, "w"), r"\s", "")
     shapes = shapes.withColumns(
         {"family": F.xxhash64(F.regexp_extract("shape", _OPENING, 0), punctuation), "words": find_all("shape", _WORD)}
@@ -50,7 +53,7 @@ def learn_templates(logs: DataFrame, min_variants: int = 4) -> DataFrame:
         .withColumn("words", general)
         .withColumn("template", template)
         .select(
-            F.md5("shape").alias("shape_id"),
+            "outline",
             F.xxhash64("template").alias("template_id"),
             "template",
             positions_where("words", lambda word: word == SLOT).alias("slots"),
@@ -61,21 +64,17 @@ def learn_templates(logs: DataFrame, min_variants: int = 4) -> DataFrame:
 def assign_templates(logs: DataFrame, templates: DataFrame) -> DataFrame:
     """Every log line with its template and the ``parameters`` that fill the slots.
 
-    All three are null for a line whose shape did not occur when ``templates`` was learned.
+    All three are null for a line whose outline did not occur when ``templates`` was learned.
     """
-    shaped = _lines(logs).withColumn("shape_id", F.md5(_shape()))
     parameters = let(find_all("message", _WORD), lambda words: F.transform("slots", lambda slot: F.get(words, slot - 1)))
-    return lookup(shaped, templates, ["shape_id"]).select(
+    return lookup(_lines(logs), templates, ["outline"]).select(
         *LOG_KEY, "line_no", "template_id", "template", parameters.alias("parameters")
     )
 
 
 def _lines(logs: DataFrame) -> DataFrame:
     numbered = logs.select(*LOG_KEY, F.posexplode(lines("content")).alias("place", "line"))
-    message = F.regexp_extract("line", rf"(?s)\A(?:{CLOCK} )?(.*+)", 1)
-    return numbered.select(*LOG_KEY, (F.col("place") + 1).alias("line_no"), message.alias("message"))
-
-
-def _shape() -> Column:
-    """The message with its values masked and without the padding of table cells."""
-    return F.regexp_replace(F.regexp_replace("message", _VALUE, SLOT), r"(?<=[|\s])\s++", "")
+    after_clock = F.substr("line", F.lit(len("yy/MM/dd HH:mm:ss ") + 1))
+    message = F.when(F.col("line").rlike(rf"\A{CLOCK} "), after_clock).otherwise(F.col("line"))
+    messages = numbered.select(*LOG_KEY, (F.col("place") + 1).alias("line_no"), message.alias("message"))
+    return messages.withColumn("outline", F.regexp_replace("message", r"\d++", "0"))

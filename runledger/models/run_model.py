@@ -15,7 +15,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.settings import core_count, listed_entries, memory_gib, settings_map
+from runledger.functions.settings import assignments, core_count, listed_entries, memory_gib, setting
 from runledger.functions.states import RUN_KEY
 from runledger.operators.joins import lookup
 from runledger.sources import files
@@ -30,7 +30,7 @@ class Target:
     """What a model predicts.
 
     ``label`` is null for runs that teach nothing. ``traits`` may use the run's columns and its
-    ``settings`` map. The fleet's average counts as ``fleet_weight`` runs of every job, and
+    ``settings``. The fleet's average counts as ``fleet_weight`` runs of every job, and
     ``without_history`` is predicted if there was nothing to learn from.
     """
 
@@ -44,14 +44,13 @@ class Target:
 
 def submission_traits() -> dict[str, Column]:
     """What a run's own row says about it. Sizes are doublings from the usual value; unknown ones count as usual."""
-    settings = F.col("settings")
     return {
-        "executor_cores": F.log2(core_count(settings["spark.executor.cores"]) / 4),
-        "executor_memory": F.log2(memory_gib(settings["spark.executor.memory"]) / 16),
-        "driver_cores": F.log2(core_count(settings["spark.driver.cores"]) / 4),
-        "driver_memory": F.log2(memory_gib(settings["spark.driver.memory"]) / 16),
-        "shuffle_partitions": F.log2(settings["spark.sql.shuffle.partitions"].try_cast("int") / 200),
-        "jars": F.log1p(F.size(listed_entries(settings["spark.jars"]))),
+        "executor_cores": F.log2(core_count(setting("settings", "spark.executor.cores")) / 4),
+        "executor_memory": F.log2(memory_gib(setting("settings", "spark.executor.memory")) / 16),
+        "driver_cores": F.log2(core_count(setting("settings", "spark.driver.cores")) / 4),
+        "driver_memory": F.log2(memory_gib(setting("settings", "spark.driver.memory")) / 16),
+        "shuffle_partitions": F.log2(setting("settings", "spark.sql.shuffle.partitions").try_cast("int") / 200),
+        "jars": F.log1p(F.size(listed_entries(setting("settings", "spark.jars")))),
         "is_sql": F.col("kind") == "sql",
         "is_ad_hoc": F.col("task_id").isNull(),
     }
@@ -101,7 +100,7 @@ class RunModel:
 
 def _with_traits(runs: DataFrame, target: Target) -> DataFrame:
     numbers = {name: F.zeroifnull(trait.cast("double")) for name, trait in target.traits().items()}
-    return runs.withColumn("settings", settings_map()).withColumns(numbers)
+    return runs.withColumn("settings", assignments()).withColumns(numbers)
 
 
 def _with_features(runs: DataFrame, target: Target, fleet_mean: float) -> DataFrame:

@@ -13,13 +13,12 @@ from runledger.functions.states import (
     SUCCESS,
     TERMINAL_STATES,
     first_terminal_poll,
-    is_terminal,
     poll_bit,
     poll_word,
 )
 from runledger.functions.times import HOUR, MINUTE, day_of, seconds_between
 from runledger.operators.joins import lookup
-from runledger.operators.outcomes import distinct_runs
+from runledger.operators.outcomes import distinct_runs, run_progress
 
 
 def run_history(runs: DataFrame, polls: DataFrame, applications: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -92,11 +91,6 @@ def stuck_runs(runs: DataFrame, polls: DataFrame, patience: timedelta = HOUR, si
     ``diagnosis`` is ``never_polled``, ``abandoned`` if the last poll is older than ``silence``, or
     ``still_polled``.
     """
-    last_polls = polls.groupBy(RUN_KEY).agg(
-        F.bool_or(is_terminal()).alias("ended"),
-        F.max_by("state", "poll_seq").alias("last_state"),
-        F.max_by("polled_at", "poll_seq").alias("last_polled_at"),
-    )
     present = F.col("present")
     diagnosis = (
         F.when(F.col("last_polled_at").isNull(), "never_polled")
@@ -105,9 +99,9 @@ def stuck_runs(runs: DataFrame, polls: DataFrame, patience: timedelta = HOUR, si
     )
     return (
         distinct_runs(runs)
-        .join(last_polls, RUN_KEY, "left")
+        .join(run_progress(polls), RUN_KEY, "left")
         .withColumn("present", polls.agg(F.max("polled_at")).scalar())
-        .where(~F.col("ended").eqNullSafe(True) & (F.col("submitted_at") < present - F.lit(patience)))
+        .where(F.col("terminal_seq").isNull() & (F.col("submitted_at") < present - F.lit(patience)))
         .select(
             *RUN_KEY,
             seconds_between("submitted_at", present).alias("age_seconds"),

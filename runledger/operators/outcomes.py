@@ -4,6 +4,8 @@ A run's outcome is its terminal poll with the lowest ``poll_seq``, because that
 stops waiting. Clock times and later polls do not change it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,26 @@ def finished_runs(polls: DataFrame) -> DataFrame:
     return polls.where(is_terminal()).groupBy(RUN_KEY).agg(*first_terminal_poll())
 
 
+def run_progress(polls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per run and value of ``by``: the columns of :func:`finished_runs`, null so far if it has not ended,
+    and ``last_seq``, ``last_state`` and ``last_polled_at`` of its highest-numbered poll.
+
+    Grouping by state first keeps the pass over all polls a hash aggregation.
+    """
+    per_state = polls.groupBy(*RUN_KEY, *by, "state").agg(
+        F.min("poll_seq").alias("poll_seq"),
+        F.min_by("polled_at", "poll_seq").alias("polled_at"),
+        F.max("poll_seq").alias("last_seq"),
+        F.max_by("polled_at", "poll_seq").alias("last_polled_at"),
+    )
+    return per_state.groupBy(*RUN_KEY, *by).agg(
+        *first_terminal_poll(),
+        F.max("last_seq").alias("last_seq"),
+        F.max_by("state", "last_seq").alias("last_state"),
+        F.max_by("last_polled_at", "last_seq").alias("last_polled_at"),
+    )
+
+
 def with_outcomes(runs: DataFrame, polls: DataFrame) -> DataFrame:
     """Each submitted run once, with the columns of :func:`finished_runs`; null while it is unfinished."""
     return distinct_runs(runs).join(finished_runs(polls), RUN_KEY, "left")

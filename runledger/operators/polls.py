@@ -1,6 +1,5 @@
 """The poll feed itself: timelines, data quality and polling rhythm."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.states import RUN_KEY, is_terminal
 from runledger.functions.times import MICROS_PER_SECOND, MICROSECOND, day_of, micros_between, seconds_between
+from runledger.operators.poll_blocks import stretches, with_predecessor
 from runledger.operators.sequences import Sequences
 from runledger.operators.spread import SpreadMeasure, median_absolute_deviation
 from runledger.workspace import materialize
@@ -21,21 +21,15 @@ def is_late() -> Column:
     return F.col("received_at") > F.col("polled_at") + F.lit(LATE_AFTER)
 
 
-def with_predecessor(polls: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each different poll with ``previous_<column>`` from the next lower-numbered poll of its run."""
-    names = ["poll_seq", *columns]
-    return Sequences.of_polls().look_back(
-        polls.distinct(), 1, lambda window: {f"previous_{name}": F.lag(name).over(window) for name in names}
-    )
-
-
 def state_spans(polls: DataFrame) -> DataFrame:
     """Each run's timeline up to its outcome: one row per stretch of polls with the same state.
 
     Polls without a state are passed over and do not break a stretch.
     """
-    stated = polls.where(F.col("state") != "").select(*RUN_KEY, "poll_seq", "polled_at", "state").distinct()
-    return Sequences.of_polls().spans(stated, value="state", at="polled_at", until=is_terminal()).select(
+    alike = stretches(polls.where(F.col("state") != ""), by=["state"])
+    up_to_outcome = F.when(is_terminal(), 1).otherwise(F.col("polls"))
+    spans = Sequences.of_polls().spans(alike, value="state", at="polled_at", weight=up_to_outcome, until=is_terminal())
+    return spans.select(
         *RUN_KEY,
         F.col("span_no").cast("int"),
         "state",
@@ -52,18 +46,16 @@ def feed_quality(polls: DataFrame) -> DataFrame:
     Lost polls are gaps in ``poll_seq``. A clock reversal was made, and an overtake received, before
     the poll that precedes it.
     """
-    blank = (F.coalesce("state", F.lit("")) == "").alias("blank")
-    paired = with_predecessor(
-        polls.select(*RUN_KEY, "poll_seq", "polled_at", "received_at", blank), ["polled_at", "received_at"]
-    )
+    flagged = polls.withColumn("blank", F.coalesce("state", F.lit("")) == "")
+    paired = with_predecessor(flagged, ["received_at", "blank"]).select("application_id", "poll.*", "previous")
     group = ["application_id", day_of("polled_at").alias("poll_date")]
     findings = paired.groupBy(group).agg(
         F.count("*").alias("polls"),
         F.count_if("blank").alias("blank_states"),
         F.count_if(is_late()).alias("late_polls"),
-        F.zeroifnull(F.sum(F.col("poll_seq") - F.col("previous_poll_seq") - 1)).alias("lost_polls"),
-        F.count_if(F.col("polled_at") < F.col("previous_polled_at")).alias("clock_reversals"),
-        F.count_if(F.col("received_at") < F.col("previous_received_at")).alias("overtakes"),
+        F.zeroifnull(F.sum(F.col("poll_seq") - F.col("previous.poll_seq") - 1)).alias("lost_polls"),
+        F.count_if(F.col("polled_at") < F.col("previous.polled_at")).alias("clock_reversals"),
+        F.count_if(F.col("received_at") < F.col("previous.received_at")).alias("overtakes"),
     )
     return polls.groupBy(group).agg(F.count("*").alias("raw_rows")).join(findings, ["application_id", "poll_date"])
 
@@ -76,9 +68,9 @@ def interval_spread(polls: DataFrame, measure: SpreadMeasure = median_absolute_d
     """
     keys = ["application_id"]
     frequencies = (
-        with_predecessor(polls.select(*RUN_KEY, "poll_seq", "polled_at"), ["polled_at"])
-        .where(F.col("previous_poll_seq") + 1 == F.col("poll_seq"))
-        .groupBy(*keys, micros_between("previous_polled_at", "polled_at").alias("value"))
+        with_predecessor(polls)
+        .where(F.col("previous.poll_seq") + 1 == F.col("poll.poll_seq"))
+        .groupBy(*keys, micros_between("previous.polled_at", "poll.polled_at").alias("value"))
         .agg(F.count("*").alias("weight"))
     )
     frequencies = materialize(frequencies, "poll-intervals")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.columns import pinned
 from runledger.functions.properties import property_entries, resolved_entries
-from runledger.functions.settings import listed_entries, settings_map
+from runledger.functions.settings import assignments, listed_entries, setting
 from runledger.functions.states import RUN_KEY
 from runledger.operators.sequences import Sequences
 
@@ -34,7 +34,8 @@ def version_at_submit(runs: DataFrame, versions: DataFrame) -> DataFrame:
     uses = (
         runs.select(*RUN_KEY, "spark_conf", F.col("submitted_at").alias("at"))
         .distinct()
-        .select(*RUN_KEY, "at", F.explode(listed_entries(settings_map()["spark.files"])).alias("uri"))
+        .withColumn("settings", assignments())
+        .select(*RUN_KEY, "at", F.explode(listed_entries(setting("settings", "spark.files"))).alias("uri"))
         .where(F.col("uri").endswith(".properties"))
     )
     timeline = uses.unionByName(versions.select(*_VERSION_KEY, F.col("modified_at").alias("at")), allowMissingColumns=True)

@@ -41,7 +41,7 @@ def word_count(rows: DataFrame, column: str) -> DataFrame:
 def schedule_window(rows: DataFrame, time: str, schedule_time: datetime, offset_hour: int) -> DataFrame:
     """The rows of one scheduled run: from ``offset_hour`` hours before ``schedule_time`` up to, not including, it.
 
-    Both bounds are constants, so they prune partitions and row groups in the scan.
+    Both bounds are constants, so they are handed to the source and prune a table partitioned by ``time``.
     """
     start = schedule_time - offset_hour * HOUR
     return rows.where((F.col(time) >= instant(start)) & (F.col(time) < instant(schedule_time)))

@@ -18,11 +18,12 @@ from runledger.functions.times import HOUR, floor_time
 
 Total = tuple[Callable[[ColumnLike], Column], ColumnLike]
 
-POLLS_PER_CHUNK = 1024
 PRECEDING = (Window.unboundedPreceding, -1)
 
+_POLLS_PER_CHUNK = 4096
 _CHUNK = "_chunk"
-_LANE = "_lane"
+_CHUNK_COLUMNS = ("_chunk_hash", _CHUNK)
+_LANE_COLUMNS = ("_lane_hash", "_lane")
 
 
 @dataclass(frozen=True)
@@ -46,16 +47,21 @@ class Sequences:
     @classmethod
     def of_polls(cls) -> "Sequences":
         """Each run's polls in their true order."""
-        return cls(RUN_KEY, ["poll_seq"], F.floor(F.col("poll_seq") / POLLS_PER_CHUNK))
+        return cls(RUN_KEY, ["poll_seq"], F.col("poll_seq").bitwiseAND(-_POLLS_PER_CHUNK))
 
     @property
     def inside(self) -> WindowSpec:
         """The ordered window of one chunk. On the result of :meth:`carry` it costs no further shuffle."""
-        return self._whole_chunk.orderBy(*self.order)
+        return Window.partitionBy(*_CHUNK_COLUMNS, *self.keys).orderBy(*self.order)
+
+    @property
+    def whole_chunk(self) -> WindowSpec:
+        """:attr:`inside` with a frame that spans the chunk."""
+        return self.inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def chunked(self, rows: DataFrame) -> DataFrame:
         """Assign rows to their chunks, which is all that :attr:`inside` needs."""
-        return rows.withColumn(_CHUNK, self.chunk)
+        return self._assign(rows, _CHUNK_COLUMNS, self.chunk)
 
     def look_back(
         self, rows: DataFrame, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
@@ -71,8 +77,8 @@ class Sequences:
         # Whatever lies within reach before a chunk's head rows is itself in a head or a tail.
         at_edges = columns(self._lanes.orderBy(*self.order))
         corrected = {name: F.when(F.col("_head"), value).otherwise(F.col(name)) for name, value in at_edges.items()}
-        routed = _route_edges(marked, F.col("_head") | F.col("_tail"))
-        return routed.withColumns(corrected).drop("_head", "_tail", _CHUNK, _LANE)
+        routed = self._route_edges(marked, F.col("_head") | F.col("_tail"))
+        return routed.withColumns(corrected).drop("_head", "_tail", *_CHUNK_COLUMNS, *_LANE_COLUMNS)
 
     def carry(self, rows: DataFrame, earlier: Mapping[str, Total], later: Mapping[str, Total] | None = None) -> DataFrame:
         """Add totals over all ``earlier`` and all ``later`` chunks of the sequence; null if there are none.
@@ -89,7 +95,7 @@ class Sequences:
                 for name, (aggregate, _) in totals.items()
             }
 
-        own = {name: aggregate(value).over(self._whole_chunk) for name, (aggregate, value) in totals.items()}
+        own = {name: aggregate(value).over(self.whole_chunk) for name, (aggregate, value) in totals.items()}
         summarised = self.chunked(rows).withColumns({"_place": F.row_number().over(self.inside), **own})
         return self._relay(summarised, F.col("_place") == 1, across).drop("_place")
 
@@ -97,16 +103,18 @@ class Sequences:
         """Add the sum of each value up to and including the current row and those that tie with it."""
         carried = self.carry(rows, {name: (F.sum, value) for name, value in values.items()})
         sums = {name: F.zeroifnull(name) + F.sum(value).over(self.inside) for name, value in values.items()}
-        return carried.withColumns(sums).drop(_CHUNK)
+        return carried.withColumns(sums).drop(*_CHUNK_COLUMNS)
 
-    def spans(self, rows: DataFrame, value: str, at: str, until: Column | None = None) -> DataFrame:
+    def spans(
+        self, rows: DataFrame, value: str, at: str, weight: Column | int = 1, until: Column | bool = False
+    ) -> DataFrame:
         """Collapse neighbours with an equal, non-null ``value`` into one row per span.
 
         Returns the keys, ``span_no`` from 1, the value, the span's number of ``rows``, ``entered_at``
-        (``at`` of its first row) and ``left_at`` (the next span's ``entered_at``). A sequence ends
-        with its first row that meets ``until``.
+        (``at`` of its first row) and ``left_at`` (the next span's ``entered_at``). Each row counts
+        as ``weight`` rows, at least 1. A sequence ends with its first row that meets ``until``.
         """
-        pieces = self._pieces(rows, value, at, F.lit(False) if until is None else until)
+        pieces = self._pieces(rows, value, at, F.lit(weight), F.lit(until))
 
         def across(forward: WindowSpec) -> dict[str, Column]:
             continues = F.lag("_last_value").over(forward).eqNullSafe(F.col(value))
@@ -128,24 +136,23 @@ class Sequences:
             )
         )
 
-    def _pieces(self, rows: DataFrame, value: str, at: str, until: Column) -> DataFrame:
+    def _pieces(self, rows: DataFrame, value: str, at: str, weight: Column, until: Column) -> DataFrame:
         """The spans of each chunk taken alone, with what the neighbouring chunks need to know."""
-        inside = self.inside
-        whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        inside, whole = self.inside, self.whole_chunk
         numbered = self.chunked(rows).withColumns(
             {
-                "_place": F.row_number().over(inside),
+                "_before": F.zeroifnull(F.sum(weight).over(inside.rowsBetween(*PRECEDING))),
                 "_opens": ~F.lag(value).over(inside).eqNullSafe(F.col(value)),
-                "_size": F.count("*").over(whole),
+                "_size": F.sum(weight).over(whole),
             }
         )
-        stop = F.min(F.when(until, F.col("_place"))).over(whole)
-        last_place = F.coalesce("_stop", "_size")
+        stop = F.min(F.when(until, F.col("_before") + weight)).over(whole)
+        size = F.coalesce("_stop", "_size")
         openers = numbered.where(F.col("_opens") | until).withColumn("_stop", stop)
-        return openers.where(F.col("_opens") & (F.col("_place") <= last_place)).withColumns(
+        return openers.where(F.col("_opens") & (F.col("_before") < size)).withColumns(
             {
                 "_piece_no": F.row_number().over(inside),
-                "_rows": F.coalesce(F.lead("_place").over(inside), last_place + 1) - F.col("_place"),
+                "_rows": F.coalesce(F.lead("_before").over(inside), size) - F.col("_before"),
                 "_left_at": F.lead(at).over(inside),
                 "_pieces": F.count("*").over(whole),
                 "_last_value": F.last(value).over(whole),
@@ -156,19 +163,18 @@ class Sequences:
     def _relay(self, rows: DataFrame, envoy: Column, across: Callable[[WindowSpec], Mapping[str, Column]]) -> DataFrame:
         """Evaluate ``across`` on one ``envoy`` row per chunk, then share the results with its chunk."""
         results = across(self._lanes.orderBy(_CHUNK))
-        informed = _route_edges(rows, envoy).withColumns({name: F.when(envoy, got) for name, got in results.items()})
-        whole = self.inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return informed.withColumns({name: F.max(name).over(whole) for name in results}).drop(_LANE)
+        informed = self._route_edges(rows, envoy).withColumns({name: F.when(envoy, got) for name, got in results.items()})
+        return informed.withColumns({name: F.max(name).over(self.whole_chunk) for name in results}).drop(*_LANE_COLUMNS)
 
-    @property
-    def _whole_chunk(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _CHUNK)
+    def _route_edges(self, rows: DataFrame, is_edge: Column) -> DataFrame:
+        """Put the edge rows of a key into one shared lane; every other row stays in its chunk's own."""
+        return self._assign(rows, _LANE_COLUMNS, F.when(~is_edge, F.col(_CHUNK)))
+
+    def _assign(self, rows: DataFrame, columns: tuple[str, str], part: Column) -> DataFrame:
+        # Sorting by a hash first is much faster than by keys that share long prefixes.
+        part_hash, part_name = columns
+        return rows.withColumn(part_name, part).withColumn(part_hash, F.xxhash64(*self.keys, part_name))
 
     @property
     def _lanes(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _LANE)
-
-
-def _route_edges(rows: DataFrame, is_edge: Column) -> DataFrame:
-    """Put the edge rows of a key into one shared lane; every other row stays in its chunk's own."""
-    return rows.withColumn(_LANE, F.when(~is_edge, F.col(_CHUNK)))
+        return Window.partitionBy(*_LANE_COLUMNS, *self.keys)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from runledger.functions.settings import (
     DEFAULT_SETTINGS,
     FORCED_SETTINGS,
+    assignments,
     core_count,
     listed_entries,
     memory_gib,
+    setting,
     settings_map,
     system_properties,
 )
@@ -30,21 +32,17 @@ def effective_settings(
     runs: DataFrame, defaults: Mapping[str, str] = DEFAULT_SETTINGS, forced: Mapping[str, str] = FORCED_SETTINGS
 ) -> DataFrame:
     """One row per run and setting that it really had, as ``key`` and ``value``."""
-    return _parameters(runs).select(*RUN_KEY, F.explode(settings_map("spark_conf", defaults, forced)))
+    return _parameters(runs).select(*RUN_KEY, F.explode(settings_map(assignments("spark_conf", defaults, forced))))
 
 
 def run_dependencies(runs: DataFrame) -> DataFrame:
     """Each run's ``jars``, ``files`` and the driver's Java ``system_properties`` as lists."""
-    settings = F.col("settings")
-    return (
-        _parameters(runs)
-        .withColumn("settings", settings_map())
-        .select(
-            *RUN_KEY,
-            listed_entries(settings["spark.jars"]).alias("jars"),
-            listed_entries(settings["spark.files"]).alias("files"),
-            system_properties(settings["spark.driver.extraJavaOptions"]).alias("system_properties"),
-        )
+    assigned = _parameters(runs).withColumn("settings", assignments())
+    return assigned.select(
+        *RUN_KEY,
+        listed_entries(setting("settings", "spark.jars")).alias("jars"),
+        listed_entries(setting("settings", "spark.files")).alias("files"),
+        system_properties(setting("settings", "spark.driver.extraJavaOptions")).alias("system_properties"),
     )
 
 
@@ -77,6 +75,7 @@ def settings_drift(runs: DataFrame) -> DataFrame:
     )
     edited = paired.where(F.col("follows") & ~F.col("spark_conf").eqNullSafe(F.col("previous_conf")))
     old, new = F.col("old"), F.col("new")
+    all_keys = F.array_union(F.map_keys(old), F.map_keys(new))
 
     def both_values(key: Column) -> Column:
         return F.struct(key.alias("key"), old[key].alias("old_value"), new[key].alias("new_value"))
@@ -84,8 +83,8 @@ def settings_drift(runs: DataFrame) -> DataFrame:
     old_value, new_value = F.col("old_value"), F.col("new_value")
     change = F.when(old_value.isNull(), "added").when(new_value.isNull(), "removed").otherwise("changed")
     return (
-        edited.withColumns({"old": settings_map("previous_conf"), "new": settings_map()})
-        .select(*RUN_KEY, "job_name", F.inline(F.transform(F.array_union(F.map_keys(old), F.map_keys(new)), both_values)))
+        edited.withColumns({"old": settings_map(assignments("previous_conf")), "new": settings_map(assignments())})
+        .select(*RUN_KEY, "job_name", F.inline(F.transform(all_keys, both_values)))
         .where(~old_value.eqNullSafe(new_value))
         .select(*RUN_KEY, "key", "job_name", old_value, new_value, change.alias("change"))
     )
@@ -99,7 +98,7 @@ def failure_rate_by_setting(judged_runs: DataFrame) -> DataFrame:
     totals = [F.sum("runs").alias("runs"), F.sum("failed").alias("failed")]
     runs, failed, fleet = F.col("runs"), F.col("failed"), F.col("fleet")
     return (
-        per_conf.select("runs", "failed", F.explode(settings_map()))
+        per_conf.select("runs", "failed", F.explode(settings_map(assignments())))
         .groupBy("key", "value")
         .agg(*totals)
         .withColumn("fleet", per_conf.agg(F.struct(*totals)).scalar())
@@ -119,9 +118,10 @@ def driver_resource_hours(judged_runs: DataFrame) -> DataFrame:
         judged_runs.where(F.col("finished_at").isNotNull())
         .groupBy("job_role", day_of("submitted_at").alias("run_date"), "spark_conf")
         .agg(F.count("*").alias("runs"), F.sum(hours).alias("hours"))
-        .withColumn("settings", settings_map())
+        .withColumn("settings", assignments())
     )
-    cores, gib = core_count(F.col("settings")["spark.driver.cores"]), memory_gib(F.col("settings")["spark.driver.memory"])
+    cores = core_count(setting("settings", "spark.driver.cores"))
+    gib = memory_gib(setting("settings", "spark.driver.memory"))
     sized = F.col("cores").isNotNull() & F.col("gib").isNotNull()
     return (
         per_conf.withColumns({"cores": cores, "gib": gib})

@@ -25,7 +25,7 @@ def median(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = Sequences(keys, ["value"], F.shiftright("value", _VALUES_PER_CHUNK_BITS))
     placed = values.carry(frequencies, earlier={"below": (F.sum, "weight")}, later={"above": (F.sum, "weight")})
     so_far = F.sum("weight").over(values.inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_chunk = F.sum("weight").over(values.inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    in_chunk = F.sum("weight").over(values.whole_chunk)
     ranked = placed.withColumns(
         {"through": F.zeroifnull("below") + so_far, "total": F.zeroifnull("below") + in_chunk + F.zeroifnull("above")}
     )

@@ -68,9 +68,8 @@ def _with_sql(runs: DataFrame) -> DataFrame:
 
 def _tables_named(runs: DataFrame, *columns: str) -> DataFrame:
     """The different combinations of ``columns`` with the lists of tables read and written."""
-    tokenised = _with_sql(runs).withColumn("tokens", sql_text.name_tokens("sql_text"))
-    named = [sql_text.tables_read("tokens").alias("sources"), sql_text.tables_written("tokens").alias("targets")]
-    return tokenised.select(*columns, *named).distinct()
+    sources, targets = sql_text.tables_read("sql_text"), sql_text.tables_written("sql_text")
+    return _with_sql(runs).select(*columns, sources.alias("sources"), targets.alias("targets")).distinct()
 
 
 def _links(named: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import uris
-from runledger.functions.settings import listed_entries, settings_map
+from runledger.functions.settings import assignments, listed_entries, setting
 from runledger.functions.states import RUN_KEY
 from runledger.operators.outcomes import finished_runs
 
@@ -82,9 +82,9 @@ def missing_dependencies(runs: DataFrame, objects: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("job_name", "spark_conf", "script")
         .agg(F.count("*").alias("runs"), F.max("submitted_at").alias("last_needed_at"))
-        .withColumn("settings", settings_map())
+        .withColumn("settings", assignments())
     )
-    listed = F.concat_ws(",", F.col("settings")["spark.jars"], F.col("settings")["spark.files"])
+    listed = F.concat_ws(",", setting("settings", "spark.jars"), setting("settings", "spark.files"))
     needed = (
         alike.withColumn("uri", F.explode(F.array_union(listed_entries(listed), F.array("script"))))
         .where(F.col("uri").startswith(uris.SCHEME))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger.jobs.requests import RequestTable, prepare_requests
 from runledger.operators import properties, requests, settings
 from runledger.plans.inputs import judged_runs
-from runledger.sources.tables import read_table, read_tables
+from runledger.sources.tables import read_for_heavy_work, read_table, read_tables
 from runledger.workspace import new_folder
 
 
@@ -66,12 +66,12 @@ def driver_resource_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_property_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and values of every version of every properties file."""
-    return properties.parse_property_files(read_table(spark, data_dir, "property_files"))
+    return properties.parse_property_files(read_for_heavy_work(spark, data_dir, "property_files"))
 
 
 def resolve_property_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those values with their references to other keys resolved, or null where that is impossible."""
-    return properties.resolve_property_references(read_table(spark, data_dir, "property_files"))
+    return properties.resolve_property_references(read_for_heavy_work(spark, data_dir, "property_files"))
 
 
 def property_version_at_submit(spark: SparkSession, data_dir: str) -> DataFrame:

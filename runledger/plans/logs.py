@@ -9,7 +9,7 @@ from runledger.operators import log_content, log_files
 from runledger.plans.inputs import judged_runs, run_endings
 from runledger.sources.files import store
 from runledger.sources.log_tree import read_log_tree
-from runledger.sources.tables import read_table
+from runledger.sources.tables import read_for_heavy_work, read_table
 from runledger.workspace import new_folder
 
 
@@ -35,7 +35,7 @@ def merge_log_archive(spark: SparkSession, data_dir: str, log_root: str | None =
 
 def parse_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time, level, logger and message of every stderr record, stack traces included."""
-    return log_content.log_records(_texts(spark, data_dir))
+    return log_content.log_records(read_for_heavy_work(spark, data_dir, "driver_logs"))
 
 
 def log_search_context(spark: SparkSession, data_dir: str, phrase: str = "timed out") -> DataFrame:
@@ -55,7 +55,7 @@ def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that each make up at least half a percent of all log records."""
-    return log_content.frequent_messages(_texts(spark, data_dir))
+    return log_content.frequent_messages(read_for_heavy_work(spark, data_dir, "driver_logs"))
 
 
 def log_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +76,12 @@ def failure_log_clusters(spark: SparkSession, data_dir: str, folder: str | None
 
 def log_template_mining(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn and store the templates of log lines, and give every line its template and parameters."""
-    logs = _texts(spark, data_dir)
+    logs = read_for_heavy_work(spark, data_dir, "driver_logs")
     return assign_templates(logs, store(learn_templates(logs), folder or new_folder(spark, "log-templates")))
 
 
 def _log_objects(spark: SparkSession, data_dir: str, log_root: str | None) -> DataFrame:
-    return read_log_tree(spark, log_root) if log_root else read_table(spark, data_dir, "log_objects")
+    return read_log_tree(spark, log_root) if log_root else read_for_heavy_work(spark, data_dir, "log_objects")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

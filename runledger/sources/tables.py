@@ -46,6 +46,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}{TABLE_SUFFIX}")
 
 
+def read_for_heavy_work(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table, dealt out over all cores if it is too small for its file splits to keep them busy.
+
+    Worth a shuffle only where each row costs far more to process than to move.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

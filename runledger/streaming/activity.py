@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.states import poll_bit, poll_word
-from runledger.functions.times import floor_time
+from runledger.functions.times import day_of, floor_time
 from runledger.operators.joins import lookup
 from runledger.operators.polls import is_late
 from runledger.operators.sequences import PRECEDING
 from runledger.sources.batch_tables import BatchTable, KeyedTable
-from runledger.streaming.monitor import Monitor, time_range_of
+from runledger.streaming.monitor import Monitor, days_of
 
-_BITMAP = "job_run_id string, word bigint, bits bigint"
+_BITMAP = "day date, job_run_id string, word bigint, bits bigint"
 
 
 class StateWindows(Monitor):
@@ -37,9 +37,9 @@ class StateWindows(Monitor):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         placed = batch.withColumns({"window_start": floor_time("polled_at", self._WIDTH), "late": is_late()})
-        arrived = self._seen.write(self._merge(_as_bitmaps(placed)), batch_no)
+        arrived = self._seen.write(self._merge(_as_bitmaps(placed, "window_start")), batch_no)
         touched = arrived.select("application_id", "window_start").distinct()
-        seen = lookup(self._seen.read().where(time_range_of(arrived, "window_start")), touched, touched.columns, "left_semi")
+        seen = lookup(self._seen.read().where(days_of(arrived, "window_start")), touched, touched.columns, "left_semi")
         late, polls = F.col("late"), F.bit_count("bits")
         windows = self._merge(seen).groupBy(self._KEY).agg(
             F.sum(F.when(late, 0).otherwise(polls)).alias("polls"),
@@ -75,7 +75,7 @@ class BusySessions(Monitor):
         # A slice is as long as the gap, so all polls of one slice lie in the same session.
         at = F.col("polled_at")
         placed = batch.withColumns({"slice": floor_time(at, self._gap), "first_polled_at": at, "last_polled_at": at})
-        arrived = self._seen.write(self._merge(_as_bitmaps(placed)), batch_no)
+        arrived = self._seen.write(self._merge(_as_bitmaps(placed, "slice")), batch_no)
         regrouped = self._regroup(self._sessions.read(before=batch_no), arrived.groupBy(self._SLICE).agg(*_bounds()))
         regrouped = regrouped.persist()
         try:
@@ -114,7 +114,7 @@ class BusySessions(Monitor):
         every_slice = F.sequence(floor_time("session_start", self._gap), "session_end", F.lit(self._gap))
         sessions = regrouped.select("application_id", "session_start", "session_end").distinct()
         slices = sessions.withColumn("slice", F.explode(every_slice))
-        seen = self._merge(self._seen.read().where(time_range_of(slices, "slice")))
+        seen = self._merge(self._seen.read().where(days_of(slices, "slice")))
         return (
             lookup(seen, slices, self._SLICE, "inner")
             .groupBy("application_id", "session_start")
@@ -125,12 +125,12 @@ class BusySessions(Monitor):
         return _merge_bitmaps(bitmaps, self._SLICE, *_bounds())
 
 
-def _as_bitmaps(polls: DataFrame) -> DataFrame:
-    return polls.withColumns({"word": poll_word(), "bits": poll_bit()})
+def _as_bitmaps(polls: DataFrame, time: str) -> DataFrame:
+    return polls.withColumns({"day": day_of(time), "word": poll_word(), "bits": poll_bit()})
 
 
 def _merge_bitmaps(bitmaps: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
-    return bitmaps.groupBy(*keys, "job_run_id", "word").agg(F.bit_or("bits").alias("bits"), *others)
+    return bitmaps.groupBy(*keys, "day", "job_run_id", "word").agg(F.bit_or("bits").alias("bits"), *others)
 
 
 def _bounds() -> list[Column]:

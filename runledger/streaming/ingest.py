@@ -19,8 +19,8 @@ class PollIngest(Monitor):
     """Appends polls with a known state to a table partitioned by ``poll_date`` and quarantines the rest.
 
     Repeats are recognised however late they come, yet the job keeps no state. A repeat has the same
-    times as its original, so a batch is checked only against the stored files of its own dates and
-    arrival times.
+    times as its original, so a batch reads only the partitions of its own dates and is joined only
+    with the polls that arrived within its own span.
     """
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:

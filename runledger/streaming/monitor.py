@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runledger.functions.times import instant
 from runledger.sources.tables import SCHEMAS
 
 
@@ -58,7 +57,10 @@ class Monitor(ABC):
         """The result as of the last complete batch."""
 
 
-def time_range_of(rows: DataFrame, time: str, margin: timedelta = timedelta()) -> Column:
-    """A filter for the times that ``rows`` span. Its bounds are constants, so a scan skips other files."""
+def days_of(rows: DataFrame, time: str, margin: timedelta = timedelta()) -> Column:
+    """A filter that limits a table's ``day`` column to the dates that ``rows`` span.
+
+    Parquet scans skip files by constant bounds on dates, but not on times without a zone.
+    """
     first, last = rows.agg(F.min(time), F.max(time)).first()
-    return F.lit(False) if first is None else F.col(time).between(instant(first - margin), instant(last + margin))
+    return F.col("day").between((first - margin).date(), (last + margin).date()) if first else F.lit(False)

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.states import FAILED, RUN_KEY, SUCCESS, first_terminal_poll, is_terminal
-from runledger.functions.times import HOUR, floor_time, seconds_between
+from runledger.functions.times import HOUR, day_of, floor_time, seconds_between
 from runledger.functions.uris import STDERR_PATTERN
 from runledger.operators.joins import lookup
 from runledger.operators.outcomes import finished_runs
 from runledger.operators.tasks import STEP_KEY
 from runledger.sources.batch_tables import KeyedTable
-from runledger.streaming.monitor import Monitor, time_range_of
+from runledger.streaming.monitor import Monitor, days_of
 from runledger.workspace import materialize
 
 _RUN = "application_id string, job_run_id string"
@@ -97,8 +97,8 @@ class FailureAlerts(Monitor):
         super().__init__(spark, folder)
         self._alert = (F.col("failed") >= min_failures) & (F.col("failed") >= F.col("finished") * min_share)
         self._key = ["application_id", "window_start"]
-        endings = f"{_RUN}, quarter timestamp_ntz, status string"
-        self._endings = KeyedTable(spark, f"{folder}/endings", endings, [*RUN_KEY, "quarter"], cluster_by="quarter")
+        endings = f"{_RUN}, day date, quarter timestamp_ntz, status string"
+        self._endings = KeyedTable(spark, f"{folder}/endings", endings, [*RUN_KEY, "day", "quarter"], cluster_by="day")
         windows = "application_id string, window_start timestamp_ntz, finished bigint, failed bigint, alert boolean"
         self._windows = KeyedTable(spark, f"{folder}/windows", windows, self._key)
 
@@ -109,8 +109,9 @@ class FailureAlerts(Monitor):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         counts_here = F.col("quarter") == floor_time("finished_at", self._SLIDE)
-        changed = self._endings.upsert(batch.withColumn("quarter", F.explode("quarters")), batch_no, keep=counts_here)
-        nearby = self._endings.read().where(time_range_of(changed, "quarter", margin=self._LENGTH))
+        endings = batch.withColumn("quarter", F.explode("quarters")).withColumn("day", day_of("quarter"))
+        changed = self._endings.upsert(endings, batch_no, keep=counts_here)
+        nearby = self._endings.read().where(days_of(changed, "quarter", margin=self._LENGTH))
         starts = F.sequence(F.col("quarter") - F.lit(self._LENGTH - self._SLIDE), "quarter", F.lit(self._SLIDE))
         windows = (
             nearby.unionByName(changed.select("application_id", "quarter", F.lit(True).alias("touched")), True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from runledger.functions.states import RUN_KEY, is_terminal
 from runledger.functions.times import MINUTE
 from runledger.operators.joins import lookup
+from runledger.operators.poll_blocks import neighbour, poll_blocks, unpacked
 from runledger.operators.sequences import Sequences
 from runledger.sources.batch_tables import BatchTable, KeyedTable
 from runledger.streaming.monitor import Monitor
@@ -24,7 +25,7 @@ class SilentRuns(Monitor):
 
     Polls that follow each other in number and promptly in time form a chain, inside which no silence
     can ever appear. Only the two ends of each chain are kept, marked +1 and -1, so the job stores
-    about two rows per run and batch. Where the marks of a run sum to zero, no chain leads on.
+    a small share of the polls. Where the marks of a run sum to zero, no chain leads on.
     """
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = MINUTE) -> None:
@@ -66,19 +67,19 @@ class SilentRuns(Monitor):
 
         A clock that is set back also ends a chain, so the feed's newest poll is always among them.
         """
-        runs = Sequences.of_polls()
-        pause = F.lead("polled_at").over(runs.inside) - F.col("polled_at")
-        in_step = F.lead("poll_seq").over(runs.inside) - 1 == F.col("poll_seq")
-        linked = (in_step & pause.between(F.lit(timedelta()), F.lit(self._patience))).eqNullSafe(True)
-        once = polls.select(*_POLL_KEY, "polled_at", is_terminal().eqNullSafe(True).alias("terminal")).distinct()
+        poll, terminal = F.col("poll"), is_terminal().eqNullSafe(True)
+        from_previous, to_next = self._linked(neighbour(-1), poll), self._linked(poll, neighbour(1))
         return (
-            runs.chunked(once)
-            .withColumn("to_next", linked)
-            .withColumn("from_previous", F.lag("to_next", default=False).over(runs.inside))
-            .where(F.col("terminal") | ~(F.col("to_next") & F.col("from_previous")))
-            .withColumn("mark", F.col("to_next").cast("int") - F.col("from_previous").cast("int"))
+            unpacked(poll_blocks(polls.withColumn("terminal", terminal), ["terminal"]))
+            .where(poll["terminal"] | ~(from_previous & to_next))
+            .select(*RUN_KEY, "poll.*", (to_next.cast("int") - from_previous.cast("int")).alias("mark"))
         )
 
+    def _linked(self, earlier: Column, later: Column) -> Column:
+        pause = later["polled_at"] - earlier["polled_at"]
+        prompt = pause.between(F.lit(timedelta()), F.lit(self._patience))
+        return ((earlier["poll_seq"] + 1 == later["poll_seq"]) & prompt).eqNullSafe(True)
+
 
 def _add_marks(ends: DataFrame) -> DataFrame:
     return ends.groupBy(*_POLL_KEY, "polled_at", "terminal").agg(F.sum("mark").alias("mark"))

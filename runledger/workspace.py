@@ -6,6 +6,7 @@ there lazily, so the folder is left for the storage's own expiry rule to clear.
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,9 +39,9 @@ def new_database(spark: SparkSession, label: str) -> str:
     return name
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a working table. This cuts lineage and tells the planner their size."""
-    return store(rows, new_folder(rows.sparkSession, label))
+    return store(rows, new_folder(rows.sparkSession, label), partition_by)
 
 
 def materialize_measuring(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
