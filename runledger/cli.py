@@ -18,6 +18,7 @@ from runledger.sources.files import read_text
 from runledger.sources.formats import FORMATS, write_format
 from runledger.streaming.activity import BusySessions, StateWindows
 from runledger.streaming.ingest import PollIngest
+from runledger.streaming.lag import FeedLag
 from runledger.streaming.monitor import read_feed
 from runledger.streaming.outcomes import FailureAlerts, FailureLogs, RunOutcomes, TaskProgress
 from runledger.streaming.silences import SilentRuns
@@ -31,6 +32,7 @@ _MONITORS = {
     "state-windows": StateWindows,
     "busy-sessions": BusySessions,
     "silent-runs": SilentRuns,
+    "feed-lag": FeedLag,
 }
 
 

@@ -1,5 +1,7 @@
 """What identifies a run, which states it passes through, and aggregates over its polls."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,21 +27,25 @@ def is_terminal(state: ColumnLike = "state") -> Column:
 
 
 def first_terminal_poll() -> list[Column]:
-    """Aggregates ``status``, ``finished_at`` and ``terminal_seq`` of the lowest-numbered terminal poll.
-
-    The state travels as a small number, because a string buffer would turn Spark's hash
-    aggregation into a sort.
-    """
-    states = F.lit(TERMINAL_STATES)
+    """Aggregates ``status``, ``finished_at`` and ``terminal_seq`` of the lowest-numbered terminal poll."""
     terminal_seq = F.when(is_terminal(), F.col("poll_seq"))
-    state_no = F.min_by(F.array_position(states, F.col("state")), terminal_seq)
     return [
-        F.get(states, state_no.cast("int") - 1).alias("status"),
+        known_state_by(F.min_by, terminal_seq).alias("status"),
         F.min_by("polled_at", terminal_seq).alias("finished_at"),
         F.min(terminal_seq).alias("terminal_seq"),
     ]
 
 
+def known_state_by(choose: Callable[[Column, ColumnLike], Column], order: ColumnLike) -> Column:
+    """``min_by`` or ``max_by`` of the state; null if the chosen one is not in :data:`KNOWN_STATES`.
+
+    The state travels as a small number, because a string buffer would turn Spark's hash aggregation
+    into a sort, at four times the cost.
+    """
+    states = F.lit(KNOWN_STATES)
+    return F.get(states, choose(F.array_position(states, F.col("state")), order).cast("int") - 1)
+
+
 def poll_word(seq: ColumnLike = "poll_seq") -> Column:
     """Which 64-bit word of its run's bitmap records the poll."""
     return F.shiftright(seq, _WORD_SHIFT)

@@ -87,7 +87,7 @@ def _train_and_score(
 ) -> DataFrame:
     spark, in_the_past = runs.sparkSession, F.col("submitted_at") < instant(cutoff)
     known_outcomes = finished_runs(polls.where(F.col("polled_at") < instant(cutoff)))
-    RunModel.fit(target, runs.where(in_the_past).join(known_outcomes, RUN_KEY), folder)
+    RunModel.fit(target, runs.where(in_the_past), known_outcomes, folder)
     scored = files.store(RunModel(spark, target, folder).score(runs.where(~in_the_past)), f"{folder}/scores")
 
     labelled = scored.join(finished_runs(polls), RUN_KEY).withColumn("label", target.label()).dropna(subset="label")

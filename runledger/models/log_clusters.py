@@ -9,6 +9,7 @@ from runledger.functions import log_text
 from runledger.functions.columns import ColumnLike, let
 from runledger.functions.states import FAILED, RUN_KEY
 from runledger.functions.text import find_all
+from runledger.operators.relational import literal_select
 from runledger.workspace import materialize_measuring
 
 _HASH_BUCKETS = 2048
@@ -41,8 +42,12 @@ def fit(described: DataFrame, folder: str, max_clusters: int = 20, partitions: i
 
     Logs with equal symptoms become one weighted point. The points get a fixed layout and whole-number
     coordinates, so the same logs give the same model however they were partitioned.
+
+    The origin is always among the points. It lies nearer to a new kind of failure than any known kind
+    does, and it gives k-means the second point it needs when all logs are alike.
     """
-    points = described.groupBy("symptoms").agg(F.count("*").alias("logs"))
+    origin = literal_select(described.sparkSession, symptoms=[], logs=1)
+    points = described.groupBy("symptoms").agg(F.count("*").alias("logs")).unionByName(origin)
     points = points.repartition(partitions, "symptoms").sortWithinPartitions("symptoms")
     KMeans(k=max_clusters, weightCol="logs", seed=1).fit(_vectors(points)).write().overwrite().save(folder)
 

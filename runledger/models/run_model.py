@@ -15,11 +15,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.settings import assignments, core_count, listed_entries, memory_gib, setting
+from runledger.functions.settings import core_count, listed_entries, memory_gib, setting
 from runledger.functions.states import RUN_KEY
 from runledger.operators.joins import lookup
+from runledger.operators.settings import with_settings
 from runledger.sources import files
-from runledger.workspace import materialize, materialize_measuring
+from runledger.workspace import cached, materialize_measuring
 
 # The penalty on the coefficients weighs as much as this many runs.
 _PENALTY_RUNS = 10
@@ -29,8 +30,8 @@ _PENALTY_RUNS = 10
 class Target:
     """What a model predicts.
 
-    ``label`` is null for runs that teach nothing. ``traits`` may use the run's columns and its
-    ``settings``. The fleet's average counts as ``fleet_weight`` runs of every job, and
+    ``label`` is null for runs that teach nothing. ``traits`` are what it learns from besides the
+    run's settings. The fleet's average counts as ``fleet_weight`` runs of every job, and
     ``without_history`` is predicted if there was nothing to learn from.
     """
 
@@ -43,7 +44,12 @@ class Target:
 
 
 def submission_traits() -> dict[str, Column]:
-    """What a run's own row says about it. Sizes are doublings from the usual value; unknown ones count as usual."""
+    """What a run's own row says about it, apart from its settings."""
+    return {"is_sql": F.col("kind") == "sql", "is_ad_hoc": F.col("task_id").isNull()}
+
+
+def _setting_traits() -> dict[str, Column]:
+    """Sizes as doublings from the usual value; unknown ones count as usual."""
     return {
         "executor_cores": F.log2(core_count(setting("settings", "spark.executor.cores")) / 4),
         "executor_memory": F.log2(memory_gib(setting("settings", "spark.executor.memory")) / 16),
@@ -51,8 +57,6 @@ def submission_traits() -> dict[str, Column]:
         "driver_memory": F.log2(memory_gib(setting("settings", "spark.driver.memory")) / 16),
         "shuffle_partitions": F.log2(setting("settings", "spark.sql.shuffle.partitions").try_cast("int") / 200),
         "jars": F.log1p(F.size(listed_entries(setting("settings", "spark.jars")))),
-        "is_sql": F.col("kind") == "sql",
-        "is_ad_hoc": F.col("task_id").isNull(),
     }
 
 
@@ -63,15 +67,18 @@ class RunModel:
         self._target = target
         self._fleet = json.loads(files.read_text(spark, f"{folder}/fleet.json"))
         self._jobs = spark.read.parquet(f"{folder}/jobs")
-        self._regression = GeneralizedLinearRegressionModel.load(f"{folder}/regression") if self._fleet["runs"] else None
+        self._regression = None
+        if self._fleet["runs"]:
+            self._regression = GeneralizedLinearRegressionModel.load(f"{folder}/regression")
 
     @staticmethod
-    def fit(target: Target, judged_runs: DataFrame, folder: str) -> None:
-        """Learn from runs with their outcomes and store the model in ``folder``."""
-        figures = ["label", *target.traits()]
-        labelled = judged_runs.withColumn("label", target.label()).dropna(subset="label")
+    def fit(target: Target, runs: DataFrame, outcomes: DataFrame, folder: str) -> None:
+        """Learn from runs, one row each, and their outcomes, and store the model in ``folder``."""
+        described, traits = _with_traits(runs, target)
+        figures = ["label", *traits]
+        labelled = described.join(outcomes, RUN_KEY).withColumn("label", target.label()).dropna(subset="label")
         examples, fleet = materialize_measuring(
-            _with_traits(labelled, target).select("job_name", *figures),
+            labelled.select("job_name", *figures),
             "examples",
             runs=F.count("*"),
             mean=F.coalesce(F.avg("label"), F.lit(target.without_history)),
@@ -82,30 +89,38 @@ class RunModel:
             # Each example sees its job's totals without itself, as a new run will.
             others = {f"job_{name}": F.col(f"job_{name}") - F.col(name) for name in figures}
             held_out = lookup(examples, jobs, ["job_name"]).withColumns({**others, "job_runs": F.col("job_runs") - 1})
-            training = _with_features(held_out, target, fleet["mean"]).select("label", "features", "offset")
+            training = _with_features(held_out, traits, target, fleet["mean"]).select("label", "features", "offset")
             regression = GeneralizedLinearRegression(
-                family=target.family, offsetCol="offset", regParam=_PENALTY_RUNS / fleet["runs"], tol=1e-4
+                family=target.family, offsetCol="offset", regParam=_PENALTY_RUNS / fleet["runs"], tol=1e-3
             )
-            regression.fit(materialize(training, "training")).write().overwrite().save(f"{folder}/regression")
-        files.write_text(judged_runs.sparkSession, f"{folder}/fleet.json", json.dumps(fleet))
+            with cached(training):
+                regression.fit(training).write().overwrite().save(f"{folder}/regression")
+        files.write_text(runs.sparkSession, f"{folder}/fleet.json", json.dumps(fleet))
 
     def score(self, runs: DataFrame) -> DataFrame:
         """Each run's ``prediction``, beside the ``baseline`` of its job's plain average, or the fleet's."""
-        known = lookup(_with_traits(runs, self._target), self._jobs, ["job_name"])
-        featured = _with_features(known, self._target, self._fleet["mean"])
-        baseline = F.coalesce(F.col("job_label") / F.col("job_runs"), F.lit(self._fleet["mean"]))
-        scored = self._regression.transform(featured) if self._regression else featured.withColumn("prediction", baseline)
+        described, traits = _with_traits(runs, self._target)
+        mean = self._fleet["mean"]
+        featured = _with_features(lookup(described, self._jobs, ["job_name"]), traits, self._target, mean)
+        baseline = F.coalesce(F.col("job_label") / F.col("job_runs"), F.lit(mean))
+        if self._regression:
+            scored = self._regression.transform(featured)
+        else:
+            scored = featured.withColumn("prediction", baseline)
         return scored.select(*RUN_KEY, "submitted_at", "prediction", baseline.alias("baseline"))
 
 
-def _with_traits(runs: DataFrame, target: Target) -> DataFrame:
-    numbers = {name: F.zeroifnull(trait.cast("double")) for name, trait in target.traits().items()}
-    return runs.withColumn("settings", assignments()).withColumns(numbers)
+def _with_traits(runs: DataFrame, target: Target) -> tuple[DataFrame, list[str]]:
+    """The runs with all traits as numbers, and the names of these."""
+    from_settings, others = _setting_traits(), target.traits()
+    names = [*from_settings, *others]
+    described = with_settings(runs, from_settings).withColumns(others)
+    return described.withColumns({name: F.zeroifnull(F.col(name).cast("double")) for name in names}), names
 
 
-def _with_features(runs: DataFrame, target: Target, fleet_mean: float) -> DataFrame:
+def _with_features(runs: DataFrame, traits: list[str], target: Target, fleet_mean: float) -> DataFrame:
     weight = F.zeroifnull("job_runs") + target.fleet_weight
     expected = (F.zeroifnull("job_label") + target.fleet_weight * fleet_mean) / weight
-    deviations = [F.col(name) - F.zeroifnull(f"job_{name}") / weight for name in target.traits()]
-    features = array_to_vector(F.array(*deviations, target.fleet_weight / weight))
+    deviations = [F.col(name) - F.zeroifnull(f"job_{name}") / weight for name in traits]
+    features = array_to_vector(F.array(*deviations))
     return runs.withColumns({"offset": target.link(expected), "features": features})

@@ -14,7 +14,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     Spark broadcasts the table if its measured size allows. Otherwise adaptive execution can split a
     hot key over several tasks, but only if both sides are shuffled right before the join and no
     later step relies on that shuffle. An aggregate on the same key, before or after, silently rules
-    that out. Joining on a hash of the key as well gives the join shuffles of its own.
+    that out. Joining on a hash of the key as well gives the join shuffles of its own. The key
+    columns must have the same types on both sides.
     """
     route = F.xxhash64(*on)
     return rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [*on, _ROUTE], how).drop(_ROUTE)

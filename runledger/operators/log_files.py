@@ -35,12 +35,7 @@ def failure_diagnostics(judged_runs: DataFrame, objects: DataFrame) -> DataFrame
 
     Bodies are decompressed after the join, so only for failed runs.
     """
-    wanted = (
-        judged_runs.where(F.col("status") == FAILED)
-        .select(*RUN_KEY, "logs_prefix", F.posexplode(F.lit(uris.LOG_TYPES)).alias("place", "log_type"))
-        .select(*LOG_KEY, (F.col("place") + 1).alias("log_order"), uris.driver_log_uri("log_type").alias("uri"))
-    )
-    return lookup(wanted, objects.select("uri", "body"), ["uri"]).select(
+    return lookup(_logs_of_failures(judged_runs), objects.select("uri", "body"), ["uri"]).select(
         *LOG_KEY,
         "log_order",
         F.col("uri").alias("log_uri"),
@@ -48,6 +43,29 @@ def failure_diagnostics(judged_runs: DataFrame, objects: DataFrame) -> DataFrame
     )
 
 
+def log_availability(judged_runs: DataFrame, objects: DataFrame, archive: DataFrame) -> DataFrame:
+    """Where each log of each failed run can still be had, which tells why a diagnostic came out empty.
+
+    ``availability`` is the first that applies of ``in_store``, ``archived``, ``unreadable`` (in the
+    store, but damaged), ``no_location`` (the run named no log prefix) and ``missing``.
+    """
+    stored = objects.select("uri", "body", F.lit(True).alias("stored"))
+    archived = archive.where(F.col("content").isNotNull()).select(*LOG_KEY, F.lit(True).alias("archived"))
+    availability = (
+        F.when(F.col("readable"), "in_store")
+        .when(F.col("archived"), "archived")
+        .when(F.col("stored"), "unreadable")
+        .when(F.col("uri").isNull(), "no_location")
+        .otherwise("missing")
+    )
+    return (
+        lookup(_logs_of_failures(judged_runs), stored, ["uri"])
+        .withColumn("readable", gunzip_text("body").isNotNull())
+        .join(archived, LOG_KEY, "left")
+        .select(*LOG_KEY, F.col("uri").alias("log_uri"), availability.alias("availability"))
+    )
+
+
 def archive_changes(archive: DataFrame, decoded: DataFrame) -> DataFrame:
     """The readable uploads that the archive lacks (``inserted``) or holds in an older version (``updated``).
 
@@ -66,3 +84,11 @@ def archive_changes(archive: DataFrame, decoded: DataFrame) -> DataFrame:
         .select(*LOG_KEY, "content", "modified_at", action.alias("action"))
         .where(F.col("action").isNotNull())
     )
+
+
+def _logs_of_failures(judged_runs: DataFrame) -> DataFrame:
+    return (
+        judged_runs.where(F.col("status") == FAILED)
+        .select(*RUN_KEY, "logs_prefix", F.posexplode(F.lit(uris.LOG_TYPES)).alias("place", "log_type"))
+        .select(*LOG_KEY, (F.col("place") + 1).alias("log_order"), uris.driver_log_uri("log_type").alias("uri"))
+    )

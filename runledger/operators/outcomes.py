@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.states import (
+    CANCELLED_STATES,
     FAILED,
+    KNOWN_STATES,
     RUN_KEY,
     SUCCESS,
     first_terminal_poll,
     is_terminal,
+    known_state_by,
     poll_bit,
     poll_word,
     polls_through,
@@ -32,21 +35,22 @@ def finished_runs(polls: DataFrame) -> DataFrame:
 
 
 def run_progress(polls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per run and value of ``by``: the columns of :func:`finished_runs`, null so far if it has not ended,
-    and ``last_seq``, ``last_state`` and ``last_polled_at`` of its highest-numbered poll.
+    """How far each run has got, separately for each value of ``by``.
 
-    Grouping by state first keeps the pass over all polls a hash aggregation.
+    Gives the columns of :func:`finished_runs`, null if the run has not ended, and ``last_seq``,
+    ``last_state`` and ``last_polled_at`` of its highest-numbered poll.
     """
-    per_state = polls.groupBy(*RUN_KEY, *by, "state").agg(
-        F.min("poll_seq").alias("poll_seq"),
-        F.min_by("polled_at", "poll_seq").alias("polled_at"),
+    # The rare unknown states go into the grouping key, so that the pass over all polls needs no sort.
+    unknown_state = F.when(~F.col("state").isin(KNOWN_STATES), F.col("state")).alias("unknown_state")
+    parts = polls.groupBy(*RUN_KEY, *by, unknown_state).agg(
+        *first_terminal_poll(),
         F.max("poll_seq").alias("last_seq"),
+        known_state_by(F.max_by, "poll_seq").alias("known_state"),
         F.max_by("polled_at", "poll_seq").alias("last_polled_at"),
     )
-    return per_state.groupBy(*RUN_KEY, *by).agg(
-        *first_terminal_poll(),
-        F.max("last_seq").alias("last_seq"),
-        F.max_by("state", "last_seq").alias("last_state"),
+    return parts.groupBy(*RUN_KEY, *by).agg(
+        *[F.max(name).alias(name) for name in ("status", "finished_at", "terminal_seq", "last_seq")],
+        F.max_by(F.coalesce("known_state", "unknown_state"), "last_seq").alias("last_state"),
         F.max_by("last_polled_at", "last_seq").alias("last_polled_at"),
     )
 
@@ -83,3 +87,20 @@ def run_outcomes(polls: DataFrame) -> DataFrame:
         status.eqNullSafe(SUCCESS).alias("success"),
         F.sum(needed).alias("polls_needed"),
     )
+
+
+def contradicted_outcomes(polls: DataFrame) -> DataFrame:
+    """Runs whose last terminal poll tells another story than the outcome their client acted on.
+
+    A run that was taken for cancelled may, for one, still have succeeded and written its output.
+    ``CANCELLING`` and ``CANCELLED`` agree with each other.
+    """
+    ends = polls.where(is_terminal()).groupBy(RUN_KEY)
+    ends = ends.agg(
+        *first_terminal_poll(),
+        known_state_by(F.max_by, "poll_seq").alias("final_status"),
+        F.max_by("polled_at", "poll_seq").alias("final_polled_at"),
+    )
+    status, final = F.col("status"), F.col("final_status")
+    both_cancelled = status.isin(CANCELLED_STATES) & final.isin(CANCELLED_STATES)
+    return ends.where((status != final) & ~both_cancelled).drop("terminal_seq")

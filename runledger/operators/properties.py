@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from runledger.functions.columns import pinned
 from runledger.functions.properties import property_entries, resolved_entries
-from runledger.functions.settings import assignments, listed_entries, setting
+from runledger.functions.settings import listed_entries, setting
 from runledger.functions.states import RUN_KEY
 from runledger.operators.sequences import Sequences
+from runledger.operators.settings import with_settings
 
 _VERSION_KEY = ["uri", "modified_at"]
 
@@ -31,16 +32,19 @@ def version_at_submit(runs: DataFrame, versions: DataFrame) -> DataFrame:
 
     Uses and versions of a file are merged into one timeline, so a run is never paired with each version.
     """
+    submitted = runs.select(*RUN_KEY, "spark_conf", F.col("submitted_at").alias("at")).distinct()
     uses = (
-        runs.select(*RUN_KEY, "spark_conf", F.col("submitted_at").alias("at"))
-        .distinct()
-        .withColumn("settings", assignments())
-        .select(*RUN_KEY, "at", F.explode(listed_entries(setting("settings", "spark.files"))).alias("uri"))
+        with_settings(submitted, {"files": listed_entries(setting("settings", "spark.files"))})
+        .select(*RUN_KEY, "at", F.explode_outer("files").alias("uri"))
         .where(F.col("uri").endswith(".properties"))
     )
-    timeline = uses.unionByName(versions.select(*_VERSION_KEY, F.col("modified_at").alias("at")), allowMissingColumns=True)
+    edits = versions.select(*_VERSION_KEY, F.col("modified_at").alias("at"))
     files = Sequences.over_time(["uri"], "at", F.asc_nulls_last("modified_at"))
-    timeline = files.carry(timeline, earlier={"before": (F.max, "modified_at")}, later={"after": (F.min, "modified_at")})
+    timeline = files.carry(
+        uses.unionByName(edits, allowMissingColumns=True),
+        earlier={"before": (F.max, "modified_at")},
+        later={"after": (F.min, "modified_at")},
+    )
     backwards = files.inside.orderBy(F.desc("at"), F.asc_nulls_first("modified_at"))
     dated = timeline.select(
         *RUN_KEY,

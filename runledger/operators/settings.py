@@ -1,7 +1,7 @@
 """What runs were configured with, how that changed, and what it cost.
 
-Many runs share one parameter string, so reports that aggregate group by the string first and parse
-it once per group.
+Many runs share one parameter string, and parsing it costs several times as much as moving it. So it
+is parsed once per different string or group of runs, not once per run.
 """
 
 from collections.abc import Mapping
@@ -28,22 +28,36 @@ from runledger.operators.sequences import Sequences
 from runledger.workspace import materialize
 
 
+def with_settings(
+    runs: DataFrame,
+    columns: Mapping[str, Column],
+    defaults: Mapping[str, str] = DEFAULT_SETTINGS,
+    forced: Mapping[str, str] = FORCED_SETTINGS,
+) -> DataFrame:
+    """Add ``columns`` that read ``settings``, the assignments of the run's ``spark_conf``, and nothing else."""
+    # Unlike a null, a struct that holds one matches itself in a join.
+    parameters = {"_parameters": F.struct("spark_conf")}
+    parsed = runs.select("spark_conf").distinct().withColumn("settings", assignments("spark_conf", defaults, forced))
+    parsed = parsed.withColumns({**parameters, **columns}).select(*parameters, *columns)
+    return lookup(runs.withColumns(parameters), parsed, list(parameters)).drop(*parameters)
+
+
 def effective_settings(
     runs: DataFrame, defaults: Mapping[str, str] = DEFAULT_SETTINGS, forced: Mapping[str, str] = FORCED_SETTINGS
 ) -> DataFrame:
     """One row per run and setting that it really had, as ``key`` and ``value``."""
-    return _parameters(runs).select(*RUN_KEY, F.explode(settings_map(assignments("spark_conf", defaults, forced))))
+    parsed = with_settings(_parameters(runs), {"by_key": settings_map("settings")}, defaults, forced)
+    return parsed.select(*RUN_KEY, F.explode_outer("by_key")).where(F.col("key").isNotNull())
 
 
 def run_dependencies(runs: DataFrame) -> DataFrame:
     """Each run's ``jars``, ``files`` and the driver's Java ``system_properties`` as lists."""
-    assigned = _parameters(runs).withColumn("settings", assignments())
-    return assigned.select(
-        *RUN_KEY,
-        listed_entries(setting("settings", "spark.jars")).alias("jars"),
-        listed_entries(setting("settings", "spark.files")).alias("files"),
-        system_properties(setting("settings", "spark.driver.extraJavaOptions")).alias("system_properties"),
-    )
+    lists = {
+        "jars": listed_entries(setting("settings", "spark.jars")),
+        "files": listed_entries(setting("settings", "spark.files")),
+        "system_properties": system_properties(setting("settings", "spark.driver.extraJavaOptions")),
+    }
+    return with_settings(_parameters(runs), lists).select(*RUN_KEY, *lists)
 
 
 def bind_schedule_parameters(runs: DataFrame, tasks: DataFrame) -> DataFrame:

@@ -32,6 +32,30 @@ def fingerprints(runs: DataFrame, fingerprint: str) -> DataFrame:
     )
 
 
+def staging_hazards(runs: DataFrame) -> DataFrame:
+    """Per job, the SQL runs whose text does not survive being pasted into a one-line string of a staged script.
+
+    A line break ends that string, and a backslash is interpreted once more than its author meant.
+    Only jobs with such runs are listed.
+    """
+    text = F.col("sql_text")
+    hazards = {"line_break_runs": text.contains("\n") | text.contains("\r"), "backslash_runs": text.contains("\\")}
+    affected = F.col("line_break_runs") | F.col("backslash_runs")
+    return (
+        _with_sql(runs.where(F.col("kind") == "sql"))
+        .withColumns(hazards)
+        .select(*RUN_KEY, "job_name", "submitted_at", *hazards)
+        .distinct()
+        .groupBy("job_name")
+        .agg(
+            F.count("*").alias("sql_runs"),
+            *[F.count_if(name).alias(name) for name in hazards],
+            F.max(F.when(affected, F.col("submitted_at"))).alias("last_affected_at"),
+        )
+        .dropna(subset="last_affected_at")
+    )
+
+
 def table_links(runs: DataFrame) -> DataFrame:
     """Which tables feed which: each table that a run's SQL reads, linked to each that it writes."""
     alike = (

@@ -43,6 +43,30 @@ def task_rollup(tasks: DataFrame, runs: DataFrame, outcomes: DataFrame) -> DataF
     )
 
 
+def premature_steps(judged_runs: DataFrame) -> DataFrame:
+    """Runs of a later step that were submitted although the step before had not succeeded yet.
+
+    Such a run may have read incomplete input. ``previous_step`` says what became of that step:
+    ``never_submitted``, ``never_succeeded`` or ``succeeded_later``.
+    """
+    steps = judged_runs.dropna(subset=STEP_KEY).select(*RUN_KEY, *STEP_KEY, "submitted_at", "status", "finished_at")
+    steps = materialize(steps, "step-runs")
+    before = steps.groupBy("task_id", (F.col("step_no").cast("long") + 1).alias("place")).agg(
+        F.count("*").alias("tries"), F.min(F.when(F.col("status") == SUCCESS, F.col("finished_at"))).alias("ready_at")
+    )
+    previous_step = (
+        F.when(F.col("tries").isNull(), "never_submitted")
+        .when(F.col("ready_at").isNull(), "never_succeeded")
+        .when(F.col("ready_at") > F.col("submitted_at"), "succeeded_later")
+    )
+    later_steps = steps.where(F.col("step_no") > 0).withColumn("place", F.col("step_no").cast("long"))
+    return (
+        lookup(later_steps, before, ["task_id", "place"])
+        .select(*RUN_KEY, *STEP_KEY, "submitted_at", "ready_at", previous_step.alias("previous_step"))
+        .dropna(subset="previous_step")
+    )
+
+
 def rerun_chains(tasks: DataFrame) -> DataFrame:
     """Each task's first attempt and distance from it, with the size and latest start of that family.
 

@@ -9,7 +9,7 @@ from runledger.operators import log_content, log_files
 from runledger.plans.inputs import judged_runs, run_endings
 from runledger.sources.files import store
 from runledger.sources.log_tree import read_log_tree
-from runledger.sources.tables import read_for_heavy_work, read_table
+from runledger.sources.tables import read_for_heavy_work, read_table, read_tables
 from runledger.workspace import new_folder
 
 
@@ -25,6 +25,12 @@ def failure_diagnostics(spark: SparkSession, data_dir: str, folder: str | None =
     return store(report, folder or new_folder(spark, "diagnostics"))
 
 
+def failure_log_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each log of a failed run is in the store, archived, damaged or gone."""
+    objects, archive = read_tables(spark, data_dir, "log_objects", "driver_logs")
+    return log_files.log_availability(judged_runs(spark, data_dir), objects, archive)
+
+
 def merge_log_archive(spark: SparkSession, data_dir: str, log_root: str | None = None, folder: str | None = None) -> DataFrame:
     """Merge uploaded gzip logs into the text archive, where newer versions replace older ones."""
     archive = LogArchive(spark, folder or new_folder(spark, "log-archive"))

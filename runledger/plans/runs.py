@@ -17,6 +17,11 @@ def run_outcomes(spark: SparkSession, data_dir: str, folder: str | None = None)
     return store(outcomes.run_outcomes(read_table(spark, data_dir, "run_polls")), folder or new_folder(spark, "outcomes"))
 
 
+def contradicted_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that the service later reported as having ended otherwise than their client saw."""
+    return outcomes.contradicted_outcomes(read_table(spark, data_dir, "run_polls"))
+
+
 def incremental_run_status(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Bring the run status table up to date, one week of received polls at a time."""
     table = RunStatusTable(spark, folder or new_folder(spark, "run-status"))

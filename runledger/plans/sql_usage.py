@@ -20,6 +20,11 @@ def split_sql_statements(spark: SparkSession, data_dir: str, splitter: UserFunct
     return sql_usage.statements(read_table(spark, data_dir, "job_runs"), "sql_statements")
 
 
+def sql_staging_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs whose SQL is broken or altered when a client stages it inside a script."""
+    return sql_usage.staging_hazards(read_table(spark, data_dir, "job_runs"))
+
+
 def table_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tables directly feed which, and how many runs and jobs link them."""
     return sql_usage.table_links(read_table(spark, data_dir, "job_runs"))

@@ -55,6 +55,11 @@ def write_table(rows: DataFrame, name: str, mode: str = "replace", partition_by:
         rows.write.saveAsTable(name, format="parquet", mode="overwrite", partitionBy=list(partition_by))
         return
     columns = _matching_columns(rows.columns, spark, name)
+    if mode == "overwrite_partitions":
+        # On a table laid out differently, this would replace rows outside the intended partitions.
+        layout = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+        if not _same_names(layout, partition_by):
+            raise ValueError(f"Table {name} is partitioned by {layout}, not {list(partition_by)}")
     # insertInto matches by position and ignores the writer's own overwrite option.
     with scoped_settings(spark, {_OVERWRITE_MODE: "dynamic"}):
         rows.select(columns).write.insertInto(name, overwrite=mode == "overwrite_partitions")
@@ -72,6 +77,10 @@ def replace_partition(rows: DataFrame, name: str, partition: Mapping[str, str])
 
 def _matching_columns(given: Sequence[str], spark: SparkSession, name: str) -> list[str]:
     columns = spark.table(name).columns
-    if sorted(map(str.lower, given)) != sorted(map(str.lower, columns)):
+    if not _same_names(given, columns):
         raise ValueError(f"Table {name} has the columns {columns}, not {list(given)}")
     return columns
+
+
+def _same_names(left: Sequence[str], right: Sequence[str]) -> bool:
+    return sorted(map(str.lower, left)) == sorted(map(str.lower, right))

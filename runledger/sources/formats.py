@@ -15,11 +15,12 @@ _OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": _MICROSECOND_TIMES,
-    # RFC 4180 quoting. Null is an empty field and the empty string is "".
+    # Null is an empty field and the empty string is "". Quote marks are escaped with a backslash: with
+    # doubled ones instead, Spark's CSV parser drops NUL characters.
     "csv": {
         **_MICROSECOND_TIMES,
         "header": True,
-        "escape": '"',
+        "escape": "\\",
         "multiLine": True,
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,

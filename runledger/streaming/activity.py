@@ -18,6 +18,7 @@ from runledger.operators.polls import is_late
 from runledger.operators.sequences import PRECEDING
 from runledger.sources.batch_tables import BatchTable, KeyedTable
 from runledger.streaming.monitor import Monitor, days_of
+from runledger.workspace import cached
 
 _BITMAP = "day date, job_run_id string, word bigint, bits bigint"
 
@@ -77,13 +78,10 @@ class BusySessions(Monitor):
         placed = batch.withColumns({"slice": floor_time(at, self._gap), "first_polled_at": at, "last_polled_at": at})
         arrived = self._seen.write(self._merge(_as_bitmaps(placed, "slice")), batch_no)
         regrouped = self._regroup(self._sessions.read(before=batch_no), arrived.groupBy(self._SLICE).agg(*_bounds()))
-        regrouped = regrouped.persist()
-        try:
+        with cached(regrouped):
             absorbed = regrouped.where(~F.col("arrived") & (F.col("first_polled_at") != F.col("session_start")))
             changes = self._recount(regrouped).unionByName(absorbed.select(self._KEY), allowMissingColumns=True)
             self._sessions.upsert(changes, batch_no, keep=F.col("polls").isNotNull())
-        finally:
-            regrouped.unpersist()
 
     def result(self) -> DataFrame:
         return self._sessions.read()

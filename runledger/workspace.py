@@ -6,7 +6,8 @@ there lazily, so the folder is left for the storage's own expiry rule to clear.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -59,6 +60,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for several uses inside the block. Lost parts are simply recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @cache
 def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="runledger-", ignore_cleanup_errors=True)

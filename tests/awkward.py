@@ -48,14 +48,14 @@ LANDMARKS = [
 NUDGES = [0, 0, 0, 1e-6, -1e-6, 0.5, 10, -10, 60, -60, 600, -600, 900, -900, 3600, -3600, 7200.25, -86400]
 NUMBERS = [None, 0.0, 0.25, 10.5, -3.0, float("nan"), float("inf"), float("-inf")]
 APPLICATIONS = ["app-1", "app-1", "app-2", "app-é", "app-unlisted"]
-JOB_NAMES = ["hot"] * 6 + ["Hot", "hot ", "", "ADHOC-x", "x' OR '1'='1", "é", "é", "\U0001f69a" * 21, "￮"]
+JOB_NAMES = ["hot"] * 6 + ["Hot", "hot ", "", "ADHOC-x", "x' OR '1'='1", "é", "e\u0301", "\U0001f69a" * 21, "\uffee"]
 PREFIXES = [None, "", "nobucket", "s3://b", "s3://b/", "s3://b/", "s3://b/x/", "s3://b/x", "s3://b//a b?c#d%20/", "gs:///"]
 OPEN_STATES = ["PENDING", "SCHEDULED", *["RUNNING"] * 8, None, "", "success", "FAILED "]
 ENDINGS = [*["SUCCESS"] * 5, *["FAILED"] * 4, "CANCELLING", "CANCELLED"]
 CONF_PIECES = [
     *["--conf spark.driver.cores=2", "--conf spark.driver.cores=1234567", "--conf spark.driver.memory=512M"],
     *["--conf spark.driver.cores=3 --conf spark.driver.memory=2T", "--conf spark.driver.memory=8", '--conf "a=1\n"'],
-    *["--conf", "--jars", "--files", '"--conf"', '""', '"', "a=", "=b", "a=b=c", "A=1", "--confx", "'", "\\", "\x0b", " "],
+    *["--conf", "--jars", "--files", '"--conf"', '""', '"', "a=", "=b", "a=b=c", "A=1", "--confx", "'", "\\", "\x0b", "\u00a0"],
     *["--jars s3://b/a.jar,,s3://b/a.jar,local.jar,s3://b/x/", "--files s3://b/one.properties,s3://b/two.properties"],
     *['--files "s3://b/one.properties, s3://b/one.properties,s3://b/one.properties"', "--jars=s3://b/glued.jar"],
     '--conf "spark.driver.extraJavaOptions=-Db=1 -Da -D=x -D -Xss4m x-Dc=1 -Db=2=3\t-Dé=$(schedule_time)"',
@@ -64,15 +64,15 @@ CONF_PIECES = [
 SQL_PIECES = [
     *["INSERT INTO d.a", "insert  overwrite table D.B", "insert overwrite table d.c", "Create Table d.d"],
     *["CREATE TABLE IF NOT EXISTS d.e", "FROM d.a", "from d.b", "JOIN d.c", "from\n`d.d`", "join d.e", "from", "from plain"],
-    *["K", "İnsert overwrite", ";", ";", "'", '"', "`", "\\", "--", "/*", "*/", "/", "-", "*", "\n", "\r\n", "\r", "\t"],
-    *["'it\\'s;'", "1, 2 ,3", "x1", "1.5e3", ".5", "?", ",", "\x0b", " ", "\U0001f69a", "﻿", "#", "\\N", "null"],
+    *["\u212a", "\u0130nsert overwrite", ";", ";", "'", '"', "`", "\\", "--", "/*", "*/", "/", "-", "*", "\n", "\r\n", "\r", "\t"],
+    *["'it\\'s;'", "1, 2 ,3", "x1", "1.5e3", ".5", "?", ",", "\x0b", "\u2028", "\U0001f69a", "\ufeff", "#", "\\N", "null"],
 ]
 LOG_LINES = [
     *["24/01/15 06:00:00 INFO A.b$c: task 12 ended", "24/03/10 02:30:00 WARN Store: request Timed Out twice: timed out"],
     *["24/02/30 00:00:00 ERROR A: no such day", "24/01/01 23:59:60 DEBUG A: ", "99/12/31 24:00:00 INFO A:  x \r"],
-    *["24/01/01 00:00:00 INFO A:", "24/01/01 00:00:00 TRACE A: x", "x\r24/01/01 00:00:00 INFO A: y", "", "", "tİmed out"],
+    *["24/01/01 00:00:00 INFO A:", "24/01/01 00:00:00 TRACE A: x", "x\r24/01/01 00:00:00 INFO A: y", "", "", "t\u0130med out"],
     *["a.BadException: table 'x1' and 'y at 12", "Caused by: b.OopsError", "Exception", "Error: ", "c.FooError:x", "d.BarError\r"],
-    *["\tat a.b(C.java:1)", " e.IndentedError: x", "Caused by: f.DeepException: a: b c\r", "g.ErrorLike: x"],
+    *["\tat a.b(C.java:1)", " e.IndentedError: x", "Caused by: f.DeepException: a: b\u2028c\r", "g.ErrorLike: x"],
     *[f"StageClock: stage {stage} done: tasks=2 millis={millis} spilled_bytes=999999999999" for stage in ("1", "01", "2") for millis in (5, 7)],
     *["StageClock: stage 3 done: tasks=1 millis=1 spilled_bytes=1\r", "StageClock: stage 4 done: tasks=1 millis=1 spilled_bytes=1234567890123"],
 ]
@@ -80,7 +80,7 @@ BORDER = "+----+--+"
 GRID_LINES = [BORDER, "|NULL| a|", "| a|b|\U0001f69a |", "|    |\t1|", "| timed out |", "+--+", "++", "", "+--+----+"]
 PROPERTY_LINES = [
     *["a=1", "a = ${b}/x ", "b: ${c}${c}", "c=$", "c=${a}", "d=${c}{a}", "e=${gone}", "f=${f}", "g=${}${a b}", "h:=:"],
-    *["bare", "=stray", " # note", "!note", "", "\tA\x0b=\\n # kept\r", " k=v ", "i=${e}", "j=\\1$0${h}"],
+    *["bare", "=stray", " # note", "!note", "", "\tA\x0b=\\n # kept\r", "\u00a0k=v\u00a0", "i=${e}", "j=\\1$0${h}"],
 ]
 
 
@@ -93,9 +93,14 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 def write_rows(file: Path, table: str, rows: list[tuple]) -> None:
     """Write rows of one table as one Parquet file."""
-    schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, ALL_SCHEMAS[table].split(", ")))
     file.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), file)
+    pq.write_table(arrow_table(table, rows), file)
+
+
+def arrow_table(table: str, rows: list[tuple]) -> pa.Table:
+    """Rows of one table with its column types."""
+    schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, ALL_SCHEMAS[table].split(", ")))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
@@ -249,7 +254,7 @@ class Dice(random.Random):
             at, kind = self.choice([None, *(self.time() for _ in range(9))]), self.choice([None, "error", "Error", "view"])
             return number // 2, at, self.choice([None, 1, 2]), kind, self.choice(NUMBERS), self.choice([None, "", "{}"])
 
-        words = ["a", "A", "a,", " ", "é", "﻿", "\x1c", " ", "\x85"]
+        words = ["a", "A", "a,", "\u00a0", "é", "\ufeff", "\x1c", "\u2028", "\x85"]
         return {
             "events": self.repeat([event(number) for number in range(300)]),
             "orders": [(key, self.choice([None, 0, 1, 2, 3, 9]), None, self.choice(NUMBERS), order_date(), "") for key in range(60)],

@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, Row
 
+from runledger.plans import expand_sql
+
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -25,6 +27,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def query(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may name the library's statements as ``{{name}}``."""
+    return connect(data_dir).sql(expand_sql(sql)).fetchall()
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> None:
     """Column names, column types and rows all equal those of a DuckDB statement."""
     expected = connect(data_dir).sql(sql)

@@ -1,0 +1,95 @@
+"""Column lineage of statements whose answer is known. Each case writes to a table of its own name."""
+
+import re
+from collections import Counter
+
+import pytest
+
+from runledger.operators.column_lineage import column_lineage
+from runledger.plans import sql_usage
+from tests.compare import assert_rows, query
+from tests.rows import at, frame
+
+CASES = {
+    "aliases": (
+        "INSERT INTO aliases SELECT A.x, b.y AS why, a.x + b.z total FROM d.one a LEFT JOIN d.two AS b ON a.k = b.k",
+        ["x=d.one.x copied", "why=d.two.y copied", "total=d.one.x computed", "total=d.two.z computed"],
+    ),
+    "counts": (
+        "insert overwrite table counts partition (dt = '1', h) select count(*) n, sum(x * 2), 'k' as k, h from t",
+        ["n=t.None aggregated", "_c1=t.x aggregated", "k=None.None constant", "dt=None.None constant", "h=t.h copied"],
+    ),
+    "noise": (
+        "SET a=1; /* insert into no select x from y; */ CREATE TABLE IF NOT EXISTS noise AS -- it's\n"
+        "SELECT `odd; na.me`, concat(x, ', from z') AS c FROM `d`.`é` WHERE y IN (SELECT y FROM other);",
+        ["odd; na.me=d.é.odd; na.me copied", "c=d.é.x computed"],
+    ),
+    "keywords": (
+        "CREATE OR REPLACE VIEW keywords AS SELECT CASE WHEN a IS NOT NULL THEN CAST(b AS DECIMAL(9, 2)) END AS c, "
+        "extract(year FROM d) y, e IS DISTINCT FROM f AS g, rank() OVER (PARTITION BY p ORDER BY q DESC) r FROM t",
+        [f"{pair} computed" for pair in ("c=t.a", "c=t.b", "y=t.d", "g=t.e", "g=t.f", "r=t.p", "r=t.q")],
+    ),
+    "listed": ("INSERT INTO listed (p, q) SELECT x, t.s.field FROM t", ["p=t.x copied", "q=t.s copied"]),
+    "unions": (
+        "CREATE TABLE unions AS SELECT x AS v FROM one UNION ALL SELECT y FROM two EXCEPT SELECT z FROM three",
+        ["v=one.x copied", "v=two.y copied"],
+    ),
+    "nested": (
+        "WITH base AS (SELECT k, x + 1 AS y FROM base), sums AS (SELECT k, sum(y) AS s FROM base GROUP BY k) "
+        "INSERT INTO nested SELECT q.* FROM (SELECT k AS key, s FROM (SELECT * FROM sums) i) q",
+        ["key=base.k copied", "s=base.x aggregated"],
+    ),
+    "scalar": (
+        "INSERT INTO scalar SELECT x / (SELECT max(y) FROM two) AS share FROM one",
+        ["share=one.x computed", "share=two.y aggregated"],
+    ),
+    "star": ("INSERT INTO star (SELECT * FROM t)", ["*=t.* copied"]),
+    "unsure": ("INSERT INTO unsure SELECT x FROM one, two", ["x=one.x copied?", "x=two.x copied?"]),
+    "directory": ("INSERT OVERWRITE DIRECTORY 's3://b/' SELECT x FROM t", []),
+}
+
+
+@pytest.fixture(scope="module")
+def edges(spark):
+    runs = [{"job_run_id": name, "sql_text": sql} for name, (sql, _) in CASES.items()]
+    return column_lineage(frame(spark, "job_runs", *runs)).collect()
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_sources_of_each_written_column(edges, name):
+    found = [
+        f"{edge.target_column}={edge.source_table}.{edge.source_column} {edge.derivation}{'' if edge.certain else '?'}"
+        for edge in edges
+        if edge.target_table == name
+    ]
+    assert sorted(found) == sorted(CASES[name][1])
+
+
+def test_no_other_table_is_reported(edges):
+    assert {edge.target_table for edge in edges} <= set(CASES)
+
+
+def test_a_run_counts_once_per_edge(spark):
+    once = "INSERT INTO t SELECT x FROM s WHERE day = '1'"
+    twice = {"job_run_id": "twice", "sql_text": f"{once}; {once}", "submitted_at": at(5)}
+    runs = frame(spark, "job_runs", {"sql_text": once}, twice, twice, {"job_run_id": "no SQL"})
+    assert_rows(column_lineage(runs), [("t", "x", "s", "x", "copied", True, 2, at(5))])
+
+
+def test_copied_columns_of_typical_statements(spark, typical_dir):
+    simple = r"(?s)(?:into|overwrite table|not exists) (\S+).*?select (.*?), count\(\*\) as n\s+from (\S+) a\b"
+    expected = Counter()
+    for (sql,) in query(typical_dir, "SELECT sql_text FROM {{shared/runs}} WHERE sql_text IS NOT NULL"):
+        if match := re.search(simple, sql.lower()):
+            expected.update({(match[1], name, match[3], name) for name in re.findall(r"a\.(\w+)", match[2])})
+    copied = sql_usage.column_lineage(spark, typical_dir).where("derivation = 'copied'").collect()
+    assert expected and {edge[:4]: edge.runs for edge in copied} == expected
+
+
+def test_broken_sql_and_no_sql_do_not_fail(spark, awkward_dir, empty_dir):
+    assert sql_usage.column_lineage(spark, awkward_dir).count() == 0
+    assert sql_usage.column_lineage(spark, empty_dir).count() == 0
+    # Every statement above, cut off at every seventh character.
+    cuts = {sql[:end] for sql, _ in CASES.values() for end in range(0, len(sql), 7)}
+    runs = frame(spark, "job_runs", *[{"job_run_id": cut, "sql_text": cut} for cut in cuts])
+    assert all(edge.target_table for edge in column_lineage(runs).collect())
