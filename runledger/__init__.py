@@ -1,3 +1,10 @@
 """Run SQL and script tasks on Spark, and analyse the records that such runs leave behind."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers that run in tasks travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -83,7 +83,8 @@ def _load_window(runner: Runner, args: argparse.Namespace) -> RunResult:
 
 def _backfill(runner: Runner, args: argparse.Namespace) -> RunResult:
     def work() -> None:
-        days = backfill(table_scan(runner.spark, args.source), args.time_column, load_program(args.program), args.target)
+        source = table_scan(runner.spark, args.source)
+        days = backfill(source, args.time_column, load_program(args.program), args.target)
         print(f"Completed {len(days)} scheduled runs")
 
     return runner.run(args.name, work)
@@ -133,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(word: str, handler, summary: str, names: Sequence[str] | None = None) -> argparse.ArgumentParser:
         sub = commands.add_parser(word, help=summary, description=summary)
         sub.set_defaults(handler=handler)
-        sub.add_argument("name", choices=names, metavar="NAME", help=", ".join(names) if names else "a name for the job")
+        sub.add_argument("name", choices=names, metavar="NAME", help=", ".join(names or ["a name for the job"]))
         sub.add_argument("--data", required=word == "plan", help="a folder of <table>.parquet tables")
         sub.add_argument("--hive", action="store_true", help="look tables up in the Hive-compatible metastore")
         sub.add_argument("--conf", help="a Spark setting", **pairs)
@@ -180,5 +181,5 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("feed")
     sub.add_argument("folder", help="where the job keeps its checkpoint and tables")
     sub.add_argument("--uploads", help="the folder of arriving log_objects files, for failure-logs")
-    sub.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of stopping at the end")
+    sub.add_argument("--every", help="keep running, at an interval such as '1 minute'")
     return parser

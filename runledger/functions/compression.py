@@ -3,29 +3,14 @@
 import gzip
 import zlib
 
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from runledger.functions.columns import ColumnLike
+def gunzip_text(body: bytes | None) -> str | None:
+    """The UTF-8 text of all gzip members, or ``None`` if any part of the body cannot be read.
 
-
-def gunzip_text(body: ColumnLike) -> Column:
-    """The UTF-8 text of all gzip members, or null if any part of the body cannot be read.
-
-    Null, empty, uncompressed and cut bodies, bad checksums and invalid UTF-8 all give null, so a
+    Absent, empty, uncompressed and cut bodies, bad checksums and invalid UTF-8 all give ``None``, so a
     text is never partial and one damaged file never fails a job.
     """
-
-    # Nested functions are pickled by value, so executors need not have this package installed.
-    def decode(data: bytes | None) -> str | None:
-        try:
-            return gzip.decompress(data).decode("utf-8") if data else None
-        except (OSError, EOFError, zlib.error, UnicodeDecodeError):
-            return None
-
-    @F.arrow_udf("string")
-    def gunzip(bodies: pa.Array) -> pa.Array:
-        return pa.array((decode(data.as_py()) for data in bodies), pa.string(), size=len(bodies))
-
-    return gunzip(body)
+    try:
+        return gzip.decompress(body).decode("utf-8") if body else None
+    except (OSError, EOFError, zlib.error, UnicodeDecodeError):
+        return None

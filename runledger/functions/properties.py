@@ -2,6 +2,7 @@
 
 import graphlib
 import re
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -38,27 +39,26 @@ def resolved_entries(entries: Column) -> Column:
     ``depth`` is the longest chain of references behind the value. Both are null for a value that
     leads to an unknown key or into a cycle.
     """
+    resolve = F.arrow_udf(_resolve_files, "array<struct<key:string,resolved_value:string,depth:int>>")
+    return resolve(*[F.coalesce(entries[field], F.array()) for field in ("key", "value")])
 
-    # Nested functions are pickled by value, so executors need not have this package installed.
-    def resolve(values: dict[str, str]) -> list[tuple]:
-        needs = {key: names for key, value in values.items() if (names := _REFERENCE.findall(value))}
-        text = {key: value for key, value in values.items() if key not in needs}
-        depth = dict.fromkeys(text, 0)
-        order = graphlib.TopologicalSorter({key: set(names).difference(text) for key, names in needs.items()})
-        try:
-            order.prepare()
-        except graphlib.CycleError:
-            pass  # The keys that no cycle blocks are still handed out.
-        while ready := [key for key in order.get_ready() if key in values]:
-            for key in ready:
-                text[key] = _REFERENCE.sub(lambda match: text[match[1]], values[key])
-                depth[key] = 1 + max(depth[name] for name in needs[key])
-            order.done(*ready)
-        return [(key, text.get(key), depth.get(key)) for key in values]
 
-    @F.arrow_udf("array<struct<key:string,resolved_value:string,depth:int>>")
-    def resolve_files(keys: pa.Array, values: pa.Array) -> pa.Array:
-        files = zip(keys.to_numpy(zero_copy_only=False), values.to_numpy(zero_copy_only=False), strict=True)
-        return pa.array([resolve(dict(zip(*file, strict=True))) for file in files], _RESOLVED)
+def _resolve_files(keys: pa.Array, values: pa.Array) -> pa.Array:
+    files = zip(keys.to_numpy(zero_copy_only=False), values.to_numpy(zero_copy_only=False), strict=True)
+    return pa.array([_resolve(dict(zip(*file, strict=True))) for file in files], _RESOLVED)
 
-    return resolve_files(*[F.coalesce(entries[field], F.array()) for field in ("key", "value")])
+
+def _resolve(values: dict[str, str]) -> list[tuple]:
+    needs = {key: names for key, value in values.items() if (names := _REFERENCE.findall(value))}
+    text = {key: value for key, value in values.items() if key not in needs}
+    depth = dict.fromkeys(text, 0)
+    order = graphlib.TopologicalSorter({key: set(names).difference(text) for key, names in needs.items()})
+    # Despite a cycle, the sorter goes on to hand out every key that the cycle does not block.
+    with suppress(graphlib.CycleError):
+        order.prepare()
+    while ready := [key for key in order.get_ready() if key in values]:
+        for key in ready:
+            text[key] = _REFERENCE.sub(lambda match: text[match[1]], values[key])
+            depth[key] = 1 + max(depth[name] for name in needs[key])
+        order.done(*ready)
+    return [(key, text.get(key), depth.get(key)) for key in values]

@@ -1,0 +1,173 @@
+"""Takes the text of a writing SQL statement apart: its target, query blocks, select items and relations.
+
+Everything here expects the output of :func:`normalised`. Punctuation inside quoted names and
+parentheses is swapped for control characters, so that splitting at commas and keywords sees only the
+top level; :func:`plain` swaps it back.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from runledger.functions.columns import ColumnLike, column, last_per_key, let
+from runledger.functions.sql_text import COMMENT, LITERAL, QUOTED_NAME
+from runledger.functions.text import ascii_lower, find_all
+
+# Among an expression's mentions, this one stands for the rows as such, as counted by count(*).
+ROWS = ""
+
+# Words of SQL expressions and clauses that are not column names or table aliases, and common aggregates.
+_OPERATORS = "and|or|not|is|in|like|ilike|rlike|between|case|when|then|else|distinct|interval|div|over|exists|as"
+_KEYWORDS = (
+    f"{_OPERATORS}|end|null|true|false|partition|order|by|asc|desc|nulls|first|last|rows|range|unbounded|"
+    "preceding|following|current|row|where|from|current_date|current_timestamp"
+)
+_JOIN_WORDS = "on|using|inner|left|right|full|cross|natural|semi|anti|tablesample"
+_LATER_CLAUSES = "where|group by|having|order by|sort by|cluster by|distribute by|limit|window|lateral view"
+_AGGREGATES = r"count\w*|sum|avg|mean|median|(?:min|max)(?:_by)?|collect_\w+|approx_\w+|percentile\w*|std\w*|var\w*"
+
+_PUNCTUATION, _HIDDEN = "(), .;", "\x01\x02\x03\x04\x05\x06"
+_OPEN, _CLOSE, _COMMA, _SPACE = _HIDDEN[:4]
+
+_LETTER = r"[\w\P{ASCII}]"
+_NAME = rf"(?:`[^`]*+`|{_LETTER}++)"
+_PATH = rf"{_NAME}(?:\.{_NAME})*+"
+_GAP = f"[ {_SPACE}]"
+_LIST = rf" ?{_OPEN}([^{_CLOSE}]*+){_CLOSE}"
+# Groups: the target, its partition list and its column list.
+_WRITE = (
+    r"\b(?:insert (?:into|overwrite)(?: table)?+(?! local directory| directory)|create(?: \w+){0,4}? (?:table|view))"
+    rf"(?: if not exists)?+ ({_PATH})(?: partition{_LIST})?(?:{_LIST})?"
+)
+# Groups: the select list and the FROM clause.
+_SELECT = rf"\bselect\b ?(?:all |distinct )?(.*?)(?: from (.*?))?(?: (?:{_LATER_CLAUSES})\b.*)?\z"
+# Groups: the table or block, and its alias.
+_RELATION = rf"\A ?(#\d+|{_PATH})(?: (?:as )?(?!(?:{_JOIN_WORDS})\b)({_NAME}))?"
+# A last word is an alias after AS, or after something that completes an expression.
+_ALIAS = rf"(?: as|(?<={_LETTER}|[`?\]{_CLOSE}])(?<!\b(?:{_OPERATORS}))) (?!(?:end|null)\z)({_NAME})\z"
+# The type of a cast, a typed literal, an interval, or the field of extract(... FROM ...).
+_NOT_COLUMNS = rf"\b(?:as{_GAP}\w+|(?:date|timestamp){_GAP}?\?|interval{_GAP}\?{_GAP}\w+|\w+{_SPACE}from\b)"
+# A block, a name that is neither keyword nor function, or a lone star.
+_MENTION = rf"#\d+|(?<!{_LETTER}|[.`])(?!(?:{_KEYWORDS})\b){_PATH}(?:\.\*)?+(?!{_GAP}?{_OPEN})|\A\*"
+
+
+def normalised(sql_text: ColumnLike) -> Column:
+    """Lower case and single spaces, without comments, and with ``?`` for every literal."""
+
+    def masked(token: Column) -> Column:
+        return (
+            F.when(token.startswith("'") | token.startswith('"'), "?")
+            .when(token.startswith("--") | token.startswith("/*"), " ")
+            .when(token.startswith("`"), F.translate(token, _PUNCTUATION, _HIDDEN))
+            .otherwise(F.regexp_replace(token, rf"\d(?<!{_LETTER}\d|\.\d)[\w.]*+", "?"))
+        )
+
+    tokens = find_all(sql_text, rf"""(?s)[^'"`/-]++|{LITERAL}|{QUOTED_NAME}|{COMMENT}|.""")
+    spaced = F.regexp_replace(F.array_join(F.transform(tokens, masked), ""), r"\s++", " ")
+    short_lists = F.regexp_replace(spaced, r"\(\?(?:, ?\?)++\)", "(?)")
+    return F.regexp_replace(ascii_lower(short_lists), " is (?:not )?distinct from ", " = ")
+
+
+def plain(name: ColumnLike) -> Column:
+    """A name as it was written, without its backticks; null for no name."""
+    return F.nullif(F.translate(name, _HIDDEN + "`", _PUNCTUATION), F.lit(""))
+
+
+def writes(statement: ColumnLike) -> Column:
+    """Whether the statement inserts into or creates a table or view."""
+    return column(statement).rlike(_WRITE)
+
+
+def blocks(statement: ColumnLike) -> Column:
+    """The statement's queries from the inside out. ``#n`` stands for the n-th; the last is the statement itself."""
+
+    def peel_innermost(state: Column, _: Column) -> Column:
+        def replace(group: Column) -> Column:
+            is_query = group.rlike(r"\A\( *(?:select\b|with\b|#\d+ *(?:\)|union|intersect|except))")
+            found = state["blocks"]
+            as_block = F.format_string(" #%d ", F.size(found))
+            stand_in = F.when(is_query, as_block).otherwise(F.translate(group, _PUNCTUATION[:4], _HIDDEN[:4]))
+            found = F.when(is_query, F.array_append(found, F.btrim(group, F.lit("() ")))).otherwise(found)
+            return F.struct(F.replace(state["text"], group, stand_in).alias("text"), found.alias("blocks"))
+
+        return let(F.regexp_extract(state["text"], r"\([^()]*+\)", 0), replace)
+
+    def finish(state: Column) -> Column:
+        found = F.array_append(state["blocks"], state["text"])
+        return F.transform(found, lambda block: F.trim(F.regexp_replace(block, " ++", " ")))
+
+    start = F.struct(statement, F.array()).cast("struct<text:string,blocks:array<string>>")
+    return F.aggregate(find_all(statement, r"\("), start, peel_innermost, finish)
+
+
+def block_number(text: ColumnLike) -> Column:
+    """``n`` if the text is ``#n``, else null."""
+    return F.when(column(text).startswith("#"), F.substr(text, F.lit(2)).try_cast("int"))
+
+
+def named_blocks(all_blocks: ColumnLike) -> Column:
+    """A map from the name of each common table expression to its block."""
+
+    def entry(definition: Column) -> Column:
+        name, block = F.substring_index(definition, " ", 1), F.substring_index(definition, " ", -1)
+        return F.struct(F.coalesce(plain(name), F.lit("")).alias("key"), block_number(block))
+
+    definitions = find_all(F.array_join(all_blocks, " "), rf"(?:\bwith|,) ?({_NAME} as #\d+)", 1)
+    return F.map_from_entries(last_per_key(F.transform(definitions, entry)))
+
+
+def target(last_block: Column) -> Column:
+    """The written ``table``, the ``columns`` listed after it, and its ``fixed`` partition columns."""
+    table, partitions, columns = (F.regexp_extract(last_block, _WRITE, group) for group in (1, 2, 3))
+    return F.struct(
+        plain(table).alias("table"),
+        find_all(columns, rf"(?:\A|{_COMMA}){_SPACE}?({_NAME})", 1).alias("columns"),
+        find_all(partitions, rf"({_NAME}){_SPACE}?=", 1).alias("fixed"),
+    )
+
+
+def branches(block: ColumnLike) -> Column:
+    """``items`` and ``relations``, as lists of text, of each ``SELECT`` of a block that supplies values."""
+
+    def clauses(branch: Column) -> Column:
+        items = F.array_remove(F.split(F.regexp_extract(branch, _SELECT, 1), " ?, ?"), "")
+        relations = F.split(F.regexp_extract(branch, _SELECT, 2), r",|\bjoin ")
+        return F.struct(items.alias("items"), relations.alias("relations"))
+
+    def spelled_out(branch: Column) -> Column:
+        """A branch that is only a parenthesized query selects all of it."""
+        return F.regexp_replace(branch, r"\A(?!.*\bselect\b).*(#\d+).*", "select * from $1")
+
+    parts = F.split(block, r" (?=(?:union|intersect|except|minus) (?:all |distinct )?(?:select\b|#))")
+    supplying = F.filter(parts, lambda part: ~part.rlike(r"\A(?:except|minus) "))
+    return F.transform(F.transform(supplying, spelled_out), clauses)
+
+
+def item_name(item: Column, place: Column) -> Column:
+    """The alias of a select item, else the column it merely names, else ``_c<place>``."""
+    alias = F.regexp_extract(item, _ALIAS, 1)
+    own_name = F.regexp_extract(item, rf"\A(?:{_NAME}\.)*({_NAME}|\*)\z", 1)
+    return F.when(own_name != "", own_name).when(alias != "", alias).otherwise(F.format_string("_c%d", place))
+
+
+def item_expression(item: Column) -> Column:
+    """A select item without its alias."""
+    return F.when(item.contains(" "), F.regexp_replace(item, _ALIAS, "")).otherwise(item)
+
+
+def mentions(expression: ColumnLike) -> Column:
+    """The columns, stars and blocks that an expression names, and :data:`ROWS` if it counts rows."""
+    named = find_all(F.regexp_replace(expression, _NOT_COLUMNS, "?"), _MENTION)
+    counts_rows = column(expression).rlike(rf"\bcount{_GAP}?{_OPEN}{_SPACE}?[*?]")
+    return F.when(counts_rows, F.array_append(named, ROWS)).otherwise(named)
+
+
+def aggregates(expression: ColumnLike) -> Column:
+    """Whether an expression calls an aggregate function."""
+    return column(expression).rlike(rf"\b(?:{_AGGREGATES}){_GAP}?{_OPEN}")
+
+
+def relation(text: Column) -> Column:
+    """``(alias, table)`` of one entry of a ``FROM`` clause. A table without an alias goes by its last name."""
+    table, alias = (F.regexp_extract(text, _RELATION, group) for group in (1, 2))
+    known_as = F.when(alias != "", alias).otherwise(F.substring_index(table, ".", -1))
+    return F.struct(plain(known_as).alias("alias"), plain(table).alias("table"))

@@ -86,7 +86,11 @@ class Runner:
 
     def text_program(self, job_name: str, program: Program, input_folder: str, output_folder: str) -> RunResult:
         """Apply a program to the lines of UTF-8 text files and store its result, replacing earlier output."""
-        return self.run(job_name, lambda: store(program(self.spark.read.text(input_folder)), output_folder))
+
+        def work() -> DataFrame:
+            return store(program(self.spark.read.text(input_folder)), output_folder, replace=True)
+
+        return self.run(job_name, work)
 
     def file(self, job_name: str, path: str, arguments: Sequence[str] = ()) -> RunResult:
         """Run a PySpark script file."""

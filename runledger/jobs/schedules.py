@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from datetime import date, datetime, time
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.times import DAY, HOUR, day_of, instant
-from runledger.operators.relational import schedule_window
+from runledger.operators.relational import literal_select, schedule_window
 from runledger.sources.catalog import ensure_table, replace_partition, write_table
 
 PARTITION = "schedule_time"
@@ -25,7 +25,7 @@ class Schedule:
 
     @classmethod
     def parse(cls, params: Mapping[str, str]) -> "Schedule":
-        """Read the text parameters ``scheduleTime`` (``yyyy-MM-dd HH:mm:ss`` or ``yyyyMMddHHmmss``) and ``offsetHour``."""
+        """Read the texts ``scheduleTime`` (``yyyy-MM-dd HH:mm:ss`` or ``yyyyMMddHHmmss``) and ``offsetHour``."""
         return cls(_parameter(params, "scheduleTime", _parse_time), _parameter(params, "offsetHour", int))
 
     def window(self, rows: DataFrame, time_column: str) -> DataFrame:
@@ -63,18 +63,21 @@ def backfill(
     ensure_table(task(assigned), table, [PARTITION])
     ensure_table(assigned.select(PARTITION), completed)
 
-    # One value per calendar day, however many rows there are.
-    missing = rows.select(due_on.alias("day")).dropna().distinct().subtract(spark.table(completed).select(day_of(PARTITION)))
-    pending = sorted(row.day for row in missing.collect())
+    pending = sorted(_days(rows, due_on) - _days(spark.table(completed), day_of(PARTITION)))
     for days in batched(pending, days_per_write):
         span = Schedule(datetime.combine(days[-1], time()), (days[-1] - days[0] + DAY) // HOUR)
         chosen = span.window(assigned, time_column).where(due_on.isin(*days))
         write_table(task(chosen), table, "overwrite_partitions", [PARTITION])
-        done = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(days)).cast("array<timestamp_ntz>")).alias(PARTITION))
+        done = literal_select(spark, days=list(days)).select(F.explode("days").alias(PARTITION))
         write_table(done, completed, "append")
     return pending
 
 
+def _days(rows: DataFrame, day: Column) -> set[date]:
+    """The different days, of which there are no more than the calendar has however many rows there are."""
+    return set(rows.agg(F.collect_set(day)).first()[0])
+
+
 def _parameter[T](params: Mapping[str, str], name: str, parse: Callable[[str], T]) -> T:
     if params.get(name) is None:
         raise ValueError(f"The parameter {name} is missing")

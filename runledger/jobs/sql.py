@@ -30,7 +30,8 @@ def sql_script(spark: SparkSession, script: str | Sequence[str]) -> DataFrame:
     """Run statements in order in one session and return the last result.
 
     ``SET`` holds for later statements, which can also quote it as ``${name}``. The first error is
-    raised; later statements do not run and earlier ones are not undone.
+    raised; later statements do not run and earlier ones are not undone. A ``BEGIN ... END`` block is one
+    statement with semicolons of its own, so pass it as an item of a list.
     """
     statements = split_statements(script) if isinstance(script, str) else list(script)
     if not statements:

@@ -74,16 +74,23 @@ def area_under_roc(labelled: DataFrame) -> dict[str, float | None]:
     )
     beaten = F.sum("succeeded").over(Window.partitionBy("predictor").orderBy("score")) - F.col("succeeded") / 2
     area = F.try_divide(F.sum(F.col("failed") * F.col("beaten")), F.sum("failed") * F.sum("succeeded"))
-    return dict.fromkeys(_PREDICTORS) | dict(levels.withColumn("beaten", beaten).groupBy("predictor").agg(area).collect())
+    areas = levels.withColumn("beaten", beaten).groupBy("predictor").agg(area)
+    return dict.fromkeys(_PREDICTORS) | dict(areas.take(len(_PREDICTORS)))
 
 
 def mean_absolute_error(labelled: DataFrame) -> dict[str, float | None]:
     """For the model and the baseline: the mean distance from the label."""
-    return labelled.agg(*[F.avg(F.abs(F.col(name) - F.col("label"))).alias(name) for name in _PREDICTORS]).first().asDict()
+    errors = [F.avg(F.abs(F.col(name) - F.col("label"))).alias(name) for name in _PREDICTORS]
+    return labelled.agg(*errors).first().asDict()
 
 
 def _train_and_score(
-    target: Target, runs: DataFrame, polls: DataFrame, cutoff: datetime, folder: str, measure: Callable[[DataFrame], dict]
+    target: Target,
+    runs: DataFrame,
+    polls: DataFrame,
+    cutoff: datetime,
+    folder: str,
+    measure: Callable[[DataFrame], dict],
 ) -> DataFrame:
     spark, in_the_past = runs.sparkSession, F.col("submitted_at") < instant(cutoff)
     known_outcomes = finished_runs(polls.where(F.col("polled_at") < instant(cutoff)))

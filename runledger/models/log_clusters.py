@@ -32,13 +32,14 @@ def symptoms(content: ColumnLike) -> Column:
             "first": (F.get(found, 0)["exception_class"], 1),
             "error": (log_text.message_pattern(last_error), 1),
         }
-        return F.concat(*[F.array_repeat(F.concat_ws(":", F.lit(role), term), n) for role, (term, n) in weighted.items()])
+        repeated = [F.array_repeat(F.concat_ws(":", F.lit(role), term), n) for role, (term, n) in weighted.items()]
+        return F.concat(*repeated)
 
     return let(log_text.exceptions(content), terms)
 
 
 def fit(described: DataFrame, folder: str, max_clusters: int = 20, partitions: int = 1) -> None:
-    """Run k-means on the ``symptoms`` column and store the model in ``folder``.
+    """Run k-means on the ``symptoms`` column and store the model in a new ``folder``.
 
     Logs with equal symptoms become one weighted point. The points get a fixed layout and whole-number
     coordinates, so the same logs give the same model however they were partitioned.
@@ -49,12 +50,13 @@ def fit(described: DataFrame, folder: str, max_clusters: int = 20, partitions: i
     origin = literal_select(described.sparkSession, symptoms=[], logs=1)
     points = described.groupBy("symptoms").agg(F.count("*").alias("logs")).unionByName(origin)
     points = points.repartition(partitions, "symptoms").sortWithinPartitions("symptoms")
-    KMeans(k=max_clusters, weightCol="logs", seed=1).fit(_vectors(points)).write().overwrite().save(folder)
+    KMeans(k=max_clusters, weightCol="logs", seed=1).fit(_vectors(points)).save(f"{folder}/kmeans")
 
 
 def assign(described: DataFrame, folder: str) -> DataFrame:
     """Add the ``cluster_id`` of the stored model to rows with a ``symptoms`` column."""
-    return KMeansModel.load(folder).setPredictionCol("cluster_id").transform(_vectors(described)).drop("features")
+    model = KMeansModel.load(f"{folder}/kmeans").setPredictionCol("cluster_id")
+    return model.transform(_vectors(described)).drop("features")
 
 
 def cluster_failures(outcomes: DataFrame, logs: DataFrame, folder: str, max_clusters: int = 20) -> DataFrame:

@@ -47,7 +47,8 @@ def learn_templates(logs: DataFrame, min_variants: int = 4) -> DataFrame:
         .agg(F.collect_list("place").alias("places"))
     )
     general = F.transform("words", lambda word, place: F.when(F.array_contains("places", place), SLOT).otherwise(word))
-    template = F.array_join(F.zip_with(F.split("shape", _WORD), "words", lambda gap, word: F.concat_ws("", gap, word)), "")
+    between_words = F.split("shape", _WORD)
+    template = F.array_join(F.zip_with(between_words, "words", lambda gap, word: F.concat_ws("", gap, word)), "")
     return (
         lookup(shapes, variable, ["family"])
         .withColumn("words", general)
@@ -66,9 +67,12 @@ def assign_templates(logs: DataFrame, templates: DataFrame) -> DataFrame:
 
     All three are null for a line whose outline did not occur when ``templates`` was learned.
     """
-    parameters = let(find_all("message", _WORD), lambda words: F.transform("slots", lambda slot: F.get(words, slot - 1)))
+
+    def in_slots(words: Column) -> Column:
+        return F.transform("slots", lambda slot: F.get(words, slot - 1))
+
     return lookup(_lines(logs), templates, ["outline"]).select(
-        *LOG_KEY, "line_no", "template_id", "template", parameters.alias("parameters")
+        *LOG_KEY, "line_no", "template_id", "template", let(find_all("message", _WORD), in_slots).alias("parameters")
     )
 
 

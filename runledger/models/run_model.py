@@ -73,7 +73,7 @@ class RunModel:
 
     @staticmethod
     def fit(target: Target, runs: DataFrame, outcomes: DataFrame, folder: str) -> None:
-        """Learn from runs, one row each, and their outcomes, and store the model in ``folder``."""
+        """Learn from runs, one row each, and their outcomes, and store the model in a new ``folder``."""
         described, traits = _with_traits(runs, target)
         figures = ["label", *traits]
         labelled = described.join(outcomes, RUN_KEY).withColumn("label", target.label()).dropna(subset="label")
@@ -94,7 +94,7 @@ class RunModel:
                 family=target.family, offsetCol="offset", regParam=_PENALTY_RUNS / fleet["runs"], tol=1e-3
             )
             with cached(training):
-                regression.fit(training).write().overwrite().save(f"{folder}/regression")
+                regression.fit(training).save(f"{folder}/regression")
         files.write_text(runs.sparkSession, f"{folder}/fleet.json", json.dumps(fleet))
 
     def score(self, runs: DataFrame) -> DataFrame:

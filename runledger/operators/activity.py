@@ -13,8 +13,8 @@ _SKETCH_PRECISION = 14
 def daily_job_sketches(runs: DataFrame) -> DataFrame:
     """Per application and day: the exact number of ``runs`` and a HyperLogLog ``sketch`` of the job names."""
     # Names go in as hashes, which are narrow to shuffle; a sketch would also skip the empty string.
-    once = runs.select(*RUN_KEY, day_of("submitted_at").alias("run_date"), F.xxhash64("job_name").alias("job")).distinct()
-    return once.groupBy("application_id", "run_date").agg(
+    narrow = runs.select(*RUN_KEY, day_of("submitted_at").alias("run_date"), F.xxhash64("job_name").alias("job"))
+    return narrow.distinct().groupBy("application_id", "run_date").agg(
         F.count("*").alias("runs"), F.hll_sketch_agg("job", _SKETCH_PRECISION).alias("sketch")
     )
 

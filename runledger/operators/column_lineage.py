@@ -12,50 +12,19 @@ and a bare column under a join is attributed to every joined table with ``certai
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.columns import ColumnLike, last_per_key, let, pinned
-from runledger.functions.sql_text import COMMENT, LITERAL, QUOTED_NAME
+from runledger.functions import select_text
+from runledger.functions.columns import pinned
 from runledger.functions.states import RUN_KEY
-from runledger.functions.text import ascii_lower, find_all
 from runledger.workspace import materialize_measuring
 
 # From the least to the most change; a chain of steps counts as its strongest.
 DERIVATIONS = ["copied", "computed", "aggregated", "constant"]
 
-# Words of SQL expressions and clauses that are not column names or table aliases, and common aggregates.
-_OPERATORS = "and|or|not|is|in|like|ilike|rlike|between|case|when|then|else|distinct|interval|div|over|exists|as"
-_KEYWORDS = (
-    f"{_OPERATORS}|end|null|true|false|partition|order|by|asc|desc|nulls|first|last|rows|range|unbounded|"
-    "preceding|following|current|row|where|from|current_date|current_timestamp"
-)
-_JOIN_WORDS = "on|using|inner|left|right|full|cross|natural|semi|anti|tablesample"
-_LATER_CLAUSES = "where|group by|having|order by|sort by|cluster by|distribute by|limit|window|lateral view"
-_AGGREGATES = r"count\w*|sum|avg|mean|median|(?:min|max)(?:_by)?|collect_\w+|approx_\w+|percentile\w*|std\w*|var\w*"
-
-# Punctuation inside parentheses and quoted names is swapped for control characters, so that splitting
-# at commas and keywords sees only the top level.
-_PUNCTUATION, _HIDDEN = "(), .;", "\x01\x02\x03\x04\x05\x06"
-_OPEN, _CLOSE, _COMMA, _SPACE = _HIDDEN[:4]
-
-_LETTER = r"[\w\P{ASCII}]"
-_NAME = rf"(?:`[^`]*+`|{_LETTER}++)"
-_PATH = rf"{_NAME}(?:\.{_NAME})*+"
-_GAP = f"[ {_SPACE}]"
-_LIST = rf" ?{_OPEN}([^{_CLOSE}]*+){_CLOSE}"
-_WRITE = (
-    r"\b(?:insert (?:into|overwrite)(?: table)?+(?! local directory| directory)|create(?: \w+){0,4}? (?:table|view))"
-    rf"(?: if not exists)?+ ({_PATH})(?: partition{_LIST})?(?:{_LIST})?"
-)
-_SELECT = rf"\bselect\b ?(?:all |distinct )?(.*?)(?: from (.*?))?(?: (?:{_LATER_CLAUSES})\b.*)?\z"
-_RELATION = rf"\A ?(#\d+|{_PATH})(?: (?:as )?(?!(?:{_JOIN_WORDS})\b)({_NAME}))?"
-_ALIAS = rf"(?: as|(?<={_LETTER}|[`?\]{_CLOSE}])(?<!\b(?:{_OPERATORS}))) (?!(?:end|null)\z)({_NAME})\z"
-_NOT_COLUMNS = rf"\b(?:as{_GAP}\w+|(?:date|timestamp){_GAP}?\?|interval{_GAP}\?{_GAP}\w+|\w+{_SPACE}from\b)"
-_MENTION = rf"#\d+|(?<!{_LETTER}|[.`])(?!(?:{_KEYWORDS})\b){_PATH}(?:\.\*)?+(?!{_GAP}?{_OPEN})|\A\*"
-_ROW_COUNT = rf"\bcount{_GAP}?{_OPEN}{_SPACE}?[*?]"
-
 _STATEMENT_KEY = ["script_id", "statement_no"]
+_CONTEXT = [*_STATEMENT_KEY, "runs", "last_submitted_at", "target_table", "block_no", "is_outermost"]
 _EDGE = ["target_table", "target_column", "source_table", "source_column"]
 
 
@@ -69,12 +38,12 @@ def column_lineage(runs: DataFrame) -> DataFrame:
         runs.where(F.col("sql_text").rlike("(?i)insert|create"))
         .select(*RUN_KEY, "sql_text", "submitted_at")
         .distinct()
-        .groupBy(_normalised("sql_text").alias("script"))
+        .groupBy(select_text.normalised("sql_text").alias("script"))
         .agg(F.count("*").alias("runs"), F.max("submitted_at").alias("last_submitted_at"))
     )
     strongest = [F.max("rank").alias("rank"), F.bool_or("certain").alias("certain")]
     return (
-        _trace(_mentions(_branches(scripts)))
+        _trace(_sources(_outputs(_blocks(scripts))))
         .groupBy(*_EDGE, "script_id", "runs", "last_submitted_at")
         .agg(*strongest)
         .groupBy(_EDGE)
@@ -83,171 +52,98 @@ def column_lineage(runs: DataFrame) -> DataFrame:
     )
 
 
-def _normalised(sql_text: ColumnLike) -> Column:
-    """Lower case and single spaces, without comments, and with ``?`` for every literal or list of them."""
-
-    def masked(token: Column) -> Column:
-        return (
-            F.when(token.startswith("'") | token.startswith('"'), "?")
-            .when(token.startswith("--") | token.startswith("/*"), " ")
-            .when(token.startswith("`"), F.translate(token, _PUNCTUATION, _HIDDEN))
-            .otherwise(F.regexp_replace(token, rf"(?<!{_LETTER}|\.)\d[\w.]*+", "?"))
-        )
-
-    tokens = find_all(sql_text, rf"""(?s)[^'"`/-]++|{LITERAL}|{QUOTED_NAME}|{COMMENT}|.""")
-    spaced = F.regexp_replace(F.array_join(F.transform(tokens, masked), ""), r"\s++", " ")
-    return F.regexp_replace(ascii_lower(spaced), r"(?<=\?)(?: ?, ?\?)++|(?<=is |is not )distinct from ", "")
-
-
-def _blocks(statement: ColumnLike) -> Column:
-    """The statement's queries from the inside out. ``#n`` stands for the n-th; the last is the statement itself."""
-
-    def peel(state: Column, _: Column) -> Column:
-        def replace(group: Column) -> Column:
-            is_query = group.rlike(r"\A\( *(?:select\b|with\b|#\d+ *(?:\)|union|intersect|except))")
-            marker = F.format_string(" #%d ", F.size(state["blocks"]))
-            text = F.replace(state["text"], group, F.when(is_query, marker).otherwise(F.translate(group, "(), ", _HIDDEN)))
-            blocks = F.when(is_query, F.array_append(state["blocks"], F.btrim(group, F.lit("() "))))
-            return F.struct(text.alias("text"), blocks.otherwise(state["blocks"]).alias("blocks"))
-
-        return let(F.regexp_extract(state["text"], r"\([^()]*+\)", 0), replace)
-
-    start = F.struct(statement, F.array()).cast("struct<text:string,blocks:array<string>>")
-    peeled = F.aggregate(find_all(statement, r"\("), start, peel, lambda end: F.array_append(end["blocks"], end["text"]))
-    return F.transform(peeled, lambda block: F.trim(F.regexp_replace(block, " ++", " ")))
-
-
-def _branches(scripts: DataFrame) -> DataFrame:
-    """One row per ``SELECT`` of each writing statement, with the ``names`` of its columns and its ``relations``."""
-    head = F.element_at("blocks", -1)
-    definitions = find_all(F.array_join("blocks", " "), rf"(?:\bwith|,) ?({_NAME} as #\d+)", 1)
-    named_blocks = F.transform(
-        definitions,
-        lambda text: F.struct(_plain(F.substring_index(text, " ", 1)).alias("key"), F.substring_index(text, "#", -1).try_cast("int")),
-    )
-    is_head = F.col("block_no") == F.size("blocks") - 1
-    listed = find_all(F.regexp_extract(head, _WRITE, 3), rf"(?:\A|{_COMMA}){_SPACE}?({_NAME})", 1)
-    first_names = F.transform(_items(F.col("branches")[0]), _item_name)
-    fixed = find_all(F.when(is_head, F.regexp_extract(head, _WRITE, 2)).otherwise(""), rf"({_NAME}){_SPACE}?=", 1)
-    # A branch that is only a parenthesized query selects all of it. What follows EXCEPT supplies no values.
-    parts = F.split("block", r" (?=(?:union|intersect|except|minus) (?:all |distinct )?(?:select\b|#))")
-    parts = F.transform(parts, lambda part: F.regexp_replace(part, r"\A(?!.*\bselect\b)(.*)(#\d+).*", "$1 select * from $2"))
+def _blocks(scripts: DataFrame) -> DataFrame:
+    """One row per query block of each writing statement."""
     return (
-        scripts.select("*", F.md5("script").alias("script_id"), F.posexplode(F.split("script", ";")).alias("statement_no", "text"))
-        .where(F.col("text").rlike(_WRITE))
-        .withColumn("blocks", pinned(_blocks("text")))
-        .withColumns({"target_table": _plain(F.regexp_extract(head, _WRITE, 1)), "ctes": F.map_from_entries(last_per_key(named_blocks))})
+        scripts.withColumn("script_id", F.md5("script"))
+        .select("*", F.posexplode(F.split("script", ";")).alias("statement_no", "statement"))
+        .where(select_text.writes("statement"))
+        .withColumn("blocks", pinned(select_text.blocks("statement")))
+        .withColumn("target", pinned(select_text.target(F.element_at("blocks", -1))))
+        .withColumns({"target_table": F.col("target.table"), "named_blocks": select_text.named_blocks("blocks")})
         .select("*", F.posexplode("blocks").alias("block_no", "block"))
-        .withColumn("branches", F.filter(parts, lambda part: ~part.rlike(r"\A(?:except|minus) ")))
-        .withColumns({"is_head": is_head, "fixed": fixed, "names": F.when(is_head & (F.size(listed) > 0), listed).otherwise(first_names)})
-        .withColumn("branch", F.explode_outer("branches"))
-        .withColumn("relations", F.transform(F.split(F.regexp_extract("branch", _SELECT, 2), r",|\bjoin "), _relation))
+        .withColumn("is_outermost", F.col("block_no") == F.size("blocks") - 1)
     )
 
 
-def _items(branch: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(branch, _SELECT, 1), " ?, ?"), "")
-
-
-def _item_name(item: Column, place: Column) -> Column:
-    alias = F.regexp_extract(item, _ALIAS, 1)
-    own_name = F.regexp_extract(item, rf"\A(?:{_NAME}\.)*({_NAME}|\*)\z", 1)
-    return F.when(alias != "", alias).when(own_name != "", own_name).otherwise(F.format_string("_c%d", place))
-
-
-def _relation(text: Column) -> Column:
-    """``(alias, table, block)`` of one entry of a ``FROM`` clause; ``block`` is null for a stored table."""
-
-    def describe(table: Column) -> Column:
-        alias = F.nullif(_plain(F.regexp_extract(text, _RELATION, 2)), F.lit(""))
-        block = F.coalesce(F.col("ctes")[table], _block_named(table))
-        earlier_block = F.when(block < F.col("block_no"), block)
-        return F.struct(F.coalesce(alias, F.substring_index(table, ".", -1)).alias("alias"), table.alias("table"), earlier_block.alias("block"))
-
-    return let(F.nullif(_plain(F.regexp_extract(text, _RELATION, 1)), F.lit("")), describe)
-
+def _outputs(blocks: DataFrame) -> DataFrame:
+    """One row per ``SELECT`` and output column, with its ``name``, ``expression`` and the ``relations`` in scope."""
+    outermost = F.col("is_outermost")
+    own_names = F.transform(F.get("branches", 0)["items"], select_text.item_name)
+    names = F.when(outermost & (F.size("target.columns") > 0), F.col("target.columns")).otherwise(own_names)
+    selected = F.arrays_zip("names", F.transform("items", select_text.item_expression))
+    partitions = F.transform(F.filter("target.fixed", lambda _: outermost), lambda name: F.struct(name, F.lit("?")))
+    outputs = [part.cast("array<struct<name:string,expression:string>>") for part in (selected, partitions)]
+    return (
+        blocks.withColumn("branches", pinned(select_text.branches("block")))
+        .withColumn("names", names)
+        .select("*", F.inline("branches"))
+        .withColumn("relations", F.transform("relations", select_text.relation))
+        .select(*_CONTEXT, "named_blocks", "relations", F.inline(F.concat(*outputs)))
+        .dropna(subset=["name", "expression"])
+    )
 
-def _mentions(branches: DataFrame) -> DataFrame:
-    """One row per output column of a block and source column or block that its expression mentions."""
-    selected = F.transform(_items(F.col("branch")), lambda item, place: F.struct(F.get("names", place), F.regexp_replace(item, _ALIAS, "")))
-    partitions = F.transform("fixed", lambda name: F.struct(name, F.lit("?")))
-    outputs = F.concat(*[part.cast("array<struct<name:string,expression:string>>") for part in (selected, partitions)])
-    expression, mention, relation = F.col("expression"), F.col("mention"), F.col("relation")
-    columns = find_all(F.regexp_replace(expression, _NOT_COLUMNS, "?"), _MENTION)
-    mentions = F.when(expression.rlike(_ROW_COUNT), F.array_append(columns, "")).otherwise(columns)
 
-    path = F.transform(F.split(mention, r"\."), _plain)
+def _sources(outputs: DataFrame) -> DataFrame:
+    """One row per output column and column of a table or inner block that its expression mentions."""
+    mention, table = F.col("mention"), F.col("relation.table")
+    is_subquery, is_column = mention.startswith("#"), mention != select_text.ROWS
     qualifiers = F.slice("path", 1, F.size("path") - 1)
-    owners = F.filter("relations", lambda entry: F.array_contains(qualifiers, entry["alias"]))
-    subquery = F.array(F.struct(mention.alias("alias"), mention.alias("table"), _block_named(mention).alias("block")))
+    owners = F.filter("relations", lambda relation: F.array_contains(qualifiers, relation["alias"]))
     candidates = (
-        F.when(_block_named(mention) < F.col("block_no"), subquery)
+        F.when(is_subquery, F.array(F.struct(mention.alias("alias"), mention.alias("table"))))
         .when(F.size(owners) > 0, owners)
         .when(mention.isNotNull(), F.col("relations"))
     )
-    source_column = F.get("path", F.array_position(qualifiers, relation["alias"]).cast("int"))
+    after_qualifier = F.get("path", F.array_position(qualifiers, F.col("relation.alias")).cast("int"))
+    block = F.coalesce(F.col("named_blocks")[table], select_text.block_number(table))
     rank = (
-        F.when(relation["table"].isNull(), DERIVATIONS.index("constant"))
-        .when(expression.rlike(rf"\b(?:{_AGGREGATES}){_GAP}?{_OPEN}"), DERIVATIONS.index("aggregated"))
-        .when(expression != mention, DERIVATIONS.index("computed"))
-        .otherwise(DERIVATIONS.index("copied"))
+        F.when(table.isNull(), DERIVATIONS.index("constant"))
+        .when(F.col("expression") == mention, DERIVATIONS.index("copied"))
+        .when(select_text.aggregates("expression"), DERIVATIONS.index("aggregated"))
+        .otherwise(DERIVATIONS.index("computed"))
     )
     return (
-        branches.select("*", F.inline(outputs))
-        .withColumn("mention", F.explode_outer(mentions))
-        .withColumn("path", path)
+        outputs.withColumn("mention", F.explode_outer(select_text.mentions("expression")))
+        .withColumn("path", F.transform(F.split(mention, r"\."), select_text.plain))
         .withColumn("candidates", candidates)
         .withColumn("relation", F.explode_outer("candidates"))
         .select(
-            *_STATEMENT_KEY,
-            "runs",
-            "last_submitted_at",
-            "block_no",
-            "is_head",
-            "target_table",
-            _plain(F.col("name")).alias("target_column"),
-            relation["table"].alias("source_table"),
-            relation["block"].alias("source_block"),
-            F.when(mention.startswith("#"), "*").when(mention != "", source_column).alias("source_column"),
+            *_CONTEXT,
+            select_text.plain("name").alias("target_column"),
+            table.alias("source_table"),
+            # A block sees only those before it, so tracing always comes to an end.
+            F.when(block < F.col("block_no"), block).alias("source_block"),
+            F.when(is_subquery, "*").when(is_column, after_qualifier).alias("source_column"),
             rank.alias("rank"),
-            (mention.isNull() | (mention == "") | (F.size("candidates") == 1)).alias("certain"),
+            (~is_column.eqNullSafe(True) | (F.size("candidates") == 1)).alias("certain"),
         )
     )
 
 
-def _trace(mentions: DataFrame) -> DataFrame:
+def _trace(sources: DataFrame) -> DataFrame:
     """Follow the statements' own columns through one level of blocks per pass until only tables are left."""
     into_block = F.col("source_block").isNotNull()
-    mentions, left = materialize_measuring(mentions, "column-mentions", open=F.count_if(into_block))
-    passes = [mentions.where("is_head")]
-    inner = mentions.select(*_STATEMENT_KEY, F.col("block_no").alias("source_block"), F.struct("*").alias("inner"))
+    sources, left = materialize_measuring(sources, "column-sources", open=F.count_if(into_block))
+    inner = sources.select(*_STATEMENT_KEY, F.col("block_no").alias("source_block"), F.struct("*").alias("inner"))
     wanted, offered = F.col("source_column"), F.col("inner.target_column")
+    one_level_down = {
+        "target_column": F.when(F.col("target_column") == "*", offered).otherwise(F.col("target_column")),
+        "source_table": F.col("inner.source_table"),
+        "source_block": F.col("inner.source_block"),
+        "source_column": F.when(wanted.isNull() | (offered == "*"), wanted).otherwise(F.col("inner.source_column")),
+        "rank": F.greatest("rank", "inner.rank"),
+        "certain": F.col("certain") & F.col("inner.certain"),
+    }
+    passes = [sources.where("is_outermost")]
     while left["open"]:
         followed = (
             passes[-1]
             .join(inner, [*_STATEMENT_KEY, "source_block"])
             .where(wanted.isNull() | (wanted == "*") | (offered == "*") | (wanted == offered))
-            .withColumns(
-                {
-                    "target_column": F.when(F.col("target_column") == "*", offered).otherwise(F.col("target_column")),
-                    "source_table": F.col("inner.source_table"),
-                    "source_block": F.col("inner.source_block"),
-                    "source_column": F.when(wanted.isNull() | (offered == "*"), wanted).otherwise(F.col("inner.source_column")),
-                    "rank": F.greatest("rank", "inner.rank"),
-                    "certain": F.col("certain") & F.col("inner.certain"),
-                }
-            )
-            .select(mentions.columns)
+            .withColumns(one_level_down)
+            .select(sources.columns)
         )
-        followed, left = materialize_measuring(followed.distinct(), "column-mentions", open=F.count_if(into_block))
+        followed, left = materialize_measuring(followed.distinct(), "column-sources", open=F.count_if(into_block))
         passes.append(followed)
     return reduce(DataFrame.unionByName, passes).where(~into_block)
-
-
-def _block_named(text: Column) -> Column:
-    return F.regexp_extract(text, r"\A#(\d+)\z", 1).try_cast("int")
-
-
-def _plain(name: Column) -> Column:
-    """A name as it was written, without its backticks."""
-    return F.translate(name, _HIDDEN + "`", _PUNCTUATION)

@@ -24,7 +24,7 @@ def overlapping_runs(judged_runs: DataFrame) -> DataFrame:
 
     # Among runs submitted together the longest comes first, so the latest end of the others lies
     # before the current row or right after it.
-    jobs = Sequences.over_time(["job_name"], "at", F.desc("ends_at"))
+    jobs = Sequences.over_time(["job_name"], "at", F.desc("ends_at"), *RUN_KEY)
     sweep = jobs.carry(sweep, {"active_before": (F.sum, "change"), "end_before": (F.max, "ends_at")})
     active = F.zeroifnull("active_before") + F.sum("change").over(jobs.inside.orderBy("at"))
     end_of_tied = F.when(F.lead("at").over(jobs.inside) == F.col("at"), F.lead("ends_at").over(jobs.inside))

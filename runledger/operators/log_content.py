@@ -83,7 +83,8 @@ def root_causes(outcomes: DataFrame, logs: DataFrame) -> DataFrame:
     return (
         outcomes.where(F.col("status") == FAILED)
         .join(causes, RUN_KEY, "left")
-        .select(*RUN_KEY, "cause.*", F.zeroifnull(count).cast("long").alias("exception_lines"), evidence.alias("evidence"))
+        .withColumns({"exception_lines": F.zeroifnull(count).cast("long"), "evidence": evidence})
+        .select(*RUN_KEY, "cause.*", "exception_lines", "evidence")
     )
 
 
@@ -175,8 +176,8 @@ def printed_cells(logs: DataFrame) -> DataFrame:
     def columns(corners: Column) -> Column:
         def between(corner: Column, place: Column) -> Column:
             start, width = corner + 1, F.get(corners, place + 1) - corner - 1
-            name = F.ltrim(F.substr("header", start, width))
-            return F.struct((place + 1).alias("column_no"), name.alias("column_name"), start.alias("start"), width.alias("width"))
+            name = F.ltrim(F.substr("header", start, width)).alias("column_name")
+            return F.struct((place + 1).alias("column_no"), name, start.alias("start"), width.alias("width"))
 
         return F.transform(F.slice(corners, 1, F.size(corners) - 1), between)
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import uris
+from runledger.functions.bulky import expand_column
 from runledger.functions.compression import gunzip_text
 from runledger.functions.states import FAILED, RUN_KEY
 from runledger.functions.times import epoch_micros
 from runledger.operators.joins import lookup
+from runledger.sources.log_tree import fetch_bodies
 
 LOG_KEY = [*RUN_KEY, "log_type"]
 
@@ -17,29 +19,25 @@ def decode_driver_logs(objects: DataFrame) -> DataFrame:
 
     A log that cannot be read keeps its row, with empty ``content`` and ``readable`` false.
     """
-    return (
-        objects.where(F.col("uri").rlike(uris.DRIVER_LOG_PATTERN))
-        .withColumn("text", gunzip_text("body"))
-        .select(
-            "uri",
-            *uris.driver_log_identity("uri"),
-            F.coalesce("text", F.lit("")).alias("content"),
-            F.col("text").isNotNull().alias("readable"),
-            "modified_at",
-        )
+    return _decompressed(objects.where(F.col("uri").rlike(uris.DRIVER_LOG_PATTERN))).select(
+        "uri",
+        *uris.driver_log_identity("uri"),
+        F.coalesce("text", F.lit("")).alias("content"),
+        F.col("text").isNotNull().alias("readable"),
+        "modified_at",
     )
 
 
-def failure_diagnostics(judged_runs: DataFrame, objects: DataFrame) -> DataFrame:
+def failure_diagnostics(judged_runs: DataFrame, objects: DataFrame | None = None) -> DataFrame:
     """The stderr and stdout of every failed run, in that ``log_order``; ``''`` if missing or unreadable.
 
-    Bodies are decompressed after the join, so only for failed runs.
+    The logs are looked up in ``objects``, or else fetched straight from their locations. Either way,
+    only those of failed runs are decompressed.
     """
-    return lookup(_logs_of_failures(judged_runs), objects.select("uri", "body"), ["uri"]).select(
-        *LOG_KEY,
-        "log_order",
-        F.col("uri").alias("log_uri"),
-        F.coalesce(gunzip_text("body"), F.lit("")).alias("content"),
+    wanted = _logs_of_failures(judged_runs)
+    found = fetch_bodies(wanted) if objects is None else lookup(wanted, objects.select("uri", "body"), ["uri"])
+    return _decompressed(found).select(
+        *LOG_KEY, "log_order", F.col("uri").alias("log_uri"), F.coalesce("text", F.lit("")).alias("content")
     )
 
 
@@ -59,8 +57,8 @@ def log_availability(judged_runs: DataFrame, objects: DataFrame, archive: DataFr
         .otherwise("missing")
     )
     return (
-        lookup(_logs_of_failures(judged_runs), stored, ["uri"])
-        .withColumn("readable", gunzip_text("body").isNotNull())
+        _decompressed(lookup(_logs_of_failures(judged_runs), stored, ["uri"]))
+        .withColumn("readable", F.col("text").isNotNull())
         .join(archived, LOG_KEY, "left")
         .select(*LOG_KEY, F.col("uri").alias("log_uri"), availability.alias("availability"))
     )
@@ -86,6 +84,10 @@ def archive_changes(archive: DataFrame, decoded: DataFrame) -> DataFrame:
     )
 
 
+def _decompressed(rows: DataFrame) -> DataFrame:
+    return expand_column(rows, "body", gunzip_text, "text", "string")
+
+
 def _logs_of_failures(judged_runs: DataFrame) -> DataFrame:
     return (
         judged_runs.where(F.col("status") == FAILED)

@@ -22,6 +22,7 @@ from runledger.functions.states import (
     poll_word,
     polls_through,
 )
+from runledger.operators.sequences import Sequences
 
 
 def distinct_runs(runs: DataFrame) -> DataFrame:
@@ -69,24 +70,17 @@ def run_outcomes(polls: DataFrame) -> DataFrame:
     """Every polled run with its ``status``, ``finished_at``, ``success`` and ``polls_needed``.
 
     ``polls_needed`` counts different polls up to the outcome, or all of them without one. Polls are
-    folded into bitmap words during the scan, so everything after it handles one row per 64 polls.
+    folded into bitmap words during the scan, words into chunks and chunks into runs, so even a run with
+    a large share of all polls is spread over many tasks.
     """
-    words = polls.groupBy(*RUN_KEY, poll_word().alias("word")).agg(
-        F.bit_or(poll_bit()).alias("bits"), *first_terminal_poll()
-    )
-    words = words.withColumn("last_needed", F.min("terminal_seq").over(Window.partitionBy(RUN_KEY)))
-    needed = (
-        F.when(F.col("word") > poll_word("last_needed"), 0)
-        .when(F.col("word") == poll_word("last_needed"), polls_through("bits", "last_needed"))
-        .otherwise(F.bit_count("bits"))
-    )
-    status = F.min_by("status", "terminal_seq")
-    return words.groupBy(RUN_KEY).agg(
-        status.alias("status"),
-        F.min_by("finished_at", "terminal_seq").alias("finished_at"),
-        status.eqNullSafe(SUCCESS).alias("success"),
-        F.sum(needed).alias("polls_needed"),
+    words = polls.groupBy(*RUN_KEY, poll_word()).agg(
+        F.min("poll_seq").alias("poll_seq"), F.bit_or(poll_bit()).alias("bits"), *first_terminal_poll()
     )
+    needed = F.coalesce(polls_through("bits", "terminal_seq"), F.bit_count("bits"))
+    words = words.withColumns({"polls_needed": needed, "chunk": Sequences.of_polls().chunk})
+    runs = _join_up_to_outcome(_join_up_to_outcome(words, [*RUN_KEY, "chunk"]), RUN_KEY)
+    success = F.col("status").eqNullSafe(SUCCESS)
+    return runs.select(*RUN_KEY, "status", "finished_at", success.alias("success"), "polls_needed")
 
 
 def contradicted_outcomes(polls: DataFrame) -> DataFrame:
@@ -104,3 +98,17 @@ def contradicted_outcomes(polls: DataFrame) -> DataFrame:
     status, final = F.col("status"), F.col("final_status")
     both_cancelled = status.isin(CANCELLED_STATES) & final.isin(CANCELLED_STATES)
     return ends.where((status != final) & ~both_cancelled).drop("terminal_seq")
+
+
+def _join_up_to_outcome(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge consecutive parts of a run, each starting at its ``poll_seq``, as far as the first terminal poll."""
+    outcome_seq = F.min("terminal_seq").over(Window.partitionBy(keys))
+    return (
+        parts.withColumn("too_late", F.col("poll_seq") > outcome_seq)
+        .where(~F.col("too_late").eqNullSafe(True))
+        .groupBy(keys)
+        .agg(
+            *[F.min(name).alias(name) for name in ("poll_seq", "status", "finished_at", "terminal_seq")],
+            F.sum("polls_needed").alias("polls_needed"),
+        )
+    )

@@ -39,7 +39,7 @@ def version_at_submit(runs: DataFrame, versions: DataFrame) -> DataFrame:
         .where(F.col("uri").endswith(".properties"))
     )
     edits = versions.select(*_VERSION_KEY, F.col("modified_at").alias("at"))
-    files = Sequences.over_time(["uri"], "at", F.asc_nulls_last("modified_at"))
+    files = Sequences.over_time(["uri"], "at", F.asc_nulls_last("modified_at"), *RUN_KEY)
     timeline = files.carry(
         uses.unionByName(edits, allowMissingColumns=True),
         earlier={"before": (F.max, "modified_at")},

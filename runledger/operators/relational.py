@@ -13,7 +13,7 @@ from runledger.functions.times import HOUR, instant
 
 def literal_select(spark: SparkSession, **values: object) -> DataFrame:
     """One row of named constants, for instance to check that a session answers."""
-    return spark.range(1).select([F.lit(value).alias(name) for name, value in values.items()])
+    return spark.range(1, numPartitions=1).select([F.lit(value).alias(name) for name, value in values.items()])
 
 
 def project(rows: DataFrame, columns: Sequence[str] | str = "*") -> DataFrame:
@@ -30,7 +30,8 @@ def preview(rows: DataFrame, n: int = 20, truncate: int = 20, order_by: Sequence
     """The first ``n`` rows as the text cells that ``show`` would print, numbered by ``row_no``."""
     shown = limit(rows, n, order_by).coalesce(1)
     row_no = (F.monotonically_increasing_id() + 1).cast("int").alias("row_no")
-    return shown.select(row_no, *[display_cell(shown[place], truncate).alias(name) for place, name in enumerate(rows.columns)])
+    cells = [display_cell(shown[place], truncate).alias(name) for place, name in enumerate(rows.columns)]
+    return shown.select(row_no, *cells)
 
 
 def word_count(rows: DataFrame, column: str) -> DataFrame:

@@ -20,7 +20,7 @@ Total = tuple[Callable[[ColumnLike], Column], ColumnLike]
 
 PRECEDING = (Window.unboundedPreceding, -1)
 
-_POLLS_PER_CHUNK = 4096
+_POLLS_PER_CHUNK = 2**16
 _CHUNK = "_chunk"
 _CHUNK_COLUMNS = ("_chunk_hash", _CHUNK)
 _LANE_COLUMNS = ("_lane_hash", "_lane")
@@ -28,7 +28,11 @@ _LANE_COLUMNS = ("_lane_hash", "_lane")
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by ``keys`` and sorted by ``order``. ``chunk`` must never decrease along the order."""
+    """Rows grouped by ``keys`` and sorted by ``order``.
+
+    ``chunk`` must never decrease along the order. The order must tell apart any two rows that differ,
+    so that a task that is run again picks the same edge rows.
+    """
 
     keys: Sequence[str]
     order: Sequence[ColumnLike]
@@ -80,7 +84,9 @@ class Sequences:
         routed = self._route_edges(marked, F.col("_head") | F.col("_tail"))
         return routed.withColumns(corrected).drop("_head", "_tail", *_CHUNK_COLUMNS, *_LANE_COLUMNS)
 
-    def carry(self, rows: DataFrame, earlier: Mapping[str, Total], later: Mapping[str, Total] | None = None) -> DataFrame:
+    def carry(
+        self, rows: DataFrame, earlier: Mapping[str, Total], later: Mapping[str, Total] | None = None
+    ) -> DataFrame:
         """Add totals over all ``earlier`` and all ``later`` chunks of the sequence; null if there are none.
 
         A total is ``(F.sum, value)``, ``(F.min, value)`` or ``(F.max, value)``. Combined with the same
@@ -100,7 +106,7 @@ class Sequences:
         return self._relay(summarised, F.col("_place") == 1, across).drop("_place")
 
     def running_sums(self, rows: DataFrame, **values: ColumnLike) -> DataFrame:
-        """Add the sum of each value up to and including the current row and those that tie with it."""
+        """Add the sum of each value up to and including the current row."""
         carried = self.carry(rows, {name: (F.sum, value) for name, value in values.items()})
         sums = {name: F.zeroifnull(name) + F.sum(value).over(self.inside) for name, value in values.items()}
         return carried.withColumns(sums).drop(*_CHUNK_COLUMNS)
@@ -162,8 +168,8 @@ class Sequences:
 
     def _relay(self, rows: DataFrame, envoy: Column, across: Callable[[WindowSpec], Mapping[str, Column]]) -> DataFrame:
         """Evaluate ``across`` on one ``envoy`` row per chunk, then share the results with its chunk."""
-        results = across(self._lanes.orderBy(_CHUNK))
-        informed = self._route_edges(rows, envoy).withColumns({name: F.when(envoy, got) for name, got in results.items()})
+        results = {name: F.when(envoy, result) for name, result in across(self._lanes.orderBy(_CHUNK)).items()}
+        informed = self._route_edges(rows, envoy).withColumns(results)
         return informed.withColumns({name: F.max(name).over(self.whole_chunk) for name in results}).drop(*_LANE_COLUMNS)
 
     def _route_edges(self, rows: DataFrame, is_edge: Column) -> DataFrame:

@@ -22,7 +22,7 @@ _VALUES_PER_CHUNK_BITS = 16
 
 def median(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys and their exact ``median``; for an even total weight, the mean of the middle two values."""
-    values = Sequences(keys, ["value"], F.shiftright("value", _VALUES_PER_CHUNK_BITS))
+    values = Sequences(keys, ["value", "weight"], F.shiftright("value", _VALUES_PER_CHUNK_BITS))
     placed = values.carry(frequencies, earlier={"below": (F.sum, "weight")}, later={"above": (F.sum, "weight")})
     so_far = F.sum("weight").over(values.inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     in_chunk = F.sum("weight").over(values.whole_chunk)

@@ -20,9 +20,9 @@ def statements(runs: DataFrame, splitter: str) -> DataFrame:
 def fingerprints(runs: DataFrame, fingerprint: str) -> DataFrame:
     """Runs, different texts and jobs per shape of SQL. ``fingerprint`` names a registered function of the text."""
     texts = _with_sql(runs).groupBy("sql_text", "job_name").agg(F.count_distinct(*RUN_KEY).alias("runs"))
-    query = f"SELECT {fingerprint}(sql_text) AS fingerprint, sha2(sql_text, 256) AS digest, job_name, runs FROM {{texts}}"
     return (
-        runs.sparkSession.sql(query, texts=texts)
+        runs.sparkSession.sql(f"SELECT *, {fingerprint}(sql_text) AS fingerprint FROM {{texts}}", texts=texts)
+        .withColumn("digest", F.sha2("sql_text", 256))
         .groupBy("fingerprint")
         .agg(
             F.sum("runs").alias("runs"),

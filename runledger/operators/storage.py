@@ -56,7 +56,10 @@ def staged_script_collisions(runs: DataFrame) -> DataFrame:
 
 
 def leftover_staged_scripts(objects: DataFrame, runs: DataFrame, polls: DataFrame) -> DataFrame:
-    """Staged scripts still in the store: ``orphan`` without a run, ``in_use`` by an unfinished one, or ``removable``."""
+    """The staged scripts still in the store, with the number of runs that own each.
+
+    ``verdict`` is ``orphan`` without an owner, ``in_use`` while one is unfinished, and else ``removable``.
+    """
     staged = runs.where(F.col("kind") == "sql").select(
         *RUN_KEY,
         uris.bucket_of("temp_prefix").alias("bucket_name"),

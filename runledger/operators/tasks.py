@@ -72,8 +72,8 @@ def rerun_chains(tasks: DataFrame) -> DataFrame:
 
     All four figures are null for tasks whose ``rerun_of`` links lead into a cycle.
     """
-    traced = roots(tasks.select(F.col("task_id").alias("node"), F.col("rerun_of").alias("parent")))
-    traced = tasks.select("task_id", "started_at").join(traced.toDF("task_id", "root_task_id", "depth"), "task_id", "left")
+    origins = roots(tasks.select("task_id", "rerun_of").toDF("node", "parent")).toDF("task_id", "root_task_id", "depth")
+    traced = tasks.select("task_id", "started_at").join(origins, "task_id", "left")
     families = traced.groupBy("root_task_id").agg(
         F.count("*").alias("attempts"), F.max("started_at").alias("last_started_at")
     )
@@ -133,7 +133,7 @@ def window_volumes(tasks: DataFrame, events: DataFrame) -> DataFrame:
     windows = _windows(tasks).select("task_id", "window_start", "schedule_time")
     bounds = windows.select(F.explode(F.array("window_start", "schedule_time")).alias("at")).distinct()
     totals = materialize(_events_before(bounds, events), "event-totals")
-    at_start = totals.select(*[F.col(name).alias(f"start_{name}") for name in ("events", "errors")], F.col("at").alias("window_start"))
+    at_start = totals.select("at", "events", "errors").toDF("window_start", "start_events", "start_errors")
     measured = lookup(windows, totals.withColumnRenamed("at", "schedule_time"), ["schedule_time"])
     event_count = F.greatest(F.col("events") - F.col("start_events"), F.lit(0))
     return lookup(measured, at_start, ["window_start"]).select(

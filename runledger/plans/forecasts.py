@@ -11,7 +11,9 @@ from runledger.workspace import new_folder
 _CUTOFF = "2024-01-22 00:00:00"
 
 
-def failure_risk_model(spark: SparkSession, data_dir: str, cutoff: str = _CUTOFF, folder: str | None = None) -> DataFrame:
+def failure_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: str = _CUTOFF, folder: str | None = None
+) -> DataFrame:
     """Train and store a failure model, and give every later run its risk."""
     tables = read_tables(spark, data_dir, "job_runs", "run_polls", "task_runs")
     return failure_risk(*tables, datetime.fromisoformat(cutoff), folder or new_folder(spark, "failure-model"))

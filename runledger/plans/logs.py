@@ -13,7 +13,9 @@ from runledger.sources.tables import read_for_heavy_work, read_table, read_table
 from runledger.workspace import new_folder
 
 
-def read_driver_logs(spark: SparkSession, data_dir: str, log_root: str | None = None, folder: str | None = None) -> DataFrame:
+def read_driver_logs(
+    spark: SparkSession, data_dir: str, log_root: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Store the text of all gzip driver logs, from the files under ``log_root`` or else from ``log_objects``."""
     texts = log_files.decode_driver_logs(_log_objects(spark, data_dir, log_root)).drop("modified_at")
     return store(texts, folder or new_folder(spark, "log-texts"))
@@ -31,7 +33,9 @@ def failure_log_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_files.log_availability(judged_runs(spark, data_dir), objects, archive)
 
 
-def merge_log_archive(spark: SparkSession, data_dir: str, log_root: str | None = None, folder: str | None = None) -> DataFrame:
+def merge_log_archive(
+    spark: SparkSession, data_dir: str, log_root: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Merge uploaded gzip logs into the text archive, where newer versions replace older ones."""
     archive = LogArchive(spark, folder or new_folder(spark, "log-archive"))
     archive.start_from(read_table(spark, data_dir, "driver_logs"))

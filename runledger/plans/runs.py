@@ -14,7 +14,8 @@ from runledger.workspace import new_database, new_folder
 
 def run_outcomes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store how every polled run ended, and how many polls that took, for later jobs to read."""
-    return store(outcomes.run_outcomes(read_table(spark, data_dir, "run_polls")), folder or new_folder(spark, "outcomes"))
+    rows = outcomes.run_outcomes(read_table(spark, data_dir, "run_polls"))
+    return store(rows, folder or new_folder(spark, "outcomes"))
 
 
 def contradicted_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

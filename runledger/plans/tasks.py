@@ -30,9 +30,9 @@ def catalog_sql_task(spark: SparkSession, data_dir: str) -> DataFrame:
 def parameterized_sql_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a SQL template with the table and values of a properties file: runs per application and role."""
     register_tables(spark, data_dir, "job_runs")
+    runner = Runner(spark, keep_rows=True)
     with resources.as_file(_SAMPLES / "runs_by_role.properties") as properties:
-        run = Runner(spark, keep_rows=True).template("runs-by-role", _sample("runs_by_role.sql"), f"file://{properties}")
-    return run.rows_or_raise()
+        return runner.template("runs-by-role", _sample("runs_by_role.sql"), f"file://{properties}").rows_or_raise()
 
 
 def sql_script_task(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -109,7 +109,8 @@ def file_format_round_trip(spark: SparkSession, data_dir: str, folder: str | Non
         write_format(copies.get("parquet", runs), f"{folder}/{file_format}", file_format)
         copies[file_format] = read_format(spark, f"{folder}/{file_format}", file_format, runs.schema)
     shown = [*RUN_KEY, "task_id", "job_name", "sql_text", "spark_conf", "submitted_at"]
-    return reduce(DataFrame.union, [rows.select(F.lit(name).alias("file_format"), *shown) for name, rows in copies.items()])
+    labelled = [rows.select(F.lit(name).alias("file_format"), *shown) for name, rows in copies.items()]
+    return reduce(DataFrame.union, labelled)
 
 
 def _sample(name: str) -> str:

@@ -1,17 +1,18 @@
 """Parquet tables that jobs add to one numbered batch at a time.
 
-Each batch has its own folder and counts only once its marker file is there. A stop midway
-therefore leaves the table as it was, and writing a batch again replaces it instead of doubling it.
-A write costs as much as its batch, however large the table is.
+Each attempt at a batch has its own folder and counts only once its marker file is there. A stop
+midway therefore leaves the table as it was, and writing a batch again supersedes it instead of
+doubling it. A write costs as much as its batch, however large the table is, and deletes nothing.
 
 Every ``compact_every`` batches the table is also folded into a snapshot, so that a read never
-opens more folders than that. Folders older than the last two snapshots are no longer read and can
-be left to the storage's expiry rule.
+opens more folders than that. Folders older than the last two snapshots are no longer read and may
+be removed.
 """
 
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,22 @@ from runledger.sources import files
 _BATCH = "batch_no"
 _WITHDRAWN = "withdrawn"
 _MARKER = "_COMPLETE"
-_FOLDER = re.compile(r"(batch|snapshot)-(\d+)")
+
+
+class _Part(NamedTuple):
+    """One folder of a table. A later part sorts after an earlier one."""
+
+    batch_no: int
+    kind: str
+    attempt: int
+
+    @classmethod
+    def parse(cls, name: str) -> "_Part | None":
+        match = re.fullmatch(r"(batch|snapshot)-(\d+)\.(\d+)", name)
+        return match and cls(int(match[2]), match[1], int(match[3]))
+
+    def __str__(self) -> str:
+        return f"{self.kind}-{self.batch_no}.{self.attempt}"
 
 
 @dataclass(frozen=True)
@@ -30,7 +46,7 @@ class BatchTable:
     """A table whose batches accumulate.
 
     ``fold`` merges rows of several batches into fewer rows of the same meaning; it is applied on
-    compaction. Snapshots are sorted by ``cluster_by``, so that filters on it can skip row groups.
+    compaction. Snapshots are sorted by ``cluster_by``, so that filters on it can skip files.
     """
 
     spark: SparkSession
@@ -42,41 +58,50 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store one batch and return it as stored. Batch numbers must not go down."""
-        written = self._commit(rows, f"batch-{batch_no}")
-        if len(self._live_folders()) > self.compact_every:
-            folded = self.fold(self.read())
+        if len(earlier := self._live_parts(batch_no)) >= self.compact_every:
+            folded = self.fold(self._scan(earlier))
             if self.cluster_by:
-                folded = folded.sortWithinPartitions(self.cluster_by)
-            self._commit(folded, f"snapshot-{batch_no}")
-        return written
+                folded = files.clustered(folded, [self.cluster_by]).sortWithinPartitions(self.cluster_by)
+            self._commit(folded, earlier[0].batch_no, "snapshot")
+        return self._commit(rows, batch_no, "batch")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those numbered below ``before``."""
-        return self._scan(self._live_folders(before))
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self._scan(self._live_parts())
+
+    def read_layers(self, before: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """The batches numbered below ``before``, as the oldest folder and, if there are any, the newer ones."""
+        parts = self._live_parts(before)
+        return self._scan(parts[-1:]), self._scan(parts[:-1]) if parts[:-1] else None
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch."""
-        return next((int(_FOLDER.fullmatch(name)[2]) for name in self._live_folders()), None)
+        return next((part.batch_no for part in self._live_parts()), None)
 
-    def _commit(self, rows: DataFrame, name: str) -> DataFrame:
-        rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(f"{self.folder}/{name}")
-        files.write_text(self.spark, f"{self.folder}/{name}/{_MARKER}")
-        return self._scan([name])
+    def _commit(self, rows: DataFrame, batch_no: int, kind: str) -> DataFrame:
+        attempts = [part.attempt for part in self._parts() if (part.batch_no, part.kind) == (batch_no, kind)]
+        part = _Part(batch_no, kind, max(attempts, default=0) + 1)
+        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.folder}/{part}")
+        files.write_text(self.spark, f"{self.folder}/{part}/{_MARKER}")
+        return self._scan([part])
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        if not names:
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{name}" for name in names])
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{part}" for part in parts])
+
+    def _parts(self) -> list[_Part]:
+        return sorted(filter(None, map(_Part.parse, files.list_names(self.spark, self.folder))), reverse=True)
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """Complete folders, newest first, back to the latest snapshot."""
-        found = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.folder)))
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
+        """The last complete attempt at each batch, newest first, back to the latest snapshot."""
         live = []
-        for number, kind in sorted(((int(match[2]), match[1]) for match in found), reverse=True):
-            name = f"{kind}-{number}"
-            if (before is None or number < before) and files.exists(self.spark, f"{self.folder}/{name}/{_MARKER}"):
-                live.append(name)
-                if kind == "snapshot":
+        for part in self._parts():
+            wanted = before is None or part.batch_no < before
+            if wanted and files.exists(self.spark, f"{self.folder}/{part}/{_MARKER}"):
+                live.append(part)
+                before = part.batch_no
+                if part.kind == "snapshot":
                     break
         return live
 
@@ -89,18 +114,25 @@ class KeyedTable:
         versioned = f"{schema}, {_BATCH} bigint, {_WITHDRAWN} boolean"
         self._batches = BatchTable(spark, folder, versioned, self._current, **options)
 
-    def upsert(self, rows: DataFrame, batch_no: int, keep: Column | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, batch_no: int, keep: Column | bool = True) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored.
 
         A row for which ``keep`` is not true withdraws its key from the table instead.
         """
-        withdrawn = F.lit(False) if keep is None else ~keep.eqNullSafe(True)
-        versions = rows.withColumns({_BATCH: F.lit(batch_no), _WITHDRAWN: withdrawn})
+        versions = rows.withColumns({_BATCH: F.lit(batch_no), _WITHDRAWN: ~F.lit(keep).eqNullSafe(True)})
         return self._batches.write(versions, batch_no).drop(_BATCH, _WITHDRAWN)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a batch. Filters on key columns reach the scan."""
-        return self._current(self._batches.read(before)).drop(_BATCH, _WITHDRAWN)
+        """The current rows, or those before a batch. Filters on key columns reach the scan.
+
+        The oldest folder holds the bulk of the table and is not shuffled while the newer ones are small.
+        """
+        oldest, newer = self._batches.read_layers(before)
+        rows = oldest.where(~F.col(_WITHDRAWN))
+        if newer is not None:
+            same_key = [oldest[name].eqNullSafe(newer[name]) for name in self._key]
+            rows = rows.join(newer, same_key, "left_anti").unionByName(self._current(newer))
+        return rows.drop(_BATCH, _WITHDRAWN)
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch."""

@@ -4,13 +4,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+_JOB_OUTPUT = ("part-", "_SUCCESS", "_temporary")
 
-def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as the Parquet table in ``folder``, replacing an earlier one, and read it back."""
-    clustered(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+
+def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
+    """Write ``rows`` as the Parquet table in ``folder`` and read it back. See :func:`save_mode` for ``replace``."""
+    mode = save_mode(rows.sparkSession, folder, replace)
+    clustered(rows, partition_by).write.parquet(folder, mode, list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
+def save_mode(spark: SparkSession, folder: str, replace: bool = False) -> str:
+    """The mode for writing to a folder that must be absent or empty.
+
+    With ``replace`` it may also hold an earlier job's output files, but nothing else, so that a
+    mistyped destination cannot cost other data.
+    """
+    present = list_names(spark, folder)
+    if any(not (replace and name.startswith(_JOB_OUTPUT)) for name in present):
+        raise FileExistsError(f"{folder} already holds files that this job may not replace")
+    return "overwrite" if present else "append"
+
+
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows for a partitioned write: few files per partition, yet a hot one is split over tasks."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
@@ -28,6 +43,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of everything under a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Write a small UTF-8 file, such as a marker or a report."""
     file_system, path = _resolve(spark, location)

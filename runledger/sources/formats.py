@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from runledger.sources.files import save_mode
+
 FORMATS = ["parquet", "orc", "csv", "json"]
 
 _MICROSECOND_TIMES = {
@@ -30,8 +32,8 @@ _OPTIONS = {
 
 
 def write_format(rows: DataFrame, folder: str, file_format: str) -> None:
-    """Write ``rows`` to ``folder`` in one of :data:`FORMATS`, replacing earlier output."""
-    rows.write.options(**_options(file_format)).save(folder, format=file_format, mode="overwrite")
+    """Write ``rows`` to a new or empty ``folder`` in one of :data:`FORMATS`."""
+    rows.write.options(**_options(file_format)).save(folder, file_format, save_mode(rows.sparkSession, folder))
 
 
 def read_format(spark: SparkSession, folder: str, file_format: str, schema: StructType | str) -> DataFrame:

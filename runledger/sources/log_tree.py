@@ -1,9 +1,9 @@
-"""A tree of log files as rows of ``uri``, ``modified_at`` and ``body``.
+"""Log files where they lie, as rows of ``uri``, ``modified_at`` and ``body``.
 
 Spark's ``binaryFile`` source keeps the whole listing in one process and leaves out files that are
 empty or refuse to be read. A log tree has two files for every run, and the damaged ones matter, so
-here executors list it level by level and fetch the files. Any file system that PyArrow knows will
-do: a mounted path, ``s3://``, ``gs://`` or ``hdfs://``.
+here executors list it level by level and fetch the files. Locations are absolute paths or URIs of
+a file system that PyArrow knows.
 """
 
 from collections.abc import Iterator
@@ -14,55 +14,65 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.functions.bulky import expand_column
+from runledger.functions.uris import DRIVER_LOG_PATTERN
 from runledger.workspace import materialize
 
-_LISTING = "path string, modified_at timestamp_ntz, is_folder boolean"
-_ARROW_LISTING = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()})
+_LISTING = "uri string, modified_at timestamp_ntz, is_folder boolean"
+_ARROW_LISTING = pa.schema({"uri": pa.string(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()})
 
 
 def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``, shaped like the ``log_objects`` table.
+    """The driver logs anywhere under ``root``, shaped like ``log_objects``. An absent root gives no rows."""
+    folders, levels = spark.range(1).select(F.lit(root.rstrip("/")).alias("uri")), []
+    while not folders.isEmpty():
+        levels.append(materialize(_spread(folders).mapInArrow(_list_children, _LISTING), "log-listing"))
+        folders = levels[-1].where("is_folder").select("uri")
+    logs = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder") & F.col("uri").rlike(DRIVER_LOG_PATTERN))
+    return fetch_bodies(logs.drop("is_folder"))
+
 
-    An absent root gives no rows, and a file that cannot be fetched a null body. Filters on ``uri``
-    are applied before any file is fetched.
-    """
-    file_system, root_path = fs.FileSystem.from_uri(root)
-    scheme = "" if file_system.type_name == "local" else root.rstrip("/").removesuffix(root_path.rstrip("/"))
+def fetch_bodies(rows: DataFrame) -> DataFrame:
+    """Add the ``body`` of the file at each row's ``uri``; null if there is none or it cannot be fetched."""
+    stores = _Stores()
 
-    def fetch(path: str) -> bytes | None:
+    def fetch(uri: str | None) -> bytes | None:
         try:
+            file_system, path = stores.locate(uri or "")
             with file_system.open_input_stream(path, compression=None) as stream:
                 return stream.read()
-        except OSError:
+        except (OSError, ValueError):
             return None
 
-    @F.arrow_udf("binary")
-    def fetch_all(paths: pa.Array) -> pa.Array:
-        return pa.array([fetch(path) for path in paths.to_pylist()], pa.binary())
+    return expand_column(_spread(rows).withColumn("_location", F.col("uri")), "_location", fetch, "body", "binary")
 
-    return _spread(_walk(spark, file_system, root_path)).select(
-        F.concat(F.lit(scheme), "path").alias("uri"), "modified_at", fetch_all("path").alias("body")
-    )
 
+class _Stores(dict):
+    """One connection per bucket or host, opened when a task first needs it."""
 
-def _walk(spark: SparkSession, file_system: fs.FileSystem, root_path: str) -> DataFrame:
-    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            selectors = [fs.FileSelector(path, allow_not_found=True) for path in batch["path"].to_pylist()]
-            entries = [
-                {"path": entry.path, "modified_at": entry.mtime, "is_folder": entry.type == fs.FileType.Directory}
-                for selector in selectors
-                for entry in file_system.get_file_info(selector)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ARROW_LISTING)
+    def __missing__(self, top: str) -> tuple[fs.FileSystem, str]:
+        return self.setdefault(top, fs.FileSystem.from_uri(top))
 
-    folders, levels = spark.range(1).select(F.lit(root_path).alias("path")), []
-    while not folders.isEmpty():
-        levels.append(materialize(_spread(folders).mapInArrow(list_children, _LISTING), "log-listing"))
-        folders = levels[-1].where("is_folder").select("path")
-    return reduce(DataFrame.unionByName, levels).where(~F.col("is_folder"))
+    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        """The file system of a location and the path on it. The path is taken as written, not URL-decoded."""
+        scheme, separator, rest = uri.partition("://") if "://" in uri else ("", "", uri)
+        authority, _, key = rest.partition("/")
+        file_system, top = self[f"{scheme}{separator}{authority}/"]
+        return file_system, f"{top.rstrip('/')}/{key}"
+
+
+def _list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stores = _Stores()
+    for batch in batches:
+        entries = []
+        for uri in batch["uri"].to_pylist():
+            file_system, path = stores.locate(uri)
+            for entry in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+                is_folder = entry.type == fs.FileType.Directory
+                entries.append({"uri": f"{uri}/{entry.base_name}", "modified_at": entry.mtime, "is_folder": is_folder})
+        yield pa.RecordBatch.from_pylist(entries, _ARROW_LISTING)
 
 
-def _spread(entries: DataFrame) -> DataFrame:
-    """Deal paths out evenly: the rows are tiny, but each stands for a call to the storage."""
-    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "path")
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows out evenly: they are tiny, but each stands for a call to the storage."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

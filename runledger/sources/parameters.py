@@ -10,4 +10,4 @@ from runledger.sources.files import read_text
 def read_parameters(spark: SparkSession, location: str) -> dict[str, str]:
     """The entries of the one small properties file that is sent with a job."""
     entries = property_entries(F.lit(read_text(spark, location)))
-    return {entry.key: entry.value for entry in spark.sql("VALUES (1)").select(entries).first()[0]}
+    return {entry.key: entry.value for entry in spark.range(1, numPartitions=1).select(entries).first()[0]}

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.sources.files import total_bytes
+
 _SESSION_ARGUMENTS = (
     "job_name string, kind string, sql_text string, filename string, job_role string, "
     "script_prefix string, logs_prefix string, temp_prefix string, spark_conf string"
@@ -39,11 +41,14 @@ SCHEMAS = {
 
 TABLE_SUFFIX = ".parquet"
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_LEAST_BYTES_PER_TASK = 256 * 2**10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table. Run records are read with their declared schema, which saves a pass over file footers."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}{TABLE_SUFFIX}")
+    return reader.parquet(_location(data_dir, name))
 
 
 def read_for_heavy_work(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,9 +57,15 @@ def read_for_heavy_work(spark: SparkSession, data_dir: str, name: str) -> DataFr
     Worth a shuffle only where each row costs far more to process than to move.
     """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    size = total_bytes(spark, _location(data_dir, name))
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def _location(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}{TABLE_SUFFIX}"

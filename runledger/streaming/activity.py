@@ -32,7 +32,8 @@ class StateWindows(Monitor):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         key = "application_id string, window_start timestamp_ntz, state string"
-        self._seen = BatchTable(spark, f"{folder}/seen", f"{key}, late boolean, {_BITMAP}", self._merge, "window_start")
+        seen = f"{key}, late boolean, {_BITMAP}"
+        self._seen = BatchTable(spark, f"{folder}/seen", seen, self._merge, cluster_by="day")
         windows = f"{key}, polls bigint, runs bigint, late_polls bigint"
         self._windows = KeyedTable(spark, f"{folder}/windows", windows, self._KEY)
 
@@ -69,7 +70,8 @@ class BusySessions(Monitor):
         super().__init__(spark, folder)
         self._gap = gap
         bounds = "application_id string, first_polled_at timestamp_ntz, last_polled_at timestamp_ntz"
-        self._seen = BatchTable(spark, f"{folder}/seen", f"{bounds}, slice timestamp_ntz, {_BITMAP}", self._merge, "slice")
+        seen = f"{bounds}, slice timestamp_ntz, {_BITMAP}"
+        self._seen = BatchTable(spark, f"{folder}/seen", seen, self._merge, cluster_by="day")
         self._sessions = KeyedTable(spark, f"{folder}/sessions", f"{bounds}, polls bigint, runs bigint", self._KEY)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
@@ -91,7 +93,7 @@ class BusySessions(Monitor):
 
         An application has at most two such rows per slice of the calendar, however many polls it has.
         """
-        pieces = sessions.withColumn("arrived", F.lit(False)).unionByName(slices.withColumn("arrived", F.lit(True)), True)
+        pieces = sessions.unionByName(slices, allowMissingColumns=True).withColumn("arrived", F.isnotnull("slice"))
         timeline = Window.partitionBy("application_id").orderBy("first_polled_at", "arrived")
         reached = F.max("last_polled_at").over(timeline.rowsBetween(*PRECEDING))
         session = Window.partitionBy("application_id", "session_no")

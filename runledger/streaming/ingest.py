@@ -10,9 +10,9 @@ from runledger.sources.tables import SCHEMAS
 from runledger.streaming.monitor import Monitor
 
 _POLL_KEY = [*RUN_KEY, "poll_seq"]
-_STORED, _QUARANTINED = "stored", "quarantined"
-_LAYOUT = ["route", "poll_date", "batch_no"]
-_SCHEMA = f"{SCHEMAS['run_polls']}, route string, poll_date date, batch_no bigint"
+_ROUTES = _STORED, _QUARANTINED = "stored", "quarantined"
+_LAYOUT = ["route", "poll_date"]
+_SCHEMA = f"{SCHEMAS['run_polls']}, route string, poll_date date"
 
 
 class PollIngest(Monitor):
@@ -20,32 +20,31 @@ class PollIngest(Monitor):
 
     Repeats are recognised however late they come, yet the job keeps no state. A repeat has the same
     times as its original, so a batch reads only the partitions of its own dates and is joined only
-    with the polls that arrived within its own span.
+    with the polls that arrived within its own span. The same check makes a repeated batch harmless.
     """
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         dated = batch.withColumn("poll_date", day_of("polled_at"))
         days, first, last = dated.agg(F.collect_set("poll_date"), F.min("received_at"), F.max("received_at")).first()
-        fresh = dated.dropDuplicates(_POLL_KEY)
-        partitions = [f"{self._root}/route={route}/poll_date={day}" for route in (_STORED, _QUARANTINED) for day in days]
+        fresh = dated.distinct()
+        partitions = [f"{self._root}/route={route}/poll_date={day}" for route in _ROUTES for day in days]
         if landed := [folder for folder in partitions if files.exists(self.spark, folder)]:
-            comparable = (F.col("batch_no") < batch_no) & F.col("received_at").between(instant(first), instant(last))
-            fresh = fresh.join(self._scan(*landed).where(comparable), _POLL_KEY, "left_anti")
+            same_span = F.col("received_at").between(instant(first), instant(last))
+            fresh = fresh.join(self._scan(*landed).where(same_span), _POLL_KEY, "left_anti")
         route = F.when(F.col("state").isin(KNOWN_STATES), _STORED).otherwise(_QUARANTINED)
-        routed = files.clustered(fresh.withColumns({"route": route, "batch_no": F.lit(batch_no)}), _LAYOUT)
-        routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._root, partitionBy=_LAYOUT)
+        files.clustered(fresh.withColumn("route", route), _LAYOUT).write.parquet(self._root, "append", _LAYOUT)
 
     def stored(self) -> DataFrame:
         """The valid polls."""
-        return self._landed().where(F.col("route") == _STORED).drop("route", "batch_no")
+        return self._landed().where(F.col("route") == _STORED).drop("route")
 
     def quarantined(self) -> DataFrame:
         """The polls whose state is null or unknown, unchanged."""
-        return self._landed().where(F.col("route") == _QUARANTINED).drop("route", "batch_no")
+        return self._landed().where(F.col("route") == _QUARANTINED).drop("route")
 
     def result(self) -> DataFrame:
         """How many polls were ``stored`` and ``quarantined`` per application and day."""
-        counts = [F.count_if(F.col("route") == route).alias(route) for route in (_STORED, _QUARANTINED)]
+        counts = [F.count_if(F.col("route") == route).alias(route) for route in _ROUTES]
         return self._landed().groupBy("application_id", "poll_date").agg(*counts)
 
     @property
@@ -53,7 +52,9 @@ class PollIngest(Monitor):
         return f"{self.folder}/polls"
 
     def _landed(self) -> DataFrame:
-        return self._scan(self._root) if files.exists(self.spark, self._root) else self.spark.createDataFrame([], _SCHEMA)
+        if not files.exists(self.spark, self._root):
+            return self.spark.createDataFrame([], _SCHEMA)
+        return self._scan(self._root)
 
     def _scan(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).option("basePath", self._root).parquet(*folders)

@@ -20,7 +20,7 @@ class Monitor(ABC):
     """A streaming job whose checkpoint and tables live in one shared ``folder``.
 
     Spark repeats an unfinished batch after a restart, with the same number and the same rows, and
-    every table write is keyed by that number. Nothing is therefore lost or doubled, wherever the
+    applying a batch twice changes nothing. Nothing is therefore lost or doubled, wherever the
     job was stopped.
     """
 

@@ -52,30 +52,25 @@ class TaskProgress(RunOutcomes):
         super().__init__(spark, folder)
         schema = "task_id bigint, steps_succeeded int, steps_lost int, steps_open int, verdict string"
         self._board = KeyedTable(spark, f"{folder}/board", schema, ["task_id"])
-        planned = tasks.select("task_id", F.posexplode("step_labels").alias("step_no", "label")).select(STEP_KEY)
-        submitted = runs.select(*STEP_KEY, *RUN_KEY).distinct()
-        self._step_runs = materialize(planned.unionByName(lookup(submitted, planned, STEP_KEY, "inner"), True), "step-runs")
+        sizes = tasks.select("task_id", F.size("step_labels").alias("steps"))
+        submitted = lookup(runs.select(*STEP_KEY, *RUN_KEY).distinct(), sizes, ["task_id"], "inner")
+        self._step_runs = materialize(submitted.where(F.col("step_no").between(0, F.col("steps") - 1)), "step-runs")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         changed = self._outcomes.upsert(batch, batch_no)
         touched = self._step_runs.join(changed, RUN_KEY, "left_semi").select("task_id").distinct()
-        succeeded = F.col("successes") > 0
-        lost = ~succeeded & (F.col("runs") > 0) & (F.col("ended") == F.col("runs"))
-        verdict = F.when(F.col("steps_lost") > 0, "failed").when(F.col("steps_open") > 0, "running").otherwise("succeeded")
+        succeeded = F.bool_or(F.col("status").eqNullSafe(SUCCESS))
+        verdict = (
+            F.when(F.col("steps_lost") > 0, "failed").when(F.col("steps_open") > 0, "running").otherwise("succeeded")
+        )
         board = (
-            lookup(lookup(self._step_runs, touched, ["task_id"], "left_semi"), self._outcomes.read(), RUN_KEY)
-            .groupBy(STEP_KEY)
-            .agg(
-                F.count("job_run_id").alias("runs"),
-                F.count("status").alias("ended"),
-                F.count_if(F.col("status") == SUCCESS).alias("successes"),
-            )
-            .groupBy("task_id")
-            .agg(
-                F.count_if(succeeded).alias("steps_succeeded"),
-                F.count_if(lost).alias("steps_lost"),
-                F.count_if(~succeeded & ~lost).alias("steps_open"),
-            )
+            lookup(self._step_runs, touched, ["task_id"], "left_semi")
+            .join(self._outcomes.read(), RUN_KEY, "left")
+            .groupBy(*STEP_KEY, "steps")
+            .agg(succeeded.alias("succeeded"), (~succeeded & F.bool_and(F.isnotnull("status"))).alias("lost"))
+            .groupBy("task_id", "steps")
+            .agg(F.count_if("succeeded").alias("steps_succeeded"), F.count_if("lost").alias("steps_lost"))
+            .withColumn("steps_open", F.col("steps") - F.col("steps_succeeded") - F.col("steps_lost"))
         )
         self._board.upsert(board.withColumn("verdict", verdict), batch_no)
 
@@ -113,8 +108,9 @@ class FailureAlerts(Monitor):
         changed = self._endings.upsert(endings, batch_no, keep=counts_here)
         nearby = self._endings.read().where(days_of(changed, "quarter", margin=self._LENGTH))
         starts = F.sequence(F.col("quarter") - F.lit(self._LENGTH - self._SLIDE), "quarter", F.lit(self._SLIDE))
+        touched = changed.select("application_id", "quarter", F.lit(True).alias("touched"))
         windows = (
-            nearby.unionByName(changed.select("application_id", "quarter", F.lit(True).alias("touched")), True)
+            nearby.unionByName(touched, allowMissingColumns=True)
             .withColumn("window_start", F.explode(starts))
             .groupBy(self._key)
             .agg(
@@ -147,17 +143,19 @@ class FailureLogs(Monitor):
         shared = f"{_RUN}, uri string, finished_at timestamp_ntz"
         facts = f"{shared}, status string, modified_at timestamp_ntz, body_bytes bigint"
         self._facts = KeyedTable(spark, f"{folder}/facts", facts, self._key)
-        self._pairs = KeyedTable(spark, f"{folder}/pairs", f"{shared}, delay_seconds double, body_bytes bigint", self._key)
+        pairs = f"{shared}, delay_seconds double, body_bytes bigint"
+        self._pairs = KeyedTable(spark, f"{folder}/pairs", pairs, self._key)
 
     def prepare(self, polls: DataFrame) -> DataFrame:
         """One fact per upload, and one with a null ``uri`` per outcome."""
         run = [F.regexp_extract("uri", STDERR_PATTERN, group).alias(name) for group, name in enumerate(RUN_KEY, 1)]
-        uploads = self._uploads.where(F.col("uri").rlike(STDERR_PATTERN))
+        stderr = self._uploads.where(F.col("uri").rlike(STDERR_PATTERN))
+        uploads = stderr.select(*run, "uri", "modified_at", F.length("body").alias("body_bytes"))
         return (
             polls.where(is_terminal())
-            .unionByName(uploads.select(*run, "uri", "modified_at", F.length("body").alias("body_bytes")), True)
+            .unionByName(uploads, allowMissingColumns=True)
             .groupBy(self._key)
-            .agg(*first_terminal_poll(), F.max("modified_at").alias("modified_at"), F.max("body_bytes").alias("body_bytes"))
+            .agg(*first_terminal_poll(), *[F.max(name).alias(name) for name in ("modified_at", "body_bytes")])
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
@@ -172,7 +170,8 @@ class FailureLogs(Monitor):
         served = paired.groupBy(RUN_KEY).agg(F.bool_or("applies").alias("served"))
         unpaired = outcomes.join(served, RUN_KEY, "left").withColumn("applies", ~F.col("served").eqNullSafe(True))
         # Rows that do not apply are written as withdrawals, in case an earlier batch published them.
-        self._pairs.upsert(paired.unionByName(unpaired, True), batch_no, keep=F.col("applies") & (F.col("status") == FAILED))
+        candidates = paired.unionByName(unpaired, allowMissingColumns=True)
+        self._pairs.upsert(candidates, batch_no, keep=F.col("applies") & (F.col("status") == FAILED))
 
     def result(self) -> DataFrame:
         return self._pairs.read()

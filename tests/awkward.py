@@ -204,11 +204,11 @@ class Dice(random.Random):
     def polls(self, run: tuple) -> list[tuple]:
         states = self.choices(OPEN_STATES, k=self.randint(0, 9)) + self.choices(ENDINGS, k=self.choice([0, 1, 1, 1, 2, 3]))
         states += self.choices(OPEN_STATES + ENDINGS, k=self.choice([0, 0, 0, 3]))
-        seq, at, polls = self.choice([0, 0, -3, 10, 60, 4090, 2**53]), self.time(run[-1]), []
+        seq, at, polls = self.choice([0, 0, -3, 10, 60, 2**16 - 5, 2**53]), self.time(run[-1]), []
         for state in states:
             delay = self.choice([0, 1, 1, 1, 600, 600.000001, 6 * 86400, 13 * 86400])
             polls.append((*run[:2], seq, at, state, at + timedelta(seconds=delay)))
-            seq += self.choice([1] * 8 + [2, 64, 4096])
+            seq += self.choice([1] * 8 + [2, 64, 2**16])
             at += timedelta(seconds=self.choice([10, 10, 10, 9.999, 10.000001, 0, 20, 60, 60.000001, -30, 900, 40_000]))
         return polls
 

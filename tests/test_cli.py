@@ -33,14 +33,18 @@ def test_sql_with_properties_and_scripts(tmp_path, capsys):
 
 @pytest.mark.parametrize("code", [0, 3])
 def test_a_script_file_decides_the_exit_code(tmp_path, code):
-    script = "import sys, pyspark\nsys.exit(pyspark.sql.SparkSession.builder.getOrCreate().range(int(sys.argv[1])).count())"
-    (tmp_path / "job.py").write_text(script)
+    (tmp_path / "job.py").write_text(
+        "import sys\n"
+        "from pyspark.sql import SparkSession\n"
+        "sys.exit(SparkSession.builder.getOrCreate().range(int(sys.argv[1])).count())\n"
+    )
     assert main(["file", "script", str(tmp_path / "job.py"), str(code)]) == min(code, 1)
 
 
 def test_programs_come_from_files_or_modules(spark, tiny_dir, tmp_path, capsys):
     (tmp_path / "job.py").write_text("def named(regions, name):\n    return regions.where(regions.r_name == name)")
-    assert main(["program", "one", f"{tmp_path}/job.py:named", "region", "--data", tiny_dir, "--param", "name=ASIA"]) == 0
+    program = ["program", "one", f"{tmp_path}/job.py:named", "region"]
+    assert main([*program, "--data", tiny_dir, "--param", "name=ASIA"]) == 0
     assert "ASIA" in capsys.readouterr().out
     assert main(["text-program", "two", "runledger.samples:count_words", f"{tmp_path}/job.py", f"{tmp_path}/out"]) == 0
     assert ("def", 1) in spark.read.parquet(f"{tmp_path}/out").collect()

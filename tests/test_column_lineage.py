@@ -43,6 +43,10 @@ CASES = {
         "INSERT INTO scalar SELECT x / (SELECT max(y) FROM two) AS share FROM one",
         ["share=one.x computed", "share=two.y aggregated"],
     ),
+    "constants": (
+        "INSERT INTO constants (a, b, c) SELECT 1, 'two', x FROM t",
+        ["a=None.None constant", "b=None.None constant", "c=t.x copied"],
+    ),
     "star": ("INSERT INTO star (SELECT * FROM t)", ["*=t.* copied"]),
     "unsure": ("INSERT INTO unsure SELECT x FROM one, two", ["x=one.x copied?", "x=two.x copied?"]),
     "directory": ("INSERT OVERWRITE DIRECTORY 's3://b/' SELECT x FROM t", []),

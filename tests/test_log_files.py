@@ -146,11 +146,20 @@ def test_a_tree_of_real_files_keeps_its_unreadable_logs(spark, log_root):
     assert_rows(found, expected)
 
 
-def test_failures_can_be_diagnosed_from_a_tree(spark, log_root):
-    runs = frame(spark, "job_runs", *[{"job_run_id": run, "logs_prefix": log_root} for run in ("good", "cut")])
-    polls = frame(spark, "run_polls", poll(0, "FAILED", run="good"), poll(0, "CANCELLED", run="cut"))
-    report = failure_diagnostics(with_outcomes(runs, polls), read_log_tree(spark, log_root))
-    assert_rows(report.select("job_run_id", "log_order", "content"), [("good", 1, "é\r\nline\n" * 2), ("good", 2, "")])
+def test_failures_can_be_diagnosed_straight_from_their_files(spark, log_root):
+    prefixes = {"good": f"file://{log_root}", "cut": log_root, "no prefix": None, "bad prefix": "what://b/"}
+    runs = frame(spark, "job_runs", *[{"job_run_id": run, "logs_prefix": prefix} for run, prefix in prefixes.items()])
+    polls = frame(spark, "run_polls", *[poll(0, "FAILED", run=run) for run in prefixes])
+    texts = {(run, order): "" for run in prefixes for order in (1, 2)} | {("good", 1): "é\r\nline\n" * 2}
+    report = failure_diagnostics(with_outcomes(runs, polls))
+    assert_rows(report.select("job_run_id", "log_order", "content"), [(*key, text) for key, text in texts.items()])
+
+
+def test_logs_that_expand_beyond_one_batch_stay_with_their_rows(spark):
+    sizes = {"a": 20_000_000, "b": 1, "c": 15_000_000, "d": 2}
+    objects = [{"uri": location(run), "body": gzip.compress(b"x" * size)} for run, size in sizes.items()]
+    decoded = decode_driver_logs(frame(spark, "log_objects", *objects).coalesce(1))
+    assert_rows(decoded.selectExpr("job_run_id", "length(content)"), sizes.items())
 
 
 def test_an_absent_root_gives_no_rows(spark, empty_dir, tmp_path):

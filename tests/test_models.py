@@ -97,7 +97,8 @@ def test_clusters_follow_root_causes_and_do_not_depend_on_partitioning(spark, ty
 
     polls, texts = read_tables(spark, typical_dir, "run_polls", "driver_logs")
     assert_rows(log_clusters.cluster_failures(finished_runs(polls), texts.repartition(5), str(tmp_path)), clustered)
-    as_new = texts.where("log_type = 'stderr' AND content <> ''").withColumn("symptoms", log_clusters.symptoms("content"))
+    stderr = texts.where("log_type = 'stderr' AND content <> ''")
+    as_new = stderr.withColumn("symptoms", log_clusters.symptoms("content"))
     assigned = {row[:2]: row.cluster_id for row in log_clusters.assign(as_new, str(tmp_path)).collect()}
     assert cluster_of.items() <= assigned.items()
 

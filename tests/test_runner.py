@@ -116,6 +116,13 @@ def test_word_counts_replace_earlier_output(spark, tmp_path):
     assert Runner(spark).text_program("words", samples.count_words, str(tmp_path / "absent"), counts).exit_code == 1
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    run = Runner(spark).text_program("words", samples.count_words, __file__, str(tmp_path))
+    assert isinstance(run.error, FileExistsError)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_submitted_sql_can_call_every_kind_of_supplied_function(spark):
     @F.pandas_udf("long")
     def value_range(values: pd.Series) -> int:

@@ -62,7 +62,8 @@ def test_spans_end_with_the_first_row_that_meets_the_condition(rows, items, sequ
 
 def test_median_and_deviation_are_exact(spark):
     dice = random.Random(5)
-    frequencies = [(key, dice.randint(-(9**key), 9**key), dice.randint(1, 3)) for key in range(12) for _ in range(key + 1)]
+    keys = [key for key in range(12) for _ in range(key + 1)]
+    frequencies = [(key, dice.randint(-(9**key), 9**key), dice.randint(1, 3)) for key in keys]
     expected = []
     for key, group in groupby(frequencies, lambda entry: entry[0]):
         values = [value for _, value, weight in group for _ in range(weight)]

@@ -152,5 +152,5 @@ def test_a_keyed_table_upserts_withdraws_and_compacts(spark, tmp_path):
     upsert(10, ("c", 4))
     assert_rows(keyed.read(), [("a", 2), (None, 3), ("c", 4)])
     assert_rows(keyed.read(before=2), [("a", 2), ("b", 1), (None, 1)])
-    assert {file.split("/")[-2] for file in keyed.read().inputFiles()} == {"snapshot-2", "batch-10"}
+    assert {file.split("/")[-2] for file in keyed.read().inputFiles()} == {"snapshot-2.1", "batch-10.1"}
     assert keyed.last_batch() == 10
