@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.states import FAILED, RUN_KEY, SUCCESS
 from runledger.functions.times import instant, seconds_between
-from runledger.models.run_model import RunModel, Target, submission_traits
+from runledger.models.run_model import RunModel, Target
 from runledger.operators.joins import lookup
 from runledger.operators.outcomes import distinct_runs, finished_runs
 from runledger.sources import files
@@ -32,7 +32,12 @@ def _log_odds(chance: Column) -> Column:
 FAILURE = Target(
     family="binomial",
     label=lambda: F.when(F.col("status") == FAILED, 1.0).when(F.col("status") == SUCCESS, 0.0),
-    traits=lambda: {**submission_traits(), "is_rerun": F.col("rerun_of").isNotNull()},
+    traits=lambda: {
+        "is_sql": F.col("kind") == "sql",
+        "is_ad_hoc": F.col("task_id").isNull(),
+        "is_rerun": F.col("rerun_of").isNotNull(),
+    },
+    relative=False,
     link=_log_odds,
     fleet_weight=4.0,
     without_history=0.5,
@@ -42,7 +47,9 @@ LOG_DURATION = Target(
     label=lambda: F.when(
         F.col("status") == SUCCESS, F.log(F.greatest(seconds_between("submitted_at", "finished_at"), F.lit(1.0)))
     ),
-    traits=submission_traits,
+    # Traits that never vary within a job, such as its kind, mislead about new jobs when there are few old ones.
+    traits=dict,
+    relative=True,
     link=lambda mean: mean,
     fleet_weight=0.25,
     without_history=0.0,

@@ -45,12 +45,13 @@ def fit(described: DataFrame, folder: str, max_clusters: int = 20, partitions: i
     coordinates, so the same logs give the same model however they were partitioned.
 
     The origin is always among the points. It lies nearer to a new kind of failure than any known kind
-    does, and it gives k-means the second point it needs when all logs are alike.
+    does, so such logs are not forced into a cluster of something else.
     """
     origin = literal_select(described.sparkSession, symptoms=[], logs=1)
     points = described.groupBy("symptoms").agg(F.count("*").alias("logs")).unionByName(origin)
     points = points.repartition(partitions, "symptoms").sortWithinPartitions("symptoms")
-    KMeans(k=max_clusters, weightCol="logs", seed=1).fit(_vectors(points)).save(f"{folder}/kmeans")
+    # The block solver fails when there are fewer different points than clusters.
+    KMeans(k=max_clusters, weightCol="logs", seed=1, solver="row").fit(_vectors(points)).save(f"{folder}/kmeans")
 
 
 def assign(described: DataFrame, folder: str) -> DataFrame:

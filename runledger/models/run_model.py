@@ -1,9 +1,9 @@
 """Predicts, at submission, a figure of a run from its job's past and its own settings.
 
 The starting point is the job's own average, pulled towards the fleet's when the job has few runs.
-A generalized linear model then learns what it means when a run differs from its job's usual set-up,
-for instance by asking for less memory. The per-job averages are a table, not model weights, so the
-number of jobs is not limited by the memory of one machine.
+A generalized linear model then corrects it for the run at hand, which may ask for less memory than
+usual or repeat a failed task. The per-job averages are a table, not model weights, so the number of
+jobs is not limited by the memory of one machine.
 """
 
 import json
@@ -15,7 +15,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.settings import core_count, listed_entries, memory_gib, setting
+from runledger.functions.settings import core_count, memory_gib, setting
 from runledger.functions.states import RUN_KEY
 from runledger.operators.joins import lookup
 from runledger.operators.settings import with_settings
@@ -30,33 +30,26 @@ _PENALTY_RUNS = 10
 class Target:
     """What a model predicts.
 
-    ``label`` is null for runs that teach nothing. ``traits`` are what it learns from besides the
-    run's settings. The fleet's average counts as ``fleet_weight`` runs of every job, and
-    ``without_history`` is predicted if there was nothing to learn from.
+    ``label`` is null for runs that teach nothing. ``traits`` are what it learns from besides the run's
+    settings; with ``relative``, each counts by its distance from the job's average. The fleet's average
+    weighs as much as ``fleet_weight`` runs of a job, and ``without_history`` is predicted if there was
+    nothing to learn from.
     """
 
     family: str
     label: Callable[[], Column]
     traits: Callable[[], dict[str, Column]]
+    relative: bool
     link: Callable[[Column], Column]
     fleet_weight: float
     without_history: float
 
 
-def submission_traits() -> dict[str, Column]:
-    """What a run's own row says about it, apart from its settings."""
-    return {"is_sql": F.col("kind") == "sql", "is_ad_hoc": F.col("task_id").isNull()}
-
-
 def _setting_traits() -> dict[str, Column]:
-    """Sizes as doublings from the usual value; unknown ones count as usual."""
+    """The executors' size as doublings from the default; an unknown size counts as the default."""
     return {
         "executor_cores": F.log2(core_count(setting("settings", "spark.executor.cores")) / 4),
         "executor_memory": F.log2(memory_gib(setting("settings", "spark.executor.memory")) / 16),
-        "driver_cores": F.log2(core_count(setting("settings", "spark.driver.cores")) / 4),
-        "driver_memory": F.log2(memory_gib(setting("settings", "spark.driver.memory")) / 16),
-        "shuffle_partitions": F.log2(setting("settings", "spark.sql.shuffle.partitions").try_cast("int") / 200),
-        "jars": F.log1p(F.size(listed_entries(setting("settings", "spark.jars")))),
     }
 
 
@@ -121,6 +114,6 @@ def _with_traits(runs: DataFrame, target: Target) -> tuple[DataFrame, list[str]]
 def _with_features(runs: DataFrame, traits: list[str], target: Target, fleet_mean: float) -> DataFrame:
     weight = F.zeroifnull("job_runs") + target.fleet_weight
     expected = (F.zeroifnull("job_label") + target.fleet_weight * fleet_mean) / weight
-    deviations = [F.col(name) - F.zeroifnull(f"job_{name}") / weight for name in traits]
-    features = array_to_vector(F.array(*deviations))
+    usual = {name: F.zeroifnull(f"job_{name}") / weight if target.relative else 0 for name in traits}
+    features = array_to_vector(F.array(*[F.col(name) - usual[name] for name in traits]))
     return runs.withColumns({"offset": target.link(expected), "features": features})

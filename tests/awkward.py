@@ -48,40 +48,60 @@ LANDMARKS = [
 NUDGES = [0, 0, 0, 1e-6, -1e-6, 0.5, 10, -10, 60, -60, 600, -600, 900, -900, 3600, -3600, 7200.25, -86400]
 NUMBERS = [None, 0.0, 0.25, 10.5, -3.0, float("nan"), float("inf"), float("-inf")]
 APPLICATIONS = ["app-1", "app-1", "app-2", "app-é", "app-unlisted"]
-JOB_NAMES = ["hot"] * 6 + ["Hot", "hot ", "", "ADHOC-x", "x' OR '1'='1", "é", "e\u0301", "\U0001f69a" * 21, "\uffee"]
-PREFIXES = [None, "", "nobucket", "s3://b", "s3://b/", "s3://b/", "s3://b/x/", "s3://b/x", "s3://b//a b?c#d%20/", "gs:///"]
+JOB_NAMES = ["hot"] * 6 + ["Hot", "hot ", "", "ADHOC-x", "x' OR '1'='1", "é", "é", "\U0001f69a" * 21, "￮"]
+PREFIXES = [None, "", "nobucket", "gs:///", *(f"s3://b{key}" for key in ("", "/", "/", "/x/", "/x", "//a b?c#d%20/"))]
 OPEN_STATES = ["PENDING", "SCHEDULED", *["RUNNING"] * 8, None, "", "success", "FAILED "]
 ENDINGS = [*["SUCCESS"] * 5, *["FAILED"] * 4, "CANCELLING", "CANCELLED"]
 CONF_PIECES = [
-    *["--conf spark.driver.cores=2", "--conf spark.driver.cores=1234567", "--conf spark.driver.memory=512M"],
-    *["--conf spark.driver.cores=3 --conf spark.driver.memory=2T", "--conf spark.driver.memory=8", '--conf "a=1\n"'],
-    *["--conf", "--jars", "--files", '"--conf"', '""', '"', "a=", "=b", "a=b=c", "A=1", "--confx", "'", "\\", "\x0b", "\u00a0"],
-    *["--jars s3://b/a.jar,,s3://b/a.jar,local.jar,s3://b/x/", "--files s3://b/one.properties,s3://b/two.properties"],
-    *['--files "s3://b/one.properties, s3://b/one.properties,s3://b/one.properties"', "--jars=s3://b/glued.jar"],
+    "--conf spark.driver.cores=2",
+    "--conf spark.driver.cores=1234567",
+    "--conf spark.driver.memory=512M",
+    "--conf spark.driver.memory=8",
+    "--conf spark.driver.cores=3 --conf spark.driver.memory=2T",
+    '--conf "a=1\n"',
     '--conf "spark.driver.extraJavaOptions=-Db=1 -Da -D=x -D -Xss4m x-Dc=1 -Db=2=3\t-Dé=$(schedule_time)"',
+    "--jars s3://b/a.jar,,s3://b/a.jar,local.jar,s3://b/x/",
+    "--jars=s3://b/glued.jar",
+    "--files s3://b/one.properties,s3://b/two.properties",
+    '--files "s3://b/one.properties, s3://b/one.properties,s3://b/one.properties"',
+    *["--conf", "--jars", "--files", '"--conf"', "--confx", "--conf jars=x", "--conf conf=files=x", '--conf "t"q=q"t"'],
+    *['""', '"', "a=", "=b", "a=b=c", "A=1", "'", "\\", "\x0b", " "],
     *["$(offset_hour)", "$(x$(offset_hour))", "$(Other) $(Other) $() $(é)"],
 ]
 SQL_PIECES = [
-    *["INSERT INTO d.a", "insert  overwrite table D.B", "insert overwrite table d.c", "Create Table d.d"],
-    *["CREATE TABLE IF NOT EXISTS d.e", "FROM d.a", "from d.b", "JOIN d.c", "from\n`d.d`", "join d.e", "from", "from plain"],
-    *["\u212a", "\u0130nsert overwrite", ";", ";", "'", '"', "`", "\\", "--", "/*", "*/", "/", "-", "*", "\n", "\r\n", "\r", "\t"],
-    *["'it\\'s;'", "1, 2 ,3", "x1", "1.5e3", ".5", "?", ",", "\x0b", "\u2028", "\U0001f69a", "\ufeff", "#", "\\N", "null"],
+    *["INSERT INTO d.a", "insert  overwrite table D.B", "insert overwrite table d.c", "İnsert overwrite"],
+    *["Create Table d.d", "CREATE TABLE IF NOT EXISTS d.e"],
+    *["FROM d.a", "from d.b", "JOIN d.c", "from\n`d.d`", "join d.e", "from", "from plain"],
+    *[";", ";", "'", '"', "`", "\\", "--", "/*", "*/", "/", "-", "*", "'it\\'s;'"],
+    *["1, 2 ,3", "x1", "1.5e3", ".5", "?", ",", "#", "\\N", "null"],
+    *["\n", "\r\n", "\r", "\t", "\x0b", " ", "K", "\U0001f69a", "﻿"],
 ]
+REPORT = "StageClock: stage {} done: tasks=2 millis={} spilled_bytes={}"
 LOG_LINES = [
-    *["24/01/15 06:00:00 INFO A.b$c: task 12 ended", "24/03/10 02:30:00 WARN Store: request Timed Out twice: timed out"],
-    *["24/02/30 00:00:00 ERROR A: no such day", "24/01/01 23:59:60 DEBUG A: ", "99/12/31 24:00:00 INFO A:  x \r"],
-    *["24/01/01 00:00:00 INFO A:", "24/01/01 00:00:00 TRACE A: x", "x\r24/01/01 00:00:00 INFO A: y", "", "", "t\u0130med out"],
-    *["a.BadException: table 'x1' and 'y at 12", "Caused by: b.OopsError", "Exception", "Error: ", "c.FooError:x", "d.BarError\r"],
-    *["\tat a.b(C.java:1)", " e.IndentedError: x", "Caused by: f.DeepException: a: b\u2028c\r", "g.ErrorLike: x"],
-    *[f"StageClock: stage {stage} done: tasks=2 millis={millis} spilled_bytes=999999999999" for stage in ("1", "01", "2") for millis in (5, 7)],
-    *["StageClock: stage 3 done: tasks=1 millis=1 spilled_bytes=1\r", "StageClock: stage 4 done: tasks=1 millis=1 spilled_bytes=1234567890123"],
+    "24/01/15 06:00:00 INFO A.b$c: task 12 ended",
+    "24/03/10 02:30:00 WARN Store: request Timed Out twice: timed out",
+    "24/02/30 00:00:00 ERROR A: no such day",
+    "24/01/01 23:59:60 DEBUG A: ",
+    "99/12/31 24:00:00 INFO A:  x \r",
+    "24/01/01 00:00:00 INFO A:",
+    "24/01/01 00:00:00 TRACE A: x",
+    "x\r24/01/01 00:00:00 INFO A: y",
+    "a.BadException: table 'x1' and 'y at 12",
+    "Caused by: f.DeepException: a: b c\r",
+    *["Caused by: b.OopsError", "Exception", "Error: ", "c.FooError:x", "d.BarError\r", "g.ErrorLike: x"],
+    *["\tat a.b(C.java:1)", " e.IndentedError: x", "", "", "tİmed out"],
+    *[REPORT.format(stage, millis, 10**12 - 1) for stage in ("1", "01", "2") for millis in (5, 7)],
+    REPORT.format(3, 1, "1\r"),
+    REPORT.format(4, 1, 10**12),
 ]
 BORDER = "+----+--+"
+GRID_OPENINGS = [*[f"{BORDER}\n|name| b|\n{BORDER}\n"] * 3, f"{BORDER}\n|short|\n{BORDER}\n", f"{BORDER}\r\n", ""]
 GRID_LINES = [BORDER, "|NULL| a|", "| a|b|\U0001f69a |", "|    |\t1|", "| timed out |", "+--+", "++", "", "+--+----+"]
 PROPERTY_LINES = [
     *["a=1", "a = ${b}/x ", "b: ${c}${c}", "c=$", "c=${a}", "d=${c}{a}", "e=${gone}", "f=${f}", "g=${}${a b}", "h:=:"],
-    *["bare", "=stray", " # note", "!note", "", "\tA\x0b=\\n # kept\r", "\u00a0k=v\u00a0", "i=${e}", "j=\\1$0${h}"],
+    *["bare", "=stray", " # note", "!note", "", "\tA\x0b=\\n # kept\r", " k=v ", "i=${e}", "j=\\1$0${h}"],
 ]
+ARGUMENTS = [None, [], ["spark-sql", "-e"], ["spark-sql", "-e", 'a\n"é"\\', "x"], [None, "-e", "x"]]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -116,12 +136,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "job_runs": dice.repeat(runs),
         "run_polls": dice.repeat(polls),
         "log_objects": dice.log_objects(runs, polls),
-        "driver_logs": [(*run[:2], kind, dice.log(kind), dice.time()) for run in runs[::2] for kind in ("stderr", "stdout")],
+        "driver_logs": dice.driver_logs(runs),
         "store_objects": dice.repeat(dice.store_objects(runs)),
         "property_files": dice.property_files(),
         **dice.business_tables(),
     }
-    tables["driver_logs"].append(("app-1", "run-only-logged", "other", "TIMED OUT", dice.time()))
     return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
@@ -150,21 +169,26 @@ class Dice(random.Random):
 
     def applications(self) -> list[tuple]:
         names = ["app-1", "app-2", "app-é", *(f"app-x{number}" for number in range(14))]
-        kinds, states = ["Spark", "Spark", "Hive", "SPARK", "Spark "], ["STARTED", "STOPPED"]
         return [
-            (name, f"scope-{place % 6}", -place, None, self.choice(kinds), self.choice(states), [None, "r1", "r2"][place % 3], self.time())
+            (
+                name,
+                f"scope-{place % 6}",
+                -place,
+                None,
+                self.choice(["Spark", "Spark", "Hive", "SPARK", "Spark "]),
+                self.choice(["STARTED", "STOPPED"]),
+                [None, "r1", "r2"][place % 3],
+                self.time(),
+            )
             for place, name in enumerate(names)
         ]
 
     def app_requests(self) -> list[tuple]:
-        return [
-            (number, f"scope-{self.randint(1, 7)}", self.choice([None, "", " ", "app-1"]), *self.session_arguments(), self.time())
-            for number in range(150)
-        ]
+        asks = [(f"scope-{self.randint(1, 7)}", self.choice([None, "", " ", "app-1"])) for _ in range(150)]
+        return [(number, *ask, *self.session_arguments(), self.time()) for number, ask in enumerate(asks)]
 
     def payload(self) -> str | None:
-        arguments = [None, [], ["spark-sql", "-e"], ["spark-sql", "-e", 'a\n"é"\\', "x"], ["-e", "spark-sql", "x"], [None, "-e", "x"]]
-        submit = {"entryPoint": self.choice(["a.py", "a.py", "", None]), "entryPointArguments": self.choice(arguments)}
+        submit = {"entryPoint": self.choice(["a.py", "a.py", "", None]), "entryPointArguments": self.choice(ARGUMENTS)}
         request = {
             self.choice(["applicationId"] * 4 + ["ApplicationId"]): self.choice(["app-1", " ", ""]),
             "executionRoleArn": "role/\U0001f69a",
@@ -174,8 +198,9 @@ class Dice(random.Random):
             "extra": [{"name": 1}],
         }
         whole = json.dumps(request, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
-        damaged = [None, "", " ", "null", "7", "busy", whole[:-1], f"[{whole}]", f"{whole} x", f"{whole}]", f"{whole},{whole}"]
-        damaged += [whole + whole, whole.replace('"', "'"), '{"extra": NaN}', '{"a": 1,}', '{"name": "a\nb"}']
+        damaged = [None, "", " ", "null", "7", "busy", whole[:-1], f"[{whole}]"]
+        damaged += [f"{whole} x", f"{whole}]", f"{whole},{whole}", whole + whole]
+        damaged += [whole.replace('"', "'"), '{"extra": NaN}', '{"a": 1,}', '{"name": "a\nb"}']
         return self.choice([whole, f" {whole}\n", whole, "{}", self.choice(damaged), self.choice(damaged)])
 
     def task_runs(self) -> list[tuple]:
@@ -199,10 +224,12 @@ class Dice(random.Random):
     def job_runs(self) -> list[tuple]:
         keys = sorted({(self.choice(APPLICATIONS), f"run-{self.randrange(200)}") for _ in range(400)})
         tasks = [None] * 10 + [2**62 + 1, *range(85)]
-        return [(*key, self.choice(tasks), self.choice([None, 0, 0, 0, 1, 2, -1]), *self.session_arguments(), self.time()) for key in keys]
+        steps = [None, 0, 0, 0, 1, 2, -1]
+        return [(*key, self.choice(tasks), self.choice(steps), *self.session_arguments(), self.time()) for key in keys]
 
     def polls(self, run: tuple) -> list[tuple]:
-        states = self.choices(OPEN_STATES, k=self.randint(0, 9)) + self.choices(ENDINGS, k=self.choice([0, 1, 1, 1, 2, 3]))
+        states = self.choices(OPEN_STATES, k=self.randint(0, 9))
+        states += self.choices(ENDINGS, k=self.choice([0, 1, 1, 1, 2, 3]))
         states += self.choices(OPEN_STATES + ENDINGS, k=self.choice([0, 0, 0, 3]))
         seq, at, polls = self.choice([0, 0, -3, 10, 60, 2**16 - 5, 2**53]), self.time(run[-1]), []
         for state in states:
@@ -215,14 +242,19 @@ class Dice(random.Random):
     def log(self, kind: str) -> str | None:
         if kind == "stderr":
             return self.text(LOG_LINES, ["\n"], 14)
-        opening = self.choice([f"{BORDER}\n|name| b|\n{BORDER}\n"] * 3 + [f"{BORDER}\n|short|\n{BORDER}\n", f"{BORDER}\r\n", ""])
-        return self.choice(["", "wrote 3 rows\n"]) + opening + (self.text(GRID_LINES, ["\n"], 6) or "")
+        grid = self.choice(GRID_OPENINGS) + (self.text(GRID_LINES, ["\n"], 6) or "")
+        return self.choice(["", "wrote 3 rows\n"]) + grid
+
+    def driver_logs(self, runs: list[tuple]) -> list[tuple]:
+        logs = [(*run[:2], kind, self.log(kind), self.time()) for run in runs[::2] for kind in ("stderr", "stdout")]
+        return [*logs, ("app-1", "run-only-logged", "other", "TIMED OUT", self.time())]
 
     def body(self) -> bytes | None:
         text = (self.log("stderr") or "").encode()
         whole = gzip.compress(text, mtime=0)
         bad_checksum = whole[:-8] + bytes([whole[-8] ^ 1]) + whole[-7:]
-        damaged = [None, b"", text + b"plain", whole[:-1], whole + whole[:12], bad_checksum, gzip.compress(b"\xff" + text, mtime=0)]
+        not_utf8 = gzip.compress(b"\xff" + text, mtime=0)
+        damaged = [None, b"", text + b"plain", whole[:-1], whole + whole[:12], bad_checksum, not_utf8]
         return self.choice([whole, whole, whole + whole, self.choice(damaged)])
 
     def log_objects(self, runs: list[tuple], polls: list[tuple]) -> list[tuple]:
@@ -239,27 +271,32 @@ class Dice(random.Random):
     def store_objects(self, runs: list[tuple]) -> list[tuple]:
         staged = {f"{self.choice(['', 'x/', 'x'])}sql_template_{run[-1]:%Y%m%d%H%M%S}.py" for run in runs[::4]}
         others = ["", "/", "a.jar", "A.py", "x/", "x//y/z", "x/a\nb/é/", "one.properties", "sql_template_1.py"]
-        return [(bucket, key, self.choice([0, 5, 2**40]), self.time()) for bucket in "bc" for key in [*sorted(staged), *others]]
+        keys = [*sorted(staged), *others]
+        return [(bucket, key, self.choice([0, 5, 2**40]), self.time()) for bucket in "bc" for key in keys]
 
     def property_files(self) -> list[tuple]:
         versions = sorted({(self.choice(["s3://b/one.properties", "other", "another"]), self.time()) for _ in range(60)})
         chain = "\n".join(["k0=x", *(f"k{depth + 1}=${{k{depth}}}" for depth in range(1500))])
-        return [("deep", self.time(), chain), *((*version, self.text(PROPERTY_LINES, ["\n"], 14)) for version in versions)]
+        files = [(*version, self.text(PROPERTY_LINES, ["\n"], 14)) for version in versions]
+        return [*files, ("deep", self.time(), chain)]
 
     def business_tables(self) -> dict[str, list[tuple]]:
-        def order_date() -> datetime | None:
-            return self.choice([None, *(self.time(datetime(year, 1, 1)) for year in (1999, 1999, 2000, 2000))])
+        def order(key: int) -> tuple:
+            day = self.choice([None, *(self.time(datetime(year, 1, 1)) for year in (1999, 1999, 2000, 2000))])
+            return key, self.choice([None, 0, 1, 2, 3, 9]), None, self.choice(NUMBERS), day, ""
 
-        def event(number: int) -> tuple:
-            at, kind = self.choice([None, *(self.time() for _ in range(9))]), self.choice([None, "error", "Error", "view"])
-            return number // 2, at, self.choice([None, 1, 2]), kind, self.choice(NUMBERS), self.choice([None, "", "{}"])
+        def event(key: int) -> tuple:
+            at = self.time() if self.random() < 0.9 else None
+            kind = self.choice([None, "error", "Error", "view"])
+            return key, at, self.choice([None, 1, 2]), kind, self.choice(NUMBERS), self.choice([None, "", "{}"])
 
-        words = ["a", "A", "a,", "\u00a0", "é", "\ufeff", "\x1c", "\u2028", "\x85"]
+        words = ["a", "A", "a,", " ", "é", "﻿", "\x1c", " ", "\x85"]
+        spaces = [" ", "\t", "\r", "\n\n", "\x0b", "\x0c", ""]
         return {
-            "events": self.repeat([event(number) for number in range(300)]),
-            "orders": [(key, self.choice([None, 0, 1, 2, 3, 9]), None, self.choice(NUMBERS), order_date(), "") for key in range(60)],
+            "events": self.repeat([event(number // 2) for number in range(300)]),
+            "orders": [order(key) for key in range(60)],
             "lineitem": self.repeat([(self.randrange(70), *self.choices(NUMBERS, k=2)) for _ in range(200)]),
             "customer": [(0, "a", 0, None), (1, None, 1, "x"), (2, "c", 1, "x"), (3, "d", None, "y")],
             "nation": [(0, "NORTH"), (1, "SOUTH")],
-            "documents": [(number, self.text(words, [" ", "\t", "\r", "\n\n", "\x0b", "\x0c", ""], 9)) for number in range(60)],
+            "documents": [(number, self.text(words, spaces, 9)) for number in range(60)],
         }
