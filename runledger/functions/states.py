@@ -13,7 +13,8 @@ RUN_KEY = ["application_id", "job_run_id"]
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 RUNNING = "RUNNING"
-CANCELLED_STATES = ["CANCELLING", "CANCELLED"]
+CANCELLED = "CANCELLED"
+CANCELLED_STATES = ["CANCELLING", CANCELLED]
 TERMINAL_STATES = [SUCCESS, FAILED, *CANCELLED_STATES]
 KNOWN_STATES = ["PENDING", "SCHEDULED", RUNNING, *TERMINAL_STATES]
 

@@ -48,7 +48,7 @@ class RequestTable:
     def ingest(self, audits: DataFrame) -> None:
         """Add the calls whose ``audit_id`` is not stored yet, so that a rerun adds no rows."""
         if files.exists(self.spark, self.folder):
-            audits = audits.join(self._stored(), "audit_id", "left_anti")
+            audits = audits.distinct().join(self._stored(), "audit_id", "left_anti")
         valid = F.col("verdict") == "ok"
         routed = parse_payloads(audits).withColumns(
             {"payload": F.when(~valid, F.col("payload")), "route": F.when(valid, "accepted").otherwise("quarantine")}

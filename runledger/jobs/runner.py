@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.functions.states import FAILED, SUCCESS
+from runledger.functions.states import CANCELLED, FAILED, SUCCESS
 from runledger.jobs.programs import Program, dataframe_job, script_file
 from runledger.jobs.sql import parameterized_sql, sql_query, sql_script
 from runledger.session import isolated_settings
@@ -31,7 +31,10 @@ class RunResult:
 
     @property
     def status(self) -> str:
-        return SUCCESS if self.success else FAILED
+        """``SUCCESS``, ``CANCELLED`` if someone stopped the job's work in Spark, or ``FAILED``."""
+        if self.success:
+            return SUCCESS
+        return CANCELLED if "[SPARK_JOB_CANCELLED]" in str(self.error) else FAILED
 
     @property
     def exit_code(self) -> int:
@@ -97,12 +100,15 @@ class Runner:
         return self.run(job_name, lambda: script_file(path, arguments))
 
     def run(self, job_name: str, work: Callable[[], DataFrame | None]) -> RunResult:
-        """Run any piece of work as a named job."""
+        """Run any piece of work as a named job. Its Spark jobs carry the run's id as a tag."""
         job_run_id = f"run-{uuid.uuid4().hex[:12]}"
+        self.spark.sparkContext.addJobTag(job_run_id)
         try:
             result = RunResult(job_name, job_run_id, rows=work())
         except Exception as error:
             result = RunResult(job_name, job_run_id, error=error)
+        finally:
+            self.spark.sparkContext.removeJobTag(job_run_id)
         cause = "" if result.success else f": {type(result.error).__name__}: {result.error}"
         print(f"{job_name} ({job_run_id}) {result.status}{cause}", file=sys.stderr)
         return result

@@ -16,7 +16,7 @@ from runledger.functions.states import FAILED, RUN_KEY, SUCCESS
 from runledger.functions.times import instant, seconds_between
 from runledger.models.run_model import RunModel, Target
 from runledger.operators.joins import lookup
-from runledger.operators.outcomes import distinct_runs, finished_runs
+from runledger.operators.outcomes import finished_runs
 from runledger.sources import files
 
 _LOG = logging.getLogger(__name__)
@@ -58,14 +58,14 @@ LOG_DURATION = Target(
 
 def failure_risk(runs: DataFrame, polls: DataFrame, tasks: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     """The ``risk`` of failing for every run submitted from the cutoff on. Quality is the area under the ROC curve."""
-    runs = lookup(distinct_runs(runs), tasks.select("task_id", "rerun_of"), ["task_id"])
+    runs = lookup(runs, tasks.select("task_id", "rerun_of"), ["task_id"])
     scored = _train_and_score(FAILURE, runs, polls, cutoff, folder, area_under_roc)
     return scored.select(*RUN_KEY, F.col("prediction").alias("risk"))
 
 
 def expected_duration(runs: DataFrame, polls: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     """``predicted_seconds`` for every run submitted from the cutoff on. Quality is the mean absolute log error."""
-    scored = _train_and_score(LOG_DURATION, distinct_runs(runs), polls, cutoff, folder, mean_absolute_error)
+    scored = _train_and_score(LOG_DURATION, runs, polls, cutoff, folder, mean_absolute_error)
     return scored.select(*RUN_KEY, F.greatest(F.exp("prediction"), F.lit(1.0)).alias("predicted_seconds"))
 
 

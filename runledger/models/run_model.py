@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from runledger.functions.settings import core_count, memory_gib, setting
 from runledger.functions.states import RUN_KEY
 from runledger.operators.joins import lookup
+from runledger.operators.outcomes import distinct_runs
 from runledger.operators.settings import with_settings
 from runledger.sources import files
 from runledger.workspace import cached, materialize_measuring
@@ -66,7 +67,7 @@ class RunModel:
 
     @staticmethod
     def fit(target: Target, runs: DataFrame, outcomes: DataFrame, folder: str) -> None:
-        """Learn from runs, one row each, and their outcomes, and store the model in a new ``folder``."""
+        """Learn from runs and their outcomes, and store the model in a new ``folder``."""
         described, traits = _with_traits(runs, target)
         figures = ["label", *traits]
         labelled = described.join(outcomes, RUN_KEY).withColumn("label", target.label()).dropna(subset="label")
@@ -104,10 +105,10 @@ class RunModel:
 
 
 def _with_traits(runs: DataFrame, target: Target) -> tuple[DataFrame, list[str]]:
-    """The runs with all traits as numbers, and the names of these."""
+    """Each run once with all traits as numbers, and the names of these."""
     from_settings, others = _setting_traits(), target.traits()
     names = [*from_settings, *others]
-    described = with_settings(runs, from_settings).withColumns(others)
+    described = distinct_runs(with_settings(runs, from_settings).withColumns(others))
     return described.withColumns({name: F.zeroifnull(F.col(name).cast("double")) for name in names}), names
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from runledger.functions.states import FAILED, RUN_KEY
 from runledger.functions.times import monday_of, seconds_between
 from runledger.operators.joins import lookup
-from runledger.operators.outcomes import decided
+from runledger.operators.outcomes import decided, distinct_runs
 from runledger.operators.sequences import Sequences
 from runledger.workspace import materialize
 
@@ -57,7 +57,7 @@ def failing_jobs_by_week(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
     Only weeks in which some run was submitted are reported.
     """
     weekly = runs.select(*RUN_KEY, "job_name", monday_of("submitted_at").alias("week"))
-    failures = weekly.join(outcomes.where(F.col("status") == FAILED).select(RUN_KEY), RUN_KEY)
+    failures = distinct_runs(weekly).join(outcomes.where(F.col("status") == FAILED).select(RUN_KEY), RUN_KEY)
     both_weeks = F.explode(F.array("week", F.date_add("week", _DAYS_PER_WEEK)))
     this_week = F.col("week") == F.col("week_start")
     trend = F.when(F.bool_and(this_week), "new").when(F.bool_or(this_week), "still").otherwise("cleared")

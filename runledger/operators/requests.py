@@ -28,7 +28,7 @@ _END_MARK = "end of payload"
 
 def default_applications(applications: DataFrame) -> DataFrame:
     """Per scope: the first listed Spark application, in whatever state, and the first one that is started."""
-    spark_pos = F.when(F.col("type") == _SPARK_TYPE, F.col("list_pos"))
+    spark_pos = F.when(F.col("type") == _SPARK_TYPE, F.struct("list_pos", "id"))
     return applications.groupBy("scope").agg(
         F.min_by("id", spark_pos).alias("default_id"),
         F.min_by("state", spark_pos).alias("default_state"),

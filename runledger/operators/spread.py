@@ -17,7 +17,7 @@ from runledger.workspace import materialize
 # Takes a frequency table and its keys; returns the keys, ``center`` and ``spread``.
 SpreadMeasure = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-_VALUES_PER_CHUNK_BITS = 16
+_VALUES_PER_CHUNK_BITS = 18
 
 
 def median(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:

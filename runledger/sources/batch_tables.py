@@ -4,7 +4,7 @@ Each attempt at a batch has its own folder and counts only once its marker file
 midway therefore leaves the table as it was, and writing a batch again supersedes it instead of
 doubling it. A write costs as much as its batch, however large the table is, and deletes nothing.
 
-Every ``compact_every`` batches the table is also folded into a snapshot, so that a read never
+Every :data:`COMPACT_EVERY` batches the table is also folded into a snapshot, so that a read never
 opens more folders than that. Folders older than the last two snapshots are no longer read and may
 be removed.
 """
@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from runledger.sources import files
 
+COMPACT_EVERY = 32
+
 _BATCH = "batch_no"
 _WITHDRAWN = "withdrawn"
 _MARKER = "_COMPLETE"
@@ -54,11 +56,10 @@ class BatchTable:
     schema: str
     fold: Callable[[DataFrame], DataFrame]
     cluster_by: str | None = None
-    compact_every: int = 32
 
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store one batch and return it as stored. Batch numbers must not go down."""
-        if len(earlier := self._live_parts(batch_no)) >= self.compact_every:
+        if len(earlier := self._live_parts(batch_no)) >= COMPACT_EVERY:
             folded = self.fold(self._scan(earlier))
             if self.cluster_by:
                 folded = files.clustered(folded, [self.cluster_by]).sortWithinPartitions(self.cluster_by)
@@ -109,10 +110,12 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key, where a later batch replaces or withdraws rows of earlier ones."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], **options) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], cluster_by: str | None = None
+    ) -> None:
         self._key = list(key)
         versioned = f"{schema}, {_BATCH} bigint, {_WITHDRAWN} boolean"
-        self._batches = BatchTable(spark, folder, versioned, self._current, **options)
+        self._batches = BatchTable(spark, folder, versioned, self._current, cluster_by)
 
     def upsert(self, rows: DataFrame, batch_no: int, keep: Column | bool = True) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored.
@@ -122,6 +125,12 @@ class KeyedTable:
         versions = rows.withColumns({_BATCH: F.lit(batch_no), _WITHDRAWN: ~F.lit(keep).eqNullSafe(True)})
         return self._batches.write(versions, batch_no).drop(_BATCH, _WITHDRAWN)
 
+    def replace(self, scope: DataFrame, rows: DataFrame, batch_no: int) -> None:
+        """Upsert ``rows`` and withdraw all other rows that match ``scope``, a table of some of the key columns."""
+        stale = self.read(before=batch_no).join(scope, scope.columns, "left_semi").select(self._key)
+        both = rows.withColumn("fresh", F.lit(True)).unionByName(stale, allowMissingColumns=True)
+        self.upsert(self._first_per_key(both, F.desc_nulls_last("fresh")), batch_no, keep=F.col("fresh"))
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those before a batch. Filters on key columns reach the scan.
 
@@ -139,6 +148,9 @@ class KeyedTable:
         return self._batches.last_batch()
 
     def _current(self, versions: DataFrame) -> DataFrame:
+        return self._first_per_key(versions, F.desc(_BATCH)).where(~F.col(_WITHDRAWN))
+
+    def _first_per_key(self, versions: DataFrame, order: Column) -> DataFrame:
         # A key has at most one row in each live folder, so no partition of this window can be large.
-        age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc(_BATCH)))
-        return versions.withColumn("age", age).where((F.col("age") == 1) & ~F.col(_WITHDRAWN)).drop("age")
+        place = F.row_number().over(Window.partitionBy(self._key).orderBy(order))
+        return versions.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

@@ -1,7 +1,4 @@
-"""Tables known by name: registering files, scanning, and writing whole tables or single partitions.
-
-Everything here works on Spark's in-memory catalog and on a Hive-compatible metastore alike.
-"""
+"""Tables known by name: registering files, scanning, and writing whole tables or single partitions."""
 
 from collections.abc import Mapping, Sequence
 

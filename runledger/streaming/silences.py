@@ -53,7 +53,7 @@ class SilentRuns(Monitor):
             }
         )
         quiet = F.col("resumed_at").isNull() | self._overdue(F.col("resumed_at"))
-        self._silences.upsert(judged, batch_no, keep=quiet & ~F.col("leads_on") & ~F.col("ended"))
+        self._silences.replace(touched, judged.where(quiet & ~F.col("leads_on") & ~F.col("ended")), batch_no)
 
     def result(self) -> DataFrame:
         present = self._ends.read().agg(F.max("polled_at")).scalar()

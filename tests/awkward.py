@@ -48,7 +48,7 @@ LANDMARKS = [
 NUDGES = [0, 0, 0, 1e-6, -1e-6, 0.5, 10, -10, 60, -60, 600, -600, 900, -900, 3600, -3600, 7200.25, -86400]
 NUMBERS = [None, 0.0, 0.25, 10.5, -3.0, float("nan"), float("inf"), float("-inf")]
 APPLICATIONS = ["app-1", "app-1", "app-2", "app-é", "app-unlisted"]
-JOB_NAMES = ["hot"] * 6 + ["Hot", "hot ", "", "ADHOC-x", "x' OR '1'='1", "é", "é", "\U0001f69a" * 21, "￮"]
+JOB_NAMES = ["hot"] * 6 + ["Hot", "hot ", "", "ADHOC-x", "x' OR '1'='1", "é", "e\u0301", "\U0001f69a" * 21, "\uffee"]
 PREFIXES = [None, "", "nobucket", "gs:///", *(f"s3://b{key}" for key in ("", "/", "/", "/x/", "/x", "//a b?c#d%20/"))]
 OPEN_STATES = ["PENDING", "SCHEDULED", *["RUNNING"] * 8, None, "", "success", "FAILED "]
 ENDINGS = [*["SUCCESS"] * 5, *["FAILED"] * 4, "CANCELLING", "CANCELLED"]
@@ -65,16 +65,16 @@ CONF_PIECES = [
     "--files s3://b/one.properties,s3://b/two.properties",
     '--files "s3://b/one.properties, s3://b/one.properties,s3://b/one.properties"',
     *["--conf", "--jars", "--files", '"--conf"', "--confx", "--conf jars=x", "--conf conf=files=x", '--conf "t"q=q"t"'],
-    *['""', '"', "a=", "=b", "a=b=c", "A=1", "'", "\\", "\x0b", " "],
+    *['""', '"', "a=", "=b", "a=b=c", "A=1", "'", "\\", "\x0b", "\u00a0"],
     *["$(offset_hour)", "$(x$(offset_hour))", "$(Other) $(Other) $() $(é)"],
 ]
 SQL_PIECES = [
-    *["INSERT INTO d.a", "insert  overwrite table D.B", "insert overwrite table d.c", "İnsert overwrite"],
+    *["INSERT INTO d.a", "insert  overwrite table D.B", "insert overwrite table d.c", "\u0130nsert overwrite"],
     *["Create Table d.d", "CREATE TABLE IF NOT EXISTS d.e"],
     *["FROM d.a", "from d.b", "JOIN d.c", "from\n`d.d`", "join d.e", "from", "from plain"],
     *[";", ";", "'", '"', "`", "\\", "--", "/*", "*/", "/", "-", "*", "'it\\'s;'"],
     *["1, 2 ,3", "x1", "1.5e3", ".5", "?", ",", "#", "\\N", "null"],
-    *["\n", "\r\n", "\r", "\t", "\x0b", " ", "K", "\U0001f69a", "﻿"],
+    *["\n", "\r\n", "\r", "\t", "\x0b", "\u2028", "\u212a", "\U0001f69a", "\ufeff"],
 ]
 REPORT = "StageClock: stage {} done: tasks=2 millis={} spilled_bytes={}"
 LOG_LINES = [
@@ -87,9 +87,9 @@ LOG_LINES = [
     "24/01/01 00:00:00 TRACE A: x",
     "x\r24/01/01 00:00:00 INFO A: y",
     "a.BadException: table 'x1' and 'y at 12",
-    "Caused by: f.DeepException: a: b c\r",
+    "Caused by: f.DeepException: a: b\u2028c\r",
     *["Caused by: b.OopsError", "Exception", "Error: ", "c.FooError:x", "d.BarError\r", "g.ErrorLike: x"],
-    *["\tat a.b(C.java:1)", " e.IndentedError: x", "", "", "tİmed out"],
+    *["\tat a.b(C.java:1)", " e.IndentedError: x", "", "", "t\u0130med out"],
     *[REPORT.format(stage, millis, 10**12 - 1) for stage in ("1", "01", "2") for millis in (5, 7)],
     REPORT.format(3, 1, "1\r"),
     REPORT.format(4, 1, 10**12),
@@ -99,7 +99,7 @@ GRID_OPENINGS = [*[f"{BORDER}\n|name| b|\n{BORDER}\n"] * 3, f"{BORDER}\n|short|\
 GRID_LINES = [BORDER, "|NULL| a|", "| a|b|\U0001f69a |", "|    |\t1|", "| timed out |", "+--+", "++", "", "+--+----+"]
 PROPERTY_LINES = [
     *["a=1", "a = ${b}/x ", "b: ${c}${c}", "c=$", "c=${a}", "d=${c}{a}", "e=${gone}", "f=${f}", "g=${}${a b}", "h:=:"],
-    *["bare", "=stray", " # note", "!note", "", "\tA\x0b=\\n # kept\r", " k=v ", "i=${e}", "j=\\1$0${h}"],
+    *["bare", "=stray", " # note", "!note", "", "\tA\x0b=\\n # kept\r", "\u00a0k=v\u2028", "i=${e}", "j=\\1$0${h}"],
 ]
 ARGUMENTS = [None, [], ["spark-sql", "-e"], ["spark-sql", "-e", 'a\n"é"\\', "x"], [None, "-e", "x"]]
 
@@ -290,7 +290,7 @@ class Dice(random.Random):
             kind = self.choice([None, "error", "Error", "view"])
             return key, at, self.choice([None, 1, 2]), kind, self.choice(NUMBERS), self.choice([None, "", "{}"])
 
-        words = ["a", "A", "a,", " ", "é", "﻿", "\x1c", " ", "\x85"]
+        words = ["a", "A", "a,", "\u00a0", "é", "\ufeff", "\x1c", "\u2028", "\x85"]
         spaces = [" ", "\t", "\r", "\n\n", "\x0b", "\x0c", ""]
         return {
             "events": self.repeat([event(number // 2) for number in range(300)]),

@@ -49,6 +49,11 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action, as it was finally run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, dict):
         value = list(value.values())

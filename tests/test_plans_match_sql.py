@@ -1,15 +1,18 @@
 """Every plan that SQL can state returns what DuckDB computes, on typical, awkward and empty tables."""
 
+import re
 from importlib import resources
 
 import pytest
 
 from runledger import plans
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 FILES = [file.name for file in (resources.files(plans) / "sql").iterdir() if file.is_file()]
 
 
 @pytest.mark.parametrize("name", sorted(file.removesuffix(".sql") for file in FILES))
 def test_plan_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(plans.all_plans()[name](spark, data_dir), plans.duckdb_sql(name), data_dir)
+    result = plans.all_plans()[name](spark, data_dir)
+    assert_matches_sql(result, plans.duckdb_sql(name), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

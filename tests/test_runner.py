@@ -1,5 +1,8 @@
 """Running SQL, scripts and programs as jobs and tasks."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
@@ -48,6 +51,15 @@ def test_a_failing_statement_reports_its_error(spark, capsys, statement, error):
         run.rows_or_raise()
 
 
+def test_a_cancelled_job_is_unsuccessful_but_not_failed(spark):
+    with ThreadPoolExecutor() as background:
+        run = background.submit(Runner(spark).sql, "endless", "SELECT max(hash(id)) FROM range(1000000000000)")
+        while not run.done():
+            spark.sparkContext.cancelAllJobs()
+            time.sleep(0.2)
+    assert (run.result().status, run.result().exit_code) == ("CANCELLED", 1)
+
+
 @pytest.mark.parametrize("value", ["x' OR '1'='1", "back\\", "\\' --", "${spark.app.name}", ":other", "a\nb"])
 def test_a_parameter_is_never_read_as_sql(spark, value):
     assert_rows(parameterized_sql(spark, "SELECT :value", {"value": value}), [(value,)])

@@ -15,13 +15,10 @@ from runledger.session import scoped_settings
 from runledger.sources.tables import read_table
 from runledger.workspace import CHECKPOINT_SETTING, materialize, shared_root
 from tests.awkward import write_tables
+from tests.compare import plan_of
 from tests.rows import row
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_outcomes_read_only_terminal_polls_and_merge_them_before_the_shuffle(spark, tiny_dir):
     plan = plan_of(finished_runs(read_table(spark, tiny_dir, "run_polls")))
     assert "PushedFilters: [In(state" in plan and "received_at" not in plan

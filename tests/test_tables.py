@@ -97,9 +97,9 @@ def test_a_backfill_resumes_with_the_days_not_yet_complete(spark, table):
     events = frame(spark, "events", *[{"ts": datetime(2024, 1, day), "value": 1.0} for day in (1, 2, 2, 5)])
 
     def fails_on_the_last_day(rows):
-        return samples.events_by_type(rows.where(F.assert_true(F.dayofmonth("ts") < 5).isNull() | (F.rand() > 2)))
+        return samples.events_by_type(rows.withColumn("value", 1 / (5 - F.dayofmonth("ts"))))
 
-    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         backfill(events, "ts", fails_on_the_last_day, table, days_per_write=2)
     assert backfill(events, "ts", samples.events_by_type, table) == [date(2024, 1, 6)]
     assert backfill(events, "ts", samples.events_by_type, table) == []
@@ -138,8 +138,9 @@ def test_prepared_requests_are_valid_payloads(spark, awkward_dir, tmp_path):
     assert_rows(parse_payloads(lines).where("verdict = 'ok'").select(fields), ready)
 
 
-def test_a_keyed_table_upserts_withdraws_and_compacts(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_every=2)
+def test_a_keyed_table_upserts_withdraws_and_compacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("runledger.sources.batch_tables.COMPACT_EVERY", 2)
+    keyed = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
 
     def upsert(batch_no, *rows):
         keyed.upsert(spark.createDataFrame(rows, "key string, value int"), batch_no, keep=F.col("value") > 0)
@@ -154,3 +155,11 @@ def test_a_keyed_table_upserts_withdraws_and_compacts(spark, tmp_path):
     assert_rows(keyed.read(before=2), [("a", 2), ("b", 1), (None, 1)])
     assert {file.split("/")[-2] for file in keyed.read().inputFiles()} == {"snapshot-2.1", "batch-10.1"}
     assert keyed.last_batch() == 10
+
+
+def test_replacing_a_scope_withdraws_only_its_other_rows(spark, tmp_path):
+    schema = "run string, seq int, value int"
+    keyed = KeyedTable(spark, str(tmp_path), schema, ["run", "seq"])
+    keyed.upsert(spark.createDataFrame([("a", 1, 1), ("a", 2, 1), ("b", 1, 1)], schema), 0)
+    keyed.replace(spark.sql("SELECT 'a' AS run"), spark.createDataFrame([("a", 2, 2), ("a", 3, 2)], schema), 1)
+    assert_rows(keyed.read(), [("a", 2, 2), ("a", 3, 2), ("b", 1, 1)])
