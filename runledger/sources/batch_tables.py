@@ -22,6 +22,7 @@ from runledger.sources import files
 
 COMPACT_EVERY = 32
 
+_BULK_SHARE = 0.8
 _BATCH = "batch_no"
 _WITHDRAWN = "withdrawn"
 _MARKER = "_COMPLETE"
@@ -70,10 +71,12 @@ class BatchTable:
         """The rows of all complete batches."""
         return self._scan(self._live_parts())
 
-    def read_layers(self, before: int | None = None) -> tuple[DataFrame, DataFrame | None]:
-        """The batches numbered below ``before``, as the oldest folder and, if there are any, the newer ones."""
+    def read_layers(self, before: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The batches numbered below ``before`` as the oldest folder, if that dwarfs the others, and the rest."""
         parts = self._live_parts(before)
-        return self._scan(parts[-1:]), self._scan(parts[:-1]) if parts[:-1] else None
+        sizes = [files.total_bytes(self.spark, f"{self.folder}/{part}") for part in parts]
+        cut = len(parts) - 1 if sum(sizes[-1:]) > _BULK_SHARE * sum(sizes) else len(parts)
+        return self._scan(parts[cut:]), self._scan(parts[:cut])
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch."""
@@ -87,9 +90,9 @@ class BatchTable:
         return self._scan([part])
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{part}" for part in parts])
+        rows = self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{part}" for part in parts])
+        # An explicit limit lets the optimizer drop joins and unions with a table that has no files.
+        return rows if parts else rows.limit(0)
 
     def _parts(self) -> list[_Part]:
         return sorted(filter(None, map(_Part.parse, files.list_names(self.spark, self.folder))), reverse=True)
@@ -134,14 +137,11 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those before a batch. Filters on key columns reach the scan.
 
-        The oldest folder holds the bulk of the table and is not shuffled while the newer ones are small.
+        A large snapshot is not shuffled as long as the changes since are small enough to broadcast.
         """
-        oldest, newer = self._batches.read_layers(before)
-        rows = oldest.where(~F.col(_WITHDRAWN))
-        if newer is not None:
-            same_key = [oldest[name].eqNullSafe(newer[name]) for name in self._key]
-            rows = rows.join(newer, same_key, "left_anti").unionByName(self._current(newer))
-        return rows.drop(_BATCH, _WITHDRAWN)
+        bulk, rest = self._batches.read_layers(before)
+        unchanged = bulk.join(rest, [bulk[name].eqNullSafe(rest[name]) for name in self._key], "left_anti")
+        return unchanged.where(~F.col(_WITHDRAWN)).unionByName(self._current(rest)).drop(_BATCH, _WITHDRAWN)
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch."""

@@ -18,7 +18,7 @@ from runledger.operators.outcomes import finished_runs
 from runledger.operators.tasks import STEP_KEY
 from runledger.sources.batch_tables import KeyedTable
 from runledger.streaming.monitor import Monitor, days_of
-from runledger.workspace import materialize
+from runledger.workspace import cached, materialize
 
 _RUN = "application_id string, job_run_id string"
 
@@ -160,18 +160,17 @@ class FailureLogs(Monitor):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         touched = self._facts.upsert(batch, batch_no).select(RUN_KEY)
-        facts = self._facts.read().join(touched, RUN_KEY, "left_semi")
-        outcomes = facts.where(F.col("uri").isNull()).select(*RUN_KEY, "status", "finished_at")
-        uploads = facts.where(F.col("uri").isNotNull()).select(*self._key, "modified_at", "body_bytes")
-        in_time = (F.col("modified_at") - F.col("finished_at")).between(F.lit(self._EARLIEST), F.lit(self._LATEST))
-        paired = lookup(uploads, outcomes, RUN_KEY, "inner").withColumns(
-            {"applies": in_time, "delay_seconds": seconds_between("finished_at", "modified_at")}
-        )
-        served = paired.groupBy(RUN_KEY).agg(F.bool_or("applies").alias("served"))
-        unpaired = outcomes.join(served, RUN_KEY, "left").withColumn("applies", ~F.col("served").eqNullSafe(True))
-        # Rows that do not apply are written as withdrawals, in case an earlier batch published them.
-        candidates = paired.unionByName(unpaired, allowMissingColumns=True)
-        self._pairs.upsert(candidates, batch_no, keep=F.col("applies") & (F.col("status") == FAILED))
+        with cached(self._facts.read().join(touched, RUN_KEY, "left_semi")) as facts:
+            self._pairs.replace(touched, self._pair(facts), batch_no)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
+
+    def _pair(self, facts: DataFrame) -> DataFrame:
+        failures = facts.where(F.col("status") == FAILED).select(*RUN_KEY, "finished_at")
+        uploads = facts.where(F.col("uri").isNotNull()).select(*self._key, "modified_at", "body_bytes")
+        in_time = (F.col("modified_at") - F.col("finished_at")).between(F.lit(self._EARLIEST), F.lit(self._LATEST))
+        paired = lookup(uploads, failures, RUN_KEY, "inner").where(in_time)
+        unpaired = failures.join(paired.select(RUN_KEY).distinct(), RUN_KEY, "left_anti")
+        both = paired.unionByName(unpaired, allowMissingColumns=True)
+        return both.withColumn("delay_seconds", seconds_between("finished_at", "modified_at"))

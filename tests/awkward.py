@@ -275,7 +275,8 @@ class Dice(random.Random):
         return [(bucket, key, self.choice([0, 5, 2**40]), self.time()) for bucket in "bc" for key in keys]
 
     def property_files(self) -> list[tuple]:
-        versions = sorted({(self.choice(["s3://b/one.properties", "other", "another"]), self.time()) for _ in range(60)})
+        uris = ["s3://b/one.properties", "other", "another"]
+        versions = sorted({(self.choice(uris), self.time()) for _ in range(60)})
         chain = "\n".join(["k0=x", *(f"k{depth + 1}=${{k{depth}}}" for depth in range(1500))])
         files = [(*version, self.text(PROPERTY_LINES, ["\n"], 14)) for version in versions]
         return [*files, ("deep", self.time(), chain)]

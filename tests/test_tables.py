@@ -16,7 +16,7 @@ from runledger.sources.catalog import write_table
 from runledger.sources.formats import FORMATS, read_format, write_format
 from runledger.sources.tables import read_table, read_tables
 from runledger.workspace import new_database
-from tests.compare import assert_rows, query
+from tests.compare import assert_rows, plan_of, query
 from tests.rows import START, at, frame, poll
 
 
@@ -163,3 +163,11 @@ def test_replacing_a_scope_withdraws_only_its_other_rows(spark, tmp_path):
     keyed.upsert(spark.createDataFrame([("a", 1, 1), ("a", 2, 1), ("b", 1, 1)], schema), 0)
     keyed.replace(spark.sql("SELECT 'a' AS run"), spark.createDataFrame([("a", 2, 2), ("a", 3, 2)], schema), 1)
     assert_rows(keyed.read(), [("a", 2, 2), ("a", 3, 2), ("b", 1, 1)])
+
+
+def test_a_small_change_does_not_shuffle_a_large_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    keyed.upsert(spark.range(50_000).selectExpr("nullif(id, 0) AS key", "1 AS value"), 0)
+    keyed.upsert(spark.sql("VALUES (NULL, 5), (1, 7), (2, 0) AS t(key, value)"), 1, keep=F.col("value") > 0)
+    assert keyed.read().agg(F.count("*"), F.sum("value")).first() == (49_999, 49_997 + 5 + 7)
+    assert "LeftAnti" in plan_of(keyed.read()) and plan_of(keyed.read()).count("hashpartitioning") == 1
