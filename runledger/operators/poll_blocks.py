@@ -40,7 +40,7 @@ def poll_blocks(polls: DataFrame, columns: Sequence[str] = (), by: Sequence[str]
 
 def with_predecessor(polls: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Each different poll as the struct ``poll``, with the next lower-numbered one of its run as ``previous``."""
-    blocks = Sequences.of_polls().look_back(
+    blocks = Sequences.of_polls(polls).look_back(
         poll_blocks(polls, columns), 1, lambda window: {"before": F.lag(F.element_at("polls", -1)).over(window)}
     )
     return unpacked(blocks).select(*RUN_KEY, "poll", F.coalesce(neighbour(-1), "before").alias("previous"))

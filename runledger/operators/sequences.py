@@ -31,12 +31,14 @@ class Sequences:
     """Rows grouped by ``keys`` and sorted by ``order``.
 
     ``chunk`` must never decrease along the order. The order must tell apart any two rows that differ,
-    so that a task that is run again picks the same edge rows.
+    so that a task that is run again picks the same edge rows. ``one_chunk`` says that no sequence crosses
+    into a second chunk, which saves the shuffles that connect them.
     """
 
     keys: Sequence[str]
     order: Sequence[ColumnLike]
     chunk: Column
+    one_chunk: bool = False
 
     @classmethod
     def over_time(cls, keys: Sequence[str], time: str, *tie_breakers: ColumnLike) -> "Sequences":
@@ -49,9 +51,15 @@ class Sequences:
         return cls.over_time(["job_name"], "submitted_at", *RUN_KEY)
 
     @classmethod
-    def of_polls(cls) -> "Sequences":
-        """Each run's polls in their true order."""
-        return cls(RUN_KEY, ["poll_seq"], F.col("poll_seq").bitwiseAND(-_POLLS_PER_CHUNK))
+    def of_polls(cls, polls: DataFrame | None = None) -> "Sequences":
+        """Each run's polls in their true order.
+
+        Given the ``polls``, checks whether all lie in the first chunk, as they do unless a run is polled for
+        more than a week. Parquet statistics answer that without reading the rows.
+        """
+        seq = F.col("poll_seq")
+        one_chunk = polls is not None and polls.where((seq < 0) | (seq >= _POLLS_PER_CHUNK)).count() == 0
+        return cls(RUN_KEY, ["poll_seq"], seq.bitwiseAND(-_POLLS_PER_CHUNK), one_chunk)
 
     @property
     def inside(self) -> WindowSpec:
@@ -63,15 +71,13 @@ class Sequences:
         """:attr:`inside` with a frame that spans the chunk."""
         return self.inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def chunked(self, rows: DataFrame) -> DataFrame:
-        """Assign rows to their chunks, which is all that :attr:`inside` needs."""
-        return self._assign(rows, _CHUNK_COLUMNS, self.chunk)
-
     def look_back(
         self, rows: DataFrame, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> DataFrame:
         """Add window ``columns`` that depend on no more than the ``reach`` rows before the current one."""
-        marked = self.chunked(rows).withColumns(
+        if self.one_chunk:
+            return self._chunked(rows).withColumns(columns(self.inside)).drop(*_CHUNK_COLUMNS)
+        marked = self._chunked(rows).withColumns(
             {
                 **columns(self.inside),
                 "_head": F.row_number().over(self.inside) <= reach,
@@ -102,7 +108,7 @@ class Sequences:
             }
 
         own = {name: aggregate(value).over(self.whole_chunk) for name, (aggregate, value) in totals.items()}
-        summarised = self.chunked(rows).withColumns({"_place": F.row_number().over(self.inside), **own})
+        summarised = self._chunked(rows).withColumns({"_place": F.row_number().over(self.inside), **own})
         return self._relay(summarised, F.col("_place") == 1, across).drop("_place")
 
     def running_sums(self, rows: DataFrame, **values: ColumnLike) -> DataFrame:
@@ -121,6 +127,9 @@ class Sequences:
         as ``weight`` rows, at least 1. A sequence ends with its first row that meets ``until``.
         """
         pieces = self._pieces(rows, value, at, F.lit(weight), F.lit(until))
+        if self.one_chunk:
+            whole_spans = pieces.select(*self.keys, "_piece_no", value, "_rows", at, "_left_at")
+            return whole_spans.toDF(*self.keys, "span_no", value, "rows", "entered_at", "left_at")
 
         def across(forward: WindowSpec) -> dict[str, Column]:
             continues = F.lag("_last_value").over(forward).eqNullSafe(F.col(value))
@@ -145,7 +154,7 @@ class Sequences:
     def _pieces(self, rows: DataFrame, value: str, at: str, weight: Column, until: Column) -> DataFrame:
         """The spans of each chunk taken alone, with what the neighbouring chunks need to know."""
         inside, whole = self.inside, self.whole_chunk
-        numbered = self.chunked(rows).withColumns(
+        numbered = self._chunked(rows).withColumns(
             {
                 "_before": F.zeroifnull(F.sum(weight).over(inside.rowsBetween(*PRECEDING))),
                 "_opens": ~F.lag(value).over(inside).eqNullSafe(F.col(value)),
@@ -172,6 +181,9 @@ class Sequences:
         informed = self._route_edges(rows, envoy).withColumns(results)
         return informed.withColumns({name: F.max(name).over(self.whole_chunk) for name in results}).drop(*_LANE_COLUMNS)
 
+    def _chunked(self, rows: DataFrame) -> DataFrame:
+        return self._assign(rows, _CHUNK_COLUMNS, self.chunk)
+
     def _route_edges(self, rows: DataFrame, is_edge: Column) -> DataFrame:
         """Put the edge rows of a key into one shared lane; every other row stays in its chunk's own."""
         return self._assign(rows, _LANE_COLUMNS, F.when(~is_edge, F.col(_CHUNK)))

@@ -90,9 +90,9 @@ class BatchTable:
         return self._scan([part])
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{part}" for part in parts])
-        # An explicit limit lets the optimizer drop joins and unions with a table that has no files.
-        return rows if parts else rows.limit(0)
+        if not parts:
+            return files.no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{part}" for part in parts])
 
     def _parts(self) -> list[_Part]:
         return sorted(filter(None, map(_Part.parse, files.list_names(self.spark, self.folder))), reverse=True)

@@ -53,7 +53,7 @@ class PollIngest(Monitor):
 
     def _landed(self) -> DataFrame:
         if not files.exists(self.spark, self._root):
-            return self.spark.createDataFrame([], _SCHEMA)
+            return files.no_rows(self.spark, _SCHEMA)
         return self._scan(self._root)
 
     def _scan(self, *folders: str) -> DataFrame:

@@ -34,7 +34,8 @@ def rows(spark, items):
 
 @pytest.fixture(params=[1, 25, 1000])
 def sequences(spark, request):
-    return Sequences(["key"], ["place"], F.floor(F.col("place") / request.param))
+    width = request.param
+    return Sequences(["key"], ["place"], F.floor((F.col("place") + 100) / width), one_chunk=width >= 300)
 
 
 def test_looking_back(rows, sequences):
