@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections import Counter
 from datetime import datetime
 from statistics import mean
@@ -44,6 +45,13 @@ def paired(scores, truth):
     return [triple for triple in triples if triple[0] is not None]
 
 
+def purity(clusters_and_classes):
+    """The share of members that have the commonest class of their cluster."""
+    members = Counter(clusters_and_classes)
+    commonest = {cluster: count for (cluster, _), count in reversed(members.most_common())}
+    return sum(commonest.values()) / members.total()
+
+
 def test_failure_risk_ranks_at_least_as_well_as_job_history(spark, typical_dir, tmp_path):
     scores = forecasts.failure_risk_model(spark, typical_dir, folder=str(tmp_path)).collect()
     cases = paired(scores, held_out(typical_dir, "CASE status WHEN 'FAILED' THEN 1 WHEN 'SUCCESS' THEN 0 END"))
@@ -91,9 +99,7 @@ def test_clusters_follow_root_causes_and_do_not_depend_on_partitioning(spark, ty
     sizes = Counter(cluster_of.values())
     assert sorted(row[:2] for row in clustered) == sorted(cause[:2] for cause in causes)
     assert all(0 <= row.cluster_id < 20 and row.cluster_size == sizes[row.cluster_id] for row in clustered)
-    members = Counter((cluster_of[cause[:2]], cause[2]) for cause in causes if cause[2])
-    commonest = {cluster: count for (cluster, _), count in reversed(members.most_common())}
-    assert sum(commonest.values()) >= 0.95 * members.total()
+    assert purity((cluster_of[cause[:2]], cause[2]) for cause in causes if cause[2]) >= 0.95
 
     polls, texts = read_tables(spark, typical_dir, "run_polls", "driver_logs")
     assert_rows(log_clusters.cluster_failures(finished_runs(polls), texts.repartition(5), str(tmp_path)), clustered)
@@ -103,6 +109,17 @@ def test_clusters_follow_root_causes_and_do_not_depend_on_partitioning(spark, ty
     assert cluster_of.items() <= assigned.items()
 
 
+def test_twenty_causes_with_ever_different_messages_are_told_apart(spark, tmp_path):
+    dice, texts = random.Random(7), []
+    for number in range(600):
+        wrapper, message = dice.choice("ABC"), "".join(dice.choices("abcdef", k=8))
+        content = f"x.{wrapper}Exception: gave up\nCaused by: y.Kind{number % 20}Error: {message}"
+        texts.append({"job_run_id": str(number), "content": content})
+    outcomes = finished_runs(frame(spark, "run_polls", *[poll(0, "FAILED", run=log["job_run_id"]) for log in texts]))
+    clustered = log_clusters.cluster_failures(outcomes, frame(spark, "driver_logs", *texts), str(tmp_path)).collect()
+    assert purity((row.cluster_id, int(row.job_run_id) % 20) for row in clustered) >= 0.9
+
+
 def test_clustering_copes_with_one_log_and_with_none(spark, empty_dir, tmp_path):
     outcomes = finished_runs(frame(spark, "run_polls", poll(0, "FAILED")))
     alone = log_clusters.cluster_failures(outcomes, frame(spark, "driver_logs", {"content": "\n"}), str(tmp_path))
