@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -83,8 +84,8 @@ def _load_window(runner: Runner, args: argparse.Namespace) -> RunResult:
 
 def _backfill(runner: Runner, args: argparse.Namespace) -> RunResult:
     def work() -> None:
-        source = table_scan(runner.spark, args.source)
-        days = backfill(source, args.time_column, load_program(args.program), args.target)
+        source, today = table_scan(runner.spark, args.source), datetime.now(UTC).date()
+        days = backfill(source, args.time_column, load_program(args.program), args.target, through=today)
         print(f"Completed {len(days)} scheduled runs")
 
     return runner.run(args.name, work)

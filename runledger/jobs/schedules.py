@@ -48,14 +48,20 @@ def load_window(rows: DataFrame, time_column: str, table: str, params: Mapping[s
 
 
 def backfill(
-    rows: DataFrame, time_column: str, task: Callable[[DataFrame], DataFrame], table: str, days_per_write: int = 31
+    rows: DataFrame,
+    time_column: str,
+    task: Callable[[DataFrame], DataFrame],
+    table: str,
+    days_per_write: int = 31,
+    through: date = date.max,
 ) -> list[date]:
     """Do every midnight run of a daily task that is not yet complete, and return the days done.
 
     ``task`` receives rows with the ``schedule_time`` they belong to, the first midnight after them,
     and must keep that column. Up to ``days_per_write`` runs share one Spark job. They are entered in
     the table ``<table>_completed`` only after their partitions are written, so after a stop the next
-    call redoes at most those.
+    call redoes at most those. While rows still arrive, pass today as ``through``, so that a run that is
+    not due yet is not taken for complete.
     """
     spark, completed = rows.sparkSession, f"{table}_completed"
     due_on = F.date_add(day_of(time_column), 1)
@@ -63,7 +69,8 @@ def backfill(
     ensure_table(task(assigned), table, [PARTITION])
     ensure_table(assigned.select(PARTITION), completed)
 
-    pending = sorted(_days(rows, due_on) - _days(spark.table(completed), day_of(PARTITION)))
+    missing = _days(rows, due_on) - _days(spark.table(completed), day_of(PARTITION))
+    pending = sorted(day for day in missing if day <= through)
     for days in batched(pending, days_per_write):
         span = Schedule(datetime.combine(days[-1], time()), (days[-1] - days[0] + DAY) // HOUR)
         chosen = span.window(assigned, time_column).where(due_on.isin(*days))

@@ -1,4 +1,4 @@
-"""Which source columns each written column is computed from, judged from the text of submitted SQL.
+"""Which source columns each written column is computed from, going by the text of submitted SQL.
 
 Scripts are reduced to their different shapes, then taken apart row by row: statements, query
 blocks, branches of a union, select items, column mentions. Mentions of a subquery or common table

@@ -12,7 +12,7 @@ from runledger.functions.times import HOUR, MICROS_PER_SECOND, MICROSECOND, day_
 from runledger.operators.sequences import PRECEDING, Sequences
 
 
-def overlapping_runs(judged_runs: DataFrame) -> DataFrame:
+def overlapping_runs(runs_with_status: DataFrame) -> DataFrame:
     """Runs submitted while others of the same job were active: how many, and when the last of those ended."""
     start, end = F.col("submitted_at"), F.col("finished_at")
     weight = (end > start).cast("int")
@@ -20,7 +20,7 @@ def overlapping_runs(judged_runs: DataFrame) -> DataFrame:
         F.struct(start.alias("at"), weight.alias("change"), end.alias("ends_at")),
         F.struct(end.alias("at"), (-weight).alias("change"), F.lit(None).cast("timestamp_ntz").alias("ends_at")),
     )
-    sweep = judged_runs.where(end.isNotNull()).select(*RUN_KEY, "job_name", F.inline(moments))
+    sweep = runs_with_status.where(end.isNotNull()).select(*RUN_KEY, "job_name", F.inline(moments))
 
     # Among runs submitted together the longest comes first, so the latest end of the others lies
     # before the current row or right after it.
@@ -36,7 +36,7 @@ def overlapping_runs(judged_runs: DataFrame) -> DataFrame:
     )
 
 
-def peak_concurrency(judged_runs: DataFrame) -> DataFrame:
+def peak_concurrency(runs_with_status: DataFrame) -> DataFrame:
     """Per application and day: the most runs active at once, when that was first reached, and the busy time.
 
     Runs are cut at every full hour, so each hour of an application is swept by itself.
@@ -48,7 +48,7 @@ def peak_concurrency(judged_runs: DataFrame) -> DataFrame:
         F.struct(F.least(end, hour + F.lit(HOUR)).alias("at"), F.lit(-1).alias("change")),
     )
     changes = (
-        judged_runs.where(end > start)
+        runs_with_status.where(end > start)
         .withColumn("hour", F.explode(hours))
         .select("application_id", "hour", F.inline(moments))
         .groupBy("application_id", "hour", "at")

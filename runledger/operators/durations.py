@@ -10,11 +10,11 @@ from runledger.operators.sequences import Sequences
 _PERCENTILES = [50, 90, 99]
 
 
-def slowest_runs(judged_runs: DataFrame, n: int = 5) -> DataFrame:
+def slowest_runs(runs_with_status: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` longest finished runs of each application. Each task sends on only its own top ``n``."""
     ranking = Window.partitionBy("application_id").orderBy(F.desc("seconds"), "job_run_id")
     return (
-        judged_runs.where(F.col("finished_at").isNotNull())
+        runs_with_status.where(F.col("finished_at").isNotNull())
         .withColumn("seconds", seconds_between("submitted_at", "finished_at"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= n)
@@ -22,7 +22,7 @@ def slowest_runs(judged_runs: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def duration_percentiles(judged_runs: DataFrame, accuracy: int = 2000) -> DataFrame:
+def duration_percentiles(runs_with_status: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Median and tail durations of successful runs per application and kind.
 
     The figures come from mergeable sketches and are off by at most ``1 / accuracy`` in rank.
@@ -30,7 +30,7 @@ def duration_percentiles(judged_runs: DataFrame, accuracy: int = 2000) -> DataFr
     seconds = seconds_between("submitted_at", "finished_at")
     estimates = F.percentile_approx(seconds, [percent / 100 for percent in _PERCENTILES], accuracy)
     return (
-        judged_runs.where(F.col("status") == SUCCESS)
+        runs_with_status.where(F.col("status") == SUCCESS)
         .groupBy("application_id", "kind")
         .agg(F.count("*").alias("runs"), estimates.alias("estimates"))
         .withColumns({f"p{percent}_seconds": F.col("estimates")[place] for place, percent in enumerate(_PERCENTILES)})
@@ -38,7 +38,9 @@ def duration_percentiles(judged_runs: DataFrame, accuracy: int = 2000) -> DataFr
     )
 
 
-def duration_regressions(judged_runs: DataFrame, recent: int = 10, at_least: int = 5, factor: int = 2) -> DataFrame:
+def duration_regressions(
+    runs_with_status: DataFrame, recent: int = 10, at_least: int = 5, factor: int = 2
+) -> DataFrame:
     """Compare each successful run with the mean of its job's ``recent`` successful runs before it.
 
     Runs with fewer than ``at_least`` predecessors are left out. A run has ``regressed`` if it took more
@@ -53,7 +55,7 @@ def duration_regressions(judged_runs: DataFrame, recent: int = 10, at_least: int
             "earlier_runs": F.count("*").over(frame),
         }
 
-    successes = judged_runs.where(F.col("status") == SUCCESS).select(
+    successes = runs_with_status.where(F.col("status") == SUCCESS).select(
         *RUN_KEY, "job_name", "submitted_at", micros_between("submitted_at", "finished_at").alias("micros")
     )
     micros, total, count = F.col("micros"), F.col("earlier_total"), F.col("earlier_runs")

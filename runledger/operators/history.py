@@ -125,11 +125,11 @@ def risky_daytime_runs(runs: DataFrame, first_hour: int = 8, last_hour: int = 17
     )
 
 
-def daily_health(judged_runs: DataFrame) -> DataFrame:
+def daily_health(runs_with_status: DataFrame) -> DataFrame:
     """Per application and day of submission: runs by outcome, the success rate and successful durations."""
     status = F.col("status")
     seconds = F.when(status == SUCCESS, seconds_between("submitted_at", "finished_at"))
-    return judged_runs.groupBy("application_id", day_of("submitted_at").alias("run_date")).agg(
+    return runs_with_status.groupBy("application_id", day_of("submitted_at").alias("run_date")).agg(
         F.count("*").alias("runs"),
         F.count_distinct("job_name").alias("jobs"),
         F.count_if(status == SUCCESS).alias("succeeded"),
@@ -142,13 +142,13 @@ def daily_health(judged_runs: DataFrame) -> DataFrame:
     )
 
 
-def outcome_cube(judged_runs: DataFrame, applications: DataFrame) -> DataFrame:
+def outcome_cube(runs_with_status: DataFrame, applications: DataFrame) -> DataFrame:
     """Runs and different jobs by runtime release, kind and status, with every subtotal.
 
     ``total_mask`` has a bit for each column that is totalled over: 4, 2 and 1 in that order. Runs are
     counted per job first, so the cube's eightfold expansion applies to jobs, not runs.
     """
-    per_job = judged_runs.groupBy("application_id", "kind", "status", "job_name").agg(F.count("*").alias("runs"))
+    per_job = runs_with_status.groupBy("application_id", "kind", "status", "job_name").agg(F.count("*").alias("runs"))
     dimensions = ["release_label", "kind", "status"]
     return (
         lookup(per_job, _by_application_id(applications), ["application_id"])

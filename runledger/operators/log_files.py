@@ -28,20 +28,20 @@ def decode_driver_logs(objects: DataFrame) -> DataFrame:
     )
 
 
-def failure_diagnostics(judged_runs: DataFrame, objects: DataFrame | None = None) -> DataFrame:
+def failure_diagnostics(runs_with_status: DataFrame, objects: DataFrame | None = None) -> DataFrame:
     """The stderr and stdout of every failed run, in that ``log_order``; ``''`` if missing or unreadable.
 
     The logs are looked up in ``objects``, or else fetched straight from their locations. Either way,
     only those of failed runs are decompressed.
     """
-    wanted = _logs_of_failures(judged_runs)
+    wanted = _logs_of_failures(runs_with_status)
     found = fetch_bodies(wanted) if objects is None else lookup(wanted, objects.select("uri", "body"), ["uri"])
     return _decompressed(found).select(
         *LOG_KEY, "log_order", F.col("uri").alias("log_uri"), F.coalesce("text", F.lit("")).alias("content")
     )
 
 
-def log_availability(judged_runs: DataFrame, objects: DataFrame, archive: DataFrame) -> DataFrame:
+def log_availability(runs_with_status: DataFrame, objects: DataFrame, archive: DataFrame) -> DataFrame:
     """Where each log of each failed run can still be had, which tells why a diagnostic came out empty.
 
     ``availability`` is the first that applies of ``in_store``, ``archived``, ``unreadable`` (in the
@@ -57,7 +57,7 @@ def log_availability(judged_runs: DataFrame, objects: DataFrame, archive: DataFr
         .otherwise("missing")
     )
     return (
-        _decompressed(lookup(_logs_of_failures(judged_runs), stored, ["uri"]))
+        _decompressed(lookup(_logs_of_failures(runs_with_status), stored, ["uri"]))
         .withColumn("readable", F.col("text").isNotNull())
         .join(archived, LOG_KEY, "left")
         .select(*LOG_KEY, F.col("uri").alias("log_uri"), availability.alias("availability"))
@@ -88,9 +88,9 @@ def _decompressed(rows: DataFrame) -> DataFrame:
     return expand_column(rows, "body", gunzip_text, "text", "string")
 
 
-def _logs_of_failures(judged_runs: DataFrame) -> DataFrame:
+def _logs_of_failures(runs_with_status: DataFrame) -> DataFrame:
     return (
-        judged_runs.where(F.col("status") == FAILED)
+        runs_with_status.where(F.col("status") == FAILED)
         .select(*RUN_KEY, "logs_prefix", F.posexplode(F.lit(uris.LOG_TYPES)).alias("place", "log_type"))
         .select(*LOG_KEY, (F.col("place") + 1).alias("log_order"), uris.driver_log_uri("log_type").alias("uri"))
     )

@@ -13,9 +13,9 @@ from runledger.workspace import materialize
 _DAYS_PER_WEEK = 7
 
 
-def failure_streaks(judged_runs: DataFrame) -> DataFrame:
+def failure_streaks(runs_with_status: DataFrame) -> DataFrame:
     """One incident per series of consecutive failures of a job, with the time until its next success."""
-    runs = decided(judged_runs).select(*RUN_KEY, "job_name", "submitted_at", "status", "finished_at")
+    runs = decided(runs_with_status).select(*RUN_KEY, "job_name", "submitted_at", "status", "finished_at")
     spans = Sequences.of_jobs().spans(runs, value="status", at="finished_at")
     return spans.where(F.col("status") == FAILED).select(
         "job_name",
@@ -28,10 +28,10 @@ def failure_streaks(judged_runs: DataFrame) -> DataFrame:
     )
 
 
-def unrecovered_jobs(judged_runs: DataFrame) -> DataFrame:
+def unrecovered_jobs(runs_with_status: DataFrame) -> DataFrame:
     """Jobs with failures that no later success follows, and their failure rate against the fleet's."""
     failed = F.col("failed")
-    runs = decided(judged_runs).select("job_name", "submitted_at", (F.col("status") == FAILED).alias("failed"))
+    runs = decided(runs_with_status).select("job_name", "submitted_at", (F.col("status") == FAILED).alias("failed"))
     runs = materialize(runs, "decided-runs")
     failure_rate = F.count_if(failed) / F.nullifzero(F.count("*"))
     jobs = runs.groupBy("job_name").agg(

@@ -104,9 +104,9 @@ def settings_drift(runs: DataFrame) -> DataFrame:
     )
 
 
-def failure_rate_by_setting(judged_runs: DataFrame) -> DataFrame:
+def failure_rate_by_setting(runs_with_status: DataFrame) -> DataFrame:
     """For each setting and value, the failure rate of the runs that have it and of all other runs."""
-    per_conf = decided(judged_runs).groupBy("spark_conf")
+    per_conf = decided(runs_with_status).groupBy("spark_conf")
     per_conf = per_conf.agg(F.count("*").alias("runs"), F.count_if(F.col("status") == FAILED).alias("failed"))
     per_conf = materialize(per_conf, "runs-per-conf")
     totals = [F.sum("runs").alias("runs"), F.sum("failed").alias("failed")]
@@ -122,14 +122,14 @@ def failure_rate_by_setting(judged_runs: DataFrame) -> DataFrame:
     )
 
 
-def driver_resource_hours(judged_runs: DataFrame) -> DataFrame:
+def driver_resource_hours(runs_with_status: DataFrame) -> DataFrame:
     """Driver core-hours and GiB-hours of finished runs per role and day of submission.
 
     Runs whose driver size is missing or unreadable are counted as ``unsized_runs`` and not charged.
     """
     hours = F.greatest(seconds_between("submitted_at", "finished_at"), F.lit(0.0)) / HOUR.total_seconds()
     per_conf = (
-        judged_runs.where(F.col("finished_at").isNotNull())
+        runs_with_status.where(F.col("finished_at").isNotNull())
         .groupBy("job_role", day_of("submitted_at").alias("run_date"), "spark_conf")
         .agg(F.count("*").alias("runs"), F.sum(hours).alias("hours"))
         .withColumn("settings", assignments())

@@ -43,14 +43,14 @@ def task_rollup(tasks: DataFrame, runs: DataFrame, outcomes: DataFrame) -> DataF
     )
 
 
-def premature_steps(judged_runs: DataFrame) -> DataFrame:
+def premature_steps(runs_with_status: DataFrame) -> DataFrame:
     """Runs of a later step that were submitted although the step before had not succeeded yet.
 
     Such a run may have read incomplete input. ``previous_step`` says what became of that step:
     ``never_submitted``, ``never_succeeded`` or ``succeeded_later``.
     """
-    steps = judged_runs.dropna(subset=STEP_KEY).select(*RUN_KEY, *STEP_KEY, "submitted_at", "status", "finished_at")
-    steps = materialize(steps, "step-runs")
+    steps = runs_with_status.select(*RUN_KEY, *STEP_KEY, "submitted_at", "status", "finished_at")
+    steps = materialize(steps.dropna(subset=STEP_KEY), "step-runs")
     before = steps.groupBy("task_id", (F.col("step_no").cast("long") + 1).alias("place")).agg(
         F.count("*").alias("tries"), F.min(F.when(F.col("status") == SUCCESS, F.col("finished_at"))).alias("ready_at")
     )

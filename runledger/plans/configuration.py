@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.jobs.requests import RequestTable, prepare_requests
 from runledger.operators import properties, requests, settings
-from runledger.plans.inputs import judged_runs
+from runledger.plans.inputs import runs_with_status
 from runledger.sources.tables import read_for_heavy_work, read_table, read_tables
 from runledger.workspace import new_folder
 
@@ -56,12 +56,12 @@ def settings_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_rate_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure rate with and without each setting value."""
-    return settings.failure_rate_by_setting(judged_runs(spark, data_dir))
+    return settings.failure_rate_by_setting(runs_with_status(spark, data_dir))
 
 
 def driver_resource_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver core-hours and memory-hours to charge to each role per day."""
-    return settings.driver_resource_hours(judged_runs(spark, data_dir))
+    return settings.driver_resource_hours(runs_with_status(spark, data_dir))
 
 
 def parse_property_files(spark: SparkSession, data_dir: str) -> DataFrame:

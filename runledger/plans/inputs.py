@@ -11,6 +11,6 @@ def run_endings(spark: SparkSession, data_dir: str) -> DataFrame:
     return finished_runs(read_table(spark, data_dir, "run_polls"))
 
 
-def judged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def runs_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submitted run once, with its outcome if it has one."""
     return with_outcomes(*read_tables(spark, data_dir, "job_runs", "run_polls"))

@@ -6,7 +6,7 @@ from runledger.jobs.log_archive import LogArchive
 from runledger.models.log_clusters import cluster_failures
 from runledger.models.log_templates import assign_templates, learn_templates
 from runledger.operators import log_content, log_files
-from runledger.plans.inputs import judged_runs, run_endings
+from runledger.plans.inputs import runs_with_status, run_endings
 from runledger.sources.files import store
 from runledger.sources.log_tree import read_log_tree
 from runledger.sources.tables import read_for_heavy_work, read_table, read_tables
@@ -23,14 +23,15 @@ def read_driver_logs(
 
 def failure_diagnostics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write a report with the stderr and stdout of every failed run."""
-    report = log_files.failure_diagnostics(judged_runs(spark, data_dir), read_table(spark, data_dir, "log_objects"))
+    objects = read_table(spark, data_dir, "log_objects")
+    report = log_files.failure_diagnostics(runs_with_status(spark, data_dir), objects)
     return store(report, folder or new_folder(spark, "diagnostics"))
 
 
 def failure_log_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each log of a failed run is in the store, archived, damaged or gone."""
     objects, archive = read_tables(spark, data_dir, "log_objects", "driver_logs")
-    return log_files.log_availability(judged_runs(spark, data_dir), objects, archive)
+    return log_files.log_availability(runs_with_status(spark, data_dir), objects, archive)
 
 
 def merge_log_archive(

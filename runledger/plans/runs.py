@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger.jobs.run_status import RunStatusTable
 from runledger.operators import activity, concurrency, durations, history, outcomes, polls, reliability
 from runledger.operators.spread import median_absolute_deviation
-from runledger.plans.inputs import judged_runs, run_endings
+from runledger.plans.inputs import runs_with_status, run_endings
 from runledger.sources.catalog import table_scan, write_table
 from runledger.sources.files import store
 from runledger.sources.tables import read_table, read_tables
@@ -55,12 +55,12 @@ def run_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs by outcome, success rate and durations per application and day."""
-    return history.daily_health(judged_runs(spark, data_dir))
+    return history.daily_health(runs_with_status(spark, data_dir))
 
 
 def outcome_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs and jobs by runtime release, kind and outcome, with all subtotals."""
-    return history.outcome_cube(judged_runs(spark, data_dir), read_table(spark, data_dir, "applications"))
+    return history.outcome_cube(runs_with_status(spark, data_dir), read_table(spark, data_dir, "applications"))
 
 
 def active_job_estimates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -71,27 +71,27 @@ def active_job_estimates(spark: SparkSession, data_dir: str, folder: str | None
 
 def slowest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's five longest finished runs."""
-    return durations.slowest_runs(judged_runs(spark, data_dir))
+    return durations.slowest_runs(runs_with_status(spark, data_dir))
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of successful durations per application and kind."""
-    return durations.duration_percentiles(judged_runs(spark, data_dir))
+    return durations.duration_percentiles(runs_with_status(spark, data_dir))
 
 
 def duration_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each successful run against its job's last ten, flagged if it took more than twice their mean."""
-    return durations.duration_regressions(judged_runs(spark, data_dir))
+    return durations.duration_regressions(runs_with_status(spark, data_dir))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series of consecutive failures per job, with the time to recovery."""
-    return reliability.failure_streaks(judged_runs(spark, data_dir))
+    return reliability.failure_streaks(runs_with_status(spark, data_dir))
 
 
 def unrecovered_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs that have not succeeded since they last failed."""
-    return reliability.unrecovered_jobs(judged_runs(spark, data_dir))
+    return reliability.unrecovered_jobs(runs_with_status(spark, data_dir))
 
 
 def failing_jobs_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +101,12 @@ def failing_jobs_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that started while another run of their job was still active."""
-    return concurrency.overlapping_runs(judged_runs(spark, data_dir))
+    return concurrency.overlapping_runs(runs_with_status(spark, data_dir))
 
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most runs active at once and the busy time, per application and day."""
-    return concurrency.peak_concurrency(judged_runs(spark, data_dir))
+    return concurrency.peak_concurrency(runs_with_status(spark, data_dir))
 
 
 def run_state_spans(spark: SparkSession, data_dir: str) -> DataFrame:

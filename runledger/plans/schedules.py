@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger import samples
 from runledger.jobs.schedules import PARTITION, backfill, load_window
 from runledger.operators import tasks
-from runledger.plans.inputs import judged_runs, run_endings
+from runledger.plans.inputs import runs_with_status, run_endings
 from runledger.sources.catalog import table_scan
 from runledger.sources.files import store
 from runledger.sources.tables import read_table, read_tables
@@ -36,7 +36,7 @@ def task_rollup(spark: SparkSession, data_dir: str, folder: str | None = None) -
 
 def premature_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task steps that were submitted before the step ahead of them had succeeded."""
-    return tasks.premature_steps(judged_runs(spark, data_dir))
+    return tasks.premature_steps(runs_with_status(spark, data_dir))
 
 
 def rerun_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,5 +10,5 @@ SELECT
   avg((status = 'SUCCESS')::INT) AS success_rate,
   avg(seconds) FILTER (status = 'SUCCESS') AS mean_seconds,
   max(seconds) FILTER (status = 'SUCCESS') AS max_seconds
-FROM {{shared/judged_runs}}
+FROM {{shared/runs_with_status}}
 GROUP BY ALL

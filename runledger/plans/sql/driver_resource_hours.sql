@@ -12,7 +12,7 @@ WITH sizes AS (
     cores IS NOT NULL AND memory IS NOT NULL AS sized,
     memory[:-2]::DOUBLE * pow(1024, strpos('kmgt', memory[-1]) - 3) AS gib,
     greatest(seconds, 0) / 3600 AS run_hours
-  FROM {{shared/judged_runs}}
+  FROM {{shared/runs_with_status}}
   JOIN sizes USING (application_id, job_run_id)
   WHERE status IS NOT NULL
 )

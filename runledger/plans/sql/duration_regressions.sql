@@ -6,7 +6,7 @@ SELECT
   last_value(seconds) OVER recent AS previous_seconds,
   avg(seconds) OVER recent AS baseline_seconds,
   micros * count(*) OVER recent > 2 * sum(micros) OVER recent AS regressed
-FROM {{shared/judged_runs}}
+FROM {{shared/runs_with_status}}
 WHERE status = 'SUCCESS'
 WINDOW recent AS (
   PARTITION BY job_name ORDER BY submitted_at, application_id, job_run_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING

@@ -1,6 +1,6 @@
 WITH this_week AS (
   SELECT DISTINCT date_trunc('week', submitted_at)::DATE AS week_start, job_name
-  FROM {{shared/judged_runs}}
+  FROM {{shared/runs_with_status}}
   WHERE status = 'FAILED'
 ), week_before AS (
   SELECT week_start + 7 AS week_start, job_name FROM this_week

@@ -1,4 +1,4 @@
-WITH counted AS (SELECT * FROM {{shared/judged_runs}} WHERE status IN ('SUCCESS', 'FAILED')), per_setting AS (
+WITH counted AS (SELECT * FROM {{shared/runs_with_status}} WHERE status IN ('SUCCESS', 'FAILED')), per_setting AS (
   SELECT key, value, count(*) AS runs, count(*) FILTER (status = 'FAILED') AS failed
   FROM counted
   JOIN {{effective_settings}} USING (application_id, job_run_id)

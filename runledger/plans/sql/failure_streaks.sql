@@ -1,6 +1,6 @@
 WITH numbered AS (
   SELECT *, count(*) FILTER (status = 'SUCCESS') OVER earlier AS successes_before
-  FROM {{shared/judged_runs}}
+  FROM {{shared/runs_with_status}}
   WHERE status IN ('SUCCESS', 'FAILED')
   WINDOW earlier AS (
     PARTITION BY job_name ORDER BY submitted_at, application_id, job_run_id

@@ -1,4 +1,4 @@
-WITH finished AS (SELECT * FROM {{shared/judged_runs}} WHERE status IS NOT NULL)
+WITH finished AS (SELECT * FROM {{shared/runs_with_status}} WHERE status IS NOT NULL)
 SELECT run.application_id, run.job_run_id, run.job_name, count(*) AS others_active, max(other.finished_at) AS clear_at
 FROM finished run
 JOIN finished other

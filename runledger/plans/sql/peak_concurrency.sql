@@ -1,6 +1,6 @@
 WITH daily AS (
   SELECT *, unnest(range(date_trunc('day', submitted_at)::TIMESTAMP, finished_at, INTERVAL 1 DAY)) AS midnight
-  FROM {{shared/judged_runs}}
+  FROM {{shared/runs_with_status}}
   WHERE finished_at > submitted_at
 ), changes AS (
   SELECT application_id, midnight, greatest(submitted_at, midnight) AS moment, 1 AS change FROM daily

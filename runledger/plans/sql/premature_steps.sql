@@ -1,4 +1,4 @@
-WITH runs AS {{shared/judged_runs}}
+WITH runs AS {{shared/runs_with_status}}
 SELECT
   run.application_id, run.job_run_id, run.task_id, run.step_no, run.submitted_at,
   min(ahead.finished_at) FILTER (ahead.status = 'SUCCESS') AS ready_at,

@@ -9,7 +9,7 @@ SELECT
   scope, release_label, workflow, task_name, status,
   if(running_seq > terminal_seq, NULL, date_diff('microsecond', submitted_at, running_at) / 1e6) AS wait_seconds,
   seconds AS total_seconds
-FROM {{shared/judged_runs}}
+FROM {{shared/runs_with_status}}
 LEFT JOIN started USING (application_id, job_run_id)
 LEFT JOIN applications ON id = application_id
 LEFT JOIN task_runs USING (task_id)

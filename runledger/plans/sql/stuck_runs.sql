@@ -12,6 +12,6 @@ SELECT
     WHEN polled_at < present - INTERVAL 60 SECOND THEN 'abandoned'
     ELSE 'still_polled'
   END AS diagnosis
-FROM (SELECT *, (SELECT max(polled_at) FROM run_polls) AS present FROM {{shared/judged_runs}})
+FROM (SELECT *, (SELECT max(polled_at) FROM run_polls) AS present FROM {{shared/runs_with_status}})
 LEFT JOIN last_polls USING (application_id, job_run_id)
 WHERE status IS NULL AND submitted_at < present - INTERVAL 1 HOUR

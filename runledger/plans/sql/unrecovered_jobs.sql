@@ -1,6 +1,6 @@
 WITH counted AS (
   SELECT job_name, submitted_at, status = 'FAILED' AS failed
-  FROM {{shared/judged_runs}}
+  FROM {{shared/runs_with_status}}
   WHERE status IN ('SUCCESS', 'FAILED')
 ), flagged AS (
   SELECT *, failed AND NOT EXISTS (

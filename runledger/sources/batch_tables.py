@@ -59,8 +59,11 @@ class BatchTable:
     cluster_by: str | None = None
 
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Store one batch and return it as stored. Batch numbers must not go down."""
-        if len(earlier := self._live_parts(batch_no)) >= COMPACT_EVERY:
+        """Store one batch and return it as stored. Only the newest batch can be written again."""
+        live = self._live_parts()
+        if live and batch_no < live[0].batch_no:
+            raise ValueError(f"{self.folder} is already at batch {live[0].batch_no}, past batch {batch_no}")
+        if len(earlier := [part for part in live if part.batch_no < batch_no]) >= COMPACT_EVERY:
             folded = self.fold(self._scan(earlier))
             if self.cluster_by:
                 folded = files.clustered(folded, [self.cluster_by]).sortWithinPartitions(self.cluster_by)

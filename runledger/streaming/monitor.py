@@ -1,4 +1,4 @@
-"""What all live jobs share: the file feed, the checkpoint and the per-batch contract."""
+"""What all live jobs share: the file feed, the checkpoint and the handling of batches."""
 
 from abc import ABC, abstractmethod
 from datetime import timedelta

@@ -44,7 +44,7 @@ class SilentRuns(Monitor):
             earlier={"ended_before": (F.max, "terminal")},
             later={"next_chunk": (F.min, F.struct("poll_seq", "polled_at"))},
         )
-        judged = ends.withColumns(
+        swept = ends.withColumns(
             {
                 "silent_from": F.col("polled_at"),
                 "resumed_at": F.coalesce(F.lead("polled_at").over(runs.inside), "next_chunk.polled_at"),
@@ -53,7 +53,7 @@ class SilentRuns(Monitor):
             }
         )
         quiet = F.col("resumed_at").isNull() | self._overdue(F.col("resumed_at"))
-        self._silences.replace(touched, judged.where(quiet & ~F.col("leads_on") & ~F.col("ended")), batch_no)
+        self._silences.replace(touched, swept.where(quiet & ~F.col("leads_on") & ~F.col("ended")), batch_no)
 
     def result(self) -> DataFrame:
         present = self._ends.read().agg(F.max("polled_at")).scalar()

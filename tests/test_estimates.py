@@ -46,7 +46,7 @@ def test_job_sketches_stay_small_and_accurate_for_many_jobs(spark):
 def test_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
     exact = query(
         data_dir,
-        "SELECT application_id, kind, list(seconds ORDER BY seconds) FROM {{shared/judged_runs}} "
+        "SELECT application_id, kind, list(seconds ORDER BY seconds) FROM {{shared/runs_with_status}} "
         "WHERE status = 'SUCCESS' GROUP BY ALL",
     )
     estimated = sorted(runs.duration_percentiles(spark, data_dir).collect())

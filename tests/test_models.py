@@ -28,7 +28,7 @@ def held_out(data_dir, label):
     rows = query(
         data_dir,
         f"""
-        WITH labelled AS (SELECT *, {label} AS label FROM {{{{shared/judged_runs}}}}),
+        WITH labelled AS (SELECT *, {label} AS label FROM {{{{shared/runs_with_status}}}}),
         past AS (FROM labelled WHERE submitted_at < '{CUTOFF}' AND finished_at < '{CUTOFF}')
         SELECT application_id, job_run_id, label,
           coalesce((SELECT avg(label) FROM past WHERE job_name = later.job_name), (SELECT avg(label) FROM past))

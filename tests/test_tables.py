@@ -101,6 +101,7 @@ def test_a_backfill_resumes_with_the_days_not_yet_complete(spark, table):
 
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         backfill(events, "ts", fails_on_the_last_day, table, days_per_write=2)
+    assert backfill(events, "ts", samples.events_by_type, table, through=date(2024, 1, 5)) == []
     assert backfill(events, "ts", samples.events_by_type, table) == [date(2024, 1, 6)]
     assert backfill(events, "ts", samples.events_by_type, table) == []
     expected = [(datetime(2024, 1, 2), 1), (datetime(2024, 1, 3), 2), (datetime(2024, 1, 6), 1)]
@@ -155,6 +156,8 @@ def test_a_keyed_table_upserts_withdraws_and_compacts(spark, tmp_path, monkeypat
     assert_rows(keyed.read(before=2), [("a", 2), ("b", 1), (None, 1)])
     assert {file.split("/")[-2] for file in keyed.read().inputFiles()} == {"snapshot-2.1", "batch-10.1"}
     assert keyed.last_batch() == 10
+    with pytest.raises(ValueError, match="already at batch 10"):
+        upsert(3, ("a", 5))
 
 
 def test_replacing_a_scope_withdraws_only_its_other_rows(spark, tmp_path):
