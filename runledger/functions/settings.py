@@ -68,6 +68,19 @@ def settings_map(assigned: ColumnLike) -> Column:
     return F.map_from_entries(last_per_key(F.transform(texts, lambda text: split_pair(text, "="))))
 
 
+def differing_keys(left: Column, right: Column) -> Column:
+    """The keys that two results of :func:`settings_map` do not agree on.
+
+    Entries are compared as sets of text, since looking up every key in a map takes quadratic time.
+    """
+    ours, theirs = (
+        F.map_values(F.transform_values(side, lambda key, value: F.concat_ws("=", key, value)))
+        for side in (left, right)
+    )
+    unshared = F.concat(F.array_except(ours, theirs), F.array_except(theirs, ours))
+    return F.array_distinct(F.transform(unshared, lambda text: F.substring_index(text, "=", 1)))
+
+
 def listed_entries(value: Column) -> Column:
     """The different non-empty entries of a comma-separated setting, in order; ``[]`` for null."""
     return F.array_distinct(F.array_remove(F.split(F.coalesce(value, F.lit("")), ","), ""))

@@ -14,6 +14,7 @@ from runledger.functions.settings import (
     FORCED_SETTINGS,
     assignments,
     core_count,
+    differing_keys,
     listed_entries,
     memory_gib,
     setting,
@@ -89,7 +90,6 @@ def settings_drift(runs: DataFrame) -> DataFrame:
     )
     edited = paired.where(F.col("follows") & ~F.col("spark_conf").eqNullSafe(F.col("previous_conf")))
     old, new = F.col("old"), F.col("new")
-    all_keys = F.array_union(F.map_keys(old), F.map_keys(new))
 
     def both_values(key: Column) -> Column:
         return F.struct(key.alias("key"), old[key].alias("old_value"), new[key].alias("new_value"))
@@ -98,8 +98,7 @@ def settings_drift(runs: DataFrame) -> DataFrame:
     change = F.when(old_value.isNull(), "added").when(new_value.isNull(), "removed").otherwise("changed")
     return (
         edited.withColumns({"old": settings_map(assignments("previous_conf")), "new": settings_map(assignments())})
-        .select(*RUN_KEY, "job_name", F.inline(F.transform(all_keys, both_values)))
-        .where(~old_value.eqNullSafe(new_value))
+        .select(*RUN_KEY, "job_name", F.inline(F.transform(differing_keys(old, new), both_values)))
         .select(*RUN_KEY, "key", "job_name", old_value, new_value, change.alias("change"))
     )
 
