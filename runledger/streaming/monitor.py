@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from runledger.session import scoped_settings
 from runledger.sources.tables import SCHEMAS
 
 
@@ -28,21 +29,27 @@ class Monitor(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, polls: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the feed at an interval such as ``"1 minute"``, or only until it is used up."""
+    def start(self, polls: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Follow the feed at an interval such as ``"1 minute"``, or only until it is used up.
+
+        Each partition of a job's state writes files in every batch, and their number is fixed at the first
+        start. It is the session's number of shuffle partitions unless ``state_partitions`` is given.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(polls)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
-
-    def catch_up(self, polls: DataFrame) -> None:
+        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with scoped_settings(self.spark, sizing):
+            return (
+                self.prepare(polls)
+                .writeStream.outputMode("update")
+                .foreachBatch(self.apply)
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .trigger(**trigger)
+                .start()
+            )
+
+    def catch_up(self, polls: DataFrame, state_partitions: int | None = None) -> None:
         """Work off what has arrived since the saved progress, then stop."""
-        self.start(polls).awaitTermination()
+        self.start(polls, state_partitions=state_partitions).awaitTermination()
 
     def prepare(self, polls: DataFrame) -> DataFrame:
         """The stream whose batches :meth:`apply` receives."""

@@ -12,6 +12,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from runledger.session import scoped_settings
 from runledger.sources.files import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -63,8 +64,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several uses inside the block. Lost parts are simply recomputed."""
+    # Without this, a small table would be cached in as many parts as there are shuffle partitions.
+    with scoped_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
