@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.states import RUN_KEY
-from runledger.functions.times import HOUR, MICROS_PER_SECOND, MICROSECOND, day_of, floor_time, micros_between
+from runledger.functions.times import MICROS_PER_SECOND, MICROSECOND, MINUTE, day_of, floor_time, micros_between
 from runledger.operators.sequences import PRECEDING, Sequences
 
+_SLOT = 10 * MINUTE
+
 
 def overlapping_runs(runs_with_status: DataFrame) -> DataFrame:
     """Runs submitted while others of the same job were active: how many, and when the last of those ended."""
@@ -39,26 +41,26 @@ def overlapping_runs(runs_with_status: DataFrame) -> DataFrame:
 def peak_concurrency(runs_with_status: DataFrame) -> DataFrame:
     """Per application and day: the most runs active at once, when that was first reached, and the busy time.
 
-    Runs are cut at every full hour, so each hour of an application is swept by itself.
+    Runs are cut into slots of ten minutes, so each slot of an application is swept by itself.
     """
-    start, end, hour = F.col("submitted_at"), F.col("finished_at"), F.col("hour")
-    hours = F.sequence(floor_time(start, HOUR), end - F.lit(MICROSECOND), F.lit(HOUR))
+    start, end, slot = F.col("submitted_at"), F.col("finished_at"), F.col("slot")
+    slots = F.sequence(floor_time(start, _SLOT), end - F.lit(MICROSECOND), F.lit(_SLOT))
     moments = F.array(
-        F.struct(F.greatest(start, hour).alias("at"), F.lit(1).alias("change")),
-        F.struct(F.least(end, hour + F.lit(HOUR)).alias("at"), F.lit(-1).alias("change")),
+        F.struct(F.greatest(start, slot).alias("at"), F.lit(1).alias("change")),
+        F.struct(F.least(end, slot + F.lit(_SLOT)).alias("at"), F.lit(-1).alias("change")),
     )
     changes = (
         runs_with_status.where(end > start)
-        .withColumn("hour", F.explode(hours))
-        .select("application_id", "hour", F.inline(moments))
-        .groupBy("application_id", "hour", "at")
+        .withColumn("slot", F.explode(slots))
+        .select("application_id", "slot", F.inline(moments))
+        .groupBy("application_id", "slot", "at")
         .agg(F.sum("change").alias("change"))
     )
-    sweep = Window.partitionBy("application_id", "hour").orderBy("at")
+    sweep = Window.partitionBy("application_id", "slot").orderBy("at")
     levels = changes.withColumns({"active": F.sum("change").over(sweep), "until": F.lead("at").over(sweep)})
     return (
         levels.where(F.col("active") > 0)
-        .groupBy("application_id", day_of("hour").alias("day"))
+        .groupBy("application_id", day_of("slot").alias("day"))
         .agg(
             F.max("active").alias("peak_runs"),
             F.min_by("at", F.struct(-F.col("active"), "at")).alias("peak_at"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runledger.functions.states import RUN_KEY, SUCCESS
-from runledger.functions.times import MICROS_PER_SECOND, micros_between, seconds_between
+from runledger.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, seconds_between
 from runledger.operators.sequences import Sequences
 
 _PERCENTILES = [50, 90, 99]
@@ -60,7 +60,7 @@ def duration_regressions(
     )
     micros, total, count = F.col("micros"), F.col("earlier_total"), F.col("earlier_runs")
     return (
-        Sequences.of_jobs()
+        Sequences.of_jobs(width=recent * MINUTE)
         .look_back(successes, recent, earlier_runs)
         .where(count >= at_least)
         .select(

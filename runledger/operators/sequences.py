@@ -1,20 +1,21 @@
 """Window functions over sequences that may be too long for one task.
 
 A plain window sorts all rows of a key in one task, which fails when one job or run holds a third
-of the data. Here each sequence is cut into consecutive chunks, such as hours, that are sorted
+of the data. Here each sequence is cut into consecutive chunks, such as minutes, that are sorted
 independently. Only a few rows at the edge of each chunk meet the other chunks of their key. The
 results are exactly those of the plain window, and the input is read once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import ColumnLike
 from runledger.functions.states import RUN_KEY
-from runledger.functions.times import HOUR, floor_time
+from runledger.functions.times import MINUTE, floor_time
 
 Total = tuple[Callable[[ColumnLike], Column], ColumnLike]
 
@@ -41,14 +42,16 @@ class Sequences:
     one_chunk: bool = False
 
     @classmethod
-    def over_time(cls, keys: Sequence[str], time: str, *tie_breakers: ColumnLike) -> "Sequences":
-        """Sequences in time order, cut into hours."""
-        return cls(keys, [time, *tie_breakers], floor_time(time, HOUR))
+    def over_time(
+        cls, keys: Sequence[str], time: str, *tie_breakers: ColumnLike, width: timedelta = MINUTE
+    ) -> "Sequences":
+        """Sequences in time order. Chunks are short, because scheduled work crowds into a few hours of the day."""
+        return cls(keys, [time, *tie_breakers], floor_time(time, width))
 
     @classmethod
-    def of_jobs(cls) -> "Sequences":
+    def of_jobs(cls, width: timedelta = MINUTE) -> "Sequences":
         """Each job's runs in order of submission."""
-        return cls.over_time(["job_name"], "submitted_at", *RUN_KEY)
+        return cls.over_time(["job_name"], "submitted_at", *RUN_KEY, width=width)
 
     @classmethod
     def of_polls(cls, polls: DataFrame | None = None) -> "Sequences":
