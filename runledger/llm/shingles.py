@@ -1,0 +1,43 @@
+"""Hashed word shingles of many texts at once."""
+
+import numpy as np
+
+from runledger.llm import arrays
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
+    """For each text in a buffer, the sorted, distinct 64-bit hashes of its runs of ``width`` words.
+
+    Words are separated by ASCII white space, and only A to Z are lower-cased. A text with fewer words is
+    one shingle, and one without words has none.
+    """
+    words, word_offsets = _word_hashes(data, offsets)
+    firsts, counts = word_offsets[:-1], np.diff(word_offsets)
+    padded = np.concatenate([words, np.zeros(width, np.uint64)])
+    running, whole_texts = np.zeros(len(words), np.uint64), np.zeros(len(counts), np.uint64)
+    for taken in range(1, width + 1):
+        running = running * arrays.GOLDEN + padded[taken - 1 :][: len(words)]
+        whole_texts[counts == taken] = running[firsts[counts == taken]]
+    short = (counts > 0) & (counts < width)
+    running[firsts[short]] = whole_texts[short]
+    shingles = arrays.scramble(running)
+    sizes = np.where(short, 1, np.maximum(counts - width + 1, 0))
+    ordered = (np.sort(shingles[first : first + size]) for first, size in zip(firsts, sizes))
+    return [own[arrays.run_offsets(own)[:-1]] for own in ordered]
+
+
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every whole word, and the texts' offsets into those."""
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = in_word[1:] & in_word[:-1]
+    joined[offsets] = False
+    starts = np.flatnonzero(in_word & ~joined[:-1])
+    sizes = np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
+    lowered = data | ((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(32)
+    chunks_per_word = (sizes + 7) >> 3
+    chunk_offsets, places = arrays.offsets_of(chunks_per_word), arrays.ranges(0, chunks_per_word)
+    chunks = arrays.eight_bytes(lowered)[np.repeat(starts, chunks_per_word) + 8 * places]
+    chunks[chunk_offsets[1:] - 1] <<= (8 * (-sizes & 7)).astype(np.uint64)
+    sums = np.add.reduceat(arrays.scramble(chunks + places.view(np.uint64) * arrays.GOLDEN), chunk_offsets[:-1])
+    return arrays.scramble(sums + sizes.view(np.uint64)), np.searchsorted(starts, offsets)
