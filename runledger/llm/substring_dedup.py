@@ -16,10 +16,14 @@ which keeps near copies in long passages. Common anchors are routes of their own
 anchors are dealt out one by one, and equal passages are merged before every shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +36,7 @@ _SLICE_WINDOWS = 2**15
 _STRETCH_BYTES = 2**12
 _SORT_BYTES = 2**18
 
+_CORPUS_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
 _PASSAGES = "doc_id long, block long, start long, route long, crowded boolean, passage binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -54,10 +59,11 @@ def remove_repeats(
         raise ValueError(f"length must lie between 16 and {_SLICE_WINDOWS}")
     windows = _Windows(length, common, crowded)
     corpus = BlockedCorpus(docs, block_bytes)
+    shards = corpus.blocks
     passages = corpus.with_key_counts(windows.labelled_anchors, length // 6, windows.passages, _PASSAGES)
-    distinct = _earliest_copies(_split_crowded(_earliest_copies(passages), length))
     firsts = (
-        distinct.withColumn("shard", F.pmod(F.xxhash64("route"), corpus.blocks))
+        _earliest_copies(passages)
+        .mapInArrow(lambda batches: windows.deal(batches, shards), f"shard long, passages array<struct<{_PASSAGES}>>")
         .groupBy("shard")
         .applyInArrow(lambda shard: windows.first_occurrences(shard), "block long, start long, end long")
     )
@@ -72,19 +78,6 @@ def _earliest_copies(passages: DataFrame) -> DataFrame:
     return passages.groupBy(content).agg(earliest).select("earliest.*", *content)
 
 
-def _split_crowded(passages: DataFrame, length: int) -> DataFrame:
-    crowded, shift = F.col("crowded"), F.col("shift")
-    shifts = F.sequence(F.lit(0), F.when(crowded, F.length("passage") - length).otherwise(0))
-    window = F.substring("passage", shift + 1, length)
-    return passages.withColumn("shift", F.explode(shifts)).withColumns(
-        {
-            "start": F.col("start") + shift,
-            "route": F.when(crowded, F.xxhash64(window)).otherwise(F.col("route")),
-            "passage": F.when(crowded, window).otherwise(F.col("passage")),
-        }
-    )
-
-
 @dataclass(frozen=True)
 class _Windows:
     """The steps that run inside tasks. A window is named by its start in its block's buffer."""
@@ -122,9 +115,19 @@ class _Windows:
             }
         )
 
-    def first_occurrences(self, shard: pa.Table) -> pa.Table:
+    def deal(self, batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+        """Pack passages into one parcel per shard. Crowded ones go as their distinct windows, each on its own route."""
+        for batch in batches:
+            for passages in chain([batch.filter(pc.invert(batch["crowded"]))], self._distinct_windows(batch)):
+                targets = (arrays.scramble(passages["route"].to_numpy().view(np.uint64)) % shards).astype(np.int64)
+                order = np.argsort(targets)
+                offsets = arrays.run_offsets(targets[order])
+                parcels = pa.ListArray.from_arrays(offsets, passages.take(order).to_struct_array())
+                yield pa.record_batch({"shard": targets[order[offsets[:-1]]], "passages": parcels})
+
+    def first_occurrences(self, parcels: pa.Table) -> pa.Table:
         """The ranges of a shard's windows that no equal window precedes. Sorts a few routes at a time."""
-        shard = shard.sort_by("route")
+        shard = pa.Table.from_struct_array(pc.list_flatten(parcels["passages"])).sort_by("route")
         routes = arrays.run_offsets(shard["route"].to_numpy())
         portions = arrays.portions(arrays.unpack(shard["passage"])[1][routes], _SORT_BYTES)
         return pa.concat_tables(self._firsts(shard[routes[part.start] : routes[part.stop]]) for part in portions)
@@ -148,9 +151,30 @@ class _Windows:
             }
         )
 
+    def _distinct_windows(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        passages = batch.filter(batch["crowded"]).sort_by(_CORPUS_ORDER, null_placement="at_start")
+        data, offsets = arrays.unpack(passages["passage"])
+        all_starts, words = np.flatnonzero(self._whole(offsets)), arrays.eight_bytes(data)
+        for first in range(0, len(all_starts), _SORT_BYTES):
+            starts = all_starts[first : first + _SORT_BYTES]
+            windows = sliding_window_view(data, self.length)[starts].ravel()
+            encoded = arrays.pack(windows, np.arange(len(starts) + 1) * self.length).dictionary_encode()
+            starts = starts[np.unique(encoded.indices, return_index=True)[1]]
+            rows = np.searchsorted(offsets, starts, "right") - 1
+            yield pa.record_batch(
+                {
+                    "doc_id": passages["doc_id"].take(rows),
+                    "block": passages["block"].take(rows),
+                    "start": passages["start"].to_numpy()[rows] + starts - offsets[rows],
+                    "route": _hashes(words, starts, self.length).view(np.int64),
+                    "crowded": passages["crowded"].take(rows),
+                    "passage": encoded.dictionary,
+                }
+            )
+
     def _firsts(self, passages: pa.Table) -> pa.Table:
         # In this order, the earlier of two windows in the corpus is also the earlier in the buffer.
-        passages = passages.sort_by([("doc_id", "ascending"), ("start", "ascending")], null_placement="at_start")
+        passages = passages.sort_by(_CORPUS_ORDER, null_placement="at_start")
         data, offsets = arrays.unpack(passages["passage"])
         suffixes = suffix_array(data)
         suffixes = np.compress(self._whole(offsets)[suffixes], suffixes)
@@ -183,13 +207,18 @@ class _Windows:
         runs = arrays.run_offsets(picks)
         whole = picks[runs[:-1]] >= 0
         starts, ends = runs[:-1][whole], runs[1:][whole]
-        places, last_word = picks[starts].astype(np.int64), self.length - choices + 1 - 8
-        anchors = np.zeros(len(starts), np.uint64)
-        for shift in (*range(0, last_word, 8), last_word):
-            anchors = arrays.scramble(anchors + words[shift:][places])
+        anchors = _hashes(words, picks[starts].astype(np.int64), self.length - choices + 1)
         return starts, ends, np.searchsorted(block.offsets, starts, "right") - 1, anchors
 
 
+def _hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each start."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for shift in (*range(0, length - 8, 8), length - 8):
+        hashes = arrays.scramble(hashes + words[shift:][starts])
+    return hashes
+
+
 def _least_grams(words: np.ndarray, grams: int) -> np.ndarray:
     """For each run of ``grams`` positions, out of at most 65,536, the leftmost one with the least hash."""
     hashes = (words << np.uint64(64 - 8 * _GRAM_BYTES)) * arrays.GOLDEN >> np.uint64(48)
