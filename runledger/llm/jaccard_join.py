@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from runledger.llm.arrays import offsets_of
 from runledger.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, KeyCounts
 from runledger.llm.components import FINDINGS, Findings, with_classes
-from runledger.llm.shingles import shingle_sets
+from runledger.llm.words import Words
 from runledger.llm.working_tables import settle
-from runledger.operators.joins import lookup
+from runledger.operators.joins import broadcast_if_few, lookup
 
 _BYTES_PER_WORD = 6
 # A member counts as this many tokens at least, which bounds a group's members as well as its tokens.
@@ -42,7 +42,7 @@ def jaccard_classes(
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Gives one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable by
-    links) and ``n_links`` (the other rows linked directly). See :func:`shingle_sets` for what a shingle is;
+    links) and ``n_links`` (the other rows linked directly). See :class:`Words` for what a shingle is;
     shingles are compared by 64-bit hashes.
 
     Null and blank texts link with nothing, and neither do rows with a null id, whose component is null.
@@ -68,6 +68,22 @@ def jaccard_classes(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """Keep one row of each class of :func:`jaccard_classes`, that of the least id, with all its columns.
+
+    Rows that link with nothing all stay. Of several rows with that id, the one with the least text stays.
+    """
+    classes = jaccard_classes(docs, width, percent).where(F.col("n_links") > 0)
+    leads = F.bool_and(F.col("doc_id") == F.col("component_id"))
+    linked = classes.groupBy("doc_id").agg(F.when(leads, F.count("*")).otherwise(0).alias("leading_rows"))
+    exceptions = settle(linked.where(F.col("leading_rows") != 1), "near-duplicates")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    single = rows.join(broadcast_if_few(exceptions), "doc_id", "left_anti")
+    repeated = rows.join(broadcast_if_few(exceptions.where(F.col("leading_rows") > 1)), "doc_id", "left_semi")
+    chosen = repeated.groupBy("doc_id").agg(F.min_by("row", "text").alias("row"))
+    return single.select("row.*").union(chosen.select("row.*"))
+
+
 def _token_group_matrix(sets: DataFrame, group_tokens: int) -> DataFrame:
     """One row per group: its members, the union of their tokens, and the union of their rarest ones."""
     load = F.sum(F.greatest("n_shingles", F.lit(_LEAST_LOAD)))
@@ -129,11 +145,11 @@ class _Join:
 
     def tokens(self, block: Block) -> tuple[np.ndarray, None]:
         """Every document's distinct shingles, so that their counts are document frequencies."""
-        return np.concatenate(shingle_sets(block.data, block.offsets, self.width)), None
+        return np.concatenate(Words(block.data, block.offsets).shingle_sets(self.width)), None
 
     def describe_sets(self, block: Block, known: KeyCounts) -> pa.Table:
         """The size of every set, and the details of those that share enough with the corpus to link at all."""
-        sets = shingle_sets(block.data, block.offsets, self.width)
+        sets = Words(block.data, block.offsets).shingle_sets(self.width)
         sizes = np.array([len(tokens) for tokens in sets])
         frequencies = np.split(known.look_up(np.concatenate(sets))[0], offsets_of(sizes)[1:-1])
         details = map(self._details, block.doc_ids.is_valid().to_pylist(), sets, frequencies)
