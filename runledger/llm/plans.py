@@ -1,18 +1,105 @@
-"""The corpus operators applied to the tables of a data folder. Each is a function of ``(spark, data_dir)``."""
+"""The corpus operators applied to the tables of a data folder. Each is a function of ``(spark, data_dir)``.
 
-from pyspark.sql import DataFrame, SparkSession
+Those that tokenise also take the folder of tokenizer files, which defaults to ``TOKENIZER_DIR``.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.llm.embedding_dedup import embedding_classes
+from runledger.llm.encoding import Encoder, tokenizer_file
 from runledger.llm.jaccard_join import jaccard_classes
+from runledger.llm.mixing import cyclic_weights, plan_mix
+from runledger.llm.packing import pack_pieces
+from runledger.llm.pii.patterns import BASE_KINDS
+from runledger.llm.pii.redaction import fit_pii, redact
 from runledger.llm.substring_dedup import remove_repeats
+from runledger.llm.token_counts import COUNTS, PieceCounter, count_tokens
+from runledger.llm.toxicity import fit_toxicity, score_toxicity
 from runledger.sources.tables import read_table
 
+TOKENIZER = "byte_bpe_50k.json"
+WORD_PIECES = "piece_bpe_32k.model"
+SOURCE_WEIGHTS = (5, 2, 1)
+
+# What near_duplicate_documents returns, stated for DuckDB with all pairs. The tests hold the Spark code to it.
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE
+words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS w
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+    FROM words WHERE len(w) > 0
+),
+sizes AS (SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM (FROM shingles JOIN sizes USING (doc_id)) a
+    JOIN (FROM shingles JOIN sizes USING (doc_id)) b ON a.s = b.s AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))
+),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON links.one = reached.other
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, n
+"""
+
+
+def is_held_out() -> Column:
+    """True for the third of the documents whose labels are kept from training, to measure accuracy on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's words, word pieces and unknown words under a vocabulary of 32,000 pieces."""
+    counter = PieceCounter.from_file(tokenizer_file(WORD_PIECES, tokenizer_dir))
+    return count_tokens(read_table(spark, data_dir, "documents"), counter).select("doc_id", *COUNTS)
+
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies: five-word shingles, and a Jaccard similarity of 0.75 or more."""
     return jaccard_classes(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's class of near copies within its label: a cosine of 0.93 or more."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data as ``kind:start:end``, with counts and a digest of the base ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span.base)
+    return redact(docs, fit_pii(docs)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 bytes or more of earlier text, with a digest of what remains."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
@@ -22,3 +109,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document gives to a mix of 1.5 times the corpus, with at most two epochs per source."""
+    docs = read_table(spark, data_dir, "documents")
+    return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).report()
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = pack_pieces(read_table(spark, data_dir, "documents"), Encoder(tokenizer_file(TOKENIZER, tokenizer_dir)))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 
 from runledger.llm.components import connected_components
-from runledger.llm.jaccard_join import jaccard_classes
-from tests.compare import assert_rows
+from runledger.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from runledger.llm.plans import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_documents
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.llm.graphs import least_reachable
 
@@ -37,7 +38,11 @@ def similar_rows():
 
 @pytest.mark.parametrize(
     ("similarity", "layout"),
-    [({}, {}), ({}, {"group_tokens": 2000, "block_bytes": 9000}), ({"width": 2, "percent": 90}, {"group_tokens": 9000})],
+    [
+        ({}, {}),
+        ({}, {"group_tokens": 2000, "block_bytes": 9000}),
+        ({"width": 2, "percent": 90}, {"group_tokens": 9000}),
+    ],
     ids=str,
 )
 def test_equals_brute_force_however_the_work_is_split(spark, similarity, layout):
@@ -51,6 +56,19 @@ def test_threshold_null_ids_and_repeated_rows(spark):
     assert_rows(jaccard_classes(documents(spark, rows)), expected)
 
 
+def test_typical_documents_match_the_statement(spark, typical_dir):
+    assert_matches_sql(near_duplicate_documents(spark, typical_dir), NEAR_DUPLICATE_CLASSES_SQL, typical_dir)
+
+
+def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+    text = prose(1, 200)
+    staying = [(1, text), (3, "x"), (4, None), (5, None), (None, text), (6, "alone")]
+    docs = documents(spark, [*staying, (2, edited(text, 0, 1)), (3, "x"), (7, "X"), (7, "X")])
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.select("doc_id", "text"), staying)
+
+
 def test_no_documents(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
 
