@@ -95,7 +95,7 @@ def test_very_long_texts_do_not_overflow_the_stack(spark, tmp_path):
     plans = all_plans()
     assert plans["split_sql_statements"](spark, folder).first().statement == sql
     assert plans["sql_fingerprints"](spark, folder).first().fingerprint.endswith("-?, -?)")
-    assert plans["column_lineage"](spark, folder).first()[:4] == ("a.b", "x", "a.c", "x")
+    assert plans["table_lineage_edges"](spark, folder).first()[:2] == ("a.c", "a.b")
     assert plans["effective_settings"](spark, folder).where("key = 'key'").first().value == "ab c" * 30_000
 
 
