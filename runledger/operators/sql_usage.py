@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions import sql_text
-from runledger.functions.states import RUN_KEY
+from runledger.functions.states import RUN_KEY, SUCCESS
 from runledger.operators.graphs import shortest_paths
+from runledger.operators.sequences import Sequences
 
 _LINK = ["source_table", "target_table"]
+_GOOD_END, _READ, _LOAD = range(3)
 
 
 def statements(runs: DataFrame, splitter: str) -> DataFrame:
@@ -86,6 +88,49 @@ def downstream_tables(runs: DataFrame) -> DataFrame:
     )
 
 
+def stale_inputs(runs_with_status: DataFrame) -> DataFrame:
+    """Each table that a successful run read although its latest load had not succeeded when the run was submitted.
+
+    A run loads the tables it writes, and reads the others it names. The latest load is the last one submitted
+    strictly before the reader. ``load_status`` is its outcome by then, or ``UNFINISHED``, and ``last_good_at``
+    the latest successful end of any load by then. Loads and reads of a table are swept as one timeline, so a
+    much-used table pairs nothing with everything.
+    """
+    succeeded, loads = F.col("status") == SUCCESS, F.col("loads")
+    targets = sql_text.tables_written("sql_text")
+    uses = (
+        _with_sql(runs_with_status)
+        .withColumns({"targets": targets, "tables": F.array_union(sql_text.tables_read("sql_text"), targets)})
+        .select(*RUN_KEY, "submitted_at", "status", "finished_at", "targets", F.explode_outer("tables").alias("table"))
+        .withColumn("loads", F.array_contains("targets", F.col("table")))
+    )
+    # At the same instant, a load's end comes before a read, and a load's submission after it.
+    moments = {
+        _GOOD_END: F.when(loads & succeeded, F.col("finished_at")),
+        _READ: F.when(~loads & succeeded, F.col("submitted_at")),
+        _LOAD: F.when(loads, F.col("submitted_at")),
+    }
+    event = F.col("event")
+    events = uses.select("*", F.posexplode(F.array(*moments.values())).alias("event", "at")).dropna(subset="at")
+    latest = {
+        "load": F.when(event == _LOAD, F.struct("submitted_at", *RUN_KEY, "status", "finished_at")),
+        "last_good_at": F.when(event == _GOOD_END, F.col("at")),
+    }
+    tables = Sequences.over_time(["table"], "at", "event", *RUN_KEY)
+    swept = tables.carry(events, {name: (F.max, value) for name, value in latest.items()}).withColumns(
+        {name: F.greatest(name, F.max(value).over(tables.inside)) for name, value in latest.items()}
+    )
+    load_status = F.when(F.col("load.finished_at") <= F.col("at"), F.col("load.status")).otherwise("UNFINISHED")
+    return swept.where((event == _READ) & F.isnotnull("load") & (load_status != SUCCESS)).select(
+        *RUN_KEY,
+        F.col("table").alias("source_table"),
+        F.col("load.application_id").alias("load_application_id"),
+        F.col("load.job_run_id").alias("load_run_id"),
+        load_status.alias("load_status"),
+        "last_good_at",
+    )
+
+
 def _with_sql(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("sql_text").isNotNull())
 

@@ -1,21 +1,12 @@
-WITH tokens AS (
-  SELECT application_id, job_run_id, lower(unnest(found)) AS token, generate_subscripts(found, 1) AS place
-  FROM (SELECT *, regexp_extract_all(sql_text, '[\w.]+') AS found FROM {{shared/runs}})
-), qualified AS (
-  SELECT *, lag(token) OVER run AS one_before, lag(token, 2) OVER run || ' ' || one_before AS two_before
-  FROM tokens
-  WINDOW run AS (PARTITION BY application_id, job_run_id ORDER BY place)
-  QUALIFY contains(token, '.')
-), sources AS (
-  SELECT DISTINCT application_id, job_run_id, token AS source_table FROM qualified WHERE one_before IN ('from', 'join')
-), targets AS (
-  SELECT DISTINCT application_id, job_run_id, token AS target_table
-  FROM qualified
-  WHERE one_before = 'into' OR two_before IN ('overwrite table', 'create table', 'not exists')
-)
-SELECT source_table, target_table, count(*) AS runs, count(DISTINCT job_name) AS jobs, max(submitted_at) AS last_submitted_at
-FROM sources
-JOIN targets USING (application_id, job_run_id)
+WITH named AS {{shared/named_tables}}
+SELECT
+  sources.table_name AS source_table,
+  targets.table_name AS target_table,
+  count(*) AS runs,
+  count(DISTINCT job_name) AS jobs,
+  max(submitted_at) AS last_submitted_at
+FROM named AS sources
+JOIN named AS targets USING (application_id, job_run_id)
 JOIN {{shared/runs}} USING (application_id, job_run_id)
-WHERE source_table <> target_table
+WHERE sources.is_source AND targets.is_target AND source_table <> target_table
 GROUP BY ALL

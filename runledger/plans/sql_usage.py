@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.functions.registry import FINGERPRINT, STATEMENTS, UserFunction, register_functions
 from runledger.operators import sql_usage
-from runledger.operators.column_lineage import column_lineage as trace_columns
+from runledger.plans.inputs import runs_with_status
 from runledger.sources.tables import read_table
 
 
@@ -35,6 +35,6 @@ def downstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_usage.downstream_tables(read_table(spark, data_dir, "job_runs"))
 
 
-def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source columns behind every column that submitted SQL writes."""
-    return trace_columns(read_table(spark, data_dir, "job_runs"))
+def stale_input_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful runs that read a table whose latest load had not succeeded, and whose results may need redoing."""
+    return sql_usage.stale_inputs(runs_with_status(spark, data_dir))
