@@ -28,7 +28,7 @@ def state_spans(polls: DataFrame) -> DataFrame:
     """
     alike = stretches(polls.where(F.col("state") != ""), by=["state"])
     up_to_outcome = F.when(is_terminal(), 1).otherwise(F.col("polls"))
-    spans = Sequences.of_polls(polls).spans(alike, "state", at="polled_at", weight=up_to_outcome, until=is_terminal())
+    spans = Sequences.of_polls().spans(alike, "state", at="polled_at", weight=up_to_outcome, until=is_terminal())
     return spans.select(
         *RUN_KEY,
         F.col("span_no").cast("int"),

@@ -35,7 +35,7 @@ def rows(spark, items):
 @pytest.fixture(params=[1, 25, 1000])
 def sequences(spark, request):
     width = request.param
-    return Sequences(["key"], ["place"], F.floor((F.col("place") + 100) / width), one_chunk=width >= 300)
+    return Sequences(["key"], ["place"], F.floor((F.col("place") + 100) / width))
 
 
 def test_looking_back(rows, sequences):
