@@ -40,16 +40,6 @@ def epoch_micros(time: ColumnLike) -> Column:
     return micros_between(instant(_EPOCH), time)
 
 
-def as_zoned(time: ColumnLike) -> Column:
-    """A UTC time as a ``TIMESTAMP``, which watermarks require."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
-def as_zoneless(time: ColumnLike) -> Column:
-    """The reverse of :func:`as_zoned`."""
-    return instant(_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(time)
-
-
 def floor_time(time: ColumnLike, width: timedelta) -> Column:
     """The start of the slice of length ``width`` that holds ``time``."""
     return column(time) - F.lit(MICROSECOND) * F.pmod(epoch_micros(time), F.lit(width // MICROSECOND))

@@ -1,127 +1,172 @@
 """Parquet tables that jobs add to one numbered batch at a time.
 
-Each attempt at a batch has its own folder and counts only once its marker file is there. A stop
-midway therefore leaves the table as it was, and writing a batch again supersedes it instead of
-doubling it. A write costs as much as its batch, however large the table is, and deletes nothing.
+Every attempt at a batch writes a new folder, a *part*, and then a manifest of the parts that make up the
+table from there on. A stop midway therefore leaves the table as it was, and writing a batch again
+supersedes it instead of doubling it.
 
-Every :data:`COMPACT_EVERY` batches the table is also folded into a snapshot, so that a read never
-opens more folders than that. Folders older than the last two snapshots are no longer read and may
-be removed.
+Nothing here grows with the table's age. Whenever :data:`MERGE_EVERY` parts of one tier have gathered they are
+merged into one of the next, so a row is rewritten, and a read opens parts, only logarithmically often. A table
+``by_day`` keeps each date of a part in a folder of its own, and a read can name the dates it needs. Parts are filed
+in spans of batches, of which only the newest is listed.
+
+A table object removes the superseded parts that it wrote itself, :data:`KEEP_BATCHES` batches later, so that
+readers have time to finish. It never touches those of an earlier process; :meth:`BatchTable.unused` names them.
 """
 
+import json
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import uuid
+from collections import deque
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from runledger.operators.joins import broadcast_if_few, lookup
 from runledger.sources import files
 
-COMPACT_EVERY = 32
+MERGE_EVERY = 8
+KEEP_BATCHES = 60
 
-_BULK_SHARE = 0.8
+_DAY = "day"
+_SPAN = 1000
 _BATCH = "batch_no"
 _WITHDRAWN = "withdrawn"
-_MARKER = "_COMPLETE"
+_DAY_FOLDER = "of_day"
+_MANIFEST, _MARKER = "_MANIFEST", "_COMPLETE"
 
 
 class _Part(NamedTuple):
-    """One folder of a table. A later part sorts after an earlier one."""
+    """One folder of a table, with the dates it holds if the table is kept by day."""
+
+    name: str
+    tier: int
+    days: list[str]
 
-    batch_no: int
-    kind: str
-    attempt: int
 
-    @classmethod
-    def parse(cls, name: str) -> "_Part | None":
-        match = re.fullmatch(r"(batch|snapshot)-(\d+)\.(\d+)", name)
-        return match and cls(int(match[2]), match[1], int(match[3]))
+class _Version(NamedTuple):
+    """The table after one batch. Its parts are listed oldest first."""
 
-    def __str__(self) -> str:
-        return f"{self.kind}-{self.batch_no}.{self.attempt}"
+    batch_no: int | None
+    parts: list[_Part]
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """A table whose batches accumulate.
 
-    ``fold`` merges rows of several batches into fewer rows of the same meaning; it is applied on
-    compaction. Snapshots are sorted by ``cluster_by``, so that filters on it can skip files.
+    ``fold`` merges rows of several batches into fewer rows of the same meaning. With ``by_day``, the
+    schema has a column ``day`` that is never null.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     fold: Callable[[DataFrame], DataFrame]
-    cluster_by: str | None = None
-
-    def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Store one batch and return it as stored. Only the newest batch can be written again."""
-        live = self._live_parts()
-        if live and batch_no < live[0].batch_no:
-            raise ValueError(f"{self.folder} is already at batch {live[0].batch_no}, past batch {batch_no}")
-        if len(earlier := [part for part in live if part.batch_no < batch_no]) >= COMPACT_EVERY:
-            folded = self.fold(self._scan(earlier))
-            if self.cluster_by:
-                folded = files.clustered(folded, [self.cluster_by]).sortWithinPartitions(self.cluster_by)
-            self._commit(folded, earlier[0].batch_no, "snapshot")
-        return self._commit(rows, batch_no, "batch")
-
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self._scan(self._live_parts())
-
-    def read_layers(self, before: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """The batches numbered below ``before`` as the oldest folder, if that dwarfs the others, and the rest."""
-        parts = self._live_parts(before)
-        sizes = [files.total_bytes(self.spark, f"{self.folder}/{part}") for part in parts]
-        cut = len(parts) - 1 if sum(sizes[-1:]) > _BULK_SHARE * sum(sizes) else len(parts)
-        return self._scan(parts[cut:]), self._scan(parts[:cut])
+    by_day: bool = False
+    _written: set[str] = field(default_factory=set, init=False)
+    _recently_used: deque[set[str]] = field(default_factory=lambda: deque(maxlen=KEEP_BATCHES), init=False)
 
-    def last_batch(self) -> int | None:
-        """The number of the newest complete batch."""
-        return next((part.batch_no for part in self._live_parts()), None)
+    def write(self, rows: DataFrame, batch_no: int, alone: bool = False) -> DataFrame:
+        """Store one batch and return it as stored. Only the newest batch can be written again.
 
-    def _commit(self, rows: DataFrame, batch_no: int, kind: str) -> DataFrame:
-        attempts = [part.attempt for part in self._parts() if (part.batch_no, part.kind) == (batch_no, kind)]
-        part = _Part(batch_no, kind, max(attempts, default=0) + 1)
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.folder}/{part}")
-        files.write_text(self.spark, f"{self.folder}/{part}/{_MARKER}")
+        With ``alone``, the batch takes the place of all earlier ones.
+        """
+        if batch_no < (newest := self.last_batch() or 0):
+            raise ValueError(f"{self.folder} is already at batch {newest}, past batch {batch_no}")
+        earlier = self._version(before=batch_no).parts
+        parts = [] if alone else self._merged(earlier, batch_no)
+        tried = [attempt for number, attempt in self._attempts(batch_no // _SPAN) if number == batch_no]
+        part = self._store(rows, _batch_name(batch_no, max(tried, default=0) + 1), tier=0)
+        files.write_text(self.spark, f"{self.folder}/{part.name}/{_MANIFEST}", json.dumps([*parts, part]))
+        files.write_text(self.spark, f"{self.folder}/{part.name}/{_MARKER}")
+        self._tidy({used.name for used in (*earlier, *parts, part)})
         return self._scan([part])
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
+    def read(self, before: int | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of all complete batches, or of those numbered below ``before``, optionally only on ``days``."""
+        return self._scan(self._version(before).parts, days)
+
+    def days(self, last_batch_only: bool = False) -> set[date]:
+        """The dates that have rows. No data is read."""
+        parts = self._version().parts
+        return {date.fromisoformat(day) for part in (parts[-1:] if last_batch_only else parts) for day in part.days}
+
+    def last_batch(self) -> int | None:
+        """The number of the newest complete batch."""
+        return self._version().batch_no
+
+    def unused(self) -> list[str]:
+        """The folders that neither the table nor a repeat of its last batch needs. Ask while no job is writing."""
+        newest = self._version()
+        used = {part.name for part in (*newest.parts, *self._version(newest.batch_no).parts)}
+        names = (f"{span}/{name}" for span in self._spans() for name in self._names(span))
+        return sorted(f"{self.folder}/{name}" for name in names if name not in used)
+
+    def _merged(self, parts: list[_Part], batch_no: int) -> list[_Part]:
+        while len(gathered := parts[-MERGE_EVERY:]) == MERGE_EVERY and gathered[0].tier == gathered[-1].tier:
+            name = f"{batch_no // _SPAN}/merged-{uuid.uuid4().hex}"
+            parts = [*parts[:-MERGE_EVERY], self._store(self.fold(self._scan(gathered)), name, gathered[0].tier + 1)]
+        return parts
+
+    def _store(self, rows: DataFrame, name: str, tier: int) -> _Part:
+        rows, layout = rows.to(StructType.fromDDL(self.schema)), [_DAY_FOLDER] if self.by_day else []
+        if self.by_day:
+            rows = rows.withColumn(_DAY_FOLDER, F.col(_DAY))
+        files.clustered(rows, layout).write.parquet(f"{self.folder}/{name}", partitionBy=layout)
+        self._written.add(name)
+        folders = files.list_names(self.spark, f"{self.folder}/{name}") if self.by_day else []
+        return _Part(name, tier, [folder.partition("=")[2] for folder in folders if folder.startswith(_DAY_FOLDER)])
+
+    def _tidy(self, used: set[str]) -> None:
+        self._recently_used.append(used)
+        for name in self._written.difference(*self._recently_used):
+            files.remove(self.spark, f"{self.folder}/{name}")
+            self._written.remove(name)
+
+    def _scan(self, parts: Sequence[_Part], days: Collection[date] | None = None) -> DataFrame:
+        names = [part.name for part in parts]
+        if self.by_day:
+            held = ((part.name, day) for part in parts for day in map(date.fromisoformat, part.days))
+            names = [f"{name}/{_DAY_FOLDER}={day}" for name, day in held if days is None or day in days]
+        if not names:
             return files.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{part}" for part in parts])
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{name}" for name in names])
 
-    def _parts(self) -> list[_Part]:
-        return sorted(filter(None, map(_Part.parse, files.list_names(self.spark, self.folder))), reverse=True)
+    def _version(self, before: int | None = None) -> _Version:
+        """The last complete attempt at the newest batch."""
+        for batch_no, attempt in (found for span in self._spans() for found in self._attempts(span)):
+            part = f"{self.folder}/{_batch_name(batch_no, attempt)}"
+            if (before is None or batch_no < before) and files.exists(self.spark, f"{part}/{_MARKER}"):
+                manifest = json.loads(files.read_text(self.spark, f"{part}/{_MANIFEST}"))
+                return _Version(batch_no, [_Part(*entry) for entry in manifest])
+        return _Version(None, [])
 
-    def _live_parts(self, before: int | None = None) -> list[_Part]:
-        """The last complete attempt at each batch, newest first, back to the latest snapshot."""
-        live = []
-        for part in self._parts():
-            wanted = before is None or part.batch_no < before
-            if wanted and files.exists(self.spark, f"{self.folder}/{part}/{_MARKER}"):
-                live.append(part)
-                before = part.batch_no
-                if part.kind == "snapshot":
-                    break
-        return live
+    def _spans(self) -> list[int]:
+        return sorted(map(int, filter(str.isdigit, files.list_names(self.spark, self.folder))), reverse=True)
+
+    def _names(self, span: int) -> list[str]:
+        return files.list_names(self.spark, f"{self.folder}/{span}")
+
+    def _attempts(self, span: int) -> list[tuple[int, int]]:
+        matches = filter(None, (re.fullmatch(r"batch-(\d+)\.(\d+)", name) for name in self._names(span)))
+        return sorted(((int(match[1]), int(match[2])) for match in matches), reverse=True)
 
 
 class KeyedTable:
-    """A table with one row per key, where a later batch replaces or withdraws rows of earlier ones."""
+    """A table with one row per key, where a later batch replaces or withdraws rows of earlier ones.
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], cluster_by: str | None = None
-    ) -> None:
+    If ``day`` is part of the key, the table is kept by day.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
         self._key = list(key)
         versioned = f"{schema}, {_BATCH} bigint, {_WITHDRAWN} boolean"
-        self._batches = BatchTable(spark, folder, versioned, self._current, cluster_by)
+        self.batches = BatchTable(spark, folder, versioned, self._newest, by_day=_DAY in key)
 
     def upsert(self, rows: DataFrame, batch_no: int, keep: Column | bool = True) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored.
@@ -129,31 +174,45 @@ class KeyedTable:
         A row for which ``keep`` is not true withdraws its key from the table instead.
         """
         versions = rows.withColumns({_BATCH: F.lit(batch_no), _WITHDRAWN: ~F.lit(keep).eqNullSafe(True)})
-        return self._batches.write(versions, batch_no).drop(_BATCH, _WITHDRAWN)
+        return self.batches.write(versions, batch_no).drop(_BATCH, _WITHDRAWN)
 
-    def replace(self, scope: DataFrame, rows: DataFrame, batch_no: int) -> None:
-        """Upsert ``rows`` and withdraw all other rows that match ``scope``, a table of some of the key columns."""
-        stale = self.read(before=batch_no).join(scope, scope.columns, "left_semi").select(self._key)
-        both = rows.withColumn("fresh", F.lit(True)).unionByName(stale, allowMissingColumns=True)
+    def replace(self, stale: DataFrame, rows: DataFrame, batch_no: int) -> None:
+        """Upsert ``rows``, and withdraw those keys of ``stale`` that are not among them."""
+        both = rows.withColumn("fresh", F.lit(True)).unionByName(stale.select(self._key), allowMissingColumns=True)
         self.upsert(self._first_per_key(both, F.desc_nulls_last("fresh")), batch_no, keep=F.col("fresh"))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a batch. Filters on key columns reach the scan.
+        """The current rows, or those before a batch.
 
-        A large snapshot is not shuffled as long as the changes since are small enough to broadcast.
+        Which keys have several versions is worked out on keys alone. As long as those are few, no row is shuffled.
         """
-        bulk, rest = self._batches.read_layers(before)
-        unchanged = bulk.join(rest, [bulk[name].eqNullSafe(rest[name]) for name in self._key], "left_anti")
-        return unchanged.where(~F.col(_WITHDRAWN)).unionByName(self._current(rest)).drop(_BATCH, _WITHDRAWN)
+        versions = self.batches.read(before)
+        key = F.struct(*self._key)
+        latest = versions.groupBy(self._key).agg(F.max(_BATCH).alias("_latest"), F.count("*").alias("_versions"))
+        rewritten = broadcast_if_few(latest.where(F.col("_versions") > 1).select(key.alias("_key"), "_latest"))
+        outdated = (key == F.col("_key")) & (F.col(_BATCH) < F.col("_latest"))
+        return _standing(versions.join(rewritten, outdated, "left_anti"))
+
+    def read_matching(self, scope: DataFrame, days: Collection[date], before: int | None = None) -> DataFrame:
+        """The current rows of these ``days`` that match ``scope``, a table of some of the key columns."""
+        return _standing(self._newest(lookup(self.batches.read(before, days), scope, scope.columns, "left_semi")))
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch."""
-        return self._batches.last_batch()
+        return self.batches.last_batch()
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        return self._first_per_key(versions, F.desc(_BATCH)).where(~F.col(_WITHDRAWN))
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return self._first_per_key(versions, F.desc(_BATCH))
 
     def _first_per_key(self, versions: DataFrame, order: Column) -> DataFrame:
-        # A key has at most one row in each live folder, so no partition of this window can be large.
+        # A key has at most one row in each part, so no partition of this window can be large.
         place = F.row_number().over(Window.partitionBy(self._key).orderBy(order))
         return versions.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def _standing(versions: DataFrame) -> DataFrame:
+    return versions.where(~F.col(_WITHDRAWN)).drop(_BATCH, _WITHDRAWN)
+
+
+def _batch_name(batch_no: int, attempt: int) -> str:
+    return f"{batch_no // _SPAN}/batch-{batch_no}.{attempt}"

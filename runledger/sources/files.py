@@ -74,6 +74,12 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has itself created."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple:
     # PySpark has no public handle on Hadoop's file systems; this is the only place that reaches for one.
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

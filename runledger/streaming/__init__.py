@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current from the live poll feed.
 
-Polls arrive repeated, out of order and days late. Unless a monitor says otherwise it drops none of
-them: its table always equals the batch result over everything received so far.
+Polls arrive repeated, out of order and days late. No monitor drops any of them: its table always equals the
+batch result over everything received so far. A batch reads only the days that it touches, never the whole history.
 """

@@ -1,23 +1,23 @@
 """Live views of how busy applications are.
 
-Spark can only drop repeated polls exactly by keeping every poll in its state. These jobs keep no
-state. Each batch stores bitmaps of the poll numbers it saw, which merge without counting a poll
+Spark can only drop repeated polls exactly by keeping every poll in its state. These jobs keep none
+there. Each batch stores bitmaps of the poll numbers it saw, which merge without counting a poll
 twice, and only the results that the batch touches are recomputed from them.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.states import poll_bit, poll_word
-from runledger.functions.times import day_of, floor_time
+from runledger.functions.states import RUN_KEY, poll_bit, poll_word
+from runledger.functions.times import DAY, day_of, floor_time
 from runledger.operators.joins import lookup
 from runledger.operators.polls import is_late
 from runledger.operators.sequences import PRECEDING
 from runledger.sources.batch_tables import BatchTable, KeyedTable
-from runledger.streaming.monitor import Monitor, days_of
+from runledger.streaming.monitor import Monitor, RunHistoryMonitor
 from runledger.workspace import cached
 
 _BITMAP = "day date, job_run_id string, word bigint, bits bigint"
@@ -33,7 +33,7 @@ class StateWindows(Monitor):
         super().__init__(spark, folder)
         key = "application_id string, window_start timestamp_ntz, state string"
         seen = f"{key}, late boolean, {_BITMAP}"
-        self._seen = BatchTable(spark, f"{folder}/seen", seen, self._merge, cluster_by="day")
+        self._seen = BatchTable(spark, f"{folder}/seen", seen, self._merge, by_day=True)
         windows = f"{key}, polls bigint, runs bigint, late_polls bigint"
         self._windows = KeyedTable(spark, f"{folder}/windows", windows, self._KEY)
 
@@ -41,7 +41,8 @@ class StateWindows(Monitor):
         placed = batch.withColumns({"window_start": floor_time("polled_at", self._WIDTH), "late": is_late()})
         arrived = self._seen.write(self._merge(_as_bitmaps(placed, "window_start")), batch_no)
         touched = arrived.select("application_id", "window_start").distinct()
-        seen = lookup(self._seen.read().where(days_of(arrived, "window_start")), touched, touched.columns, "left_semi")
+        same_days = self._seen.read(days=self._seen.days(last_batch_only=True))
+        seen = lookup(same_days, touched, touched.columns, "left_semi")
         late, polls = F.col("late"), F.bit_count("bits")
         windows = self._merge(seen).groupBy(self._KEY).agg(
             F.sum(F.when(late, 0).otherwise(polls)).alias("polls"),
@@ -57,13 +58,15 @@ class StateWindows(Monitor):
         return _merge_bitmaps(bitmaps, [*self._KEY, "late"])
 
 
-class BusySessions(Monitor):
+class BusySessions(RunHistoryMonitor):
     """Each application's stretches of polls without a pause of more than ``gap``, with their polls and runs.
 
-    A late poll can extend a session or unite two.
+    A late poll can extend a session or unite two. Time is cut into slices as long as the gap, so all polls of a
+    slice lie in one session. A run counts once in a session: at its visit to a slice whose previous visit, if any,
+    lies before the session. Each session keeps these ``entries`` by that previous slice. Its counts can therefore
+    be corrected and added to another's without going through its polls again, however long it has lasted.
     """
 
-    _KEY = ["application_id", "first_polled_at"]
     _SLICE = ["application_id", "slice"]
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=15)) -> None:
@@ -71,54 +74,74 @@ class BusySessions(Monitor):
         self._gap = gap
         bounds = "application_id string, first_polled_at timestamp_ntz, last_polled_at timestamp_ntz"
         seen = f"{bounds}, slice timestamp_ntz, {_BITMAP}"
-        self._seen = BatchTable(spark, f"{folder}/seen", seen, self._merge, cluster_by="day")
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", f"{bounds}, polls bigint, runs bigint", self._KEY)
+        self._seen = BatchTable(spark, f"{folder}/seen", seen, self._merge, by_day=True)
+        entries = "entries array<struct<previous: timestamp_ntz, runs: bigint>>"
+        sessions = f"{bounds}, polls bigint, runs bigint, {entries}, day date"
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", sessions, ["application_id", "first_polled_at", "day"])
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        # A slice is as long as the gap, so all polls of one slice lie in the same session.
+    def apply_polls(self, polls: DataFrame, days: set[date], batch_no: int) -> None:
         at = F.col("polled_at")
-        placed = batch.withColumns({"slice": floor_time(at, self._gap), "first_polled_at": at, "last_polled_at": at})
-        arrived = self._seen.write(self._merge(_as_bitmaps(placed, "slice")), batch_no)
-        regrouped = self._regroup(self._sessions.read(before=batch_no), arrived.groupBy(self._SLICE).agg(*_bounds()))
-        with cached(regrouped):
-            absorbed = regrouped.where(~F.col("arrived") & (F.col("first_polled_at") != F.col("session_start")))
-            changes = self._recount(regrouped).unionByName(absorbed.select(self._KEY), allowMissingColumns=True)
-            self._sessions.upsert(changes, batch_no, keep=F.col("polls").isNotNull())
+        placed = polls.withColumns({"slice": floor_time(at, self._gap), "first_polled_at": at, "last_polled_at": at})
+        arrived = self._seen.write(self._merge(_as_bitmaps(placed, "polled_at")), batch_no)
+        earlier = lookup(self._seen.read(batch_no, days), arrived.select(RUN_KEY).distinct(), RUN_KEY, "left_semi")
+        # Sessions are filed under the day on which they end, so those within reach end no earlier than this.
+        horizon = min(self._seen.days(last_batch_only=True), default=date.max) - self._gap - DAY
+        recent = {day for day in self._sessions.batches.days() if day >= horizon}
+        sessions = self._sessions.read_matching(arrived.select("application_id").distinct(), recent, batch_no)
+        with cached(self._regroup(sessions, self._changes(earlier, arrived))) as regrouped:
+            self._sessions.replace(regrouped.where(F.isnotnull("day")), self._add_up(regrouped), batch_no)
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().drop("entries", "day")
+
+    def _changes(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The visits of the batch's runs as they are now, less what they were, per slice and previous slice."""
+        sign = F.col("sign")
+        versions = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
+            arrived.withColumns({"sign": F.lit(1), "arrived": F.lit(True)}), allowMissingColumns=True
+        )
+        carried = [*_bounds(), F.bool_or("arrived").alias("arrived")]
+        return (
+            _merge_bitmaps(versions, [*self._SLICE, "sign"], *carried)
+            .groupBy(*RUN_KEY, "sign", "slice")
+            .agg(*carried, F.sum(F.bit_count("bits")).alias("polls"))
+            .withColumn("previous", F.lag("slice").over(Window.partitionBy(*RUN_KEY, "sign").orderBy("slice")))
+            .groupBy(*self._SLICE, "previous")
+            .agg(*carried, F.sum(sign * F.col("polls")).alias("polls"), F.sum(sign).alias("runs"))
+            .where("arrived OR polls != 0 OR runs != 0")
+        )
 
-    def _regroup(self, sessions: DataFrame, slices: DataFrame) -> DataFrame:
-        """Stored sessions and newly arrived slices, each with the bounds of the changed session it now belongs to.
+    def _regroup(self, sessions: DataFrame, changes: DataFrame) -> DataFrame:
+        """The changes and the entries of the stored sessions they reach, numbered by the session they now form.
 
-        An application has at most two such rows per slice of the calendar, however many polls it has.
+        An application's number of such rows is bounded by the calendar, however many polls it has.
         """
-        pieces = sessions.unionByName(slices, allowMissingColumns=True).withColumn("arrived", F.isnotnull("slice"))
-        timeline = Window.partitionBy("application_id").orderBy("first_polled_at", "arrived")
+        entries = sessions.drop("runs").select("*", F.posexplode("entries").alias("place", "entry"))
+        entries = entries.withColumn("polls", F.when(F.col("place") == 0, F.col("polls"))).select("*", "entry.*")
+        timeline = Window.partitionBy("application_id").orderBy("first_polled_at")
         reached = F.max("last_polled_at").over(timeline.rowsBetween(*PRECEDING))
         session = Window.partitionBy("application_id", "session_no")
         return (
-            pieces.withColumn("opens", F.col("first_polled_at") > reached + F.lit(self._gap))
+            entries.drop("entries", "entry", "place")
+            .unionByName(changes, allowMissingColumns=True)
+            .withColumn("opens", F.col("first_polled_at") > reached + F.lit(self._gap))
             .withColumn("session_no", F.count_if("opens").over(timeline))
-            .withColumns(
-                {
-                    "session_start": F.min("first_polled_at").over(session),
-                    "session_end": F.max("last_polled_at").over(session),
-                    "changed": F.bool_or("arrived").over(session),
-                }
-            )
+            .withColumn("session_start", F.min("first_polled_at").over(session))
+            .withColumn("changed", F.count("slice").over(session) > 0)
             .where("changed")
         )
 
-    def _recount(self, regrouped: DataFrame) -> DataFrame:
-        every_slice = F.sequence(floor_time("session_start", self._gap), "session_end", F.lit(self._gap))
-        sessions = regrouped.select("application_id", "session_start", "session_end").distinct()
-        slices = sessions.withColumn("slice", F.explode(every_slice))
-        seen = self._merge(self._seen.read().where(days_of(slices, "slice")))
+    def _add_up(self, regrouped: DataFrame) -> DataFrame:
+        previous, runs = F.col("previous"), F.col("runs")
+        enters = (previous.isNull() | (previous < floor_time("session_start", self._gap))) & (runs != 0)
+        entries = F.collect_list(F.when(enters, F.struct("previous", "runs"))).alias("entries")
+        polls = F.sum("polls").alias("polls")
         return (
-            lookup(seen, slices, self._SLICE, "inner")
+            regrouped.groupBy("application_id", "session_start", "previous")
+            .agg(*_bounds(), polls, F.sum(runs).alias("runs"))
             .groupBy("application_id", "session_start")
-            .agg(*_bounds(), F.sum(F.bit_count("bits")).alias("polls"), F.count_distinct("job_run_id").alias("runs"))
+            .agg(*_bounds(), polls, entries, F.sum(F.when(enters, runs)).alias("runs"))
+            .withColumn("day", day_of("last_polled_at"))
         )
 
     def _merge(self, bitmaps: DataFrame) -> DataFrame:

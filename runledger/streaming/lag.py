@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.times import as_zoned, as_zoneless, seconds_between
+from runledger.functions.times import seconds_between
 from runledger.operators.polls import is_late
-from runledger.sources.batch_tables import KeyedTable
+from runledger.sources.batch_tables import BatchTable
 from runledger.streaming.monitor import Monitor
 
 _SCHEMA = "application_id string, window_start timestamp_ntz, arrivals bigint, late bigint, max_lag_seconds double"
@@ -14,31 +14,29 @@ _SCHEMA = "application_id string, window_start timestamp_ntz, arrivals bigint, l
 class FeedLag(Monitor):
     """Arriving rows, repeats included, and their worst lag per application, in an hour that slides by half hours.
 
-    The windows follow ``received_at``, which rises along the feed however late a poll is. A watermark
-    can therefore close them and keep the state small. Rows that are delivered more than ``disorder``
-    behind the newest arrival may be left out.
+    The windows follow ``received_at``. Each batch stores its own counts and maxima, which merge with those of
+    any other, so the job keeps no state and a file is counted however late it is delivered.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = "1 hour") -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._disorder = disorder
-        self._windows = KeyedTable(spark, f"{folder}/windows", _SCHEMA, ["application_id", "window_start"])
-
-    def prepare(self, polls: DataFrame) -> DataFrame:
-        return (
-            polls.withColumns({"lag": seconds_between("polled_at", "received_at"), "is_late": is_late()})
-            .withColumn("arrival", as_zoned("received_at"))
-            .withWatermark("arrival", self._disorder)
-            .groupBy("application_id", F.window("arrival", "1 hour", "30 minutes"))
-            .agg(
-                F.count("*").alias("arrivals"),
-                F.count_if("is_late").alias("late"),
-                F.max("lag").alias("max_lag_seconds"),
-            )
-        )
+        self._windows = BatchTable(spark, f"{folder}/windows", _SCHEMA, _totals)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self._windows.upsert(batch.withColumn("window_start", as_zoneless("window.start")), batch_no)
+        arrivals = batch.select(
+            "application_id",
+            F.window("received_at", "1 hour", "30 minutes")["start"].alias("window_start"),
+            F.lit(1).alias("arrivals"),
+            is_late().cast("int").alias("late"),
+            seconds_between("polled_at", "received_at").alias("max_lag_seconds"),
+        )
+        self._windows.write(_totals(arrivals), batch_no)
 
     def result(self) -> DataFrame:
-        return self._windows.read()
+        return _totals(self._windows.read())
+
+
+def _totals(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("application_id", "window_start").agg(
+        *[F.sum(name).alias(name) for name in ("arrivals", "late")], F.max("max_lag_seconds").alias("max_lag_seconds")
+    )

@@ -1,12 +1,14 @@
 """What all live jobs share: the file feed, the checkpoint and the handling of batches."""
 
 from abc import ABC, abstractmethod
-from datetime import timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from runledger.functions.states import RUN_KEY
+from runledger.functions.times import day_of
 from runledger.session import scoped_settings
 from runledger.sources.tables import SCHEMAS
 
@@ -64,10 +66,22 @@ class Monitor(ABC):
         """The result as of the last complete batch."""
 
 
-def days_of(rows: DataFrame, time: str, margin: timedelta = timedelta()) -> Column:
-    """A filter that limits a table's ``day`` column to the dates that ``rows`` span.
+class RunHistoryMonitor(Monitor):
+    """A monitor that looks up what it has stored about the runs of a batch.
 
-    Parquet scans skip files by constant bounds on dates, but not on times without a zone.
+    The state store remembers on which days each run was polled, so only those days of a table are read.
     """
-    first, last = rows.agg(F.min(time), F.max(time)).first()
-    return F.col("day").between((first - margin).date(), (last + margin).date()) if first else F.lit(False)
+
+    def prepare(self, polls: DataFrame) -> DataFrame:
+        day = day_of("polled_at")
+        spans = polls.groupBy(RUN_KEY).agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+        return polls.unionByName(spans, allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        spans = batch.select("first_day", "last_day").distinct()
+        days = spans.select(F.explode(F.sequence("first_day", "last_day")).alias("day")).agg(F.collect_set("day"))
+        self.apply_polls(batch.where(F.col("first_day").isNull()), set(days.first()[0]), batch_no)
+
+    @abstractmethod
+    def apply_polls(self, polls: DataFrame, days: set[date], batch_no: int) -> None:
+        """Like :meth:`apply`. No run of these ``polls`` was ever polled outside ``days``."""

@@ -7,20 +7,21 @@ give long-lived jobs the RocksDB state store.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.states import FAILED, RUN_KEY, SUCCESS, first_terminal_poll, is_terminal
-from runledger.functions.times import HOUR, day_of, floor_time, seconds_between
+from runledger.functions.times import DAY, HOUR, day_of, floor_time, seconds_between
 from runledger.functions.uris import STDERR_PATTERN
 from runledger.operators.joins import lookup
 from runledger.operators.outcomes import finished_runs
 from runledger.operators.tasks import STEP_KEY
+from runledger.sources import files
 from runledger.sources.batch_tables import KeyedTable
-from runledger.streaming.monitor import Monitor, days_of
-from runledger.workspace import cached, materialize
+from runledger.streaming.monitor import Monitor
 
 _RUN = "application_id string, job_run_id string"
+_STEP_RUN = f"{_RUN}, task_id bigint, step_no int, steps int, day date"
 
 
 class RunOutcomes(Monitor):
@@ -41,35 +42,54 @@ class RunOutcomes(Monitor):
         return self._outcomes.read()
 
 
-class TaskProgress(RunOutcomes):
+class TaskProgress(Monitor):
     """A board of the tasks with at least one finished run: their steps by standing, and a ``verdict``.
 
     A step has succeeded if any of its runs did. It is lost if it has runs and all ended otherwise, and
     open in every other case. One lost step makes the task ``failed``, else one open step ``running``.
+
+    The steps' runs enter the state store once, as a second stream, so no batch scans the static tables. Each start
+    adds the runs that are new in them. A task's runs are filed under the day it started.
     """
 
     def __init__(self, spark: SparkSession, folder: str, runs: DataFrame, tasks: DataFrame) -> None:
         super().__init__(spark, folder)
         schema = "task_id bigint, steps_succeeded int, steps_lost int, steps_open int, verdict string"
         self._board = KeyedTable(spark, f"{folder}/board", schema, ["task_id"])
-        sizes = tasks.select("task_id", F.size("step_labels").alias("steps"))
+        self._runs = KeyedTable(spark, f"{folder}/runs", f"{_STEP_RUN}, status string", [*RUN_KEY, "task_id", "day"])
+        sizes = tasks.select("task_id", F.size("step_labels").alias("steps"), day_of("started_at").alias("day"))
         submitted = lookup(runs.select(*STEP_KEY, *RUN_KEY).distinct(), sizes, ["task_id"], "inner")
-        self._step_runs = materialize(submitted.where(F.col("step_no").between(0, F.col("steps") - 1)), "step-runs")
+        self._step_runs = submitted.where(F.col("step_no").between(0, F.col("steps") - 1))
+
+    def prepare(self, polls: DataFrame) -> DataFrame:
+        feed, new = f"{self.folder}/step_runs", self._step_runs
+        if files.exists(self.spark, feed):
+            new = new.join(self.spark.read.schema(_STEP_RUN).parquet(feed), RUN_KEY, "left_anti")
+        new.write.parquet(feed, mode="append")
+        return (
+            polls.where(is_terminal())
+            .unionByName(self.spark.readStream.schema(_STEP_RUN).parquet(feed), allowMissingColumns=True)
+            .groupBy(RUN_KEY)
+            .agg(*first_terminal_poll(), *[F.max(name).alias(name) for name in (*STEP_KEY, "steps", "day")])
+        )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        changed = self._outcomes.upsert(batch, batch_no)
-        touched = self._step_runs.join(changed, RUN_KEY, "left_semi").select("task_id").distinct()
+        touched = self._runs.upsert(batch.dropna(subset="task_id"), batch_no).select("task_id").distinct()
         succeeded = F.bool_or(F.col("status").eqNullSafe(SUCCESS))
         verdict = (
             F.when(F.col("steps_lost") > 0, "failed").when(F.col("steps_open") > 0, "running").otherwise("succeeded")
         )
         board = (
-            lookup(self._step_runs, touched, ["task_id"], "left_semi")
-            .join(self._outcomes.read(), RUN_KEY, "left")
+            self._runs.read_matching(touched, self._runs.batches.days(last_batch_only=True))
             .groupBy(*STEP_KEY, "steps")
-            .agg(succeeded.alias("succeeded"), (~succeeded & F.bool_and(F.isnotnull("status"))).alias("lost"))
+            .agg(succeeded.alias("succeeded"), F.count("status").alias("ended"), F.count("*").alias("runs"))
             .groupBy("task_id", "steps")
-            .agg(F.count_if("succeeded").alias("steps_succeeded"), F.count_if("lost").alias("steps_lost"))
+            .agg(
+                F.count_if("succeeded").alias("steps_succeeded"),
+                F.count_if(~F.col("succeeded") & (F.col("ended") == F.col("runs"))).alias("steps_lost"),
+                F.sum("ended").alias("ended"),
+            )
+            .where(F.col("ended") > 0)
             .withColumn("steps_open", F.col("steps") - F.col("steps_succeeded") - F.col("steps_lost"))
         )
         self._board.upsert(board.withColumn("verdict", verdict), batch_no)
@@ -93,7 +113,7 @@ class FailureAlerts(Monitor):
         self._alert = (F.col("failed") >= min_failures) & (F.col("failed") >= F.col("finished") * min_share)
         self._key = ["application_id", "window_start"]
         endings = f"{_RUN}, day date, quarter timestamp_ntz, status string"
-        self._endings = KeyedTable(spark, f"{folder}/endings", endings, [*RUN_KEY, "day", "quarter"], cluster_by="day")
+        self._endings = KeyedTable(spark, f"{folder}/endings", endings, [*RUN_KEY, "day", "quarter"])
         windows = "application_id string, window_start timestamp_ntz, finished bigint, failed bigint, alert boolean"
         self._windows = KeyedTable(spark, f"{folder}/windows", windows, self._key)
 
@@ -106,9 +126,12 @@ class FailureAlerts(Monitor):
         counts_here = F.col("quarter") == floor_time("finished_at", self._SLIDE)
         endings = batch.withColumn("quarter", F.explode("quarters")).withColumn("day", day_of("quarter"))
         changed = self._endings.upsert(endings, batch_no, keep=counts_here)
-        nearby = self._endings.read().where(days_of(changed, "quarter", margin=self._LENGTH))
-        starts = F.sequence(F.col("quarter") - F.lit(self._LENGTH - self._SLIDE), "quarter", F.lit(self._SLIDE))
-        touched = changed.select("application_id", "quarter", F.lit(True).alias("touched"))
+        touched = changed.select("application_id", "quarter", F.lit(True).alias("touched")).distinct()
+        quarter, reach, slide = F.col("quarter"), F.lit(self._LENGTH - self._SLIDE), F.lit(self._SLIDE)
+        neighbours = F.explode(F.sequence(quarter - reach, quarter + reach, slide)).alias("quarter")
+        days = {day + shift * DAY for day in self._endings.batches.days(last_batch_only=True) for shift in (-1, 0, 1)}
+        nearby = self._endings.read_matching(touched.select("application_id", neighbours).distinct(), days)
+        starts = F.sequence(quarter - reach, quarter, slide)
         windows = (
             nearby.unionByName(touched, allowMissingColumns=True)
             .withColumn("window_start", F.explode(starts))
@@ -130,7 +153,8 @@ class FailureLogs(Monitor):
     """Pairs each failed run with the uploads of its stderr from ten minutes before to an hour after its end.
 
     A failure without such an upload has one row with a null ``uri``. Either stream may be ahead of the
-    other by any amount, which a watermarked stream-to-stream join would not allow.
+    other by any amount, which a watermarked stream-to-stream join would not allow. A run's outcome and the few
+    copies of its log meet in one row of the state store, so a batch reads no table.
     """
 
     _EARLIEST = timedelta(minutes=-10)
@@ -139,38 +163,35 @@ class FailureLogs(Monitor):
     def __init__(self, spark: SparkSession, folder: str, uploads: DataFrame) -> None:
         super().__init__(spark, folder)
         self._uploads = uploads
-        self._key = [*RUN_KEY, "uri"]
-        shared = f"{_RUN}, uri string, finished_at timestamp_ntz"
-        facts = f"{shared}, status string, modified_at timestamp_ntz, body_bytes bigint"
-        self._facts = KeyedTable(spark, f"{folder}/facts", facts, self._key)
-        pairs = f"{shared}, delay_seconds double, body_bytes bigint"
-        self._pairs = KeyedTable(spark, f"{folder}/pairs", pairs, self._key)
+        pairs = f"{_RUN}, uri string, finished_at timestamp_ntz, delay_seconds double, body_bytes bigint"
+        self._pairs = KeyedTable(spark, f"{folder}/pairs", pairs, [*RUN_KEY, "uri"])
 
     def prepare(self, polls: DataFrame) -> DataFrame:
-        """One fact per upload, and one with a null ``uri`` per outcome."""
         run = [F.regexp_extract("uri", STDERR_PATTERN, group).alias(name) for group, name in enumerate(RUN_KEY, 1)]
-        stderr = self._uploads.where(F.col("uri").rlike(STDERR_PATTERN))
-        uploads = stderr.select(*run, "uri", "modified_at", F.length("body").alias("body_bytes"))
+        upload = F.struct("uri", "modified_at", F.length("body").alias("body_bytes")).alias("upload")
+        uploads = self._uploads.where(F.col("uri").rlike(STDERR_PATTERN)).select(*run, upload)
+        ever_failed = F.bool_or(F.col("state") == FAILED).alias("ever_failed")
         return (
             polls.where(is_terminal())
             .unionByName(uploads, allowMissingColumns=True)
-            .groupBy(self._key)
-            .agg(*first_terminal_poll(), *[F.max(name).alias(name) for name in ("modified_at", "body_bytes")])
+            .groupBy(RUN_KEY)
+            .agg(*first_terminal_poll(), ever_failed, F.collect_set("upload").alias("uploads"))
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        touched = self._facts.upsert(batch, batch_no).select(RUN_KEY)
-        with cached(self._facts.read().join(touched, RUN_KEY, "left_semi")) as facts:
-            self._pairs.replace(touched, self._pair(facts), batch_no)
+        """Write or withdraw every row that a run could have: one per upload, and one without."""
+        upload = F.col("upload")
+        rows = (
+            batch.where("ever_failed")
+            .withColumn("unpaired", ~F.exists("uploads", self._in_time))
+            .withColumn("upload", F.explode(F.concat("uploads", F.array(F.lit(None)))))
+            .select("*", "upload.*", seconds_between("finished_at", upload["modified_at"]).alias("delay_seconds"))
+        )
+        stands = F.when(upload.isNull(), F.col("unpaired")).otherwise(self._in_time(upload))
+        self._pairs.upsert(rows, batch_no, keep=(F.col("status") == FAILED) & stands)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
-    def _pair(self, facts: DataFrame) -> DataFrame:
-        failures = facts.where(F.col("status") == FAILED).select(*RUN_KEY, "finished_at")
-        uploads = facts.where(F.col("uri").isNotNull()).select(*self._key, "modified_at", "body_bytes")
-        in_time = (F.col("modified_at") - F.col("finished_at")).between(F.lit(self._EARLIEST), F.lit(self._LATEST))
-        paired = lookup(uploads, failures, RUN_KEY, "inner").where(in_time)
-        unpaired = failures.join(paired.select(RUN_KEY).distinct(), RUN_KEY, "left_anti")
-        both = paired.unionByName(unpaired, allowMissingColumns=True)
-        return both.withColumn("delay_seconds", seconds_between("finished_at", "modified_at"))
+    def _in_time(self, upload: Column) -> Column:
+        return (upload["modified_at"] - F.col("finished_at")).between(F.lit(self._EARLIEST), F.lit(self._LATEST))

@@ -1,27 +1,29 @@
 """Noticing, live, that a client has stopped polling a run that has not ended."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.states import RUN_KEY, is_terminal
-from runledger.functions.times import MINUTE
+from runledger.functions.times import MINUTE, day_of, instant
 from runledger.operators.joins import lookup
 from runledger.operators.poll_blocks import neighbour, poll_blocks, unpacked
 from runledger.operators.sequences import Sequences
 from runledger.sources.batch_tables import BatchTable, KeyedTable
-from runledger.streaming.monitor import Monitor
+from runledger.streaming.monitor import RunHistoryMonitor
+from runledger.workspace import cached
 
-_POLL_KEY = [*RUN_KEY, "poll_seq"]
-_POLL = "application_id string, job_run_id string, poll_seq bigint"
+_POLL_KEY = [*RUN_KEY, "poll_seq", "day"]
+_POLL = "application_id string, job_run_id string, poll_seq bigint, day date"
 
 
-class SilentRuns(Monitor):
+class SilentRuns(RunHistoryMonitor):
     """The polls before a run's outcome after which nothing was heard for more than ``patience``.
 
     ``resumed_at`` is the time of the run's next poll. It is null while there is none; the silence is
     then measured against the newest poll of the whole feed. A late poll that fills a silence withdraws it.
+    The last polls of healthy runs wait in a small table of their own until the feed has moved past them.
 
     Polls that follow each other in number and promptly in time form a chain, inside which no silence
     can ever appear. Only the two ends of each chain are kept, marked +1 and -1, so the job stores
@@ -32,15 +34,30 @@ class SilentRuns(Monitor):
         super().__init__(spark, folder)
         self._patience = patience
         ends = f"{_POLL}, polled_at timestamp_ntz, terminal boolean, mark bigint"
-        self._ends = BatchTable(spark, f"{folder}/chain_ends", ends, _add_marks)
+        self._ends = BatchTable(spark, f"{folder}/chain_ends", ends, _add_marks, by_day=True)
         silences = f"{_POLL}, silent_from timestamp_ntz, resumed_at timestamp_ntz"
         self._silences = KeyedTable(spark, f"{folder}/silences", silences, _POLL_KEY)
+        self._waiting = BatchTable(spark, f"{folder}/waiting", silences, DataFrame.distinct)
+
+    def apply_polls(self, polls: DataFrame, days: set[date], batch_no: int) -> None:
+        touched = self._ends.write(self._chain_ends(polls), batch_no).select(RUN_KEY).distinct()
+        newest = self._ends.read(days=sorted(self._ends.days())[-1:]).agg(F.max("polled_at")).first()[0]
+        silent = self._overdue(F.coalesce("resumed_at", instant(newest or datetime.min)))
+        pauses = self._pauses(lookup(self._ends.read(days=days), touched, RUN_KEY, "left_semi"))
+        still_waiting = self._waiting.read(before=batch_no).join(touched, RUN_KEY, "left_anti")
+        with cached(still_waiting.unionByName(pauses.select(still_waiting.columns))) as candidates:
+            published = self._silences.read_matching(touched, days, before=batch_no)
+            self._silences.replace(published, candidates.where(silent), batch_no)
+            self._waiting.write(candidates.where(~silent), batch_no, alone=True)
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        touched = self._ends.write(self._chain_ends(batch), batch_no).select(RUN_KEY).distinct()
+    def result(self) -> DataFrame:
+        return self._silences.read().drop("day")
+
+    def _pauses(self, ends: DataFrame) -> DataFrame:
+        """The polls before an outcome whose successor came too late, or has not come yet."""
         runs = Sequences.of_polls()
         ends = runs.carry(
-            _add_marks(lookup(self._ends.read(), touched, RUN_KEY, "left_semi")),
+            _add_marks(ends),
             earlier={"ended_before": (F.max, "terminal")},
             later={"next_chunk": (F.min, F.struct("poll_seq", "polled_at"))},
         )
@@ -53,11 +70,7 @@ class SilentRuns(Monitor):
             }
         )
         quiet = F.col("resumed_at").isNull() | self._overdue(F.col("resumed_at"))
-        self._silences.replace(touched, swept.where(quiet & ~F.col("leads_on") & ~F.col("ended")), batch_no)
-
-    def result(self) -> DataFrame:
-        present = self._ends.read().agg(F.max("polled_at")).scalar()
-        return self._silences.read().where(self._overdue(F.coalesce("resumed_at", present)))
+        return swept.where(quiet & ~F.col("leads_on") & ~F.col("ended"))
 
     def _overdue(self, time: Column) -> Column:
         return time > F.col("silent_from") + F.lit(self._patience)
@@ -73,6 +86,7 @@ class SilentRuns(Monitor):
             unpacked(poll_blocks(polls.withColumn("terminal", terminal), ["terminal"]))
             .where(poll["terminal"] | ~(from_previous & to_next))
             .select(*RUN_KEY, "poll.*", (to_next.cast("int") - from_previous.cast("int")).alias("mark"))
+            .withColumn("day", day_of("polled_at"))
         )
 
     def _linked(self, earlier: Column, later: Column) -> Column:

@@ -1,9 +1,12 @@
 """Live jobs under late, repeated and reordered polls, restarts and a crash before the commit."""
 
 import itertools
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from runledger.streaming.activity import BusySessions, StateWindows
 from runledger.streaming.ingest import PollIngest
@@ -146,12 +149,40 @@ def test_a_silence_shows_without_a_further_poll_and_late_polls_withdraw_it(live)
     assert_rows(filled, [("app", "run", 3, at(80), at(200))])
 
 
-def test_feed_lag_keeps_closed_windows_in_its_table_but_not_in_its_state(live):
+def test_a_run_that_returns_counts_once_when_its_sessions_unite_across_midnight(live):
+    live.watch(BusySessions)
+    evening, morning = 43_200 - 600, 43_200 + 1200
+    apart = live.deliver(poll(0, seconds=evening), poll(1, seconds=morning), poll(0, seconds=morning, run="other"))
+    assert_rows(apart, [("app", at(evening), at(evening), 1, 1), ("app", at(morning), at(morning), 2, 2)])
+    assert_rows(live.deliver(poll(0, seconds=evening + 900, run="third")), [("app", at(evening), at(morning), 4, 3)])
+
+
+def test_feed_lag_counts_a_file_that_is_delivered_days_late(live):
     live.watch(FeedLag)
-    live.deliver(poll(0), poll(0))
-    live.deliver_with_crash({**poll(1, seconds=-3600), "received_at": at(60)}, poll(2, seconds=86_400))
-    query = live.build().start(live.feed("run_polls", poll(3, seconds=86_401)))
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
-    closed = [("app", at(start), 3, 1, 3660.0) for start in (-1800, 0)]
-    assert_rows(live.build().result(), [*closed, *[("app", at(86_400 + start), 2, 0, 0.0) for start in (-1800, 0)]])
+    live.deliver(poll(0), poll(0), poll(2, seconds=3 * 86_400))
+    windows = live.deliver_with_crash({**poll(1, seconds=-3600), "received_at": at(60)})
+    earlier = [("app", at(start), 3, 1, 3660.0) for start in (-1800, 0)]
+    assert_rows(windows, [*earlier, *[("app", at(3 * 86_400 + start), 1, 0, 0.0) for start in (-1800, 0)]])
+
+
+@pytest.mark.parametrize(
+    "kind", [RunOutcomes, TaskProgress, FailureAlerts, FailureLogs, StateWindows, BusySessions, SilentRuns, FeedLag]
+)
+def test_a_small_batch_reads_as_much_after_thirty_days_as_after_two(spark, tmp_path, monkeypatch, kind):
+    def stored_rows_read(days):
+        live = Live(spark, tmp_path / str(days))
+        starts = {f"{day}.{hour}": 3600 * hour - 86_400 * day for day in range(days) for hour in range(3)}
+        tasks = [{"task_id": start, "step_labels": ["a"], "started_at": at(start)} for start in starts.values()]
+        runs = [{"job_run_id": run, "task_id": start, "step_no": 0} for run, start in starts.items()]
+        static = [frame(spark, "job_runs", *runs), frame(spark, "task_runs", *tasks)]
+        live.watch(kind, *{TaskProgress: static, FailureLogs: [live.feed("log_objects")]}.get(kind, []))
+        steps = [(0, "RUNNING", 0), (5, "FAILED", 200)]
+        live.deliver(*[poll(seq, state, starts[run] + after, run) for run in starts for seq, state, after in steps])
+        opened, read = [], DataFrameReader.parquet
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameReader, "parquet", lambda own, *paths: opened.extend(paths) or read(own, *paths))
+            live.build().catch_up(live.feed("run_polls", poll(3, "SUCCESS", 100, "0.0")))
+        parts = [file for path in opened if "/batch-" in path for file in Path(path).rglob("*.parquet")]
+        return sum(pq.read_metadata(file).num_rows for file in parts)
+
+    assert stored_rows_read(30) == stored_rows_read(2) > 0
