@@ -1 +1,4 @@
-"""Work with effects: running a caller's SQL or program, and keeping tables current. All of it is safe to rerun."""
+"""Work with effects: running a caller's SQL or program, and keeping tables current.
+
+A rerun never doubles rows. Tables are brought up to date; a folder of output is replaced only on request.
+"""

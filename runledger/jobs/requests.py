@@ -9,19 +9,21 @@ from pyspark.sql.types import StructType
 from runledger.operators.requests import PAYLOAD_SCHEMA, complete_requests, parse_payloads, payload_fields, to_payload
 from runledger.sources import files
 from runledger.sources.formats import read_format, write_format
+from runledger.workspace import materialize
 
 
-def prepare_requests(requests: DataFrame, applications: DataFrame, folder: str) -> DataFrame:
+def prepare_requests(requests: DataFrame, applications: DataFrame, folder: str, replace: bool = False) -> DataFrame:
     """Complete queued submit calls and return them all as read back. Nothing is sent anywhere.
 
     Ready requests go to ``<folder>/ready`` as JSON lines in the shape of a start-run call, with
-    their ``requestId``. The others go to ``<folder>/set_aside`` with their verdict.
+    their ``requestId``. The others go to ``<folder>/set_aside`` with their verdict. With
+    ``replace``, they take the place of an earlier run's output.
     """
-    completed = complete_requests(requests, applications)
+    completed = materialize(complete_requests(requests, applications), "completed-requests")
     is_ready = F.col("verdict") == "ready"
     payloads = completed.where(is_ready).select(F.col("request_id").alias("requestId"), to_payload().alias("payload"))
-    write_format(payloads.select("requestId", "payload.*"), f"{folder}/ready", "json")
-    set_aside = files.store(completed.where(~is_ready), f"{folder}/set_aside")
+    write_format(payloads.select("requestId", "payload.*"), f"{folder}/ready", "json", replace)
+    set_aside = files.store(completed.where(~is_ready), f"{folder}/set_aside", replace=replace)
 
     schema = StructType.fromDDL(PAYLOAD_SCHEMA).add("requestId", "long")
     ready = read_format(requests.sparkSession, f"{folder}/ready", "json", schema).select(F.struct("*").alias("call"))

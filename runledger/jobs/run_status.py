@@ -37,13 +37,13 @@ class RunStatusTable:
         return None if batch_no is None else date.fromordinal(batch_no)
 
     def catch_up(self, polls: DataFrame, before: date | None = None) -> list[date]:
-        """Merge the batches that are not merged yet, oldest first, and return them.
+        """Merge the outstanding batches that begin ``before`` a date, oldest first, and return them.
 
-        While polls still arrive, pass the current week's Monday as ``before`` so that only whole weeks count.
+        The newest merged week may have grown since, so it is merged again, into the table as it stood before it.
         """
         polls = polls.withColumn("week", monday_of("received_at"))
         if merged := self.merged_through():
-            polls = polls.where(F.col("week") > merged)
+            polls = polls.where(F.col("week") >= merged)
         if before:
             polls = polls.where(F.col("week") < before)
         # One pass sums up all outstanding weeks. The list of weeks is bounded by the calendar.
@@ -54,14 +54,14 @@ class RunStatusTable:
         return weeks
 
     def merge(self, polls: DataFrame, monday: date) -> None:
-        """Merge the polls of one batch. A batch that is already merged changes nothing."""
-        if monday > (self.merged_through() or date.min):
+        """Merge all polls of one batch so far. Once a later batch is merged, this changes nothing."""
+        if monday >= (self.merged_through() or date.min):
             self._upsert(run_progress(polls), monday)
 
     def _upsert(self, news: DataFrame, monday: date) -> None:
         outcome_stands = F.col("new.terminal_seq").isNull() | (F.col("old.terminal_seq") < F.col("new.terminal_seq"))
         last_poll_stands = F.col("old.last_seq") > F.col("new.last_seq")
-        merged = news.alias("new").join(self._table.read().alias("old"), RUN_KEY, "left")
+        merged = news.alias("new").join(self._table.read(before=monday.toordinal()).alias("old"), RUN_KEY, "left")
         rows = merged.select(
             *RUN_KEY,
             *_old_if(outcome_stands, "status", "finished_at", "terminal_seq"),

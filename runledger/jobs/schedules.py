@@ -1,15 +1,15 @@
 """Scheduled loads: one run's window into its own partition, and catching up on all runs."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import UTC, date, datetime
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.times import DAY, HOUR, day_of, instant
+from runledger.functions.times import DAY, day_of, instant
 from runledger.operators.relational import literal_select, schedule_window
 from runledger.sources.catalog import ensure_table, replace_partition, write_table
 
@@ -28,20 +28,22 @@ class Schedule:
         """Read the texts ``scheduleTime`` (``yyyy-MM-dd HH:mm:ss`` or ``yyyyMMddHHmmss``) and ``offsetHour``."""
         return cls(_parameter(params, "scheduleTime", _parse_time), _parameter(params, "offsetHour", int))
 
-    def window(self, rows: DataFrame, time_column: str) -> DataFrame:
-        """The rows that this run works on."""
-        return schedule_window(rows, time_column, self.schedule_time, self.offset_hour)
+    def window(self, rows: DataFrame, time_column: str, date_column: str | None = None) -> DataFrame:
+        """The rows that this run works on. See :func:`schedule_window` for ``date_column``."""
+        return schedule_window(rows, time_column, self.schedule_time, self.offset_hour, date_column)
 
 
-def load_window(rows: DataFrame, time_column: str, table: str, params: Mapping[str, str]) -> DataFrame:
+def load_window(
+    rows: DataFrame, time_column: str, table: str, params: Mapping[str, str], date_column: str | None = None
+) -> DataFrame:
     """Store one run's window as its own partition of ``table`` and return that partition.
 
     Bad parameters are refused before anything is written. A rerun replaces the partition, also with
-    nothing, and leaves all others alone.
+    nothing, and leaves all others alone. With the source's ``date_column``, only the window's dates are read.
     """
     schedule = Schedule.parse(params)
     slot = instant(schedule.schedule_time)
-    window = schedule.window(rows, time_column)
+    window = schedule.window(rows, time_column, date_column)
     ensure_table(rows.withColumn(PARTITION, slot), table, [PARTITION])
     replace_partition(window, table, {PARTITION: schedule.schedule_time.isoformat(sep=" ")})
     return rows.sparkSession.table(table).where(F.col(PARTITION) == slot).select(PARTITION, *rows.columns)
@@ -53,36 +55,46 @@ def backfill(
     task: Callable[[DataFrame], DataFrame],
     table: str,
     days_per_write: int = 31,
-    through: date = date.max,
+    through: date | None = None,
+    date_column: str | None = None,
 ) -> list[date]:
     """Do every midnight run of a daily task that is not yet complete, and return the days done.
 
     ``task`` receives rows with the ``schedule_time`` they belong to, the first midnight after them,
     and must keep that column. Up to ``days_per_write`` runs share one Spark job. They are entered in
     the table ``<table>_completed`` only after their partitions are written, so after a stop the next
-    call redoes at most those. While rows still arrive, pass today as ``through``, so that a run that is
-    not due yet is not taken for complete.
+    call redoes at most those.
+
+    The newest run with rows, and any that is not due yet, may still get more. These are written but not
+    entered, so the next call does them again. A caller who knows up to which midnight the source is whole
+    passes that day as ``through``; exactly the runs up to it are then done and entered.
+
+    If the source is partitioned by the date of ``time_column``, name that ``date_column``, and the
+    partitions of complete runs are not read.
     """
     spark, completed = rows.sparkSession, f"{table}_completed"
-    due_on = F.date_add(day_of(time_column), 1)
-    assigned = rows.withColumn(PARTITION, due_on.cast("timestamp_ntz"))
+    source_day = F.col(date_column) if date_column else day_of(time_column)
+    assigned = rows.withColumn(PARTITION, F.date_add(source_day, 1).cast("timestamp_ntz"))
     ensure_table(task(assigned), table, [PARTITION])
     ensure_table(assigned.select(PARTITION), completed)
 
-    missing = _days(rows, due_on) - _days(spark.table(completed), day_of(PARTITION))
-    pending = sorted(day for day in missing if day <= through)
+    def feeds(runs: Iterable[date]) -> Column:
+        return source_day.isin([day - DAY for day in runs])
+
+    outstanding = ~feeds(_days(spark.table(completed))) & (source_day < (through or date.max))
+    pending = sorted(_days(assigned.where(outstanding)))
+    closed_through = through or min(datetime.now(UTC).date(), max(pending, default=date.max) - DAY)
     for days in batched(pending, days_per_write):
-        span = Schedule(datetime.combine(days[-1], time()), (days[-1] - days[0] + DAY) // HOUR)
-        chosen = span.window(assigned, time_column).where(due_on.isin(*days))
+        chosen = assigned.where(feeds(days))
         write_table(task(chosen), table, "overwrite_partitions", [PARTITION])
         done = literal_select(spark, days=list(days)).select(F.explode("days").alias(PARTITION))
-        write_table(done, completed, "append")
+        write_table(done.where(F.col(PARTITION) <= closed_through), completed, "append")
     return pending
 
 
-def _days(rows: DataFrame, day: Column) -> set[date]:
-    """The different days, of which there are no more than the calendar has however many rows there are."""
-    return set(rows.agg(F.collect_set(day)).first()[0])
+def _days(rows: DataFrame) -> set[date]:
+    """The different schedule days, of which there are no more than the calendar has however many rows there are."""
+    return set(rows.agg(F.collect_set(day_of(PARTITION))).first()[0])
 
 
 def _parameter[T](params: Mapping[str, str], name: str, parse: Callable[[str], T]) -> T:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.columns import ColumnLike
 from runledger.functions.text import display_cell, words
-from runledger.functions.times import HOUR, instant
+from runledger.functions.times import HOUR, MICROSECOND, instant
 
 
 def literal_select(spark: SparkSession, **values: object) -> DataFrame:
@@ -39,10 +39,15 @@ def word_count(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(F.explode(words(column)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
 
-def schedule_window(rows: DataFrame, time: str, schedule_time: datetime, offset_hour: int) -> DataFrame:
+def schedule_window(
+    rows: DataFrame, time: str, schedule_time: datetime, offset_hour: int, date_column: str | None = None
+) -> DataFrame:
     """The rows of one scheduled run: from ``offset_hour`` hours before ``schedule_time`` up to, not including, it.
 
-    Both bounds are constants, so they are handed to the source and prune a table partitioned by ``time``.
+    Spark skips no Parquet data by times without a zone. If the source is partitioned or sorted by the date of
+    ``time``, name that ``date_column``, and only the window's dates are read.
     """
     start = schedule_time - offset_hour * HOUR
+    if date_column:
+        rows = rows.where(F.col(date_column).between(start.date(), (schedule_time - MICROSECOND).date()))
     return rows.where((F.col(time) >= instant(start)) & (F.col(time) < instant(schedule_time)))

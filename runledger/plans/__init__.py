@@ -3,7 +3,7 @@
 Each is a function of ``(spark, data_dir)`` that reads the tables it needs and applies the library's
 operators or jobs. Those that write take their destination as an optional argument and otherwise use
 a new place in the shared working folder. A folder must be new or empty, unless the plan's purpose is
-to keep the table in it current.
+to keep the table in it current, or it is told to ``replace`` its earlier output.
 
 Where SQL can state a result, ``sql/<name>.sql`` does so for DuckDB. It is written for clarity, not
 scale, and the tests hold the Spark code to it.

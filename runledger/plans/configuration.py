@@ -20,10 +20,12 @@ def default_application_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.audit_default_applications(*read_tables(spark, data_dir, "applications", "app_requests"))
 
 
-def prepare_job_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def prepare_job_requests(
+    spark: SparkSession, data_dir: str, folder: str | None = None, replace: bool = False
+) -> DataFrame:
     """Write queued submit calls as complete JSON requests, and set aside those that cannot be completed."""
     queued, applications = read_tables(spark, data_dir, "app_requests", "applications")
-    prepared = prepare_requests(queued, applications, folder or new_folder(spark, "outbox"))
+    prepared = prepare_requests(queued, applications, folder or new_folder(spark, "outbox"), replace)
     return prepared.drop("job_role", "job_name")
 
 

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.jobs.run_status import RunStatusTable
 from runledger.operators import activity, concurrency, durations, history, outcomes, polls, reliability
-from runledger.operators.spread import median_absolute_deviation
+from runledger.operators.spread import SpreadMeasure, median_absolute_deviation
 from runledger.plans.inputs import runs_with_status, run_endings
 from runledger.sources.catalog import table_scan, write_table
 from runledger.sources.files import store
 from runledger.sources.tables import read_table, read_tables
-from runledger.workspace import new_database, new_folder
+from runledger.workspace import new_database, new_folder, publish
 
 
-def run_outcomes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def run_outcomes(spark: SparkSession, data_dir: str, folder: str | None = None, replace: bool = False) -> DataFrame:
     """Store how every polled run ended, and how many polls that took, for later jobs to read."""
     rows = outcomes.run_outcomes(read_table(spark, data_dir, "run_polls"))
-    return store(rows, folder or new_folder(spark, "outcomes"))
+    return publish(rows, folder or new_folder(spark, "outcomes"), replace)
 
 
 def contradicted_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,9 @@ def poll_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.feed_quality(read_table(spark, data_dir, "run_polls"))
 
 
-def poll_interval_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median time between polls and its median absolute deviation, per application."""
-    rhythm = polls.interval_spread(read_table(spark, data_dir, "run_polls"), measure=median_absolute_deviation)
+def poll_interval_spread(
+    spark: SparkSession, data_dir: str, measure: SpreadMeasure = median_absolute_deviation
+) -> DataFrame:
+    """The median time between polls and its median absolute deviation, or the caller's ``measure``, per application."""
+    rhythm = polls.interval_spread(read_table(spark, data_dir, "run_polls"), measure)
     return rhythm.withColumnsRenamed({"center_seconds": "median_seconds", "spread_seconds": "mad_seconds"})

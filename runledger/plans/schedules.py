@@ -7,9 +7,8 @@ from runledger.jobs.schedules import PARTITION, backfill, load_window
 from runledger.operators import tasks
 from runledger.plans.inputs import runs_with_status, run_endings
 from runledger.sources.catalog import table_scan
-from runledger.sources.files import store
 from runledger.sources.tables import read_table, read_tables
-from runledger.workspace import new_database, new_folder
+from runledger.workspace import new_database, new_folder, publish
 
 
 def scheduled_window_load(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -29,9 +28,9 @@ def schedule_backfill(spark: SparkSession, data_dir: str, table: str | None = No
     return stored.select(PARTITION, *stored.drop(PARTITION).columns)
 
 
-def task_rollup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def task_rollup(spark: SparkSession, data_dir: str, folder: str | None = None, replace: bool = False) -> DataFrame:
     """Store each task's success flag, failed steps and exit code."""
-    return store(_task_results(spark, data_dir), folder or new_folder(spark, "task-results"))
+    return publish(_task_results(spark, data_dir), folder or new_folder(spark, "task-results"), replace)
 
 
 def premature_steps(spark: SparkSession, data_dir: str) -> DataFrame:

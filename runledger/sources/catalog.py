@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger.session import scoped_settings
 from runledger.sources.files import clustered, list_names
 from runledger.sources.tables import TABLE_SUFFIX, read_table
+from runledger.workspace import materialize
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -37,7 +38,8 @@ def write_table(rows: DataFrame, name: str, mode: str = "replace", partition_by:
 
     ``mode`` is one of:
 
-    * ``replace``: the table becomes exactly ``rows``.
+    * ``replace``: the table becomes exactly ``rows``. An earlier table gives way only after they have all
+      been computed into the working folder, so a job that fails keeps it, and ``rows`` may be read from it.
     * ``append``: ``rows`` are added.
     * ``overwrite_partitions``: the partitions that occur in ``rows`` are replaced and all others
       kept. ``rows`` may be read from the table itself.
@@ -47,8 +49,11 @@ def write_table(rows: DataFrame, name: str, mode: str = "replace", partition_by:
     if mode == "overwrite_partitions" and not partition_by:
         raise ValueError("overwrite_partitions needs the partition columns")
     spark = rows.sparkSession
+    exists = spark.catalog.tableExists(name)
+    if exists and mode == "replace":
+        rows = materialize(rows, "replacement")
     rows = clustered(rows, partition_by)
-    if mode == "replace" or not spark.catalog.tableExists(name):
+    if mode == "replace" or not exists:
         rows.write.saveAsTable(name, format="parquet", mode="overwrite", partitionBy=list(partition_by))
         return
     columns = _matching_columns(rows.columns, spark, name)

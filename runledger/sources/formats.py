@@ -31,9 +31,9 @@ _OPTIONS = {
 }
 
 
-def write_format(rows: DataFrame, folder: str, file_format: str) -> None:
-    """Write ``rows`` to a new or empty ``folder`` in one of :data:`FORMATS`."""
-    rows.write.options(**_options(file_format)).save(folder, file_format, save_mode(rows.sparkSession, folder))
+def write_format(rows: DataFrame, folder: str, file_format: str, replace: bool = False) -> None:
+    """Write ``rows`` to a new or empty ``folder`` in one of :data:`FORMATS`. See :func:`save_mode` for ``replace``."""
+    rows.write.options(**_options(file_format)).save(folder, file_format, save_mode(rows.sparkSession, folder, replace))
 
 
 def read_format(spark: SparkSession, folder: str, file_format: str, schema: StructType | str) -> DataFrame:

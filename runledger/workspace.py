@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from runledger.session import scoped_settings
-from runledger.sources.files import store
+from runledger.sources.files import save_mode, store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,6 +53,15 @@ def materialize_measuring(rows: DataFrame, label: str, **measures: Column) -> tu
     return materialize(observed, label), observation.get
 
 
+def publish(rows: DataFrame, folder: str, replace: bool = False) -> DataFrame:
+    """Store a job's result in ``folder`` and read it back. See :func:`save_mode` for ``replace``.
+
+    Earlier output gives way only after all new rows have been computed, so a job that fails keeps it.
+    """
+    replaces = save_mode(rows.sparkSession, folder, replace) == "overwrite"
+    return store(materialize(rows, "replacement") if replaces else rows, folder, replace=replace)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but keeps row order and accepts schemas that Parquet cannot hold."""
     spark = rows.sparkSession

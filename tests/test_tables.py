@@ -10,12 +10,12 @@ from runledger.jobs.requests import RequestTable, prepare_requests
 from runledger.jobs.run_status import RunStatusTable
 from runledger.jobs.schedules import Schedule, backfill, load_window
 from runledger.operators.requests import parse_payloads
-from runledger.plans import runs
-from runledger.sources.batch_tables import KeyedTable
+from runledger.plans import all_plans, runs
+from runledger.sources.batch_tables import BatchTable, KeyedTable
 from runledger.sources.catalog import write_table
 from runledger.sources.formats import FORMATS, read_format, write_format
 from runledger.sources.tables import read_table, read_tables
-from runledger.workspace import new_database
+from runledger.workspace import new_database, publish
 from tests.compare import assert_rows, plan_of, query
 from tests.rows import START, at, frame, poll
 
@@ -102,7 +102,7 @@ def test_a_backfill_resumes_with_the_days_not_yet_complete(spark, table):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         backfill(events, "ts", fails_on_the_last_day, table, days_per_write=2)
     assert backfill(events, "ts", samples.events_by_type, table, through=date(2024, 1, 5)) == []
-    assert backfill(events, "ts", samples.events_by_type, table) == [date(2024, 1, 6)]
+    assert backfill(events, "ts", samples.events_by_type, table, through=date(2024, 1, 6)) == [date(2024, 1, 6)]
     assert backfill(events, "ts", samples.events_by_type, table) == []
     expected = [(datetime(2024, 1, 2), 1), (datetime(2024, 1, 3), 2), (datetime(2024, 1, 6), 1)]
     assert_rows(spark.table(table).select("schedule_time", "event_count"), expected)
@@ -114,12 +114,78 @@ def test_run_status_resumes_and_lets_a_late_poll_correct_it(spark, tmp_path):
     first_week, second_week = date(2024, 1, 15), date(2024, 1, 22)
     assert RunStatusTable(spark, str(tmp_path)).catch_up(polls, before=second_week) == [first_week]
     status = RunStatusTable(spark, str(tmp_path))
-    assert status.catch_up(polls) == [second_week]
+    assert status.catch_up(polls) == [first_week, second_week]
     status.merge(polls, first_week)
-    assert (status.catch_up(polls), status.merged_through()) == ([], second_week)
+    assert (status.catch_up(polls), status.merged_through()) == ([second_week], second_week)
     assert_rows(status.read(), [("app", "run", "FAILED", at(10), "CANCELLED", 3, None, second_week)])
 
 
+def test_run_status_follows_a_week_that_grows(spark, tmp_path):
+    polls = [poll(0), poll(2, "CANCELLED"), poll(1, "FAILED")]
+    for arrived in (1, 2, 3):
+        RunStatusTable(spark, str(tmp_path)).catch_up(frame(spark, "run_polls", *polls[:arrived]))
+    expected = [("app", "run", "FAILED", at(10), "FAILED", 2, "CANCELLED", START.date())]
+    assert_rows(RunStatusTable(spark, str(tmp_path)).read(), expected)
+
+
+def test_a_backfill_closes_neither_the_newest_day_nor_one_not_yet_due(spark, table):
+    def fill(*times):
+        backfill(frame(spark, "events", *[{"ts": time} for time in times]), "ts", samples.events_by_type, table)
+        return sorted(row.schedule_time.day for row in spark.table(f"{table}_completed").collect())
+
+    assert fill(at(-86_400), at(0)) == [15]
+    assert fill(at(-86_400), at(0), at(1), datetime(2999, 1, 1), datetime(2999, 1, 2)) == [15, 16]
+    assert_rows(spark.table(table).select(F.day("schedule_time"), "event_count"), [(15, 1), (16, 2), (2, 1), (3, 1)])
+
+
+def test_scheduled_loads_open_only_the_partitions_they_need(spark, table, tmp_path):
+    events = frame(spark, "events", *[{"event_id": day, "ts": datetime(2024, 1, day, 20)} for day in range(10, 16)])
+    dated = events.withColumn("dt", F.col("ts").cast("date"))
+    dated.write.partitionBy("dt").parquet(f"{tmp_path}/events")
+
+    def source():
+        return spark.read.schema(dated.schema).parquet(f"{tmp_path}/events")
+
+    def fill(through):
+        return backfill(source(), "ts", samples.events_by_type, table, 1, date(2024, 1, through), "dt")
+
+    fill(13)
+    # Reading a file that is corrupted on purpose would fail.
+    for file in (tmp_path / "events").glob("dt=2024-01-1[0125]/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    assert fill(15) == [date(2024, 1, 14), date(2024, 1, 15)]
+    params = {"scheduleTime": "20240115000000", "offsetHour": "48"}
+    assert_rows(load_window(source(), "ts", f"{table}_window", params, "dt").select("event_id"), [(13,), (14,)])
+
+
+def test_a_failed_replacement_leaves_the_earlier_table_and_folder(spark, table, tmp_path):
+    good, bad = (spark.range(3).selectExpr(f"6 div (id + {shift}) AS value", "id AS day") for shift in (1, 0))
+    writes = [
+        lambda rows: write_table(rows, table, "replace", ["day"]),
+        lambda rows: publish(rows, str(tmp_path), replace=True),
+    ]
+    for write in writes:
+        write(good)
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            write(bad)
+    assert_rows(spark.table(table), good.collect())
+    assert_rows(spark.read.parquet(str(tmp_path)), good.collect())
+    write_table(spark.table(table).where("day > 0"), table, "replace", ["day"])
+    assert_rows(spark.table(table), [(3, 1), (2, 2)])
+    assert [own.name for own in spark.catalog.listTables(table.split(".")[0]) if not own.isTemporary] == ["target"]
+
+
+@pytest.mark.parametrize(
+    "name", ["run_outcomes", "task_rollup", "read_driver_logs", "failure_diagnostics", "prepare_job_requests"]
+)
+def test_a_plan_refreshes_its_folder_when_told_to(spark, awkward_dir, empty_dir, tmp_path, name):
+    plan = all_plans()[name]
+    assert plan(spark, awkward_dir, folder=str(tmp_path)).count() > 0
+    with pytest.raises(FileExistsError):
+        plan(spark, empty_dir, folder=str(tmp_path))
+    assert plan(spark, empty_dir, folder=str(tmp_path), replace=True).count() == 0
+
+
 def test_ingesting_again_adds_only_new_requests(spark, awkward_dir, tmp_path):
     audits, requests = read_table(spark, awkward_dir, "job_requests"), RequestTable(spark, str(tmp_path / "requests"))
     for part in (audits.where("audit_id < 40"), audits, audits):
@@ -140,7 +206,7 @@ def test_prepared_requests_are_valid_payloads(spark, awkward_dir, tmp_path):
 
 
 def test_a_keyed_table_upserts_withdraws_and_compacts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("runledger.sources.batch_tables.COMPACT_EVERY", 2)
+    monkeypatch.setattr("runledger.sources.batch_tables.MERGE_EVERY", 2)
     keyed = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
 
     def upsert(batch_no, *rows):
@@ -154,17 +220,30 @@ def test_a_keyed_table_upserts_withdraws_and_compacts(spark, tmp_path, monkeypat
     upsert(10, ("c", 4))
     assert_rows(keyed.read(), [("a", 2), (None, 3), ("c", 4)])
     assert_rows(keyed.read(before=2), [("a", 2), ("b", 1), (None, 1)])
-    assert {file.split("/")[-2] for file in keyed.read().inputFiles()} == {"snapshot-2.1", "batch-10.1"}
+    parts = sorted({file.split("/")[-2] for file in keyed.read().inputFiles()})
+    assert parts[:2] == ["batch-10.1", "batch-2.1"] and [part[:6] for part in parts[2:]] == ["merged"]
     assert keyed.last_batch() == 10
     with pytest.raises(ValueError, match="already at batch 10"):
         upsert(3, ("a", 5))
 
 
+def test_a_long_lived_table_merges_in_tiers_and_removes_only_its_own_old_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("runledger.sources.batch_tables.MERGE_EVERY", 3)
+    monkeypatch.setattr("runledger.sources.batch_tables.KEEP_BATCHES", 2)
+    earlier, numbers = (BatchTable(spark, str(tmp_path), "id bigint", lambda rows: rows) for _ in range(2))
+    earlier.write(spark.range(1), 990)
+    for number in range(1, 30):
+        numbers.write(spark.range(number, number + 1), 990 + number)
+    assert_rows(numbers.read(), [(number,) for number in range(30)])
+    assert len({file.split("/")[-2] for file in numbers.read().inputFiles()}) == 4
+    assert numbers.unused() == [f"{tmp_path}/0/batch-990.1"]
+
+
 def test_replacing_a_scope_withdraws_only_its_other_rows(spark, tmp_path):
     schema = "run string, seq int, value int"
     keyed = KeyedTable(spark, str(tmp_path), schema, ["run", "seq"])
     keyed.upsert(spark.createDataFrame([("a", 1, 1), ("a", 2, 1), ("b", 1, 1)], schema), 0)
-    keyed.replace(spark.sql("SELECT 'a' AS run"), spark.createDataFrame([("a", 2, 2), ("a", 3, 2)], schema), 1)
+    keyed.replace(keyed.read().where("run = 'a'"), spark.createDataFrame([("a", 2, 2), ("a", 3, 2)], schema), 1)
     assert_rows(keyed.read(), [("a", 2, 2), ("a", 3, 2), ("b", 1, 1)])
 
 
