@@ -3,41 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.functions.uris import DRIVER_LOG_PATTERN
+from runledger.operators.joins import sieve
 from runledger.operators.log_files import LOG_KEY, archive_changes, decode_driver_logs
 from runledger.sources.batch_tables import KeyedTable
+from runledger.sources.log_tree import fetch_bodies
 from runledger.sources.tables import SCHEMAS
 from runledger.workspace import materialize
 
+_VERSION = ["uri", "modified_at"]
+
 
 class LogArchive:
     """One text per run and log type, with the ``action`` that put it there: ``kept``, ``inserted`` or ``updated``.
 
-    A merge only adds files for the logs that change. Archived rows are never rewritten, so a stop
-    midway cannot lose one.
+    A merge only adds files for the logs that change. Nothing is changed in place, so a stop
+    midway cannot lose an archived row.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._logs = KeyedTable(spark, f"{folder}/logs", f"{SCHEMAS['driver_logs']}, action string", LOG_KEY)
-        self._quarantine = KeyedTable(spark, f"{folder}/quarantine", "uri string, modified_at timestamp_ntz", ["uri"])
+        merged = "uri string, modified_at timestamp_ntz, readable boolean"
+        self._merged = KeyedTable(spark, f"{folder}/merged", merged, ["uri"])
 
     def start_from(self, logs: DataFrame) -> None:
         """Take over existing texts. Does nothing if the archive has been started before."""
         if self._logs.last_batch() is None:
             self._logs.upsert(logs.withColumn("action", F.lit("kept")), 0)
 
-    def merge(self, objects: DataFrame) -> None:
-        """Upsert uploaded gzip logs and quarantine the unreadable ones. Merging them again changes nothing."""
-        decoded = materialize(decode_driver_logs(objects), "decoded-logs")
-        self._quarantine.upsert(decoded.where(~F.col("readable")), _next_batch(self._quarantine))
+    def merge(self, objects: DataFrame, retry_quarantined: bool = False) -> None:
+        """Upsert uploaded gzip logs and quarantine the unreadable ones.
+
+        An object whose ``uri`` and ``modified_at`` were merged before is neither moved nor decompressed.
+        If ``objects`` is a listing without ``body``, only the new files are fetched.
+        """
+        known = self._merged.read().where(F.col("readable") | (not retry_quarantined))
+        listed = objects.where(F.col("uri").rlike(DRIVER_LOG_PATTERN)).select(_VERSION)
+        new = materialize(listed.join(known, _VERSION, "left_anti"), "new-logs")
+        if new.isEmpty():
+            return
+        bodies = sieve(objects, new, _VERSION).join(new, _VERSION) if "body" in objects.columns else fetch_bodies(new)
+        decoded = materialize(decode_driver_logs(bodies), "decoded-logs")
+        # Objects count as merged only once their texts are in, so a stop between the two loses none.
         self._logs.upsert(archive_changes(self._logs.read(), decoded), _next_batch(self._logs))
+        self._merged.upsert(decoded, _next_batch(self._merged))
 
     def read(self) -> DataFrame:
         """The archive as of the last complete merge."""
         return self._logs.read()
 
     def quarantined(self) -> DataFrame:
-        """The locations of driver logs that some merge could not read."""
-        return self._quarantine.read()
+        """The locations of driver logs that could not be read when they were last merged."""
+        return self._merged.read().where(~F.col("readable")).select(_VERSION)
 
 
 def _next_batch(table: KeyedTable) -> int:

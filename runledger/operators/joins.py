@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
+_SIEVE_WORD_BITS = 22
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,3 +25,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 def broadcast_if_few(table: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Ask for a broadcast of a table of narrow, fixed-width rows only after counting them."""
     return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, where they are read, nearly all wide ``rows`` that match none of ``keys``. A join must still follow.
+
+    The keys set bits in a bitmap of 2**28. Only its non-zero words are broadcast, so at most four million
+    pairs of numbers however many keys there are. With ten million keys, 4% of the unwanted rows get through.
+    """
+    hashed = F.xxhash64(*on)
+    word = F.shiftrightunsigned(hashed, 64 - _SIEVE_WORD_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")

@@ -1,6 +1,8 @@
 """Compressed driver logs. The input has the shape of ``log_objects``, as a table or from ``read_log_tree``."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import uris
@@ -8,8 +10,9 @@ from runledger.functions.bulky import expand_column
 from runledger.functions.compression import gunzip_text
 from runledger.functions.states import FAILED, RUN_KEY
 from runledger.functions.times import epoch_micros
-from runledger.operators.joins import lookup
-from runledger.sources.log_tree import fetch_bodies
+from runledger.operators.joins import lookup, sieve
+from runledger.sources.log_tree import fetch_bodies, fetch_files
+from runledger.workspace import materialize
 
 LOG_KEY = [*RUN_KEY, "log_type"]
 
@@ -32,15 +35,31 @@ def failure_diagnostics(runs_with_status: DataFrame, objects: DataFrame | None =
     """The stderr and stdout of every failed run, in that ``log_order``; ``''`` if missing or unreadable.
 
     The logs are looked up in ``objects``, or else fetched straight from their locations. Either way,
-    only those of failed runs are decompressed.
+    only those of failed runs are moved and decompressed.
     """
     wanted = _logs_of_failures(runs_with_status)
-    found = fetch_bodies(wanted) if objects is None else lookup(wanted, objects.select("uri", "body"), ["uri"])
+    found = fetch_bodies(wanted) if objects is None else _with_objects(wanted, objects.select("uri", "body"))
     return _decompressed(found).select(
         *LOG_KEY, "log_order", F.col("uri").alias("log_uri"), F.coalesce("text", F.lit("")).alias("content")
     )
 
 
+def log_reports(runs: DataFrame, locate: Callable[[Column], Column] = lambda uri: uri) -> DataFrame:
+    """The ``report`` that a client prints for each run: where its stderr and stdout lie, and their whole texts.
+
+    ``runs`` needs ``logs_prefix`` and the run key. Exactly the two files of each run are opened, on executors,
+    and nothing is listed. ``locate`` can point a location to a mirror or mount. A missing or unreadable file has
+    an empty text, and a run without a prefix a null report.
+    """
+    rows, sections = runs.select(*RUN_KEY, "logs_prefix"), []
+    locations = {log_type: uris.driver_log_uri(F.lit(log_type)) for log_type in uris.LOG_TYPES}
+    rows = fetch_files(rows, **{log_type: locate(uri) for log_type, uri in locations.items()})
+    for log_type, uri in locations.items():
+        rows = expand_column(rows, log_type, gunzip_text, log_type, "string")
+        sections += [F.lit(f"Fetching {log_type} from "), uri, F.lit("\n"), F.nvl(log_type, F.lit("")), F.lit("\n")]
+    return rows.select(*RUN_KEY, F.concat(*sections).alias("report"))
+
+
 def log_availability(runs_with_status: DataFrame, objects: DataFrame, archive: DataFrame) -> DataFrame:
     """Where each log of each failed run can still be had, which tells why a diagnostic came out empty.
 
@@ -57,7 +76,7 @@ def log_availability(runs_with_status: DataFrame, objects: DataFrame, archive: D
         .otherwise("missing")
     )
     return (
-        _decompressed(lookup(_logs_of_failures(runs_with_status), stored, ["uri"]))
+        _decompressed(_with_objects(_logs_of_failures(runs_with_status), stored))
         .withColumn("readable", F.col("text").isNotNull())
         .join(archived, LOG_KEY, "left")
         .select(*LOG_KEY, F.col("uri").alias("log_uri"), availability.alias("availability"))
@@ -68,20 +87,28 @@ def archive_changes(archive: DataFrame, decoded: DataFrame) -> DataFrame:
     """The readable uploads that the archive lacks (``inserted``) or holds in an older version (``updated``).
 
     Among several copies of a log the newest counts, and among equally new ones the first location.
+    Winners are chosen on keys alone, and only their texts move.
     """
     newest_first = F.struct(-epoch_micros("modified_at"), "uri")
     uploads = (
         decoded.where("readable")
         .groupBy(LOG_KEY)
-        .agg(F.min_by("content", newest_first).alias("content"), F.max("modified_at").alias("modified_at"))
+        .agg(F.min_by("uri", newest_first).alias("uri"), F.max("modified_at").alias("modified_at"))
     )
     archived_at = F.col("archived_at")
     action = F.when(archived_at.isNull(), "inserted").when(F.col("modified_at") > archived_at, "updated")
-    return (
+    winners = (
         uploads.join(archive.select(*LOG_KEY, F.col("modified_at").alias("archived_at")), LOG_KEY, "left")
-        .select(*LOG_KEY, "content", "modified_at", action.alias("action"))
+        .select(*LOG_KEY, "uri", "modified_at", action.alias("action"))
         .where(F.col("action").isNotNull())
     )
+    return _with_objects(winners, decoded.select("uri", "content")).select(*LOG_KEY, "content", "modified_at", "action")
+
+
+def _with_objects(wanted: DataFrame, objects: DataFrame) -> DataFrame:
+    """Add the columns of the object at each ``uri``, without shuffling the objects that nobody wants."""
+    wanted = materialize(wanted, "wanted-logs")
+    return lookup(wanted, sieve(objects, wanted, ["uri"]), ["uri"])
 
 
 def _decompressed(rows: DataFrame) -> DataFrame:

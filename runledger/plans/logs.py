@@ -8,24 +8,30 @@ from runledger.models.log_templates import assign_templates, learn_templates
 from runledger.operators import log_content, log_files
 from runledger.plans.inputs import runs_with_status, run_endings
 from runledger.sources.files import store
-from runledger.sources.log_tree import read_log_tree
+from runledger.sources.log_tree import list_log_tree, read_log_tree
 from runledger.sources.tables import read_for_heavy_work, read_table, read_tables
-from runledger.workspace import new_folder
+from runledger.workspace import new_folder, publish
 
 
 def read_driver_logs(
-    spark: SparkSession, data_dir: str, log_root: str | None = None, folder: str | None = None
+    spark: SparkSession, data_dir: str, log_root: str | None = None, folder: str | None = None, replace: bool = False
 ) -> DataFrame:
     """Store the text of all gzip driver logs, from the files under ``log_root`` or else from ``log_objects``."""
-    texts = log_files.decode_driver_logs(_log_objects(spark, data_dir, log_root)).drop("modified_at")
-    return store(texts, folder or new_folder(spark, "log-texts"))
+    objects = read_log_tree(spark, log_root) if log_root else read_for_heavy_work(spark, data_dir, "log_objects")
+    texts = log_files.decode_driver_logs(objects).drop("modified_at")
+    return publish(texts, folder or new_folder(spark, "log-texts"), replace)
+
 
+def failure_diagnostics(
+    spark: SparkSession, data_dir: str, folder: str | None = None, replace: bool = False, source: str = "log_objects"
+) -> DataFrame:
+    """Write a report with the stderr and stdout of every failed run.
 
-def failure_diagnostics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write a report with the stderr and stdout of every failed run."""
-    objects = read_table(spark, data_dir, "log_objects")
+    The logs come from the table named by ``source`` or, if that is ``files``, straight from their locations.
+    """
+    objects = None if source == "files" else read_table(spark, data_dir, source)
     report = log_files.failure_diagnostics(runs_with_status(spark, data_dir), objects)
-    return store(report, folder or new_folder(spark, "diagnostics"))
+    return publish(report, folder or new_folder(spark, "diagnostics"), replace)
 
 
 def failure_log_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +46,7 @@ def merge_log_archive(
     """Merge uploaded gzip logs into the text archive, where newer versions replace older ones."""
     archive = LogArchive(spark, folder or new_folder(spark, "log-archive"))
     archive.start_from(read_table(spark, data_dir, "driver_logs"))
-    archive.merge(_log_objects(spark, data_dir, log_root))
+    archive.merge(list_log_tree(spark, log_root) if log_root else read_table(spark, data_dir, "log_objects"))
     return archive.read()
 
 
@@ -91,9 +97,5 @@ def log_template_mining(spark: SparkSession, data_dir: str, folder: str | None =
     return assign_templates(logs, store(learn_templates(logs), folder or new_folder(spark, "log-templates")))
 
 
-def _log_objects(spark: SparkSession, data_dir: str, log_root: str | None) -> DataFrame:
-    return read_log_tree(spark, log_root) if log_root else read_for_heavy_work(spark, data_dir, "log_objects")
-
-
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "driver_logs")

@@ -3,38 +3,51 @@
 Spark's ``binaryFile`` source keeps the whole listing in one process and leaves out files that are
 empty or refuse to be read. A log tree has two files for every run, and the damaged ones matter, so
 here executors list it level by level and fetch the files. Locations are absolute paths or URIs of
-a file system that PyArrow knows.
+a file system that PyArrow knows; Hadoop's spellings ``s3a:`` and ``file:/`` are understood.
 """
 
+import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.bulky import expand_column
 from runledger.functions.uris import DRIVER_LOG_PATTERN
 from runledger.workspace import materialize
 
+_ENTRIES_PER_BATCH = 10_000
 _LISTING = "uri string, modified_at timestamp_ntz, is_folder boolean"
 _ARROW_LISTING = pa.schema({"uri": pa.string(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()})
 
 
 def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
     """The driver logs anywhere under ``root``, shaped like ``log_objects``. An absent root gives no rows."""
+    return fetch_bodies(list_log_tree(spark, root))
+
+
+def list_log_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The same logs without their bodies."""
     folders, levels = spark.range(1).select(F.lit(root.rstrip("/")).alias("uri")), []
     while not folders.isEmpty():
         levels.append(materialize(_spread(folders).mapInArrow(_list_children, _LISTING), "log-listing"))
         folders = levels[-1].where("is_folder").select("uri")
     logs = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder") & F.col("uri").rlike(DRIVER_LOG_PATTERN))
-    return fetch_bodies(logs.drop("is_folder"))
+    return logs.drop("is_folder")
 
 
 def fetch_bodies(rows: DataFrame) -> DataFrame:
     """Add the ``body`` of the file at each row's ``uri``; null if there is none or it cannot be fetched."""
-    stores = _Stores()
+    return fetch_files(rows, body=F.col("uri"))
+
+
+def fetch_files(rows: DataFrame, **locations: Column) -> DataFrame:
+    """Add, under each given name, the bytes of the file at that location, or null."""
+    stores = Stores()
 
     def fetch(uri: str | None) -> bytes | None:
         try:
@@ -44,10 +57,13 @@ def fetch_bodies(rows: DataFrame) -> DataFrame:
         except (OSError, ValueError):
             return None
 
-    return expand_column(_spread(rows).withColumn("_location", F.col("uri")), "_location", fetch, "body", "binary")
+    rows = _spread(rows)
+    for name, location in locations.items():
+        rows = expand_column(rows.withColumn(name, location), name, fetch, name, "binary")
+    return rows
 
 
-class _Stores(dict):
+class Stores(dict):
     """One connection per bucket or host, opened when a task first needs it."""
 
     def __missing__(self, top: str) -> tuple[fs.FileSystem, str]:
@@ -55,6 +71,7 @@ class _Stores(dict):
 
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         """The file system of a location and the path on it. The path is taken as written, not URL-decoded."""
+        uri = re.sub(r"\As3[an]:", "s3:", re.sub(r"\Afile:/(?!/)", "/", uri))
         scheme, separator, rest = uri.partition("://") if "://" in uri else ("", "", uri)
         authority, _, key = rest.partition("/")
         file_system, top = self[f"{scheme}{separator}{authority}/"]
@@ -62,15 +79,17 @@ class _Stores(dict):
 
 
 def _list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stores = _Stores()
-    for batch in batches:
-        entries = []
-        for uri in batch["uri"].to_pylist():
-            file_system, path = stores.locate(uri)
-            for entry in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-                is_folder = entry.type == fs.FileType.Directory
-                entries.append({"uri": f"{uri}/{entry.base_name}", "modified_at": entry.mtime, "is_folder": is_folder})
-        yield pa.RecordBatch.from_pylist(entries, _ARROW_LISTING)
+    stores = Stores()
+
+    def children(uri: str) -> Iterator[dict]:
+        file_system, path = stores.locate(uri)
+        for entry in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+            is_folder = entry.type == fs.FileType.Directory
+            yield {"uri": f"{uri}/{entry.base_name}", "modified_at": entry.mtime, "is_folder": is_folder}
+
+    entries = (entry for batch in batches for uri in batch["uri"].to_pylist() for entry in children(uri))
+    for some in batched(entries, _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(some), _ARROW_LISTING)
 
 
 def _spread(rows: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
 """Gzip logs against a plain Python reading of the same bytes. The damaged files are made up for the tests."""
 
 import gzip
+import re
 import zlib
 
 import pytest
 
 from runledger.jobs.log_archive import LogArchive
-from runledger.operators.log_files import decode_driver_logs, failure_diagnostics
+from runledger.operators.joins import sieve
+from runledger.operators.log_files import decode_driver_logs, failure_diagnostics, log_availability
 from runledger.operators.outcomes import with_outcomes
 from runledger.plans import logs
+from runledger.session import scoped_settings
 from runledger.sources import files
-from runledger.sources.log_tree import read_log_tree
-from tests.compare import assert_rows, query
+from runledger.sources.log_tree import list_log_tree, read_log_tree
+from tests.compare import assert_rows, plan_of, query
 from tests.rows import START, at, frame, poll
 
 
@@ -100,10 +103,10 @@ def test_the_archive_survives_a_stop_and_a_repeated_merge(spark, tmp_path, monke
     untouched = ("app", "run", "stdout", None, START, "kept")
     write_text = files.write_text
 
-    def stop_before_commit(spark, path):
+    def stop_before_commit(spark, path, *text):
         if "/logs/" in path:
             raise OSError("stopped")
-        write_text(spark, path)
+        write_text(spark, path, *text)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(files, "write_text", stop_before_commit)
@@ -115,6 +118,34 @@ def test_the_archive_survives_a_stop_and_a_repeated_merge(spark, tmp_path, monke
         assert_rows(archive.quarantined(), [(location("run", "stdout"), at(1))])
 
 
+def test_only_wanted_bodies_are_moved(spark):
+    runs = frame(spark, "job_runs", *[{"job_run_id": str(run), "logs_prefix": "s3://logs/"} for run in range(2)])
+    finished = with_outcomes(runs, frame(spark, "run_polls", poll(0, "FAILED", run="0"), poll(0, "SUCCESS", run="1")))
+    objects = frame(spark, "log_objects", *[{"uri": location(run), "body": gzip.compress(b"x")} for run in range(500)])
+    assert_rows(sieve(objects, objects.limit(3), ["uri"]), objects.limit(3).collect())
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        archive = frame(spark, "driver_logs")
+        for rows in (failure_diagnostics(finished, objects), log_availability(finished, objects, archive)):
+            above_the_scan = re.split(r"LocalTableScan \[uri#\d+, body", plan_of(rows))[0]
+            assert "LeftSemi" in above_the_scan.rpartition("Exchange")[2]
+
+
+def test_a_repeated_merge_fetches_only_what_is_new(spark, log_root, tmp_path, monkeypatch):
+    def merge():
+        archive.merge(list_log_tree(spark, log_root))
+        return {(row.job_run_id, row.log_type) for row in archive.read().collect()}
+
+    archive, decoded = LogArchive(spark, f"{tmp_path}/archive"), []
+    assert merge() == {("good", "stderr"), ("good", "stdout")}
+    counting = "runledger.jobs.log_archive.decode_driver_logs"
+    monkeypatch.setattr(counting, lambda objects: decoded.append(objects.count()) or decode_driver_logs(objects))
+    assert len(merge()) == 2 and decoded == []
+    (tmp_path / location("cut", root=log_root)).write_bytes(gzip.compress(b"mended"))
+    assert ("cut", "stderr") in merge() and decoded == [1] and archive.quarantined().count() == 3
+    archive.merge(list_log_tree(spark, log_root), retry_quarantined=True)
+    assert decoded == [1, 3]
+
+
 @pytest.fixture
 def log_root(tmp_path):
     whole = gzip.compress("é\r\nline\n".encode())
