@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,8 @@ from runledger.functions.registry import register_functions
 from runledger.jobs.programs import load_program
 from runledger.jobs.runner import Runner, RunResult
 from runledger.jobs.schedules import backfill, load_window
+from runledger.operators.log_files import log_reports
+from runledger.operators.relational import literal_select
 from runledger.plans import all_plans
 from runledger.session import build_session
 from runledger.sources.catalog import register_tables, table_scan
@@ -24,6 +26,7 @@ from runledger.streaming.monitor import read_feed
 from runledger.streaming.outcomes import FailureAlerts, FailureLogs, RunOutcomes, TaskProgress
 from runledger.streaming.silences import SilentRuns
 
+_RUN_LOCATION = ("logs_prefix", "application_id", "job_run_id")
 _MONITORS = {
     "run-outcomes": RunOutcomes,
     "task-progress": TaskProgress,
@@ -64,7 +67,7 @@ def _script(runner: Runner, args: argparse.Namespace) -> RunResult:
 
 
 def _file(runner: Runner, args: argparse.Namespace) -> RunResult:
-    return runner.file(args.name, args.path, args.arguments)
+    return runner.file(args.name, args.path, args.arguments, args.prefix)
 
 
 def _program(runner: Runner, args: argparse.Namespace) -> RunResult:
@@ -77,27 +80,37 @@ def _text_program(runner: Runner, args: argparse.Namespace) -> RunResult:
 
 def _load_window(runner: Runner, args: argparse.Namespace) -> RunResult:
     def work() -> DataFrame:
-        return load_window(table_scan(runner.spark, args.source), args.time_column, args.target, dict(args.param))
+        source = table_scan(runner.spark, args.source)
+        return load_window(source, args.time_column, args.target, dict(args.param), args.date_column)
 
     return runner.run(args.name, work)
 
 
 def _backfill(runner: Runner, args: argparse.Namespace) -> RunResult:
     def work() -> None:
-        source, today = table_scan(runner.spark, args.source), datetime.now(UTC).date()
-        days = backfill(source, args.time_column, load_program(args.program), args.target, through=today)
-        print(f"Completed {len(days)} scheduled runs")
+        source, task = table_scan(runner.spark, args.source), load_program(args.program)
+        days = backfill(source, args.time_column, task, args.target, through=args.through, date_column=args.date_column)
+        print(f"Did {len(days)} scheduled runs")
 
     return runner.run(args.name, work)
 
 
 def _plan(runner: Runner, args: argparse.Namespace) -> RunResult:
     def work() -> None:
-        rows = all_plans()[args.name](runner.spark, args.data, **dict(args.param))
+        params = {key: value == "true" if key == "replace" else value for key, value in args.param}
+        rows = all_plans()[args.name](runner.spark, args.data, **params)
         if args.output:
             write_format(rows, args.output, args.format)
         else:
-            rows.show(runner.show_rows)
+            runner.present(rows)
+
+    return runner.run(args.name, work)
+
+
+def _logs(runner: Runner, args: argparse.Namespace) -> RunResult:
+    def work() -> None:
+        run = literal_select(runner.spark, **{name: getattr(args, name) for name in _RUN_LOCATION})
+        print(log_reports(run).first().report, end="")
 
     return runner.run(args.name, work)
 
@@ -131,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name the ready-made plans")
     pairs = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     program_help = "package.module:function or path/to/file.py:function"
+    date_help = "the date by which the source is partitioned, so that only the needed partitions are read"
 
     def command(word: str, handler, summary: str, names: Sequence[str] | None = None) -> argparse.ArgumentParser:
         sub = commands.add_parser(word, help=summary, description=summary)
@@ -152,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("file", _file, "run a PySpark script")
     sub.add_argument("path")
     sub.add_argument("arguments", nargs="*")
+    sub.add_argument("--prefix", default="", help="the shared script prefix, on any storage; no slash is added")
 
     sub = command("program", _program, "apply a function of DataFrames to catalog tables")
     sub.add_argument("program", help=program_help)
@@ -167,14 +182,21 @@ def _parser() -> argparse.ArgumentParser:
     for positional in ("source", "time_column", "target"):
         sub.add_argument(positional)
     sub.add_argument("--param", help="scheduleTime=... and offsetHour=...", **pairs)
+    sub.add_argument("--date-column", help=date_help)
 
     sub = command("backfill", _backfill, "do all outstanding midnight runs of a daily task")
     for positional in ("source", "time_column", "target"):
         sub.add_argument(positional)
     sub.add_argument("program", help=program_help)
+    sub.add_argument("--date-column", help=date_help)
+    sub.add_argument("--through", type=date.fromisoformat, help="the midnight up to which the source is whole")
+
+    sub = command("logs", _logs, "print the two driver logs of one run")
+    for positional in _RUN_LOCATION:
+        sub.add_argument(positional)
 
     sub = command("plan", _plan, "run a ready-made plan over a data folder", list(all_plans()))
-    sub.add_argument("--param", help="an optional text argument of the plan", **pairs)
+    sub.add_argument("--param", help="an optional argument of the plan, such as replace=true", **pairs)
     sub.add_argument("--output", help="write the whole result here instead of printing its first rows")
     sub.add_argument("--format", choices=FORMATS, default="parquet")
 

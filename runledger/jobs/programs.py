@@ -3,11 +3,14 @@
 import pkgutil
 import runpy
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.sources.catalog import table_scan
+from runledger.sources.files import read_text
 
 Program = Callable[..., DataFrame]
 
@@ -23,13 +26,29 @@ def load_program(name: str) -> Program:
     return runpy.run_path(source)[function] if source.endswith(".py") else pkgutil.resolve_name(name)
 
 
-def script_file(path: str, arguments: Sequence[str] = ()) -> None:
-    """Run an ordinary PySpark script as ``__main__``. Its ``getOrCreate`` finds the running session."""
-    own_arguments, sys.argv = sys.argv, [path, *arguments]
+def script_file(spark: SparkSession, location: str, arguments: Sequence[str] = ()) -> None:
+    """Run an ordinary PySpark script, from any storage that Spark reaches, as ``__main__``.
+
+    Its ``getOrCreate`` finds the running session, and its ``stop`` leaves that running for the caller.
+    """
+    code = compile(read_text(spark, location).encode(), location, "exec")
+    with (
+        _replaced(sys, "argv", [location, *arguments]),
+        _replaced(SparkSession, "stop", lambda session: None),
+        _replaced(SparkContext, "stop", lambda context: None),
+    ):
+        try:
+            exec(code, {"__name__": "__main__", "__file__": location})
+        except SystemExit as stop:
+            if stop.code:
+                raise RuntimeError(f"{location} exited with {stop.code!r}") from stop
+
+
+@contextmanager
+def _replaced(owner: object, name: str, value: object) -> Iterator[None]:
+    original = getattr(owner, name)
+    setattr(owner, name, value)
     try:
-        runpy.run_path(path, run_name="__main__")
-    except SystemExit as stop:
-        if stop.code:
-            raise RuntimeError(f"{path} exited with {stop.code!r}") from stop
+        yield
     finally:
-        sys.argv = own_arguments
+        setattr(owner, name, original)

@@ -11,9 +11,10 @@ from runledger.functions.states import CANCELLED, FAILED, SUCCESS
 from runledger.jobs.programs import Program, dataframe_job, script_file
 from runledger.jobs.sql import parameterized_sql, sql_query, sql_script
 from runledger.session import isolated_settings
-from runledger.sources.files import store
-from runledger.sources.parameters import read_parameters
-from runledger.workspace import checkpoint
+from runledger.sources.parameters import parse_submit_parameters, read_parameters
+from runledger.workspace import checkpoint, publish
+
+RUN_ID_SETTING = "runledger.run"
 
 
 @dataclass(frozen=True)
@@ -51,60 +52,84 @@ class RunResult:
 class Runner:
     """Runs jobs on the caller's session. A failure is reported on stderr and returned, not raised.
 
-    A job prints the first ``show_rows`` rows of its result. With ``keep_rows`` the whole result is
-    computed once into the shared checkpoint folder, so the status covers every row and reading
-    ``RunResult.rows`` repeats no work; otherwise only the printed rows are computed.
+    A job's whole result is computed once into the shared checkpoint folder, so its status covers every row
+    and reading ``RunResult.rows`` repeats no work. The first ``show_rows`` rows are printed.
+
+    ``parameters`` are a job's own submit parameters, such as ``--conf spark.sql.session.timeZone=+08:00``.
+    They, and whatever the job sets itself, hold for that job alone.
     """
 
     spark: SparkSession
     show_rows: int = 20
-    keep_rows: bool = False
 
-    def sql(self, job_name: str, statement: str) -> RunResult:
+    def sql(self, job_name: str, statement: str, parameters: str | None = None) -> RunResult:
         """Run one SQL statement."""
-        return self.run(job_name, lambda: self._present(sql_query(self.spark, statement)))
+        return self.run(job_name, lambda: self.present(sql_query(self.spark, statement)), parameters)
 
-    def template(self, job_name: str, statement: str, properties_file: str) -> RunResult:
-        """Run a SQL template with the parameters of a properties file."""
+    def template(self, job_name: str, statement: str, properties_file: str, parameters: str | None = None) -> RunResult:
+        """Run a SQL template with the values of a properties file."""
 
         def work() -> DataFrame:
-            return self._present(parameterized_sql(self.spark, statement, read_parameters(self.spark, properties_file)))
+            return self.present(parameterized_sql(self.spark, statement, read_parameters(self.spark, properties_file)))
 
-        return self.run(job_name, work)
+        return self.run(job_name, work, parameters)
 
-    def script(self, job_name: str, script: str, database: str | None = None) -> RunResult:
-        """Run a SQL script, starting in ``database``. Its settings end with it."""
+    def script(
+        self, job_name: str, script: str, database: str | None = None, parameters: str | None = None
+    ) -> RunResult:
+        """Run a SQL script, starting in ``database``. It can quote the run's id as ``${runledger.run}``."""
 
         def work() -> DataFrame:
-            with isolated_settings(self.spark):
-                if database:
-                    self.spark.catalog.setCurrentDatabase(database)
-                return self._present(sql_script(self.spark, script))
+            if database:
+                self.spark.catalog.setCurrentDatabase(database)
+            return self.present(sql_script(self.spark, script))
+
+        return self.run(job_name, work, parameters)
+
+    def program(
+        self,
+        job_name: str,
+        program: Program,
+        tables: Sequence[str],
+        params: Mapping[str, str],
+        parameters: str | None = None,
+    ) -> RunResult:
+        """Apply a program to catalog tables, with ``params`` as its keyword arguments."""
 
-        return self.run(job_name, work)
+        def work() -> DataFrame:
+            return self.present(dataframe_job(self.spark, program, tables, **params))
 
-    def program(self, job_name: str, program: Program, tables: Sequence[str], params: Mapping[str, str]) -> RunResult:
-        """Apply a program to catalog tables."""
-        return self.run(job_name, lambda: self._present(dataframe_job(self.spark, program, tables, **params)))
+        return self.run(job_name, work, parameters)
 
-    def text_program(self, job_name: str, program: Program, input_folder: str, output_folder: str) -> RunResult:
+    def text_program(
+        self, job_name: str, program: Program, input_folder: str, output_folder: str, parameters: str | None = None
+    ) -> RunResult:
         """Apply a program to the lines of UTF-8 text files and store its result, replacing earlier output."""
 
         def work() -> DataFrame:
-            return store(program(self.spark.read.text(input_folder)), output_folder, replace=True)
-
-        return self.run(job_name, work)
-
-    def file(self, job_name: str, path: str, arguments: Sequence[str] = ()) -> RunResult:
-        """Run a PySpark script file."""
-        return self.run(job_name, lambda: script_file(path, arguments))
-
-    def run(self, job_name: str, work: Callable[[], DataFrame | None]) -> RunResult:
+            return publish(program(self.spark.read.text(input_folder)), output_folder, replace=True)
+
+        return self.run(job_name, work, parameters)
+
+    def file(
+        self,
+        job_name: str,
+        filename: str,
+        arguments: Sequence[str] = (),
+        script_prefix: str = "",
+        parameters: str | None = None,
+    ) -> RunResult:
+        """Run the PySpark script at ``script_prefix`` followed by ``filename``. No slash is added between them."""
+        return self.run(job_name, lambda: script_file(self.spark, script_prefix + filename, arguments), parameters)
+
+    def run(self, job_name: str, work: Callable[[], DataFrame | None], parameters: str | None = None) -> RunResult:
         """Run any piece of work as a named job. Its Spark jobs carry the run's id as a tag."""
-        job_run_id = f"run-{uuid.uuid4().hex[:12]}"
+        job_run_id = f"run_{uuid.uuid4().hex[:12]}"
         self.spark.sparkContext.addJobTag(job_run_id)
         try:
-            result = RunResult(job_name, job_run_id, rows=work())
+            settings = parse_submit_parameters(self.spark, parameters) | {RUN_ID_SETTING: job_run_id}
+            with isolated_settings(self.spark, settings):
+                result = RunResult(job_name, job_run_id, rows=work())
         except Exception as error:
             result = RunResult(job_name, job_run_id, error=error)
         finally:
@@ -113,8 +138,9 @@ class Runner:
         print(f"{job_name} ({job_run_id}) {result.status}{cause}", file=sys.stderr)
         return result
 
-    def _present(self, rows: DataFrame) -> DataFrame:
-        rows = checkpoint(rows) if self.keep_rows else rows
+    def present(self, rows: DataFrame) -> DataFrame:
+        """Compute all rows, print the first ones, and return them as computed."""
+        rows = checkpoint(rows)
         if self.show_rows and rows.columns:
             rows.show(self.show_rows)
         return rows

@@ -13,9 +13,10 @@ from runledger.functions.states import RUN_KEY
 from runledger.functions.times import day_of, instant
 from runledger.jobs.runner import Runner, run_task
 from runledger.operators.relational import limit, preview, project
+from runledger.session import scoped_settings
 from runledger.sources.catalog import register_tables, table_scan, write_table
 from runledger.sources.formats import FORMATS, read_format, write_format
-from runledger.sources.tables import read_table
+from runledger.sources.tables import read_table, table_location
 from runledger.workspace import new_database, new_folder
 
 _SAMPLES = resources.files(samples)
@@ -24,13 +25,13 @@ _SAMPLES = resources.files(samples)
 def catalog_sql_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one SQL statement over catalog tables as a job: revenue by nation and year."""
     register_tables(spark, data_dir, "lineitem", "orders", "customer", "nation")
-    return Runner(spark, keep_rows=True).sql("revenue-by-nation", _sample("revenue_by_nation.sql")).rows_or_raise()
+    return Runner(spark).sql("revenue-by-nation", _sample("revenue_by_nation.sql")).rows_or_raise()
 
 
 def parameterized_sql_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a SQL template with the table and values of a properties file: runs per application and role."""
     register_tables(spark, data_dir, "job_runs")
-    runner = Runner(spark, keep_rows=True)
+    runner = Runner(spark)
     with resources.as_file(_SAMPLES / "runs_by_role.properties") as properties:
         return runner.template("runs-by-role", _sample("runs_by_role.sql"), f"file://{properties}").rows_or_raise()
 
@@ -39,8 +40,7 @@ def sql_script_task(spark: SparkSession, data_dir: str, database: str | None = N
     """Run a four-statement script with two stored intermediate tables: a daily digest of submissions."""
     register_tables(spark, data_dir, "job_runs")
     database = database or new_database(spark, "digest")
-    Runner(spark).script("daily-digest-tables", _sample("daily_digest_tables.sql"), database).rows_or_raise()
-    return Runner(spark, keep_rows=True).script("daily-digest", _sample("daily_digest.sql"), database).rows_or_raise()
+    return Runner(spark).script("daily-digest", _sample("daily_digest.sql"), database).rows_or_raise()
 
 
 def two_step_task(
@@ -48,16 +48,40 @@ def two_step_task(
 ) -> DataFrame:
     """Run a task of two steps: a SQL peek at the orders, then a program that totals them per customer."""
     tables = register_tables(spark, data_dir, "orders", "customer")
-    params = {"scheduleTime": schedule_time, "offsetHour": offset_hour}
+    runner, params = Runner(spark), {"scheduleTime": schedule_time, "offsetHour": offset_hour}
     steps = {
-        "SQL task": lambda: Runner(spark).sql("peek-orders", "SELECT * FROM orders LIMIT 10"),
-        "Script task": lambda: Runner(spark, keep_rows=True).program(
-            "orders-per-customer", samples.orders_per_customer, tables, params
-        ),
+        "SQL task": lambda: runner.sql("peek-orders", "SELECT * FROM orders LIMIT 10"),
+        "Script task": lambda: runner.program("orders-per-customer", samples.orders_per_customer, tables, params),
     }
     return run_task(steps).rows_or_raise()
 
 
+def script_file_task(
+    spark: SparkSession, data_dir: str, script_prefix: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Run a self-contained script file, by default the library's own copy of it: customer retention by cohort."""
+    folder = folder or new_folder(spark, "retention")
+    arguments = [table_location(data_dir, "orders"), folder]
+    with resources.as_file(_SAMPLES) as own_scripts:
+        prefix = script_prefix or f"file://{own_scripts}/"
+        Runner(spark).file("cohort-retention", "cohort_retention.py", arguments, prefix).rows_or_raise()
+    return spark.read.parquet(folder)
+
+
+def per_job_settings_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one SQL statement as three jobs with their own submit parameters: daily events in three time zones."""
+    register_tables(spark, data_dir, "events")
+    jobs = {
+        "east": "--conf spark.executor.cores=8 --conf spark.sql.session.timeZone=+08:00",
+        "west": '--conf spark.sql.session.timeZone=+01:00 --conf "spark.sql.session.timeZone=-05:00"',
+        "plain": None,
+    }
+    with scoped_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        runs = [Runner(spark).sql(name, _sample("local_days.sql"), parameters) for name, parameters in jobs.items()]
+    labelled = [run.rows_or_raise().select(F.lit(run.job_name).alias("job_name"), "*") for run in runs]
+    return reduce(DataFrame.union, labelled)
+
+
 def table_peek(spark: SparkSession, data_dir: str, table: str = "orders", key: str = "o_orderkey") -> DataFrame:
     """The ten rows of a catalog table with the smallest key, with all columns."""
     register_tables(spark, data_dir, table)

@@ -1,11 +1,13 @@
--- A daily digest of submissions; running it again replaces both tables.
+-- A daily digest of submissions; every run creates its own two tables, so it never sees an earlier run's rows.
 SET spark.sql.parquet.compression.codec = zstd;
 
-INSERT OVERWRITE TABLE distinct_runs
+CREATE TABLE distinct_runs_${runledger.run} USING parquet AS
 SELECT DISTINCT * FROM job_runs;
 
-INSERT OVERWRITE TABLE daily_job_runs
-SELECT CAST(submitted_at AS DATE), job_name, count(*) FROM distinct_runs GROUP BY ALL;
+CREATE TABLE daily_job_runs_${runledger.run} USING parquet AS
+SELECT CAST(submitted_at AS DATE) AS run_date, job_name, count(*) AS runs
+FROM distinct_runs_${runledger.run}
+GROUP BY ALL;
 
 SELECT
   run_date,
@@ -13,5 +15,5 @@ SELECT
   sum(runs) AS runs,
   min_by(job_name, struct(-runs, job_name)) AS busiest_job,
   max(runs) AS busiest_runs
-FROM daily_job_runs
+FROM daily_job_runs_${runledger.run}
 GROUP BY run_date;

@@ -1,10 +1,14 @@
 """Session set-up for the command line, and settings that hold for one block of code."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None, hive: bool = False) -> SparkSession:
     """Open a session, or join the running one. Master and sizing are left to ``spark-submit``.
@@ -27,14 +31,24 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 
 
 @contextmanager
-def isolated_settings(spark: SparkSession) -> Iterator[None]:
-    """Undo every ``SET`` and ``USE`` made inside the block, so that one job cannot affect the next."""
+def isolated_settings(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Give one job its own ``settings``, and afterwards undo these and every ``SET`` and ``USE`` that it made.
+
+    A setting that a running session cannot change, such as the size of its executors, is passed over with a warning.
+    """
     before, database = spark.conf.getAll, spark.catalog.currentDatabase()
     try:
+        for key, value in (settings or {}).items():
+            try:
+                spark.conf.set(key, value)
+            except AnalysisException as refusal:
+                _log.warning("%s stays as it is: %s", key, refusal.getCondition())
         yield
     finally:
         after = spark.conf.getAll
-        _apply(spark, {key: before.get(key) for key in before | after if before.get(key) != after.get(key)})
+        # A script's own session builder can slip in cluster settings, which only this switch allows to undo.
+        with scoped_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+            _apply(spark, {key: before.get(key) for key in before | after if before.get(key) != after.get(key)})
         spark.catalog.setCurrentDatabase(database)
 
 

@@ -1,9 +1,10 @@
-"""Job parameters from a properties file."""
+"""What is sent with one job: its properties file and its submit parameters."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.properties import property_entries
+from runledger.functions.settings import assignments, settings_map
 from runledger.sources.files import read_text
 
 
@@ -11,3 +12,11 @@ def read_parameters(spark: SparkSession, location: str) -> dict[str, str]:
     """The entries of the one small properties file that is sent with a job."""
     entries = property_entries(F.lit(read_text(spark, location)))
     return {entry.key: entry.value for entry in spark.range(1, numPartitions=1).select(entries).first()[0]}
+
+
+def parse_submit_parameters(spark: SparkSession, parameters: str | None) -> dict[str, str]:
+    """The settings in a string such as ``--conf key=value``, read by the same rules as those of recorded runs."""
+    if not parameters:
+        return {}
+    settings = settings_map(assignments(F.lit(parameters), forced={}))
+    return spark.range(1, numPartitions=1).select(settings).first()[0]

@@ -48,7 +48,7 @@ _LEAST_BYTES_PER_TASK = 256 * 2**10
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table. Run records are read with their declared schema, which saves a pass over file footers."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(_location(data_dir, name))
+    return reader.parquet(table_location(data_dir, name))
 
 
 def read_for_heavy_work(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,7 +57,7 @@ def read_for_heavy_work(spark: SparkSession, data_dir: str, name: str) -> DataFr
     Worth a shuffle only where each row costs far more to process than to move.
     """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = total_bytes(spark, _location(data_dir, name))
+    size = total_bytes(spark, table_location(data_dir, name))
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
@@ -67,5 +67,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def _location(data_dir: str, name: str) -> str:
+def table_location(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{data_dir}/{name}{TABLE_SUFFIX}"

@@ -1,5 +1,7 @@
 """The command line, on the running session."""
 
+import gzip
+
 import pytest
 
 from runledger.cli import main
@@ -31,6 +33,24 @@ def test_sql_with_properties_and_scripts(tmp_path, capsys):
     assert "bound" in printed and "scripted" in printed
 
 
+def test_a_failure_beyond_the_printed_rows_fails_the_job(tiny_dir, tmp_path):
+    statement = "SELECT 1 / (id - 99) FROM range(100)"
+    (tmp_path / "job.sql").write_text(statement)
+    (tmp_path / "job.py").write_text(f"def divide(regions):\n    return regions.sparkSession.sql({statement!r})")
+    assert main(["sql", "one", statement]) == 1
+    assert main(["script", "two", f"{tmp_path}/job.sql"]) == 1
+    assert main(["program", "three", f"{tmp_path}/job.py:divide", "region", "--data", tiny_dir]) == 1
+
+
+def test_logs_prints_the_report_of_one_run(tmp_path, capsys):
+    folder = tmp_path / "applications/app/jobs/run/SPARK_DRIVER"
+    folder.mkdir(parents=True)
+    (folder / "stderr.gz").write_bytes(gzip.compress(b"it broke"))
+    assert main(["logs", "report", f"file:{tmp_path}/", "app", "run"]) == 0
+    expected = f"Fetching stderr from file:{folder}/stderr.gz\nit broke\nFetching stdout from file:{folder}/stdout.gz\n"
+    assert capsys.readouterr().out == f"{expected}\n"
+
+
 @pytest.mark.parametrize("code", [0, 3])
 def test_a_script_file_decides_the_exit_code(tmp_path, code):
     (tmp_path / "job.py").write_text(

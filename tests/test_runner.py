@@ -33,7 +33,7 @@ def test_a_statement_arrives_unchanged(spark):
 
 
 def test_a_job_prints_its_first_twenty_rows_in_order(spark, capsys):
-    run = Runner(spark, keep_rows=True).sql("numbers", "SELECT id FROM range(1000) ORDER BY id DESC")
+    run = Runner(spark).sql("numbers", "SELECT id FROM range(1000) ORDER BY id DESC")
     printed = [line.strip("| ") for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
     assert printed == ["id", *map(str, range(999, 979, -1))]
     assert run.rows.count() == 1000
@@ -44,7 +44,7 @@ def test_a_job_prints_its_first_twenty_rows_in_order(spark, capsys):
     [("SELECT * FROM absent", "TABLE_OR_VIEW_NOT_FOUND"), ("SELECT 1 / (id - 99) FROM range(100)", "DIVIDE_BY_ZERO")],
 )
 def test_a_failing_statement_reports_its_error(spark, capsys, statement, error):
-    run = Runner(spark, keep_rows=True).sql("broken", statement)
+    run = Runner(spark).sql("broken", statement)
     assert (run.status, run.exit_code) == ("FAILED", 1)
     assert error in capsys.readouterr().err
     with pytest.raises(Exception, match=error):
@@ -88,11 +88,42 @@ def test_a_script_stops_at_its_first_error_and_undoes_nothing(spark):
         sql_script(spark, " ; -- nothing")
 
 
-def test_a_script_can_be_run_again_on_its_tables(spark, tiny_dir):
+def test_a_script_runs_on_an_empty_database_and_again_on_the_same(spark, tiny_dir, empty_dir):
     database = new_database(spark, "test")
     first = tasks.sql_script_task(spark, tiny_dir, database).collect()
+    stored = [spark.table(f"{database}.{own.name}") for own in spark.catalog.listTables(database) if own.database]
+    assert len(stored) == 2 and all(".zstd." in file for table in stored for file in table.inputFiles())
     assert_rows(tasks.sql_script_task(spark, tiny_dir, database), first)
-    assert all(".zstd." in file for file in spark.table(f"{database}.distinct_runs").inputFiles())
+    assert tasks.sql_script_task(spark, empty_dir, database).collect() == []
+
+
+def test_a_script_file_on_other_storage_may_stop_its_session(spark, tmp_path, capsys):
+    (tmp_path / "nightly_job.py").write_text(
+        "from pyspark.sql import SparkSession\n"
+        "spark = SparkSession.builder.appName('own').config('spark.executor.memory', '9g').getOrCreate()\n"
+        "spark.conf.set('my.word', 'left behind')\n"
+        "print(spark.range(3).count(), spark.conf.get('given.word'))\n"
+        "spark.stop()\n"
+        "spark.sparkContext.stop()\n"
+    )
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.code.link./jobs", tmp_path.as_uri())
+    runner, before, prefix = Runner(spark), spark.conf.getAll, "viewfs://code/jobs/nightly_"
+    steps = {
+        "script": lambda: runner.file("one", "job.py", script_prefix=prefix, parameters="--conf given.word=hello"),
+        "next": lambda: runner.sql("two", "SELECT count(*) FROM range(5)"),
+    }
+    assert run_task(steps).success and "3 hello" in capsys.readouterr().out
+    assert runner.file("three", "absent.py", script_prefix=prefix).status == "FAILED"
+    assert spark.conf.getAll == before
+
+
+def test_submit_parameters_hold_for_one_job_even_if_it_fails(spark):
+    runner, before = Runner(spark, show_rows=0), spark.conf.getAll
+    parameters = "--conf spark.executor.cores=8 --conf spark.sql.warehouse.dir=x --conf spark.sql.session.timeZone=UTC"
+    assert_rows(runner.sql("own", "SELECT current_timezone()", parameters).rows_or_raise(), [("UTC",)])
+    assert runner.script("broken", "SET other=1; SELECT nothing", parameters=parameters).status == "FAILED"
+    assert runner.sql("bad value", "SELECT 1", "--conf a=b --conf spark.sql.session.timeZone=nowhere").exit_code == 1
+    assert spark.conf.getAll == before
 
 
 def test_scripts_are_split_alike_for_running_and_for_analysis(awkward_dir):
