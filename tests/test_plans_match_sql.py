@@ -11,8 +11,24 @@ from tests.compare import assert_matches_sql, plan_of
 FILES = [file.name for file in (resources.files(plans) / "sql").iterdir() if file.is_file()]
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The physical plans of everything that is written or checkpointed, which a result read back no longer shows."""
+    seen, frame = [], type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    monkeypatch.setattr(frame, "write", property(lambda rows: seen.append(plan_of(rows)) or write(rows)))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: seen.append(plan_of(rows)) or checkpoint(rows))
+    return seen
+
+
 @pytest.mark.parametrize("name", sorted(file.removesuffix(".sql") for file in FILES))
-def test_plan_matches_its_statement(spark, data_dir, name):
+def test_plan_matches_its_statement(spark, data_dir, stored_plans, name):
     result = plans.all_plans()[name](spark, data_dir)
     assert_matches_sql(result, plans.duckdb_sql(name), data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    for plan in (*stored_plans, plan_of(result)):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+
+def test_the_plan_behind_a_stored_result_is_seen(spark, tiny_dir, stored_plans):
+    assert "Aggregate" not in plan_of(plans.all_plans()["run_outcomes"](spark, tiny_dir))
+    assert any("Aggregate" in plan for plan in stored_plans)
