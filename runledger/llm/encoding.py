@@ -2,7 +2,10 @@
 
 import json
 import os
+import re
+from collections.abc import Iterable
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +14,8 @@ from tokenizers import Tokenizer
 
 from runledger.llm import arrays
 
-_CACHED_WORDS, _LONGEST_CACHED = 2**19, 32
+_ID = np.dtype("<u4")
+_CACHED_WORDS, _LONGEST_CACHED, _WORDS_JOINED = 600_000, 32, 256
 # First bytes of the characters that are white space in Unicode but not in ASCII.
 _WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -25,25 +29,26 @@ class Encoder:
     """Gives the ids that the tokenizer gives with ``add_special_tokens=False``.
 
     The file's content travels with the encoder, so executors need not see it. A plain byte-level tokenizer
-    never merges across the space before a word. Its texts are cut there, and each distinct word is encoded once.
+    never merges across the blank before a word, nor a letter with the punctuation after it. Its texts are cut
+    at those places, and each distinct word is encoded once.
     """
 
     def __init__(self, path: str | Path):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._opens_word = _word_openers(json.loads(self._definition))
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts as unsigned 32-bit numbers, and the texts' offsets into them. Null is empty."""
         data, offsets = arrays.unpack(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self._opens_word[data[spaces + 1]]
+        is_cut = self._before_words(data, offsets)
+        if self._opens_word.any():
+            stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+            is_cut[stops + 1] = (data[stops] | 32) - np.uint8(ord("a")) < 26
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.pack(data, cuts).dictionary_encode()
-        distinct = self._ids_of([word.decode(errors="replace") for word in words.dictionary.to_numpy(False)])
-        ids, word_offsets = arrays.unpack(pa.array(distinct, pa.binary()).take(words.indices), np.dtype("<u4"))
+        ids, word_offsets = arrays.unpack(self._ids_of(words.dictionary).take(words.indices), _ID)
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
     @cached_property
@@ -55,28 +60,51 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        ids = list(map(known.get, words))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        encodings = self._tokenizer.encode_batch_fast([words[place] for place in missing], add_special_tokens=False)
-        for place, encoding in zip(missing, encodings):
-            ids[place] = np.array(encoding.ids, "<u4").tobytes()
-            if len(words[place]) <= _LONGEST_CACHED:
-                known[words[place]] = ids[place]
-        return ids
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id of a byte-level vocabulary stands for."""
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def _before_words(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For every position and the end, whether a blank stands there that a word of the same text follows."""
+        flags = np.zeros(len(data) + 1, bool)
+        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        flags[blanks] = self._opens_word[data[blanks + 1]]
+        flags[offsets - 1] = False
+        return flags
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if len(self._known) > _CACHED_WORDS:
+            self._known.clear()
+        keys, (data, offsets) = words.to_numpy(zero_copy_only=False), arrays.unpack(words)
+        ids, sizes = np.fromiter(map(self._known.get, keys), object, len(keys)), np.diff(offsets)
+        missing, joinable = np.equal(ids, None), self._before_words(data, offsets)[offsets[:-1]]
+        ids[missing & joinable] = self._encode_joined(keys[missing & joinable], sizes[missing & joinable])
+        ids[missing & ~joinable] = self._encode_each(keys[missing & ~joinable])
+        worth_keeping = missing & (sizes <= _LONGEST_CACHED)
+        self._known.update(zip(keys[worth_keeping], ids[worth_keeping]))
+        return pa.array(ids, pa.binary())
+
+    def _encode_each(self, texts: Iterable[bytes]) -> np.ndarray:
+        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return np.fromiter((np.array(encoding.ids, _ID).tobytes() for encoding in encodings), object)
+
+    def _encode_joined(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Encode words that begin with a blank as one text, which halves their cost, and part the ids by bytes."""
+        ids = np.frombuffer(b"".join(self._encode_each(map(b"".join, batched(words, _WORDS_JOINED)))), _ID)
+        bounds = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), arrays.offsets_of(sizes))
+        return arrays.pack(ids, bounds).to_numpy(zero_copy_only=False)
 
 
 def _word_openers(definition: dict) -> np.ndarray:
-    """For every byte, whether a text may be cut before a space that this byte follows."""
+    """For every byte, whether a text may be cut before a blank that this byte follows."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     plain = (
         definition["normalizer"] is None
         and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
         and splitter.get("use_regex", True)
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(re.search(r"[^!-~]|[.,]", own["content"]) or own["lstrip"] or own["rstrip"] for own in added)
     )
     openers = (np.arange(256) > ord(" ")) & plain
     openers[_WIDE_SPACE_BYTES + [token["content"].encode()[0] for token in added]] = False

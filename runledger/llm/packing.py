@@ -52,7 +52,8 @@ def pack_pieces(docs: DataFrame, encoder: Encoder, sequence_length: int = 1024,
                 )
                 before += len(ids)
 
-    tokenised = settle(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenise, _TOKENISED), "tokens")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    tokenised = settle(texts.mapInArrow(tokenise, _TOKENISED), "tokens")
     totals = tokenised.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     bases = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("base"))
     first, window = F.col("first"), F.col("sequence_id") * sequence_length

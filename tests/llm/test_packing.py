@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -14,7 +14,7 @@ from runledger.llm.packing import assemble_sequences, pack_pieces
 from runledger.llm.plans import TOKENIZER, packed_pieces
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [*"   \n\t\x1c\x85\xa0\u2003\u3000a1'.<é漢😀", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\x1c\x85\xa0\u2003\u3000a1'.,<é漢😀", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER, "word_bpe_49k.json"])
@@ -27,8 +27,9 @@ def ids_with_separator(texts):
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
 
 
-@settings(deadline=None, max_examples=500)
+@settings(deadline=None, max_examples=1500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=5))
+@example(["\n\n", "a"])
 def test_encoding_word_by_word_changes_no_id(both_encoders, texts):
     encoder, tokenizer = both_encoders
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
