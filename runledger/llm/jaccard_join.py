@@ -8,8 +8,9 @@ The matrix is sparse and never multiplied out. A token of a single document need
 that link must share one of their rarest tokens, so an index of those tells which rows to test. Passages
 that many documents share come last in that order and bring no groups together.
 
-Equal sets are compared once. A crowd of near copies is split into groups of bounded size, and each pair
-of those is one dense tile, so all its links are counted although none is ever a row.
+Equal sets are compared once. A crowd of near copies is split into groups of bounded size, and these first
+meet only the crowd's leading group. Documents that are connected after that are never compared with each other,
+so a crowd costs work in proportion to its size. Everything else is still tested against all of them.
 """
 
 import hashlib
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from runledger.llm.arrays import offsets_of
 from runledger.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, KeyCounts
-from runledger.llm.components import FINDINGS, Findings, with_classes
+from runledger.llm.components import FINDINGS, Findings, connected_components, with_classes
 from runledger.llm.words import Words
 from runledger.llm.working_tables import settle
 from runledger.operators.joins import broadcast_if_few, lookup
@@ -31,6 +32,7 @@ from runledger.operators.joins import broadcast_if_few, lookup
 _BYTES_PER_WORD = 6
 # A member counts as this many tokens at least, which bounds a group's members as well as its tokens.
 _LEAST_LOAD = 512
+_LEAST_CORE = 32
 _TILE_COLUMNS = 2048
 
 _SETS = "doc_id long, n_shingles long, digest binary, family long, n_rare long, tokens array<long>"
@@ -41,9 +43,8 @@ def jaccard_classes(
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
-    Gives one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable by
-    links) and ``n_links`` (the other rows linked directly). See :class:`Words` for what a shingle is;
-    shingles are compared by 64-bit hashes.
+    Gives one row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable by
+    links. See :class:`Words` for what a shingle is; shingles are compared by 64-bit hashes.
 
     Null and blank texts link with nothing, and neither do rows with a null id, whose component is null.
     Repeated rows link with each other, and rows that share an id are one node of the graph. Other columns
@@ -59,13 +60,14 @@ def jaccard_classes(
         .groupBy("digest", "family", "n_shingles", "n_rare")
         .agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"), F.first("tokens").alias("tokens"))
     )
-    matrix = settle(_token_group_matrix(distinct, group_tokens), "token-group-matrix")
-    findings = _tiles(matrix, percent).mapInArrow(join.open_tiles, FINDINGS)
+    sized = _with_parts(distinct.withColumn("connected", F.lit(False)), group_tokens)
+    crowds = _token_group_matrix(sized.where(F.col("parts") > 1))
+    first_links = join.findings(crowds, _pairs_with_leaders(crowds)).select("representative", "peer")
+    cores = connected_components(first_links).toDF("representative", "peer")
+    matrix = _token_group_matrix(_with_parts(_with_cores_apart(distinct, cores), group_tokens))
+    findings = join.findings(matrix, _unconnected_pairs(matrix)).unionByName(cores, allowMissingColumns=True)
     representatives = distinct.select("digest", "representative", "copies")
-    rows = sets.select("doc_id", "n_shingles", "digest")
-    return with_classes(rows, "doc_id", representatives, findings).select(
-        "doc_id", "n_shingles", "component_id", "n_links"
-    )
+    return with_classes(sets, "doc_id", representatives, findings).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -73,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
 
     Rows that link with nothing all stay. Of several rows with that id, the one with the least text stays.
     """
-    classes = jaccard_classes(docs, width, percent).where(F.col("n_links") > 0)
+    classes = jaccard_classes(docs, width, percent).where((F.col("n_shingles") > 0) & F.isnotnull("doc_id"))
     leads = F.bool_and(F.col("doc_id") == F.col("component_id"))
     linked = classes.groupBy("doc_id").agg(F.when(leads, F.count("*")).otherwise(0).alias("leading_rows"))
     exceptions = settle(linked.where(F.col("leading_rows") != 1), "near-duplicates")
@@ -84,65 +86,87 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     return single.select("row.*").union(chosen.select("row.*"))
 
 
-def _token_group_matrix(sets: DataFrame, group_tokens: int) -> DataFrame:
-    """One row per group: its members, the union of their tokens, and the union of their rarest ones."""
+def _with_parts(sets: DataFrame, group_tokens: int) -> DataFrame:
+    """Add into how many groups each set's family has to be split."""
     load = F.sum(F.greatest("n_shingles", F.lit(_LEAST_LOAD)))
-    families = sets.groupBy("family").agg(F.ceil(load / group_tokens).alias("parts"))
+    return lookup(sets, sets.groupBy("family").agg(F.ceil(load / group_tokens).alias("parts")), ["family"], "inner")
+
+
+def _with_cores_apart(sets: DataFrame, cores: DataFrame) -> DataFrame:
+    """Make each large component that is known already a ``connected`` family of its own."""
+    large = cores.groupBy("peer").count().where(F.col("count") >= _LEAST_CORE).select("peer")
+    members = lookup(cores, large, ["peer"], "inner").unionByName(large.withColumn("representative", F.col("peer")))
+    connected = F.isnotnull("peer")
+    family = F.when(connected, F.xxhash64("peer")).otherwise(F.col("family"))
+    return sets.join(members, "representative", "left").withColumns({"connected": connected, "family": family})
+
+
+def _token_group_matrix(sets: DataFrame) -> DataFrame:
+    """One row per group: its members, the union of their tokens, and the union of their rarest ones."""
     member = F.struct("representative", "copies", "n_shingles", "n_rare", "tokens")
-    groups = (
-        lookup(sets, families, ["family"], "inner")
-        .groupBy(F.xxhash64("family", F.pmod(F.xxhash64("digest"), F.col("parts"))).alias("group"))
-        .agg(F.collect_list(member).alias("members"))
-    )
+    part = F.pmod(F.xxhash64("digest"), F.col("parts")).alias("part")
+    groups = sets.groupBy("family", "connected", part).agg(F.collect_list(member).alias("members"))
     rare = F.transform("members", lambda one: F.slice(one.tokens, 1, one.n_rare.cast("int")))
-    return groups.withColumns(
-        {
-            "union": F.array_distinct(F.flatten("members.tokens")),
-            "rare": F.array_distinct(F.flatten(rare)),
-            "smallest": F.array_min("members.n_shingles"),
-            "largest": F.array_max("members.n_shingles"),
-        }
-    )
+    summaries = {
+        "group": F.xxhash64("family", "connected", "part"),
+        "union": F.array_distinct(F.flatten("members.tokens")),
+        "rare": F.array_distinct(F.flatten(rare)),
+        "smallest": F.array_min("members.n_shingles"),
+        "largest": F.array_max("members.n_shingles"),
+    }
+    return settle(groups.withColumns(summaries), "token-group-matrix")
 
 
-def _tiles(matrix: DataFrame, percent: int) -> DataFrame:
-    """The ``members`` of each group to open, with the qualifying ``queries`` of another group, or null for its own."""
+def _rare_token_index(matrix: DataFrame, role: str) -> DataFrame:
+    """One row per group and rare ``token``. All groups of a connected family are on one ``side``."""
+    side = F.when(F.col("connected"), F.col("family")).otherwise(F.col("group")).alias(f"{role}_side")
+    return matrix.select(F.explode("rare").alias("token"), side, F.struct("group", "smallest", "largest").alias(role))
 
-    def qualifies(query: Column) -> Column:
-        overlap = F.size(F.array_intersect("union", query.tokens)).cast("long")
-        return 100 * overlap >= percent * F.greatest(query.n_shingles, "smallest")
 
-    qualified = (
-        _neighbouring_groups(matrix, percent)
-        .join(matrix.select(F.col("group").alias("query_group"), F.col("members").alias("queries")), "query_group")
-        .join(matrix.select("group", "union", "smallest"), "group")
-        .select("group", F.filter("queries", qualifies).alias("queries"))
-    )
-    opened = qualified.where(F.size("queries") > 0).join(matrix.select("group", "members"), "group")
-    own = matrix.where(F.size("members") > 1).select("members")
-    return opened.drop("group").unionByName(own, allowMissingColumns=True)
+def _pairs_with_leaders(matrix: DataFrame) -> DataFrame:
+    """Each group as ``query`` with the first groups of the families with which it shares a rare token."""
+    leaders = _rare_token_index(matrix.where(F.col("part") == 0), "target")
+    return _rare_token_index(matrix, "query").join(leaders, "token").where(F.col("query") != F.col("target"))
 
 
-def _neighbouring_groups(matrix: DataFrame, percent: int) -> DataFrame:
-    """Each pair of groups, once, that share a rare token and have members of comparable size."""
-    index = matrix.select("group", "smallest", "largest", F.explode("rare").alias("token"))
-    queries = index.toDF("query_group", "query_smallest", "query_largest", "token")
+def _unconnected_pairs(matrix: DataFrame) -> DataFrame:
+    """The groups of different sides that share a rare token. Sides are paired first, so no side meets itself."""
+    targets = _rare_token_index(matrix, "target")
     return (
-        queries.join(index, "token")
-        .where(F.col("query_group") < F.col("group"))
-        .where(100 * F.least("largest", "query_largest") >= percent * F.greatest("smallest", "query_smallest"))
-        .select("query_group", "group")
-        .distinct()
+        lookup(_rare_token_index(matrix, "query"), targets.drop("target").distinct(), ["token"], "inner")
+        .where(F.col("query_side") < F.col("target_side"))
+        .join(targets, ["token", "target_side"])
     )
 
 
 @dataclass(frozen=True)
 class _Join:
-    """The steps that run inside tasks."""
+    """The steps that depend on what counts as similar."""
 
     width: int
     percent: int
 
+    def findings(self, matrix: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The links within each unconnected group, and from the qualifying members of each query to its target."""
+
+        def qualifies(query: Column) -> Column:
+            overlap = F.size(F.array_intersect("union", query.tokens)).cast("long")
+            return 100 * overlap >= self.percent * F.greatest(query.n_shingles, "smallest")
+
+        most_shared = F.least("query.largest", "target.largest")
+        qualified = (
+            pairs.where(100 * most_shared >= self.percent * F.greatest("query.smallest", "target.smallest"))
+            .select(F.col("query.group").alias("query_group"), "target.group")
+            .distinct()
+            .join(matrix.select(F.col("group").alias("query_group"), F.col("members").alias("queries")), "query_group")
+            .join(matrix.select("group", "union", "smallest"), "group")
+            .select("group", F.filter("queries", qualifies).alias("queries"))
+        )
+        opened = lookup(qualified.where(F.size("queries") > 0), matrix.select("group", "members"), ["group"], "inner")
+        own = matrix.where(~F.col("connected") & (F.size("members") > 1))
+        tiles = opened.select("members", "queries").unionByName(own.select("members"), allowMissingColumns=True)
+        return tiles.mapInArrow(self._open_tiles, FINDINGS)
+
     def tokens(self, block: Block) -> tuple[np.ndarray, None]:
         """Every document's distinct shingles, so that their counts are document frequencies."""
         return np.concatenate(Words(block.data, block.offsets).shingle_sets(self.width)), None
@@ -165,8 +189,8 @@ class _Join:
             }
         )
 
-    def open_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare the queries of each tile with all its members."""
+    def _open_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare the queries of each tile with all its members, or without queries the members with each other."""
         for batch in batches:
             if batch.num_rows:
                 tiles = zip(batch["queries"], batch["members"])

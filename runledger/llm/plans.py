@@ -15,8 +15,8 @@ from runledger.llm.pii.patterns import BASE_KINDS
 from runledger.llm.pii.redaction import fit_pii, redact
 from runledger.llm.substring_dedup import remove_repeats
 from runledger.llm.token_counts import COUNTS, PieceCounter, count_tokens
-from runledger.llm.toxicity import fit_toxicity, score_toxicity
-from runledger.sources.tables import read_table
+from runledger.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from runledger.sources.tables import read_table, read_tables
 
 TOKENIZER = "byte_bpe_50k.json"
 WORD_PIECES = "piece_bpe_32k.model"
@@ -47,7 +47,7 @@ reached(doc_id, other) AS (
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n
 """
@@ -58,6 +58,12 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labelled documents that are not held out."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    return fit_toxicity(docs, labels.where(~is_held_out()))
+
+
 def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's words, word pieces and unknown words under a vocabulary of 32,000 pieces."""
     counter = PieceCounter.from_file(tokenizer_file(WORD_PIECES, tokenizer_dir))
@@ -95,9 +101,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labels that are not held out."""
-    docs = read_table(spark, data_dir, "documents")
-    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
-    return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

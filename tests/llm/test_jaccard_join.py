@@ -1,6 +1,5 @@
 import itertools
 import random
-from collections import Counter
 
 import pytest
 
@@ -22,8 +21,8 @@ def brute_force(rows, width=5, percent=75):
         for a, b in itertools.combinations(sets, 2)
         if (common := len(sets[a] & sets[b])) and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)
     ]
-    least, degrees = least_reachable(sets, links), Counter(itertools.chain(*links))
-    return [(doc_id, len(shingles), least[doc_id], degrees[doc_id]) for doc_id, shingles in sets.items()]
+    least = least_reachable(sets, links)
+    return [(doc_id, len(shingles), least[doc_id]) for doc_id, shingles in sets.items()]
 
 
 def similar_rows():
@@ -52,10 +51,21 @@ def test_equals_brute_force_however_the_work_is_split(spark, similarity, layout)
 
 def test_threshold_null_ids_and_repeated_rows(spark):
     rows = [(1, "a b c d e f g"), (2, "A b c d e f g h"), (3, "a b c d e f"), (None, "a b c d e f"), (4, "x"), (4, "x")]
-    expected = [(1, 3, 1, 1), (2, 4, 1, 1), (3, 2, 3, 0), (None, 2, None, 0), (4, 1, 4, 1), (4, 1, 4, 1)]
+    expected = [(1, 3, 1), (2, 4, 1), (3, 2, 3), (None, 2, None), (4, 1, 4), (4, 1, 4)]
     assert_rows(jaccard_classes(documents(spark, rows)), expected)
 
 
+def test_a_crowd_of_near_copies_takes_linearly_many_tiles(spark, monkeypatch):
+    frame, tiles = type(spark.range(0)), []
+    apply = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda rows, *rest: tiles.append(rows.count()) or apply(rows, *rest))
+    rows = [(seed, edited(prose(1, 200), seed, 2)) for seed in range(2000)]
+    classes = jaccard_classes(documents(spark, rows), group_tokens=10 * 512)
+    assert {row.component_id for row in classes.collect()} == {0}
+    groups = len(rows) // 10
+    assert groups < sum(tiles) < 15 * groups
+
+
 def test_typical_documents_match_the_statement(spark, typical_dir):
     assert_matches_sql(near_duplicate_documents(spark, typical_dir), NEAR_DUPLICATE_CLASSES_SQL, typical_dir)
 
