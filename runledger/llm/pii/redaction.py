@@ -89,7 +89,7 @@ def redact(docs: DataFrame, model: PiiModel) -> DataFrame:
         columns = {"spans": pa.array(spans, _SPANS), "redacted": pa.array(redacted, pa.string())}
         return pa.record_batch(columns).to_struct_array()
 
-    found = docs.withColumn("spans", personal_data("text"))
+    found = docs.withColumn("spans", personal_data(F.make_valid_utf8("text")))
     return found.withColumns({"spans": F.col("spans.spans"), "redacted": F.coalesce("spans.redacted", "text")})
 
 

@@ -124,5 +124,5 @@ def count_tokens(docs: DataFrame, counter: PieceCounter) -> DataFrame:
         for texts in batches:
             yield pa.concat_arrays([totals(portion) for portion in text_portions(texts)])
 
-    counted = docs.withColumn("n_tokens", word_pieces("text"))
+    counted = docs.withColumn("n_tokens", word_pieces(F.make_valid_utf8("text")))
     return counted.withColumns({name: F.col("n_tokens")[name] for name in COUNTS})

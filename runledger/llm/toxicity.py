@@ -129,7 +129,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.7) -
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts))
 
-    return docs.withColumn("score", toxicity("text")).withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
+    scored = docs.withColumn("score", toxicity(F.make_valid_utf8("text")))
+    return scored.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
 
 
 def _spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
