@@ -13,16 +13,19 @@ from runledger.llm.jaccard_join import drop_near_duplicates
 from runledger.llm.mixing import cyclic_weights, plan_mix
 from runledger.llm.packing import pack_pieces
 from runledger.llm.pii.redaction import fit_pii, redact
-from runledger.llm.plans import SOURCE_WEIGHTS, TOKENIZER, is_held_out
-from runledger.llm.toxicity import fit_toxicity, score_toxicity
+from runledger.llm.plans import SOURCE_WEIGHTS, TOKENIZER, toxicity_model
+from runledger.llm.toxicity import score_toxicity
 from runledger.llm.working_tables import settle
 from runledger.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score 0.7 or more. Null and empty texts are scored too, and repeated rows alike."""
-    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
-    return score_toxicity(_beside_text(docs), model).where(F.col("predicted") == 0).select("row.*")
+    """Drop the documents that score 0.7 or more under a model of the folder's labelled documents.
+
+    Null and empty texts are scored too, and repeated rows alike.
+    """
+    scored = score_toxicity(_beside_text(docs), toxicity_model(spark, sf_dir))
+    return scored.where(F.col("predicted") == 0).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
