@@ -3,12 +3,13 @@
 Documents are dealt into blocks by id. A block sums up its own keys and sends them, packed, to buckets
 chosen by key. A bucket adds the blocks' counts and answers each block about the keys that occur more
 than once. A key found in every document therefore costs one entry per block, and a unique key costs
-no answer. Blocks and buckets both grow in number with the corpus, not in size.
+no answer. Blocks and buckets grow in number with the corpus, and in size only up to a bound.
 
 Within its bucket a key is known by 32 bits. Two keys rarely share those and are then counted together,
 so a count can be too high but never too low, and equal keys always get equal answers.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from runledger.llm.arrays import pack, run_offsets, unpack
 
-BLOCK_BYTES = 2**20
-
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 2**20, 2**24
+_KEYS_PER_PARCEL = 64
 _ROW_BYTES = 64
 _PARCEL = "block long, bucket long, codes binary, counts binary, labels binary"
 _HALF = np.uint64(32)
@@ -65,13 +66,16 @@ class KeyCounts:
 
 
 class BlockedCorpus:
-    """The ``doc_id`` and ``text`` of documents in blocks. All steps of one query share one shuffle of the texts."""
+    """The ``doc_id`` and ``text`` of documents in blocks. All steps of one query share one shuffle of the texts.
+
+    Rows with the same id lie in the same block. A parcel holds about ``block_bytes**2 / corpus bytes`` keys, so by
+    default blocks grow from 1 to 16 MiB with the square root of the corpus.
+    """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        texts = docs.select(
-            F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
-        )
+    def __init__(self, docs: DataFrame, block_bytes: int | None = None):
+        texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
         size = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
+        block_bytes = block_bytes or min(max(math.isqrt(size * _KEYS_PER_PARCEL), _SMALLEST_BLOCK), _LARGEST_BLOCK)
         self.blocks = size // block_bytes + 1
         self._rows = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), self.blocks)).repartition("block")
 

@@ -166,7 +166,8 @@ def format_conversations(
     several tasks, and its texts joined in the order of ``segment`` are the whole.
 
     Turns are ordered by number, null last, then by role and content. Repeated rows are all kept. A null role,
-    text or list of parts is empty, and null ids form one conversation. Other columns are ignored.
+    text or list of parts is empty, and null ids form one conversation. Texts of any length are written whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     last = F.lit(2**63 - 1)
     number = F.coalesce(F.col("turn").cast("long"), last)

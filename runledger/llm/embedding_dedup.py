@@ -43,7 +43,8 @@ def embedding_classes(
 
     A row links with nothing if its id, label or vector is null, or its vector is empty, zero, or holds a null or
     non-finite value. Vectors of different lengths are not compared. A null id has a null component and is kept.
-    Repeated rows link with each other, and rows that share an id are one node. Other columns are ignored.
+    Repeated rows link with each other, and rows that share an id are one node. Other columns are ignored,
+    and an empty table gives no rows.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))

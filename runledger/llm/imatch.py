@@ -40,8 +40,10 @@ def fingerprints(
     gets a hash of itself in first place, so that it matches only its exact copies.
 
     Equal texts have equal fingerprints, and a null text is empty. Rows equal in keys and text give one row,
-    and null keys are keys like any other. Other columns are ignored. If ``docs`` is already partitioned by
-    its keys and the lexicon is small enough to broadcast, nothing is shuffled.
+    and null keys are keys like any other. Texts of any length are read whole, other columns are ignored, and
+    an empty table gives no rows.
+
+    If ``docs`` is already partitioned by its keys and the lexicon is small enough to broadcast, nothing is shuffled.
     """
     names = [f"key_{place}" for place in range(len(keys))]
     texts = docs.select(*[F.col(key).alias(name) for key, name in zip(keys, names)], "text")

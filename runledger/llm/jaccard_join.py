@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm.arrays import offsets_of
-from runledger.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, KeyCounts
+from runledger.llm.blocks import Block, BlockedCorpus, KeyCounts
 from runledger.llm.components import FINDINGS, Findings, connected_components, with_classes
 from runledger.llm.words import Words
 from runledger.llm.working_tables import settle
@@ -39,7 +39,7 @@ _SETS = "doc_id long, n_shingles long, digest binary, family long, n_rare long,
 
 
 def jaccard_classes(
-    docs: DataFrame, width: int = 5, percent: int = 75, group_tokens: int = 2**18, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, width: int = 5, percent: int = 75, group_tokens: int = 2**18, block_bytes: int | None = None
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -47,8 +47,10 @@ def jaccard_classes(
     links. See :class:`Words` for what a shingle is; shingles are compared by 64-bit hashes.
 
     Null and blank texts link with nothing, and neither do rows with a null id, whose component is null.
-    Repeated rows link with each other, and rows that share an id are one node of the graph. Other columns
-    are ignored. ``group_tokens`` and ``block_bytes`` size the units of work and never change the result.
+    Repeated rows link with each other, and rows that share an id are one node of the graph. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
+
+    ``group_tokens`` and ``block_bytes`` size the units of work and never change the result.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent between 1 and 100")

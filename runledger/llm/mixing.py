@@ -73,9 +73,9 @@ def plan_mix(
     taken from a source miss its target by at most half a document. The same input gives the same mix, however it is
     partitioned. Sources are expected in thousands at most, as each tree node lists them.
 
-    A null text has size 0. A null source is a source like any other, and one without a positive weight gives
-    nothing. Null ids are allowed. Rows equal in id, source and text all count, and are drawn together. Other
-    columns are ignored, and an empty table gives an empty mix.
+    A null or empty text has size 0, and a long one is never cut. A null source is a source like any other, and
+    one without a positive weight gives nothing. Null ids are allowed. Rows equal in id, source and text all count,
+    and are drawn together. Other columns are ignored, and an empty table gives an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     sized = docs.select("doc_id", _content(), F.xxhash64("source").alias("source_key"), "source", size.alias("size"))

@@ -32,7 +32,8 @@ def pack_pieces(docs: DataFrame, encoder: Encoder, sequence_length: int = 1024,
 
     Documents keep the order of the input's partitions and rows. That order is fixed once the first pass is
     written, so a retried task cannot shift it. A null or empty text is its separator alone. Every row is packed,
-    also a repeated one or one with a null id. Other columns are ignored, and an empty table gives no pieces.
+    also a repeated one or one with a null id. A long text spans as many sequences as it needs. Other columns
+    are ignored, and an empty table gives no pieces.
     """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

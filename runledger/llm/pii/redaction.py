@@ -72,8 +72,9 @@ def redact(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and is ``base`` if its form alone
     decides. It is replaced by its kind, such as ``[EMAIL]``; base spans of different kinds may overlap and then
-    share the first one's tag. A null or empty text has no spans and stays as it is. Repeated rows are treated
-    alike. Columns of these two names are replaced, and all others are kept.
+    share the first one's tag. A null or empty text has no spans and stays as it is. Texts of any length are
+    searched whole, and repeated rows alike. Of two overlapping candidates the likelier wins, and on a tie always
+    the same one. Columns of these two names are replaced and all others kept. An empty table stays empty.
     """
 
     @F.arrow_udf(_FOUND)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm import arrays
-from runledger.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, KeyCounts
+from runledger.llm.blocks import Block, BlockedCorpus, KeyCounts
 from runledger.llm.difference_cover import equal_to_previous, suffix_array
 
 _GRAM_BYTES = 7
@@ -42,7 +42,7 @@ _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: lon
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 100, common: int = 128, crowded: int = 8192, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, length: int = 100, common: int = 128, crowded: int = 8192, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove every byte covered by a string of ``length`` UTF-8 bytes that also starts earlier in the corpus.
 
@@ -51,9 +51,11 @@ def remove_repeats(
     maximal ``removed`` byte ranges (end exclusive) and the ``kept`` bytes, which may split a character.
 
     A null text is empty, and a text shorter than ``length`` stays. Null ids come first and rows with equal
-    ids are ordered by text, so the second of two equal rows is a repeat like any other. Other columns are
-    ignored. The remaining parameters shape the work and never change the result: anchors are ``common`` or
-    ``crowded`` above that many occurrences.
+    ids are ordered by text, so the second of two equal rows is a repeat like any other. Texts of any length
+    are read whole, other columns are ignored, and an empty table gives no rows.
+
+    The remaining parameters shape the work and never change the result: anchors are ``common`` or ``crowded``
+    above that many occurrences.
     """
     if not 16 <= length <= _SLICE_WINDOWS:
         raise ValueError(f"length must lie between 16 and {_SLICE_WINDOWS}")

@@ -104,8 +104,8 @@ def sentencepiece_vocabulary(path: str | Path) -> list[str]:
 def count_tokens(docs: DataFrame, counter: PieceCounter) -> DataFrame:
     """Add ``n_words``, ``n_tokens`` and ``n_unknown`` of each whole ``text``. Nothing is shuffled.
 
-    Case is kept, and words of any length are matched. Null and blank texts count zero, and repeated rows
-    count alike. Columns of these three names are replaced, and all others are kept.
+    Case is kept, and texts and words of any length are matched. Null and blank texts count zero, and repeated
+    rows count alike. Columns of these three names are replaced and all others kept. An empty table stays empty.
     """
 
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))

@@ -121,8 +121,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_b
 def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.7) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``cutoff`` on. Nothing is shuffled.
 
-    A score depends on the whole ``text`` and on nothing else, so repeated rows score alike. A null text
-    scores as an empty one. Columns of these two names are replaced, and all others are kept.
+    A score depends on the whole ``text``, however long, and on nothing else, so repeated rows score alike. A null
+    text scores as an empty one, which has one blank window. Columns of these two names are replaced and all others
+    kept. An empty table stays empty.
     """
 
     @F.arrow_udf("double")
