@@ -6,8 +6,10 @@ Those that tokenise also take the folder of tokenizer files, which defaults to `
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.llm.chat import format_conversations, text_as_parts
 from runledger.llm.embedding_dedup import embedding_classes
 from runledger.llm.encoding import Encoder, tokenizer_file
+from runledger.llm.imatch import build_lexicon, fingerprints
 from runledger.llm.jaccard_join import jaccard_classes
 from runledger.llm.mixing import cyclic_weights, plan_mix
 from runledger.llm.packing import pack_pieces
@@ -75,6 +77,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(read_table(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's I-Match fingerprint under the corpus's own lexicon."""
+    docs = read_table(spark, data_dir, "documents")
+    return fingerprints(docs, build_lexicon(docs))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every conversation as training text with its loss mask, from the turns' ``parts`` or else their ``text``."""
+    turns, encoder = read_table(spark, data_dir, "conversations"), Encoder(tokenizer_file(TOKENIZER, tokenizer_dir))
+    return format_conversations(turns if "parts" in turns.columns else text_as_parts(turns), encoder)
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's class of near copies within its label: a cosine of 0.93 or more."""
     return embedding_classes(read_table(spark, data_dir, "embeddings"))
