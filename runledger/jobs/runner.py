@@ -56,7 +56,8 @@ class Runner:
     and reading ``RunResult.rows`` repeats no work. The first ``show_rows`` rows are printed.
 
     ``parameters`` are a job's own submit parameters, such as ``--conf spark.sql.session.timeZone=+08:00``.
-    They, and whatever the job sets itself, hold for that job alone.
+    They, and whatever the job sets itself, hold for that job alone. Settings belong to the session, so jobs
+    that run at the same time need a session each.
     """
 
     spark: SparkSession

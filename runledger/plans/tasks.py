@@ -15,6 +15,7 @@ from runledger.jobs.runner import Runner, run_task
 from runledger.operators.relational import limit, preview, project
 from runledger.session import scoped_settings
 from runledger.sources.catalog import register_tables, table_scan, write_table
+from runledger.sources.files import save_mode
 from runledger.sources.formats import FORMATS, read_format, write_format
 from runledger.sources.tables import read_table, table_location
 from runledger.workspace import new_database, new_folder
@@ -59,8 +60,12 @@ def two_step_task(
 def script_file_task(
     spark: SparkSession, data_dir: str, script_prefix: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Run a self-contained script file, by default the library's own copy of it: customer retention by cohort."""
+    """Run a self-contained script file, by default the library's own copy of it: customer retention by cohort.
+
+    The script replaces its earlier output, so a folder that holds anything else is refused.
+    """
     folder = folder or new_folder(spark, "retention")
+    save_mode(spark, folder, replace=True)
     arguments = [table_location(data_dir, "orders"), folder]
     with resources.as_file(_SAMPLES) as own_scripts:
         prefix = script_prefix or f"file://{own_scripts}/"
