@@ -6,6 +6,7 @@ lexicon. One changed term breaks it, so further signatures are taken over random
 those that miss the change survive. The subsets shrink geometrically, so that some suit any length of document.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from runledger.llm.working_tables import settle
 from runledger.operators.joins import broadcast_if_few
 
+SHRINK = 0.78
+
 _TERM = r"[\p{L}\p{N}]+"
 _SEPARATOR = ","
 _MOST_BROADCAST_TERMS = 5_000_000
@@ -31,7 +34,7 @@ def build_lexicon(docs: DataFrame, band: tuple[float, float] = (0.2, 0.8)) -> Da
 
 
 def fingerprints(
-    docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), subsets: int = 32, shrink: float = 0.78
+    docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), subsets: int = 40, shrink: float = SHRINK
 ) -> DataFrame:
     """The ``keys`` and the ``fingerprint`` of every whole ``text``: its signatures in hexadecimal, joined by commas.
 
@@ -62,14 +65,23 @@ def fingerprints(
     return terms.select(*names, F.concat_ws(_SEPARATOR, primary, signatures)).toDF(*keys, "fingerprint")
 
 
-def likeness(left: Column | str, right: Column | str) -> Column:
-    """The share of equal signatures, from 0 to 1, among those that either of two fingerprints has."""
+def likeness(left: Column | str, right: Column | str, shrink: float = SHRINK) -> Column:
+    """An estimate, from 0 to 1, of the Jaccard similarity of the lexicon terms behind two fingerprints.
+
+    At a similarity of ``J``, the number of agreeing signatures is about Poisson with mean ``log(1 - J) / log(shrink)``.
+    This inverts that without bias, scaled so that equal fingerprints give exactly 1. It falls short for texts so long
+    that even the smallest subset holds several of their terms.
+    """
+    base = 1 + math.log(shrink)
 
     def verdict(one: Column, other: Column) -> Column:
         return F.when(F.concat(one, other) != "", one == other)
 
-    verdicts = F.array_compact(F.zip_with(F.split(left, _SEPARATOR), F.split(right, _SEPARATOR), verdict))
-    return F.transform(F.array(verdicts), lambda own: F.size(F.array_remove(own, False)) / F.size(own))[0]
+    def estimate(verdicts: Column) -> Column:
+        return (1 - F.pow(base, F.size(F.array_remove(verdicts, False)))) / (1 - F.pow(base, F.size(verdicts)))
+
+    compared = F.array_compact(F.zip_with(F.split(left, _SEPARATOR), F.split(right, _SEPARATOR), verdict))
+    return F.transform(F.array(compared), estimate)[0]
 
 
 def _terms() -> Column:

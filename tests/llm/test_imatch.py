@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from runledger.llm.imatch import build_lexicon, fingerprints, likeness
@@ -31,7 +32,19 @@ def test_likeness_falls_with_the_number_of_edits(spark):
     prints = fingerprints(spark.createDataFrame(rows, "version int, n int, text string"), lexicon, ["version", "n"])
     pairs = prints.join(prints.where("version = 0").selectExpr("n", "fingerprint AS original"), "n")
     means = dict(pairs.groupBy("version").agg(F.avg(likeness("original", "fingerprint"))).collect())
-    assert means[0] == means[1] == 1 > means[2] > 0.7 > means[3] > 0.1 > means[4]
+    assert means[0] == means[1] == 1 > means[2] > 0.95 > means[3] > 0.7 and means[4] < 0.3
+
+
+@pytest.mark.parametrize("terms", [40, 800])
+def test_likeness_estimates_the_jaccard_similarity_at_any_length(spark, terms):
+    words = [f"w{number}" for number in range(20_000)]
+    lexicon = spark.createDataFrame(zip(words), "word string").select(F.xxhash64("word").alias("term"))
+    drawn = [random.Random(pair).sample(words, terms) for pair in range(200)]
+    halves = (slice(terms // 5, None), slice(-terms // 5))
+    rows = [(pair, " ".join(own[half])) for pair, own in enumerate(drawn) for half in halves]
+    prints = fingerprints(documents(spark, rows), lexicon).groupBy("doc_id")
+    estimates = prints.agg(likeness(F.min("fingerprint"), F.max("fingerprint")).alias("estimate"))
+    assert estimates.agg(F.avg("estimate")).first()[0] == pytest.approx(0.6, abs=0.07)
 
 
 def test_odd_rows(spark):
