@@ -66,7 +66,7 @@ _AUDIT = pa.schema(
 
 @dataclass(frozen=True)
 class Expansion:
-    """How many tokens attachments become. One of unknown size counts as one patch, second or page."""
+    """How many tokens attachments become. One of unknown or absurd size counts as one patch, second or page."""
 
     patch_pixels: int = 28
     tokens_per_second: int = 25
@@ -150,7 +150,7 @@ class Flattener:
 
 def text_as_parts(turns: DataFrame) -> DataFrame:
     """Give turns that only have a ``text`` the column ``parts``, with that as their one part."""
-    given = {"type": F.lit("text"), "text": F.col("text")}
+    given = {"type": F.lit("text"), "text": F.make_valid_utf8("text")}
     fields = [given.get(name, F.lit(None)).cast(data_type).alias(name) for name, data_type in PART_FIELDS.items()]
     return turns.withColumn("parts", F.array(F.struct(*fields)))
 
@@ -209,7 +209,7 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
 
 
 def _size(measure: float | None) -> float:
-    return measure if measure is not None and 0 < measure < math.inf else 1
+    return measure if measure is not None and 0 < measure < 2**31 else 1
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

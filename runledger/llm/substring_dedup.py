@@ -11,9 +11,10 @@ be sorted together, so the array is built in shards, and text travels as passage
 3. Each shard sorts sampled triples, recurses on their names, merges the remaining suffixes and compares
    adjacent prefixes. Hashes only decide where a window goes; whether it repeats is decided on bytes.
 
-No route grows with the number of copies. Rare anchors follow one stretch of text in which they occur,
-which keeps near copies in long passages. Common anchors are routes of their own, the windows of crowded
-anchors are dealt out one by one, and equal passages are merged before every shuffle.
+Routes stay small however many copies there are. Rare anchors follow one stretch of text in which they occur,
+which keeps near copies in long passages. Common anchors are routes of their own, and equal passages enter the
+array once, as their earliest copy. The windows of crowded anchors are dealt out one by one, each at most once
+per batch of passages.
 """
 
 from collections.abc import Iterator
