@@ -29,7 +29,8 @@ _AUDITED_QUERIES = 256
 # The search also passes through nodes this far below the threshold, which covers single-precision rounding too.
 _SLACK = 0.02
 
-_INDEX = "space long, shard long, graph struct<ids: binary, copies: binary, vectors: binary, layers: array<binary>>"
+_GRAPH = "struct<ids: binary, copies: binary, vectors: binary, dtype: string, layers: array<binary>>"
+_INDEX = f"space long, shard long, shards long, graph {_GRAPH}"
 
 
 def embedding_classes(
@@ -54,7 +55,7 @@ def embedding_classes(
         F.col("vec_id").cast("long"),
         F.when(usable, digest).alias("digest"),
         F.xxhash64("label", F.size(vector)).alias("space"),
-        vector.alias("vector"),
+        F.col("embedding").alias("vector"),
     )
     distinct = (
         rows.where(F.col("digest").isNotNull())
@@ -68,34 +69,39 @@ def embedding_classes(
     index = settle(
         sharded.repartition(tasks, "space", "shard").groupBy("space", "shard").applyInArrow(_indexed, _INDEX), "graphs"
     )
-    tiles = (
-        index.select("space", "shard", F.explode(F.sequence(F.lit(0), "shard")).alias("other_shard"))
-        .join(index, ["space", "shard"])
-        .join(index.toDF("space", "other_shard", "other_graph"), ["space", "other_shard"])
-        .repartition(tasks, "space", "shard", "other_shard")
-        .select("graph", F.when(F.col("shard") != F.col("other_shard"), F.col("other_graph")).alias("other_graph"))
-    )
-    findings = tiles.mapInArrow(_Search(threshold, recall).link_tiles, FINDINGS)
+    findings = _tiles(index, tasks).mapInArrow(_Search(threshold, recall).link_tiles, FINDINGS)
     representatives = distinct.select("digest", "representative", "copies")
     classes = with_classes(rows.select("vec_id", "digest"), "vec_id", representatives, findings)
     return classes.select("vec_id", "n_links", "component_id", F.equal_null("vec_id", "component_id").alias("kept"))
 
 
+def _tiles(index: DataFrame, tasks: int) -> DataFrame:
+    """Every shard's ``graph`` once alone, and once with the ``other_graph`` of each lower shard of its space."""
+    shard, tile = F.col("shard"), ["space", "upper", "lower"]
+    uppers = index.select("space", shard.alias("upper"), F.explode(F.sequence(F.lit(0), shard)).alias("lower"), "graph")
+    above = F.explode(F.sequence(shard + 1, F.col("shards") - 1))
+    lowers = index.where(shard + 1 < F.col("shards")).select("space", above, shard, "graph").toDF(*tile, "other_graph")
+    return uppers.repartition(tasks, *tile).join(lowers.hint("merge"), tile, "left")
+
+
 def _indexed(shard: pa.Table) -> pa.Table:
     shard = shard.take(pc.sort_indices(pc.list_element(shard["digest"], 1)))
     vectors = pc.list_flatten(shard["vector"]).to_numpy().reshape(len(shard), -1)
-    vectors = _unit(vectors / np.abs(vectors).max(axis=1, keepdims=True))
     graph = {
         "ids": shard["representative"].to_numpy().tobytes(),
         "copies": shard["copies"].to_numpy().tobytes(),
         "vectors": vectors.tobytes(),
-        "layers": [layer.tobytes() for layer in Graph.build(vectors).layers],
+        "dtype": vectors.dtype.str,
+        "layers": [layer.tobytes() for layer in Graph.build(_unit(vectors)).layers],
     }
-    return shard.select(["space", "shard"])[:1].append_column("graph", pa.Table.from_pylist([graph]).to_struct_array())
+    place = shard.select(["space", "shard", "shards"])[:1]
+    return place.append_column("graph", pa.Table.from_pylist([graph]).to_struct_array())
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    """Vectors of length one in double precision. Scaling them first keeps their squares from overflowing."""
+    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 class _Shard:
@@ -103,7 +109,7 @@ class _Shard:
 
     def __init__(self, stored: dict):
         self.ids, self.copies = np.frombuffer(stored["ids"], np.int64), np.frombuffer(stored["copies"], np.int64)
-        self.vectors = np.frombuffer(stored["vectors"]).reshape(len(self.ids), -1)
+        self.vectors = _unit(np.frombuffer(stored["vectors"], stored["dtype"]).reshape(len(self.ids), -1))
         self.graph = Graph.restore(self.vectors, stored["layers"])
 
 
