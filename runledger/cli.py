@@ -16,6 +16,7 @@ from runledger.operators.log_files import log_reports
 from runledger.operators.relational import literal_select
 from runledger.plans import all_plans
 from runledger.session import build_session
+from runledger.sources.batch_tables import unused_parts
 from runledger.sources.catalog import register_tables, table_scan
 from runledger.sources.files import read_text
 from runledger.sources.formats import FORMATS, write_format
@@ -131,6 +132,14 @@ def _watch(runner: Runner, args: argparse.Namespace) -> RunResult:
     return runner.run(args.name, work)
 
 
+def _unused(runner: Runner, args: argparse.Namespace) -> RunResult:
+    def work() -> None:
+        for part in unused_parts(runner.spark, args.folder):
+            print(part)
+
+    return runner.run(args.name, work)
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not (key and equals):
@@ -205,4 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("folder", help="where the job keeps its checkpoint and tables")
     sub.add_argument("--uploads", help="the folder of arriving log_objects files, for failure-logs")
     sub.add_argument("--every", help="keep running, at an interval such as '1 minute'")
+
+    sub = command("unused", _unused, "list the table parts that a stopped monitor or job no longer needs")
+    sub.add_argument("folder")
     return parser

@@ -10,7 +10,7 @@ merged into one of the next, so a row is rewritten, and a read opens parts, only
 in spans of batches, of which only the newest is listed.
 
 A table object removes the superseded parts that it wrote itself, :data:`KEEP_BATCHES` batches later, so that
-readers have time to finish. It never touches those of an earlier process; :meth:`BatchTable.unused` names them.
+readers have time to finish. It never touches those of an earlier process; :func:`unused_parts` names them.
 """
 
 import json
@@ -210,6 +210,12 @@ class KeyedTable:
         return versions.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def unused_parts(spark: SparkSession, job_folder: str) -> list[str]:
+    """The folders that none of a stopped job's tables needs any more. Nothing is deleted."""
+    folders = [f"{job_folder}/{name}" for name in sorted(files.list_names(spark, job_folder))]
+    return [part for folder in folders for part in BatchTable(spark, folder, "", lambda rows: rows).unused()]
+
+
 def _standing(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col(_WITHDRAWN)).drop(_BATCH, _WITHDRAWN)
 

@@ -90,3 +90,14 @@ def test_watch_works_off_a_feed(tmp_path, capsys):
     assert main(["watch", "run-outcomes", f"{tmp_path}/feed", f"{tmp_path}/monitor"]) == 0
     assert "CANCELLING" in capsys.readouterr().out
     assert main(["watch", "failure-logs", f"{tmp_path}/feed", f"{tmp_path}/other"]) == 1
+
+
+def test_unused_lists_only_superseded_parts(tiny_dir, tmp_path, capsys):
+    def unused_after_a_run():
+        assert main(["plan", "incremental_run_status", "--data", tiny_dir, "--param", f"folder={tmp_path}/status"]) == 0
+        capsys.readouterr()
+        assert main(["unused", "tidy", str(tmp_path)]) == 0
+        return capsys.readouterr().out.split()
+
+    assert unused_after_a_run() == []
+    assert unused_after_a_run() == [str(max(tmp_path.glob("status/*/batch-*.1")))]
