@@ -51,6 +51,18 @@ def test_wider_beams_find_more():
     assert narrow < 0.99 <= wide
 
 
+def test_the_audit_widens_a_beam_that_is_too_narrow(spark, monkeypatch):
+    monkeypatch.setattr("runledger.llm.embedding_dedup._FIRST_BEAM", 1)
+    chance = np.random.default_rng(3)
+    originals = unit(chance.normal(size=(2500, 96)))
+    vectors = np.vstack([originals, originals + 0.3 * unit(chance.normal(size=originals.shape))])
+    pairs = embeddings(spark, [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())])
+    unaudited, audited = (
+        embedding_classes(pairs, recall=recall, shard_vectors=2500).where("n_links = 1").count() for recall in (0, 0.99)
+    )
+    assert unaudited < 0.99 * len(vectors) <= audited
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(100 + place, vector, 1) for place, vector in enumerate(unusable)]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runledger.llm.imatch import build_lexicon, fingerprints, likeness
+from runledger.session import scoped_settings
 from tests.compare import assert_rows, plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 
@@ -47,6 +48,17 @@ def test_likeness_estimates_the_jaccard_similarity_at_any_length(spark, terms):
     assert estimates.agg(F.avg("estimate")).first()[0] == pytest.approx(0.6, abs=0.07)
 
 
+def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, monkeypatch):
+    docs = documents(spark, [(seed, prose(seed, 80)) for seed in range(50)])
+    lexicon = build_lexicon(docs)
+    expected = fingerprints(docs, lexicon).collect()
+    monkeypatch.setattr("runledger.llm.imatch._MOST_BROADCAST_TERMS", 10)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = fingerprints(docs, lexicon)
+        assert_rows(shuffled, expected)
+    assert "Broadcast" not in plan_of(shuffled)
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, *(prose(seed, 50) for seed in range(30)), prose(0, 60_000)]
     docs = documents(spark, [*enumerate(texts), (None, texts[9]), (10, texts[10])])

@@ -54,6 +54,12 @@ def test_odd_rows_pass_every_stage_with_their_own_columns(spark, tiny_dir):
     assert pieces.where("start = 0").count() == mixed.count()
 
 
+def test_a_text_that_is_not_valid_utf8_stops_nothing(spark, tiny_dir):
+    # The bytes are corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(x'6F6B20FF20C3' AS STRING) AS text, 'a' AS source")
+    assert {row.doc_id for row in stage_results(spark, docs, tiny_dir)[-1].collect()} == {1}
+
+
 def test_no_documents(spark, tiny_dir, tmp_path):
     for table in ("documents", "labels"):
         read_table(spark, tiny_dir, table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
