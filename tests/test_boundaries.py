@@ -131,6 +131,17 @@ def test_a_step_may_start_at_the_instant_its_predecessor_succeeds(report):
     assert_rows(report("premature_steps", **history(*runs)), expected)
 
 
+def test_only_a_different_last_terminal_poll_contradicts_an_outcome(report):
+    states = {
+        "agrees": ["CANCELLING", "CANCELLED"],
+        "returns": ["FAILED", "SUCCESS", "FAILED"],
+        "differs": ["CANCELLING", "SUCCESS", "RUNNING"],
+    }
+    polls = [poll(seq, state, -seq, run) for run, seen in states.items() for seq, state in enumerate(seen)]
+    expected = [("app", "differs", "CANCELLING", START, "SUCCESS", at(-1))]
+    assert_rows(report("contradicted_outcomes", run_polls=polls), expected)
+
+
 def test_only_line_breaks_and_backslashes_in_sql_runs_are_hazards(report):
     texts = ["a\rb", "a\n\\b", 'SELECT "a"\t', None]
     runs = [{"job_run_id": str(no), "sql_text": text, "submitted_at": at(no)} for no, text in enumerate(texts)]
