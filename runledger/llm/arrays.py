@@ -67,11 +67,15 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 
 def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
-    """Slices of consecutive items that together span at most ``size``. A larger item stands alone."""
+    """Slices of consecutive items that together span at most ``size``. A larger item stands alone.
+
+    Between slices, Arrow hands back the memory it has freed, which it would otherwise keep for the worker's lifetime.
+    """
     first = 0
     while first < len(offsets) - 1:
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield slice(first, end)
+        pa.default_memory_pool().release_unused()
         first = end
 
 

@@ -3,19 +3,18 @@
 import json
 import os
 import re
-from collections.abc import Iterable
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from runledger.llm import arrays
 
 _ID = np.dtype("<u4")
-_CACHED_WORDS, _LONGEST_CACHED, _WORDS_JOINED = 600_000, 32, 256
+_CACHE_BYTES, _WORDS_JOINED = 2**24, 256
 # First bytes of the characters that are white space in Unicode but not in ASCII.
 _WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -36,7 +35,7 @@ class Encoder:
     def __init__(self, path: str | Path):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._opens_word = _word_openers(json.loads(self._definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts as unsigned 32-bit numbers, and the texts' offsets into them. Null is empty."""
@@ -63,8 +62,8 @@ class Encoder:
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         """How many bytes of text each id of a byte-level vocabulary stands for."""
-        vocabulary = self._tokenizer.get_vocab()
-        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return np.fromiter(map(len, tokens), np.int64)
 
     def _before_words(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For every position and the end, whether a blank stands there that a word of the same text follows."""
@@ -75,26 +74,34 @@ class Encoder:
         return flags
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        keys, (data, offsets) = words.to_numpy(zero_copy_only=False), arrays.unpack(words)
-        ids, sizes = np.fromiter(map(self._known.get, keys), object, len(keys)), np.diff(offsets)
-        missing, joinable = np.equal(ids, None), self._before_words(data, offsets)[offsets[:-1]]
-        ids[missing & joinable] = self._encode_joined(keys[missing & joinable], sizes[missing & joinable])
-        ids[missing & ~joinable] = self._encode_each(keys[missing & ~joinable])
-        worth_keeping = missing & (sizes <= _LONGEST_CACHED)
-        self._known.update(zip(keys[worth_keeping], ids[worth_keeping]))
-        return pa.array(ids, pa.binary())
-
-    def _encode_each(self, texts: Iterable[bytes]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return np.fromiter((np.array(encoding.ids, _ID).tobytes() for encoding in encodings), object)
-
-    def _encode_joined(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The packed ids of distinct words. The cache keeps those met first, which include all frequent ones."""
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        sources = np.full(len(words), -1)
+        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
+        data, offsets = arrays.unpack(words)
+        joinable = self._before_words(data, offsets)[offsets[:-1]]
+        joined, single = np.flatnonzero((sources < 0) & joinable), np.flatnonzero((sources < 0) & ~joinable)
+        new = np.concatenate([joined, single])
+        sources[new] = len(self._known_ids) + np.arange(len(new))
+        encoded = [self._encode_joined(words.take(joined)), self._encode_each(words.take(single))]
+        ids = pa.concat_arrays([self._known_ids, *encoded])
+        if ids.nbytes + self._known_words.nbytes <= _CACHE_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(new)]), ids
+        return ids.take(sources)
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        def packed_ids(text: bytes) -> bytes:
+            [encoding] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+            return np.array(encoding.ids, _ID).tobytes()
+
+        return pa.array(map(packed_ids, texts.tolist()), pa.binary())
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
         """Encode words that begin with a blank as one text, which halves their cost, and part the ids by bytes."""
-        ids = np.frombuffer(b"".join(self._encode_each(map(b"".join, batched(words, _WORDS_JOINED)))), _ID)
-        bounds = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), arrays.offsets_of(sizes))
-        return arrays.pack(ids, bounds).to_numpy(zero_copy_only=False)
+        data, offsets = arrays.unpack(words)
+        texts = arrays.pack(data, np.append(offsets[:-1:_WORDS_JOINED], offsets[-1]))
+        ids = arrays.unpack(self._encode_each(texts), _ID)[0]
+        return arrays.pack(ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets))
 
 
 def _word_openers(definition: dict) -> np.ndarray:

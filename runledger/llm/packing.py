@@ -39,7 +39,7 @@ def pack_pieces(docs: DataFrame, encoder: Encoder, sequence_length: int = 1024,
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for portion in arrays.portions(arrays.unpack(batch["text"])[1], 2**22):
+            for portion in arrays.portions(arrays.unpack(batch["text"])[1], 2**21):
                 ids, offsets = encoder.encode(batch["text"][portion])
                 ids, offsets = np.insert(ids, offsets[1:], separator), offsets + np.arange(len(offsets))
                 yield pa.record_batch(

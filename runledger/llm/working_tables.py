@@ -13,7 +13,11 @@ _WRITER_OPTIONS = {
     "parquet.page.size.row.check.min": 2,
     "parquet.page.size.row.check.max": 500,
 }
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_PHASE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python steps work on a few megabytes at a time, so larger batches would only take memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
@@ -23,6 +27,6 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    with scoped_settings(spark, _RELEASE_SHUFFLES):
+    with scoped_settings(spark, _PHASE_SETTINGS):
         rows.write.options(**_WRITER_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
