@@ -32,6 +32,7 @@ _WINDOW_WORDS = 10
 _SECTION_WINDOWS = 100
 _THRESHOLDS = (2, 7, 12)
 _FOLDS = 5
+_PORTION_BYTES = 2**19
 
 # A dictionary takes the codes that are this many times more frequent in its class, most telling first.
 # For the toxic one they also need this log-likelihood ratio, and the other is filled to the same size.
@@ -87,11 +88,11 @@ class ToxicityModel:
         for fold in range(_FOLDS):
             seen = folds != fold
             dictionaries = Dictionaries.train(texts.filter(seen & labels), texts.filter(seen & ~labels))
-            unseen.append(dictionaries.savings(texts.filter(~seen)))
+            unseen += map(dictionaries.savings, arrays.text_portions(texts.filter(~seen), _PORTION_BYTES))
         unseen_labels = labels[np.argsort(folds, kind="stable")]
 
         def calibrated(threshold: int) -> tuple[float, int, Calibration]:
-            evidence = np.concatenate([_evidence(*savings, threshold) for savings in unseen])
+            evidence = np.concatenate([np.zeros((0, 3)), *(_evidence(*savings, threshold) for savings in unseen)])
             calibration = Calibration.fit(evidence, unseen_labels)
             return np.square(calibration(evidence) - unseen_labels).sum(), threshold, calibration
 
@@ -100,7 +101,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        savings = map(self.dictionaries.savings, arrays.text_portions(texts, 2**19))
+        savings = map(self.dictionaries.savings, arrays.text_portions(texts, _PORTION_BYTES))
         return np.concatenate([[], *(self.calibration(_evidence(*saved, self.threshold)) for saved in savings)])
 
 
@@ -143,11 +144,26 @@ def _spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _code_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The codes, and between how many different neighbours each occurs. Near copies add few of those."""
-    codes = _spelled(texts)[0]
-    words = codes[:, -1]
-    settings = (np.roll(words, 1) * arrays.GOLDEN + words) * arrays.GOLDEN + np.roll(words, -1)
-    order = np.argsort(settings)
-    return np.unique(codes[order[arrays.run_offsets(settings[order])[:-1]]], return_counts=True)
+    if not len(texts):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    portions = list(arrays.text_portions(texts, _PORTION_BYTES))
+
+    def column(place: int) -> np.ndarray:
+        # Spelling again for each column holds only a third of the codes at a time.
+        return np.concatenate([_spelled(portion)[0][:, place].copy() for portion in portions])
+
+    def in_new_settings(words: np.ndarray) -> np.ndarray:
+        settings = (np.roll(words, 1) * arrays.GOLDEN + words) * arrays.GOLDEN + np.roll(words, -1)
+        order, is_new = np.argsort(settings), np.ones(len(words), bool)
+        settings.sort()
+        is_new[order[1:]] = settings[1:] != settings[:-1]
+        return is_new
+
+    counted = in_new_settings(column(-1))
+    tallies = [np.unique(column(place)[counted], return_counts=True) for place in range(len(_STEM_BYTES) + 1)]
+    codes, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(codes)
+    return codes[order], counts[order]
 
 
 def _telling(own: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], least: float) -> np.ndarray:
