@@ -1,6 +1,6 @@
 """Corpus-wide counts of hashed keys that are too many to shuffle as one row each.
 
-Documents are dealt into blocks by id. A block sums up its own keys and sends them, packed, to buckets
+Documents are dealt into blocks by hash. A block sums up its own keys and sends them, packed, to buckets
 chosen by key. A bucket adds the blocks' counts and answers each block about the keys that occur more
 than once. A key found in every document therefore costs one entry per block, and a unique key costs
 no answer. Blocks and buckets grow in number with the corpus, and in size only up to a bound.
@@ -15,10 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm.arrays import pack, run_offsets, unpack
+from runledger.llm.copies import numbered_copies
+from runledger.llm.working_tables import settle
+from runledger.operators.joins import broadcast_if_few
 
 _SMALLEST_BLOCK, _LARGEST_BLOCK = 2**20, 2**24
 _KEYS_PER_PARCEL = 64
@@ -29,7 +32,7 @@ _HALF = np.uint64(32)
 
 @dataclass(frozen=True)
 class Block:
-    """The documents of one block, ordered by id and text, with their UTF-8 bytes in one buffer."""
+    """The documents of one block, ordered by id and key, with their UTF-8 bytes in one buffer."""
 
     number: int
     doc_ids: pa.ChunkedArray
@@ -38,7 +41,7 @@ class Block:
 
     @classmethod
     def of(cls, rows: pa.Table) -> "Block":
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+        rows = rows.sort_by([("doc_id", "ascending"), ("key", "ascending")], null_placement="at_start")
         return cls(rows["block"][0].as_py(), rows["doc_id"], *unpack(rows["text"]))
 
 
@@ -68,16 +71,31 @@ class KeyCounts:
 class BlockedCorpus:
     """The ``doc_id`` and ``text`` of documents in blocks. All steps of one query share one shuffle of the texts.
 
-    Rows with the same id lie in the same block. A parcel holds about ``block_bytes**2 / corpus bytes`` keys, so by
-    default blocks grow from 1 to 16 MiB with the square root of the corpus.
+    A row's ``key`` is the ``xxhash64`` of its id and text, and each block takes one range of keys. Rows that share an
+    id, or have none, thus spread like any others, and come in the order of their keys however many blocks there are.
+    Once the copies of one row have filled a block, the rest go to further blocks behind all others.
+
+    A parcel holds about ``block_bytes**2 / corpus bytes`` keys, so by default blocks grow from 1 to 16 MiB with
+    the square root of the corpus.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int | None = None):
         texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-        size = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
+        texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+        sizes = _sizes(texts, block_bytes or _SMALLEST_BLOCK)
+        size, crowds = sizes.agg(F.zeroifnull(F.sum("bytes")), F.count("key")).first()
         block_bytes = block_bytes or min(max(math.isqrt(size * _KEYS_PER_PARCEL), _SMALLEST_BLOCK), _LARGEST_BLOCK)
         self.blocks = size // block_bytes + 1
-        self._rows = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), self.blocks)).repartition("block")
+        block = F.shiftright((F.shiftright("key", 32) + 2**31) * self.blocks, 32)
+        rows = texts.withColumn("block", block)
+        if crowds:
+            crowded = broadcast_if_few(sizes.select("key").dropna())
+            filled = F.floor(F.col("copy") * _row_bytes() / block_bytes)
+            further = self.blocks + F.pmod(F.xxhash64("key", filled), self.blocks)
+            copies = numbered_copies(texts.join(crowded, "key", "left_semi"))
+            spread = copies.withColumn("block", F.when(filled == 0, block).otherwise(further)).drop("copy")
+            rows = rows.join(crowded, "key", "left_anti").unionByName(spread)
+        self._rows = rows.repartition("block")
 
     def with_rows(self, rows: DataFrame, function: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to every block and those ``rows`` whose column ``block`` names it."""
@@ -108,6 +126,17 @@ class BlockedCorpus:
         return self.with_rows(answers, lambda block, own: function(block, KeyCounts(own, buckets)), schema)
 
 
+def _row_bytes() -> Column:
+    return F.length("text").cast("long") + _ROW_BYTES
+
+
+def _sizes(texts: DataFrame, crowd_bytes: int) -> DataFrame:
+    """The ``bytes`` of each ``key`` whose copies add more than ``crowd_bytes``, and under null those of all others."""
+    keys = texts.groupBy("key").agg(F.sum(_row_bytes()).alias("bytes"), F.max(_row_bytes()).alias("one"))
+    crowd = F.when(F.col("bytes") - F.col("one") > crowd_bytes, F.col("key"))
+    return settle(keys.groupBy(crowd.alias("key")).agg(F.sum("bytes").alias("bytes")), "corpus-sizes")
+
+
 def _cells(keys: np.ndarray, buckets: int) -> np.ndarray:
     """The keys with their upper halves replaced by their buckets."""
     return ((keys >> _HALF) * np.uint64(buckets) >> _HALF << _HALF) | keys.astype(np.uint32)

@@ -37,7 +37,7 @@ _SLICE_WINDOWS = 2**15
 _STRETCH_BYTES = 2**12
 _SORT_BYTES = 2**18
 
-_CORPUS_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
+_CORPUS_ORDER = [("doc_id", "ascending"), ("block", "ascending"), ("start", "ascending")]
 _PASSAGES = "doc_id long, block long, start long, route long, crowded boolean, passage binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -52,8 +52,8 @@ def remove_repeats(
     maximal ``removed`` byte ranges (end exclusive) and the ``kept`` bytes, which may split a character.
 
     A null text is empty, and a text shorter than ``length`` stays. Null ids come first and rows with equal
-    ids are ordered by text, so the second of two equal rows is a repeat like any other. Texts of any length
-    are read whole, other columns are ignored, and an empty table gives no rows.
+    ids are ordered by the ``xxhash64`` of id and text, so the second of two equal rows is a repeat like any other.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
 
     The remaining parameters shape the work and never change the result: anchors are ``common`` or ``crowded``
     above that many occurrences.

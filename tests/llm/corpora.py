@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 CLASHING = (
     "block", "bucket", "component_id", "copies", "digest", "epoch", "fingerprint", "group", "ids", "kept",
     "n_tokens", "offset", "position", "score", "shard", "size", "spans", "start", "target", "term", "tokens",
-    "weight", "_route",
+    "weight", "_route", "copy", "key", "row", "document",
 )
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "One  TWO\vthree", "ünï çödé 漢字 😀 x\x00y", "a" * 5000, "ab " * 3000]
@@ -30,6 +30,12 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def crowded_rows() -> list[tuple]:
+    """Near copies of one text: a third without an id, a third under one id, and a third copies of one row."""
+    text = prose(1, 60)
+    return [(doc_id, edited(text, seed, 3)) for doc_id in (None, 7) for seed in range(300)] + [(7, text)] * 300
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("unrelated") for name in CLASHING})
 

@@ -4,18 +4,26 @@ import random
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from runledger.llm.difference_cover import suffix_array
 from runledger.llm.substring_dedup import remove_repeats
 from tests.compare import assert_rows, plan_of
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
+from tests.llm.corpora import ODD_TEXTS, crowded_rows, documents, edited, prose
+
+
+def corpus_order(row):
+    doc_id, text = row
+    seed = 42 if doc_id is None else xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+    key = int.from_bytes(xxhash.xxh64_digest((text or "").encode(), seed), signed=True)
+    return doc_id is not None, doc_id or 0, key
 
 
 def brute_force(rows, length=100):
     seen = set()
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, (row[1] or "").encode())):
+    for doc_id, text in sorted(rows, key=corpus_order):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for start in range(len(data) - length + 1):
@@ -51,6 +59,12 @@ def test_equals_brute_force_however_the_work_is_split(spark, options):
     assert_rows(remove_repeats(documents(spark, rows), **options), brute_force(rows, options.get("length", 100)))
 
 
+@pytest.mark.parametrize("block_bytes", [None, 6000])
+def test_null_ids_shared_ids_and_copies_of_one_row_equal_brute_force(spark, block_bytes):
+    rows = crowded_rows()
+    assert_rows(remove_repeats(documents(spark, rows), block_bytes=block_bytes), brute_force(rows))
+
+
 def test_a_repeat_needs_a_hundred_bytes_within_one_document(spark):
     text = prose(5, 100)
     rows = [(1, text[:300]), (2, text[300:]), (3, f"#{text[:99]}#"), (4, f"%{text[100:200]}%"), (5, text[240:360])]
