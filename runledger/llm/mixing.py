@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.llm.copies import numbered_copies
 from runledger.llm.working_tables import settle
-from runledger.operators.joins import lookup
+from runledger.operators.joins import broadcast_if_few, lookup
 
 _WORD = r"[^\x20\x09-\x0D]+"
 # A source's permutation is sorted in lanes of about this many documents, so that a large source spreads out.
@@ -27,9 +28,9 @@ _LEVELS_PER_STAGE = 8
 class Mix:
     """A mix, worked out on sizes alone. A document is known by its ``doc_id`` and a hash of its ``content``.
 
-    ``documents`` has each one's ``size`` and number of ``copies`` in the input, ``sources`` each source's
-    ``source_size`` and ``target``, and ``draws`` one row per use of a document, with its ``epoch``, its ``shard``
-    and the ``rank`` by which it is ordered there.
+    ``documents`` has the ``size`` of each ``copy`` of one in the input, ``sources`` each source's ``source_size``
+    and ``target``, and ``draws`` one row per use of a copy, with its ``epoch``, its ``shard`` and the ``rank`` by
+    which it is ordered there.
     """
 
     documents: DataFrame
@@ -38,18 +39,21 @@ class Mix:
 
     def arrange(self, docs: DataFrame) -> DataFrame:
         """The planned ``docs`` with their own columns, as often as they are drawn, shard by shard in shuffled order."""
+        document = F.struct("doc_id", "content").alias("document")
         rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", _content()).alias("document"))
-        draws = self.draws.select(F.struct("doc_id", "content").alias("document"), "shard", "rank")
-        return rows.join(draws, "document").repartition("shard").sortWithinPartitions("shard", "rank").select("row.*")
+        repeated = broadcast_if_few(self.documents.where(F.col("copy") == 1).select(document))
+        once_each = rows.join(repeated, "document", "left_semi").dropDuplicates(["document"])
+        distinct = rows.join(repeated, "document", "left_anti").unionByName(once_each)
+        drawn = lookup(self.draws.select(document, "shard", "rank"), distinct, ["document"], "inner")
+        return drawn.repartition("shard").sortWithinPartitions("shard", "rank").select("row.*")
 
     def report(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken``, repeats counted."""
-        document = F.struct("doc_id", "content").alias("document")
+        document = F.struct("doc_id", "content", "copy").alias("document")
         uses = self.draws.groupBy(document).agg(F.count("*").alias("uses"))
         rows = lookup(self.documents.select("*", document).join(uses, "document", "left"), self.sources, ["source_key"])
         taken = F.col("size") * F.coalesce("uses", F.lit(0))
-        per_row = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        return per_row.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+        return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -74,20 +78,20 @@ def plan_mix(
     partitioned. Sources are expected in thousands at most, as each tree node lists them.
 
     A null or empty text has size 0, and a long one is never cut. A null source is a source like any other, and
-    one without a positive weight gives nothing. Null ids are allowed. Rows equal in id, source and text all count,
-    and are drawn together. Other columns are ignored, and an empty table gives an empty mix.
+    one without a positive weight gives nothing. Null ids are allowed. Each copy of a repeated row counts and is drawn
+    on its own. Other columns only tell rows apart, and an empty table gives an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     sized = docs.select("doc_id", _content(), F.xxhash64("source").alias("source_key"), "source", size.alias("size"))
-    documents = settle(sized.groupBy(sized.columns).agg(F.count("*").alias("copies")), "mix-documents")
+    documents = settle(numbered_copies(sized), "mix-documents")
     sources = settle(_targets(documents, weights, budget, max_epochs), "mix-sources")
     quotas = sources.where(F.col("target") > 0).select(
         "source_key", (F.floor(F.col("target") / block_words) + 1).alias("blocks")
     )
     streams = _streams(documents, sources, seed).withColumn("block", F.expr(f"offset div {block_words:d}"))
     draws = streams.join(split_quotas(quotas, max(shard_words // block_words, 1), seed), ["source_key", "block"])
-    rank = F.xxhash64("shard", "doc_id", "content", "epoch", F.lit(seed)).alias("rank")
-    return Mix(documents.drop("source"), sources, draws.select("doc_id", "content", "epoch", "shard", rank))
+    rank = F.xxhash64("shard", "doc_id", "content", "copy", "epoch", F.lit(seed)).alias("rank")
+    return Mix(documents.drop("source"), sources, draws.select("doc_id", "content", "copy", "epoch", "shard", rank))
 
 
 def split_quotas(quotas: DataFrame, shard_blocks: int, seed: int = 0) -> DataFrame:
@@ -129,13 +133,15 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
 
 
 def _content() -> Column:
-    return F.xxhash64("source", F.isnull("source"), "text").alias("content")
+    """A hash of the whole row. Columns other than the text go in as a string, because maps cannot be hashed."""
+    others = F.struct("*").dropFields("text").cast("string")
+    return F.xxhash64(others, F.isnull("source"), F.isnull("text"), "text").alias("content")
 
 
 def _targets(documents: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """One row per source. Whichever sources are full, the rest share what is left; the true level is the highest."""
     sizes = documents.groupBy("source_key", "source").agg(
-        F.sum(F.col("size") * F.col("copies")).alias("source_size"),
+        F.sum("size").alias("source_size"),
         F.ceil(F.count("*") / _LANE_DOCUMENTS).alias("lanes"),
     )
     given = weights.groupBy(F.xxhash64("source").alias("source_key")).agg(F.max("weight").alias("weight"))
@@ -159,20 +165,20 @@ def _streams(documents: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     uses = (
         lookup(documents.drop("source"), sources.where(F.col("target") > 0), ["source_key"], "inner")
         .withColumn("epoch", F.explode(epochs))
-        .withColumn("order", F.xxhash64("doc_id", "content", "epoch", F.lit(seed)))
-        .withColumns({"lane": F.pmod("order", "lanes"), "words": F.col("size") * F.col("copies")})
+        .withColumn("order", F.xxhash64("doc_id", "content", "copy", "epoch", F.lit(seed)))
+        .withColumn("lane", F.pmod("order", "lanes"))
     )
     lane = ["source_key", "epoch", "lane"]
 
     def words_before(order: Window) -> Column:
-        return F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")
+        return F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
-    lanes = uses.groupBy(lane).agg(F.sum("words").alias("words"))
+    lanes = uses.groupBy(lane).agg(F.sum("size").alias("size"))
     starts = lanes.select(*lane, words_before(Window.partitionBy("source_key").orderBy(lane)).alias("start"))
     return (
         uses.join(starts, lane)
         .withColumn("offset", F.col("start") + words_before(Window.partitionBy(lane).orderBy("order", "doc_id")))
-        .where(F.col("offset") + F.col("words") / 2 <= F.col("target"))
+        .where(F.col("offset") + F.col("size") / 2 <= F.col("target"))
     )
 
 

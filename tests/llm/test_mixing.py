@@ -67,6 +67,24 @@ def test_repeated_rows_unweighted_sources_and_no_rows(spark):
     assert plan_mix(sourced(spark, []), weights).report().collect() == []
 
 
+def test_copies_of_one_row_meet_the_target_and_spread_over_the_shards(spark):
+    rows = [(1, prose(0, 10), "hot")] * 600 + [(n, prose(n, 10), "rest") for n in range(2, 1202)]
+    docs = sourced(spark, rows)
+    weights = spark.createDataFrame([("hot", 1.0), ("rest", 2.0)], "source string, weight double")
+    mix = plan_mix(docs, weights, block_words=100, shard_words=1000)
+    totals = mix.report().groupBy("source").agg(F.count("*"), F.sum("taken"))
+    assert_rows(totals, [("hot", 600, 9000), ("rest", 1200, 18000)])
+    assert max(Counter(row.shard for row in mix.draws.collect()).values()) <= 100
+    assert_rows(mix.arrange(docs).groupBy("source").count(), [("hot", 900), ("rest", 1800)])
+
+
+def test_rows_that_differ_only_in_other_columns_keep_them(spark):
+    rows = [(None, "x y", "a", {"lang": lang}) for lang in ("de", "en", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, `odd.name` map<string, string>")
+    arranged = plan_mix(docs, cyclic_weights(docs, [1]), budget=2.0).arrange(docs)
+    assert Counter(row["odd.name"]["lang"] for row in arranged.collect()) == {"de": 2, "en": 4}
+
+
 def test_the_tree_deals_every_block_once_with_the_variance_of_a_shuffle(spark):
     quotas = {1: 6000, 2: 2999, 3: 1}
     dealt = split_quotas(spark.createDataFrame(list(quotas.items()), "source_key long, blocks long"), 30).collect()
