@@ -12,6 +12,7 @@ from runledger.workspace import publish
 _PLANS = {
     "count-tokens": plans.word_piece_counts,
     "near-duplicates": plans.near_duplicate_documents,
+    "count-links": plans.near_duplicate_links,
     "fingerprints": plans.document_fingerprints,
     "format-chats": plans.formatted_conversations,
     "near-vectors": plans.near_duplicate_embeddings,

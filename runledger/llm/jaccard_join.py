@@ -14,7 +14,7 @@ so a crowd costs work in proportion to its size. Everything else is still tested
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +39,12 @@ _SETS = "doc_id long, n_shingles long, digest binary, family long, n_rare long,
 
 
 def jaccard_classes(
-    docs: DataFrame, width: int = 5, percent: int = 75, group_tokens: int = 2**18, block_bytes: int | None = None
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    group_tokens: int = 2**18,
+    block_bytes: int | None = None,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -50,6 +55,9 @@ def jaccard_classes(
     Repeated rows link with each other, and rows that share an id are one node of the graph. Texts of any
     length are read whole, other columns are ignored, and an empty table gives no rows.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows that each row links with directly. The members
+    of a crowd are then all compared with each other, in tiles of bounded size, so its work grows with its square.
+
     ``group_tokens`` and ``block_bytes`` size the units of work and never change the result.
     """
     if width < 1 or not 0 < percent <= 100:
@@ -63,13 +71,15 @@ def jaccard_classes(
         .agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"), F.first("tokens").alias("tokens"))
     )
     sized = _with_parts(distinct.withColumn("connected", F.lit(False)), group_tokens)
-    crowds = _token_group_matrix(sized.where(F.col("parts") > 1))
-    first_links = join.findings(crowds, _pairs_with_leaders(crowds)).select("representative", "peer")
-    cores = connected_components(first_links).toDF("representative", "peer")
-    matrix = _token_group_matrix(_with_parts(_with_cores_apart(distinct, cores), group_tokens))
-    findings = join.findings(matrix, _unconnected_pairs(matrix)).unionByName(cores, allowMissingColumns=True)
-    representatives = distinct.select("digest", "representative", "copies")
-    return with_classes(sets, "doc_id", representatives, findings).select("doc_id", "n_shingles", "component_id")
+    if count_links:
+        findings = join.findings(sized, _unconnected_pairs)
+    else:
+        first_links = join.findings(sized.where(F.col("parts") > 1), _pairs_with_leaders)
+        cores = connected_components(first_links.select("representative", "peer")).toDF("representative", "peer")
+        regrouped = _with_parts(_with_cores_apart(distinct, cores), group_tokens)
+        findings = join.findings(regrouped, _unconnected_pairs).unionByName(cores, allowMissingColumns=True)
+    classes = with_classes(sets, "doc_id", distinct.select("digest", "representative", "copies"), findings)
+    return classes.select("doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -148,8 +158,10 @@ class _Join:
     width: int
     percent: int
 
-    def findings(self, matrix: DataFrame, pairs: DataFrame) -> DataFrame:
+    def findings(self, sets: DataFrame, pairs_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The links within each unconnected group, and from the qualifying members of each query to its target."""
+        matrix = _token_group_matrix(sets)
+        pairs = pairs_of(matrix)
 
         def qualifies(query: Column) -> Column:
             overlap = F.size(F.array_intersect("union", query.tokens)).cast("long")

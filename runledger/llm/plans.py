@@ -77,6 +77,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same classes, with the number of other documents that each one links with directly."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"), count_links=True)
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's I-Match fingerprint under the corpus's own lexicon."""
     docs = read_table(spark, data_dir, "documents")

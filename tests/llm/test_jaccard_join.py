@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
@@ -11,7 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.llm.graphs import least_reachable
 
 
-def brute_force(rows, width=5, percent=75):
+def brute_force(rows, width=5, percent=75, count_links=False):
     sets = {}
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
@@ -21,8 +22,9 @@ def brute_force(rows, width=5, percent=75):
         for a, b in itertools.combinations(sets, 2)
         if (common := len(sets[a] & sets[b])) and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)
     ]
-    least = least_reachable(sets, links)
-    return [(doc_id, len(shingles), least[doc_id]) for doc_id, shingles in sets.items()]
+    least, degrees = least_reachable(sets, links), Counter(itertools.chain(*links))
+    classes = [(doc_id, len(shingles), least[doc_id]) for doc_id, shingles in sets.items()]
+    return [(*row, degrees[row[0]]) for row in classes] if count_links else classes
 
 
 def similar_rows():
@@ -41,6 +43,8 @@ def similar_rows():
         ({}, {}),
         ({}, {"group_tokens": 2000, "block_bytes": 9000}),
         ({"width": 2, "percent": 90}, {"group_tokens": 9000}),
+        ({"count_links": True}, {}),
+        ({"count_links": True}, {"group_tokens": 2000, "block_bytes": 9000}),
     ],
     ids=str,
 )
@@ -55,6 +59,13 @@ def test_threshold_null_ids_and_repeated_rows(spark):
     assert_rows(jaccard_classes(documents(spark, rows)), expected)
 
 
+def test_copies_of_one_row_link_across_the_blocks_they_fill(spark):
+    text = " ".join(map(str, range(104)))
+    rows = [*[(7, text)] * 300, (3, f"{text} more"), (9, "alone")]
+    classes = jaccard_classes(documents(spark, rows), block_bytes=6000, count_links=True)
+    assert_rows(classes, [*[(7, 100, 3, 300)] * 300, (3, 101, 3, 300), (9, 1, 9, 0)])
+
+
 def test_a_crowd_of_near_copies_takes_linearly_many_tiles(spark, monkeypatch):
     frame, tiles = type(spark.range(0)), []
     apply = frame.mapInArrow
