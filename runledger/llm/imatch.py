@@ -4,6 +4,10 @@ The lexicon holds the terms of middling inverse document frequency: frequent ter
 document, and rare ones are often noise. A signature is the hash of a document's sorted, distinct terms in a
 lexicon. One changed term breaks it, so further signatures are taken over random subsets of the lexicon, and
 those that miss the change survive. The subsets shrink geometrically, so that some suit any length of document.
+
+A large crowd of copies makes all of its own terms frequent. The terms above the band therefore form a secondary
+lexicon, for texts of whose terms they are at least half. Each signature of such a text falls back on it separately,
+so that two similar texts still share signatures when one has more terms in the band than the other.
 """
 
 import math
@@ -20,17 +24,20 @@ SHRINK = 0.78
 _TERM = r"[\p{L}\p{N}]+"
 _SEPARATOR = ","
 _MOST_BROADCAST_TERMS = 5_000_000
+# Terms in the band are too few to sign alone if frequent ones outnumber them more than so many times.
+_OUTNUMBERED = 4
 
 
 def build_lexicon(docs: DataFrame, band: tuple[float, float] = (0.2, 0.8)) -> DataFrame:
     """The hashed terms whose normalised IDF, ``log(documents / frequency) / log(documents)``, lies in ``band``.
 
+    With them come the terms too common for the band, marked ``frequent``, as the secondary lexicon.
     Terms are lower-cased runs of letters and digits. Every row is a document, also a repeated or empty one.
     """
     documents, (low, high) = docs.count(), band
     frequencies = docs.select(F.explode(_terms()).alias("term")).groupBy(F.xxhash64("term").alias("term")).count()
-    in_band = F.col("count").between(documents ** (1 - high), documents ** (1 - low))
-    return settle(frequencies.where(in_band).select("term"), "lexicon")
+    kept = frequencies.where(F.col("count") >= documents ** (1 - high))
+    return settle(kept.select("term", (F.col("count") > documents ** (1 - low)).alias("frequent")), "lexicon")
 
 
 def fingerprints(
@@ -39,8 +46,9 @@ def fingerprints(
     """The ``keys`` and the ``fingerprint`` of every whole ``text``: its signatures in hexadecimal, joined by commas.
 
     The first is over the whole lexicon. Each of the ``subsets`` that follow is drawn anew and is ``shrink`` times
-    as large as the one before. A signature over no terms is left empty. A text without any term of the lexicon
-    gets a hash of itself in first place, so that it matches only its exact copies.
+    as large as the one before. If at least half of a text's terms are ``frequent``, these enter every signature that
+    has few or no other terms. A lexicon without that column has no frequent terms. A signature over no terms is left
+    empty. A text with nothing to sign gets a hash of itself in first place, so that it matches only its exact copies.
 
     Equal texts have equal fingerprints, and a null text is empty. Rows equal in keys and text give one row,
     and null keys are keys like any other. Texts of any length are read whole, other columns are ignored, and
@@ -48,20 +56,29 @@ def fingerprints(
 
     If ``docs`` is already partitioned by its keys and the lexicon is small enough to broadcast, nothing is shuffled.
     """
+    if "frequent" not in lexicon.columns:
+        lexicon = lexicon.withColumn("frequent", F.lit(False))
     names = [f"key_{place}" for place in range(len(keys))]
     texts = docs.select(*[F.col(key).alias(name) for key, name in zip(keys, names)], "text")
     terms = (
         texts.withColumn("whole", F.xxhash64(F.coalesce("text", F.lit(""))))
         .select(*names, "whole", F.posexplode_outer(_terms()).alias("place", "word"))
         .join(broadcast_if_few(lexicon, _MOST_BROADCAST_TERMS), F.xxhash64("word") == F.col("term"), "left")
-        # Every text keeps one row even if none of its words is in the lexicon.
-        .where(F.col("term").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
         .groupBy(*names, "whole")
-        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
+        .agg(
+            F.sort_array(F.collect_set(F.when(~F.col("frequent"), F.col("term")))).alias("terms"),
+            F.collect_set(F.when(F.col("frequent"), F.col("term"))).alias("secondary"),
+            (F.max("place") + 1).alias("n_terms"),
+        )
+    )
+    mostly_frequent = 2 * F.size("secondary") >= F.col("n_terms")
+    terms = terms.withColumn("secondary", F.when(mostly_frequent, F.sort_array("secondary")).otherwise(F.array()))
+    primary = F.coalesce(_signature(F.col("terms"), F.col("secondary")), F.hex("whole"))
+    subset_terms = (
+        F.array(*[_within_subset(column, number, shrink**number) for number in range(1, subsets + 1)])
+        for column in ("terms", "secondary")
     )
-    primary = F.hex(F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("whole")))
-    subset_terms = F.array(*[_within_subset(number, shrink**number) for number in range(1, subsets + 1)])
-    signatures = F.transform(subset_terms, lambda own: F.when(F.size(own) > 0, F.hex(F.xxhash64(own))).otherwise(""))
+    signatures = F.zip_with(*subset_terms, lambda own, secondary: F.coalesce(_signature(own, secondary), F.lit("")))
     return terms.select(*names, F.concat_ws(_SEPARATOR, primary, signatures)).toDF(*keys, "fingerprint")
 
 
@@ -88,6 +105,11 @@ def _terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
 
 
-def _within_subset(number: int, share: float) -> Column:
+def _signature(own: Column, secondary: Column) -> Column:
+    too_few = _OUTNUMBERED * F.size(own) < F.size(secondary)
+    return F.hex(F.when(too_few, F.xxhash64(own, secondary)).when(F.size(own) > 0, F.xxhash64(own)))
+
+
+def _within_subset(column: str, number: int, share: float) -> Column:
     bound = int(share * 2**64) - 2**63
-    return F.filter("terms", lambda term: F.xxhash64(term, F.lit(number)) < bound)
+    return F.filter(column, lambda term: F.xxhash64(term, F.lit(number)) < bound)

@@ -1,6 +1,8 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,3 +70,42 @@ def test_odd_rows(spark):
     assert len(set(prints.values())) == len(texts) - 1
     empty = documents(spark, [])
     assert fingerprints(empty, build_lexicon(empty)).collect() == []
+
+
+def likeness_within(spark, corpus, pairs):
+    lexicon = build_lexicon(documents(spark, list(enumerate(corpus))))
+    rows = [(number, text) for number, pair in enumerate(pairs) for text in pair]
+    prints = fingerprints(documents(spark, rows), lexicon).groupBy("doc_id")
+    estimates = prints.agg(likeness(F.min("fingerprint"), F.max("fingerprint")))
+    return [estimate for _, estimate in sorted(estimates.collect())]
+
+
+def test_near_copies_stay_alike_when_they_are_a_third_of_the_rows(spark):
+    original, others = prose(0, 200), [prose(seed, 200) for seed in range(1, 601)]
+    # The edits are made up for the test: one word replaced, or the whole last quarter.
+    variants = [edited(original, seed, 1) for seed in range(300)]
+    rewritten = [" ".join(original.split()[:150] + other.split()[:50]) for other in others[:100]]
+    pairs = [(original, text) for text in (*variants, *rewritten, *others)]
+    estimates = likeness_within(spark, variants + others, pairs)
+    assert min(estimates[:300]) > 0.8
+    assert min(estimates[300:400]) > 0 and fmean(estimates[300:400]) > 0.4
+    assert fmean(estimates[400:]) < 0.05
+
+
+def test_a_shared_stray_word_does_not_join_two_crowds(spark):
+    one, other = (" ".join(f"{stem}{number}" for number in range(100)) for stem in "ab")
+    strays = (f"{one} stray", f"{other} stray")
+    corpus = [*[one, other] * 300, *strays * 10, *(prose(seed, 20) for seed in range(280))]
+    assert likeness_within(spark, corpus, [strays]) == [0]
+
+
+def test_one_more_word_keeps_a_text_alike_at_any_share_of_frequent_terms(spark):
+    crowd, middling = " ".join(f"a{number}" for number in range(60)), [f"b{number}" for number in range(100)]
+    growing = [" ".join([crowd, *middling[:count]]) for count in range(101)]
+    corpus = [crowd] * 290 + growing[-1:] * 10
+    assert min(likeness_within(spark, corpus, pairwise(growing))) > 0.8
+
+
+def test_a_frequent_word_does_not_join_texts_of_rare_words(spark):
+    corpus = [f"the a{number} b{number}" for number in range(100)]
+    assert likeness_within(spark, corpus, [corpus[:2]]) == [0]
