@@ -13,7 +13,7 @@ KINDS = (*BASE_KINDS, "national_id", "iban", "birth_date", "address", "secret")
 
 _SECRET_NAMES = "password|passwd|passwort|pwd|secret|token|api[_-]?key"
 # A text without any of these has no span at all. Arrow's regular expressions test whole batches for it.
-TRIGGER = rf"(?i)[0-9@]|[\[(]at[\])]| dot | at [\w-]+\.\w|[a-f]:[a-f:]|[\w+/-]{{20}}|{_SECRET_NAMES}"
+TRIGGER = rf"(?i)[0-9@]|[\[(](?:at|dot)[\])]| dot | at [\w-]+\.[\w-]|[a-f]:[a-f:]|[\w+/-]{{20}}|{_SECRET_NAMES}"
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")

@@ -3,7 +3,9 @@
 import hashlib
 import re
 import time
+from itertools import product
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -48,6 +50,20 @@ def test_linear_scans_equal_the_plain_patterns_and_the_trigger_misses_nothing(te
     assert re.search(TRIGGER, text, re.ASCII) or not (base_spans(text) or candidates(text))
 
 
+def test_every_spelling_of_an_email_passes_the_trigger():
+    ats = ["@", " @ ", " at ", " AT ", "[at]", " (at) "]
+    dots = [".", " dot ", *map("".join, product(("", " "), "[(", ("dot", "DOT"), "])", ("", " ")))]
+    texts = [f"jane{at}example{dot}{end}" for at, dot, end in product(ats, dots, ("org", "-org", "_org"))]
+    with_spans = [text for text in texts if base_spans(text) or candidates(text)]
+    assert with_spans and all(pc.match_substring_regex(with_spans, TRIGGER).tolist())
+
+
+def test_a_bracketed_dot_is_enough_to_redact_an_email(spark, model):
+    rows = [(0, "email jane at example [dot] com"), (1, "contact jane at example(dot)org")]
+    redacted = redact(documents(spark, rows), model).select("doc_id", "redacted")
+    assert_rows(redacted, [(0, "email [EMAIL]"), (1, "contact [EMAIL]")])
+
+
 def test_held_out_precision_and_recall(model):
     examples = list(planted_examples([prose(2, 5000)], 2000, seed=9))
     truth = {(row, *span) for row, example in enumerate(examples) for span in example.spans}
