@@ -25,6 +25,7 @@ _EVIDENT = {
         "+1-%##-%##-####",
         "+%# ## #### ####",
         "0% ## ## ## ##",
+        "00 %# % ## ## ## ##",
     ),
     "national_id": ("%##-##-####", "1##-##-####", "0##-##-####"),
     "iban": ("DE00 #### #### #### #### ##", "GB00^^^^##############", "ES00 #### #### #### #### ####"),
@@ -35,7 +36,7 @@ _EVIDENT = {
 # Formats that are personal data only where a word before them says so.
 _AMBIGUOUS = {
     "email": ("& at &.com",),
-    "phone": ("%#########", "%##-####", "0%# #######", "%## ### ####"),
+    "phone": ("%#########", "%##-####", "0%# #######", "%## ### ####", *(" ".join("#" * size) for size in (7, 10, 13))),
     "national_id": ("%########", "%## ## ####"),
     "birth_date": ("19##-0%-1#", "1#.0%.19##", "0%/2#/19##", "200#-1#-2#"),
     "secret": ("~" * 12, "~" * 18, "~" * 32, "~" * 40, "?" * 9, "?" * 14, "!##&"),

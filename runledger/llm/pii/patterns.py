@@ -23,8 +23,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _NUMBER = re.compile(r"[+(]?[0-9]+(?:(?:[ ./-]|\)[ -]?| ?\()[0-9]+)*")
 _DIGIT_GROUP = re.compile(r"[+(]?([0-9]+)")
-_MOST_GROUPS = 6
 _DIGITS = {"phone": range(7, 16), "card": range(13, 20), "national_id": range(9, 10)}
+_MOST_DIGITS = max(map(max, _DIGITS.values()))
+_KINDS_BY_DIGITS = [[kind for kind, fits in _DIGITS.items() if digits in fits] for digits in range(_MOST_DIGITS + 1)]
 
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 _GENERATORS = [
@@ -59,8 +60,13 @@ def base_spans(text: str) -> list[Span]:
 
 def candidates(text: str) -> list[Span]:
     """Everything that might be personal data. Most are not, and many overlap."""
-    matched = (Span(kind, *match.span(1)) for kind, pattern in _GENERATORS for match in pattern.finditer(text))
-    return sorted({*matched, *_numbers(text)})
+    return sorted(scan_candidates(text))
+
+
+def scan_candidates(text: str) -> Iterator[Span]:
+    """The candidates one at a time and unsorted, since a long run of digit groups has too many to hold."""
+    yield from {Span(kind, *match.span(1)) for kind, pattern in _GENERATORS for match in pattern.finditer(text)}
+    yield from _numbers(text)
 
 
 def digits_of(value: str) -> str:
@@ -91,14 +97,17 @@ def _emails(text: str) -> Iterator[Span]:
 
 
 def _numbers(text: str) -> Iterator[Span]:
-    """Every few neighbouring digit groups, since one number may run straight into the next."""
+    """All runs of neighbouring digit groups of a fitting length, since one number may run straight into the next."""
     for number in _NUMBER.finditer(text):
-        groups = list(_DIGIT_GROUP.finditer(text, *number.span()))
-        for place, first in enumerate(groups):
+        groups = [(*group.span(), len(group[1])) for group in _DIGIT_GROUP.finditer(text, *number.span())]
+        for place, (start, _, _) in enumerate(groups):
             digits = 0
-            for last in groups[place : place + _MOST_GROUPS]:
-                digits += len(last[1])
-                yield from (Span(kind, first.start(), last.end()) for kind, fits in _DIGITS.items() if digits in fits)
+            for _, end, size in groups[place : place + _MOST_DIGITS]:
+                digits += size
+                if digits > _MOST_DIGITS:
+                    break
+                for kind in _KINDS_BY_DIGITS[digits]:
+                    yield Span(kind, start, end)
 
 
 def _is_ip(value: str) -> bool:

@@ -15,7 +15,7 @@ from runledger.llm.calibration import Calibration
 from runledger.llm.pii.boosting import BoostedTrees
 from runledger.llm.pii.examples import Example, planted_examples
 from runledger.llm.pii.features import describe
-from runledger.llm.pii.patterns import KINDS, TRIGGER, Span, base_spans, candidates
+from runledger.llm.pii.patterns import KINDS, TRIGGER, Span, base_spans, candidates, scan_candidates
 from runledger.llm.sampling import sample_texts
 
 _CANDIDATES_AT_ONCE = 20_000
@@ -53,7 +53,7 @@ class PiiModel:
     def spans(self, texts: Sequence[str]) -> list[list[tuple[str, int, int, bool]]]:
         """Each text's ``(kind, start, end, base)``, in order: all base spans, and the best that fit between."""
         accepted = [[] for _ in texts]
-        proposed = ((row, span) for row, text in enumerate(texts) for span in candidates(text))
+        proposed = ((row, span) for row, text in enumerate(texts) for span in scan_candidates(text))
         for batch in batched(proposed, _CANDIDATES_AT_ONCE):
             margins = self.trees.margins(np.array([describe(texts[row], span) for row, span in batch]))
             for (row, span), chance in zip(batch, self.calibration(margins)):

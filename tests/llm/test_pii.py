@@ -64,6 +64,26 @@ def test_a_bracketed_dot_is_enough_to_redact_an_email(spark, model):
     assert_rows(redacted, [(0, "email [EMAIL]"), (1, "contact [EMAIL]")])
 
 
+@pytest.mark.parametrize("size", range(6, 22))
+def test_a_number_is_proposed_whole_however_many_groups_it_has(size):
+    text = " ".join("7" * size)
+    fits = {"phone": 7 <= size <= 15, "card": 13 <= size <= 19, "national_id": size == 9}
+    whole = {span.kind for span in candidates(text) if (span.start, span.end) == (0, len(text))}
+    assert whole == set(filter(fits.get, fits))
+
+
+def test_a_phone_in_many_groups_is_redacted_whole(spark, model):
+    cases = {
+        "Call 00 33 1 23 45 67 89 today": "Call [PHONE] today",
+        "Call 00 49 30 12 34 56 78 today": "Call [PHONE] today",
+        "Call 4 1 5 5 5 5 0 1 3 2 today": "Call [PHONE] today",
+        "Call 1 4 1 5 5 5 5 0 1 3 2 today": "Call [PHONE] today",
+        "Order 4 1 5 5 5 5 0 1 3 2 shipped": None,
+    }
+    redacted = redact(documents(spark, list(enumerate(cases))), model).select("text", "redacted")
+    assert dict(redacted.collect()) == {text: expected or text for text, expected in cases.items()}
+
+
 def test_held_out_precision_and_recall(model):
     examples = list(planted_examples([prose(2, 5000)], 2000, seed=9))
     truth = {(row, *span) for row, example in enumerate(examples) for span in example.spans}
