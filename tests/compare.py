@@ -1,13 +1,14 @@
 """Comparing Spark results with DuckDB and with expected rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, Row
 
 from runledger.plans import expand_sql
+from runledger.session import scoped_settings
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -54,6 +55,26 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def measured_steps(rows: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """Compute ``rows``, and give the name and the counters of each step of the physical plan, last step first."""
+    with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+    return list(_steps(fresh._jdf.queryExecution().executedPlan()))
+
+
+def _steps(node) -> Iterator[tuple[str, dict[str, int]]]:
+    yield node.nodeName(), {metric._1(): metric._2().value() for metric in _items(node.metrics())}
+    for child in _items(node.children()):
+        yield from _steps(child)
+
+
+def _items(scala_collection) -> Iterator:
+    items = scala_collection.iterator()
+    while items.hasNext():
+        yield items.next()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, dict):
         value = list(value.values())

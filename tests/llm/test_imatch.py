@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runledger.llm.imatch import build_lexicon, fingerprints, likeness
 from runledger.session import scoped_settings
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows, measured_steps, plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 
 
@@ -72,6 +72,47 @@ def test_odd_rows(spark):
     assert fingerprints(empty, build_lexicon(empty)).collect() == []
 
 
+def lexicon_of(spark, band, frequent):
+    words = [(word, False) for word in band] + [(word, True) for word in frequent]
+    return spark.createDataFrame(words, "word string, frequent boolean").selectExpr("xxhash64(word) term", "frequent")
+
+
+def test_terms_in_the_band_are_not_regrouped_row_by_row(spark):
+    band = [f"b{number}" for number in range(100)]
+    docs = documents(spark, [(number, " ".join([*band, "the", f"rare{number}"])) for number in range(200)])
+    steps = measured_steps(fingerprints(docs, lexicon_of(spark, band, ["the"])))
+    regrouping = max(place for place, (name, _) in enumerate(steps) if "Aggregate" in name)
+    regrouped = next(counts["numOutputRows"] for _, counts in steps[regrouping + 1 :] if "numOutputRows" in counts)
+    assert regrouped == 200 * 3
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_odd_rows_are_signed_over_the_right_terms(spark, monkeypatch, most_broadcast):
+    # Each case is an id, a text, and the terms from the band and from above it that its first signature covers.
+    cases = [
+        (1, "a b rare the", ["a", "b"], []),
+        (1, "rare B a", ["a", "b"], []),
+        (1, "the a A", ["a"], []),
+        (None, "b", ["b"], []),
+        (None, "the of rare odd", [], ["the", "of"]),
+        (2, "the of rare odd stray", [], []),
+        (3, "a the of to in on", ["a"], ["the", "of", "to", "in", "on"]),
+        (4, "rare", [], []),
+        (5, " ?! ", [], []),
+        (6, "", [], []),
+        (None, None, [], []),
+    ]
+    own, secondary = (f"sort_array(transform({words}, word -> xxhash64(word)))" for words in ("own", "secondary"))
+    signature = f"hex(IF(size(own || secondary) > 0, xxhash64({own}, {secondary}), xxhash64(coalesce(text, ''))))"
+    expected = spark.createDataFrame(cases, "doc_id long, text string, own array<string>, secondary array<string>")
+    docs = documents(spark, [case[:2] for case in cases] * 3 + [(6, None)])
+    monkeypatch.setattr("runledger.llm.imatch._MOST_BROADCAST_TERMS", most_broadcast)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        prints = fingerprints(docs, lexicon_of(spark, ["a", "b"], ["the", "of", "to", "in", "on"]), subsets=1)
+        firsts = prints.select("doc_id", F.substring_index("fingerprint", ",", 1))
+        assert_rows(firsts, expected.selectExpr("doc_id", signature).collect())
+
+
 def likeness_within(spark, corpus, pairs):
     lexicon = build_lexicon(documents(spark, list(enumerate(corpus))))
     rows = [(number, text) for number, pair in enumerate(pairs) for text in pair]
