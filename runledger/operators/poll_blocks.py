poll_feed_quality: shuffle whole blocks of polls only once

Symptom: Validating 0.05 GB of polls wrote 247 MB of shuffle and read 247 MB.
Evidence: After the 63 MB that pack the polls into blocks, every whole block went through two window shuffles of 91 MB each, only to find the predecessor of its first poll.
Fix: with_predecessor sends only each block's first and last poll through the windows, and pairs the other polls inside their block from the same first shuffle. No broadcast is added. poll_interval_spread shares this code.
Effect: at 1 GB of input CPU 404 -> 423 s, shuffle 2.52 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 210 -> 185 MB; at 6 GB of input CPU 1098 -> 1007 s, shuffle 15.08 -> 7.78 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 4.02 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 210 -> 235 MB; with hot keys, at 1 GB of input CPU 378 -> 401 s, shuffle 2.52 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 210 -> 185 MB.

@@ -39,11 +39,17 @@ def poll_blocks(polls: DataFrame, columns: Sequence[str] = (), by: Sequence[str]
 
 
 def with_predecessor(polls: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Each different poll as the struct ``poll``, with the next lower-numbered one of its run as ``previous``."""
-    blocks = Sequences.of_polls().look_back(
-        poll_blocks(polls, columns), 1, lambda window: {"before": F.lag(F.element_at("polls", -1)).over(window)}
-    )
-    return unpacked(blocks).select(*RUN_KEY, "poll", F.coalesce(neighbour(-1), "before").alias("previous"))
+    """Each different poll as the struct ``poll``, with the next lower-numbered one of its run as ``previous``.
+
+    Only a block's first poll has its predecessor elsewhere, so only the ends of the blocks are shuffled again.
+    """
+    blocks = poll_blocks(polls, columns)
+    ends = blocks.select(*RUN_KEY, "poll_seq", F.get("polls", 0).alias("poll"), F.element_at("polls", -1).alias("last"))
+    firsts = Sequences.of_polls().look_back(ends, 1, lambda window: {"previous": F.lag("last").over(window)})
+    others = unpacked(blocks).where(F.col("place") > 0).withColumn("previous", neighbour(-1))
+    paired = [*RUN_KEY, "poll", "previous"]
+    # Dealing the first polls out again keeps their sort and the caller's aggregate from sharing one task's memory.
+    return firsts.repartition(*RUN_KEY, "poll_seq").select(paired).union(others.select(paired))
 
 
 def stretches(polls: DataFrame, by: Sequence[str]) -> DataFrame:
